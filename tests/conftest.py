@@ -14,8 +14,11 @@ from thriftwatt.session import build_session
 def spark(tmp_path_factory):
     return build_session(
         {
-            "spark.master": "local[*]",
-            "spark.log.level": "ERROR",
+            # A task gets a second attempt, so that tests can make the first one fail.
+            "spark.master": "local[*,2]",
+            "spark.driver.memory": "4g",
+            "spark.log.level": "OFF",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }

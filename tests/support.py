@@ -10,8 +10,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from thriftwatt.limits import BROADCAST_BYTES, ROWS_PER_TASK
 from thriftwatt.sources.tables import SCHEMAS
 
+# Small tables then take the paths of huge ones: no broadcast, salted keys, split files and groups.
+AS_IF_HUGE = {
+    BROADCAST_BYTES: 0,
+    ROWS_PER_TASK: 100,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -1,11 +1,13 @@
-"""Every query against the independent SQL statement of its result."""
+"""Every query against the independent SQL statement of its result, on several kinds of tables."""
 
+from collections.abc import Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from typing import NamedTuple
 
 import pytest
 
-from tests.support import assert_matches_sql, configured
-from thriftwatt.operators.skew import BROADCAST_BYTES, ROWS_PER_TASK
+from tests.support import AS_IF_HUGE, assert_matches_sql, configured
 from thriftwatt.plans import catalogue
 
 QUERIES = catalogue()
@@ -14,14 +16,6 @@ EXPECTED = {
     for name, query in QUERIES.items()
     if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
-
-# Small tables then take the paths of huge ones: no broadcast, salted keys, split files and groups.
-AS_IF_HUGE = {
-    BROADCAST_BYTES: 0,
-    ROWS_PER_TASK: 100,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
 WITH_PATHS_FOR_HUGE_INPUT = [
     "load_segment_files",
     "infer_file_schemas",
@@ -30,37 +24,61 @@ WITH_PATHS_FOR_HUGE_INPUT = [
     "regional_weather_requests",
     "regional_weather_override",
     "weather_coverage",
+    "validate_weather_obs",
     "harmonize_region_labels",
     "merge_regional_files",
     "revision_history",
+    "savings_concentration",
+    "zone_peer_ranks",
     "sober_weeks_with_temperature",
     "temperature_outliers",
     "nearest_station",
+    "stream_national_sobriety",
+    "stream_weather_dedup",
     "thermosensitivity_fit",
 ]
 
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_on_generated_tables(spark, small_tables, name):
-    assert_matches_sql(QUERIES[name](spark, small_tables), small_tables, EXPECTED[name])
+class Scenario(NamedTuple):
+    """The fixture that gives the tables, the session's settings, and the queries to run."""
+
+    tables: str
+    settings: Mapping[str, object]
+    queries: Collection[str]
+
+
+SCENARIOS = {
+    "as_if_huge": Scenario("awkward_tables", AS_IF_HUGE, WITH_PATHS_FOR_HUGE_INPUT),
+    "generated": Scenario("small_tables", {}, EXPECTED),
+    "awkward": Scenario("awkward_tables", {"spark.sql.session.timeZone": "Pacific/Auckland"}, EXPECTED),
+    "empty": Scenario("empty_tables", {}, QUERIES),
+}
 
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_on_awkward_tables_in_a_distant_time_zone(spark, awkward_tables, name):
-    with configured(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
-        assert_matches_sql(QUERIES[name](spark, awkward_tables), awkward_tables, EXPECTED[name])
+def check(session, settings, name, tables):
+    with configured(session, settings):
+        result = QUERIES[name](session, tables)
+        if name in EXPECTED:
+            assert_matches_sql(result, tables, EXPECTED[name])
+        else:
+            assert result.collect() == []
 
 
-@pytest.mark.parametrize("name", WITH_PATHS_FOR_HUGE_INPUT)
-def test_as_if_the_tables_were_huge(spark, awkward_tables, name):
-    with configured(spark, AS_IF_HUGE):
-        assert_matches_sql(QUERIES[name](spark, awkward_tables), awkward_tables, EXPECTED[name])
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """Start the selected cases side by side, in a session each: one small query leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool, started = ThreadPoolExecutor(max_workers=6), {}
+    for case in selected:
+        scenario = SCENARIOS[case["scenario"]]
+        arguments = spark.newSession(), scenario.settings, case["name"], request.getfixturevalue(scenario.tables)
+        started[case["scenario"], case["name"]] = pool.submit(check, *arguments)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_tables, name):
-    result = QUERIES[name](spark, empty_tables)
-    if name in EXPECTED:
-        assert_matches_sql(result, empty_tables, EXPECTED[name])
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize(
+    ("scenario", "name"), [(label, name) for label, scenario in SCENARIOS.items() for name in scenario.queries]
+)
+def test_query_gives_its_expected_result(checks, scenario, name):
+    checks[scenario, name].result()

@@ -20,6 +20,7 @@ from thriftwatt.sources.feeds import REGIONAL_FIELDS, SEGMENT_FIELDS, weather_fi
 from thriftwatt.sources.tables import stream_table
 from thriftwatt.streaming.consumption import NationalTotalsStream, SoberWeeksStream
 from thriftwatt.streaming.regional import RegionalWeatherStream
+from thriftwatt.streaming.running import wait_for
 from thriftwatt.streaming.weather import CurrentReadingsStream, WeatherFilesStream, WeeklyWeatherStream
 
 log = logging.getLogger("thriftwatt")
@@ -130,7 +131,7 @@ def _load(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
     if view is None:
         view = settings.require("meteo.view.raw" if args.feed == "weather" else "conso.view")
     if args.feed == "any":
-        return loading.load_inferred(spark, args.location, view)
+        return loading.load_all_columns(spark, args.location, view)
     fields = {"segments": SEGMENT_FIELDS, "regional": REGIONAL_FIELDS, "weather": weather_fields(settings)}
     return loading.load_files(spark, args.location, view, fields[args.feed])
 
@@ -168,7 +169,7 @@ def _stream(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
     else:
         kind, table = _TABLE_STREAMS[args.job]
         job, inputs = kind(spark, args.output), [stream_table(spark, args.inbox, table)]
-    job.start(*inputs, every=args.every).awaitTermination()
+    wait_for(job.start(*inputs, every=args.every))
     return job.read()
 
 

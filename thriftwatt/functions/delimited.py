@@ -19,7 +19,8 @@ def header_delimiter(header: Column) -> Column:
 
 def has_content(line: Column) -> Column:
     """Whether a line holds more than white space and a byte-order mark."""
-    return line.rlike(r"[^\x00-\x20\uFEFF]")
+    starts_with_content = (line >= "!") & (line < "\ufeff")
+    return starts_with_content | line.rlike(r"[^\x00-\x20\uFEFF]")
 
 
 def without_carriage_return(line: Column) -> Column:

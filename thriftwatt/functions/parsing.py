@@ -5,6 +5,8 @@ dates, `1d` and `NaN` as numbers), so each reader checks the shape first and let
 only whether the value exists.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ _ANY_TIME = (
     rf"^({_DATE}(?:[T ]\d{{2}}:\d{{2}}(?::\d{{2}}(?:\.\d+)?)?|\z))"
     r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?\z"
 )
+_USUAL_NUMBER = r"^\d{1,30}+[.,]?+\d*+\z"
 _NUMBER = r"^[+-]?(?:\d++(?:[{marks}]\d*+)?|[{marks}]\d++)(?:[eE][+-]?\d++)?\z"
 
 
@@ -47,6 +50,11 @@ def utc_time(text: Column) -> Column:
     return F.when(text.rlike(_USUAL_TIME), usual).when(text.rlike(_ANY_TIME), general)
 
 
+def utc_literal(moment: datetime) -> Column:
+    """A naive UTC `moment` as a `timestamp_ntz`; `lit` would shift it by the machine's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def integer(text: Column) -> Column:
     """Read a whole number of 32 bits."""
     return F.when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("int"))
@@ -65,7 +73,8 @@ def is_number(text: Column, *, decimal_comma: bool) -> Column:
 def decimal_number(text: Column) -> Column:
     """Read a finite double written with a decimal point or comma and without digit grouping."""
     number = F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
-    return F.when(is_number(text, decimal_comma=True) & (F.abs(number) < float("inf")), number)
+    is_finite = is_number(text, decimal_comma=True) & (F.abs(number) < float("inf"))
+    return F.when(text.rlike(_USUAL_NUMBER) | is_finite, number)
 
 
 def plain_text(text: Column) -> Column:

@@ -29,19 +29,28 @@ def week_label(day: Column | str, *, iso: bool) -> tuple[Column, Column]:
     return year.alias("annee"), F.weekofyear(day).alias("week")
 
 
-def period_label(moment: Column | str, period: str) -> Column:
-    """The first day, as text, of the `day`, `week`, `month`, `quarter` or `year` holding `moment`."""
-    if period not in ("day", "week", "month", "quarter", "year"):
-        raise ValueError(f"unknown period {period!r}")
+def heating_season(day: Column | str) -> Column:
+    """The year of the October that opened the season, October to March, holding `day`; else null."""
+    return F.when(F.month(day) >= 10, F.year(day)).when(F.month(day) <= 3, F.year(day) - 1)
+
+
+def quarter_label(moment: Column | str) -> Column:
+    """Name the calendar quarter of a date or time: `2023-q1` to `2023-q4`."""
     day = F.to_date(moment)
-    return (day if period == "day" else F.trunc(day, period)).cast("string")
+    return _period_label(F.year(day), F.concat(F.lit("q"), F.quarter(day)))
 
 
 def week_block_label(annee: str, week: str) -> Column:
-    """Name the block of 13 weeks that a year and week number fall into: `2023-q1` to `2023-q4`.
+    """Name the block of 13 weeks that a year and week number fall into: `2023-q1` to `2023-q4`."""
+    block = F.least(F.greatest(F.ceil(F.col(week) / 13), F.lit(1)), F.lit(4))
+    return _period_label(F.col(annee), F.concat(F.lit("q"), block))
 
-    Senders write these numbers freely, so all implausible ones share the label `other`.
-    """
-    plausible = F.col(annee).between(1900, 2199) & F.col(week).between(1, 53)
-    quarter = F.least(F.ceil(F.col(week) / 13), F.lit(4))
-    return F.when(plausible, F.concat_ws("-q", annee, quarter)).otherwise("other")
+
+def year_label(annee: str) -> Column:
+    """Name a year."""
+    return _period_label(F.col(annee))
+
+
+def _period_label(year: Column, *within: Column) -> Column:
+    """Labels become folders and senders write years freely, so implausible years share `other`."""
+    return F.when(year.between(1900, 2199), F.concat_ws("-", year, *within)).otherwise("other")

@@ -1,23 +1,28 @@
 """Stored tables that are brought up to date batch by batch.
 
 Each job may be stopped at any point and started again with the same arguments. Tables are split
-by period, and a batch rewrites only the periods that it has rows for.
+by period, and a batch touches only the periods that it has rows for.
 """
 
 import logging
+from collections import defaultdict
 from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thriftwatt.functions.weeks import period_label, week_block_label, week_label
+from thriftwatt.functions.parsing import utc_literal
+from thriftwatt.functions.weeks import quarter_label, week_block_label, week_label, year_label
 from thriftwatt.operators.sequences import greatest_per_key
-from thriftwatt.operators.weather import add_up, dated_subtotals
-from thriftwatt.sources.deliveries import Deliveries, FileReader, exact_path, list_files
+from thriftwatt.operators.weather import placed
+from thriftwatt.sources.deliveries import Deliveries, FileReader, list_files
 from thriftwatt.sources.feeds import REGIONAL_FIELDS, ZONE_FIELD
+from thriftwatt.sources.tables import SCHEMAS
+from thriftwatt.storage.files import exact_path
+from thriftwatt.storage.merged_table import MergedTable
 from thriftwatt.storage.stored_table import Progress, StoredTable
-from thriftwatt.storage.workspace import cached, checkpoint
+from thriftwatt.storage.workspace import cached, checkpoint, checkpoint_with
 
 log = logging.getLogger(__name__)
 
@@ -29,12 +34,16 @@ _MICROSECOND = timedelta(microseconds=1)
 
 
 class SegmentStore:
-    """The current figure of each zone, segment and date, kept under `location`."""
+    """The current figure of each zone, segment and date, kept under `location`.
 
-    def __init__(self, spark: SparkSession, location: str, period: str = "quarter"):
-        self.figures = StoredTable(spark, f"{location}/figures")
-        self.quarantine = StoredTable(spark, f"{location}/quarantine")
-        self._part = period_label("date_fin", period)
+    The latest publication wins, then the greatest measures and week number. That is a maximum, so
+    batches may come in any order and more than once.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        schema, quarter = SCHEMAS["segment_weeks"], quarter_label("date_fin")
+        self.figures = MergedTable(spark, f"{location}/figures", schema, part=quarter, combine=self._winners)
+        self.quarantine = StoredTable(spark, f"{location}/quarantine", schema)
 
     def merge_by_year(self, segment_weeks: DataFrame) -> None:
         """Merge the feed one year of publication at a time, leaving out the years already merged.
@@ -42,17 +51,19 @@ class SegmentStore:
         A year counts as merged with the number of rows that it had, so one that has grown since is
         merged again. Rows with a null key go to that year's part of the quarantine.
         """
-        year, keyless = F.year("published_at"), _any_null(SEGMENT_KEY)
-        years = segment_weeks.groupBy(year).agg(F.count("*"), F.count_if(keyless)).collect()
-        for number, n_rows, n_keyless in sorted(years) or [(0, 0, 0)]:
-            name = f"published-{number}"
-            if self.figures.holds({name: n_rows}):
-                continue
-            batch = segment_weeks.where(year == number)
-            if n_keyless or not self.quarantine.version:
-                self.quarantine.replace(batch.where(keyless), part=F.lit(name), only=[name])
-            self.figures.merge(batch.where(~keyless), self._winners, part=self._part, progress={name: n_rows})
-            log.info("Merged %d rows published in %d; %d quarantined", n_rows - n_keyless, number, n_keyless)
+        batch, keyless = F.concat(F.lit("published-"), F.year("published_at")), _any_null(SEGMENT_KEY)
+        sizes: dict[str, dict[str | None, int]] = defaultdict(dict)
+        for name, part, n_rows in segment_weeks.groupBy(batch, F.when(~keyless, self.figures.part)).count().collect():
+            sizes[name][part] = n_rows
+        marks = {name: sum(sizes[name].values()) for name in sorted(sizes)}
+        pending = [name for name, mark in marks.items() if not self.figures.stored.holds({name: mark})]
+        if pending:
+            self.quarantine.replace(segment_weeks.where(keyless & batch.isin(pending)), part=batch, only=pending)
+        for name in pending:
+            n_keyless = sizes[name].pop(None, 0)
+            rows = segment_weeks.where((batch == name) & ~keyless)
+            self.figures.merge(rows, progress={name: marks[name]}, rows_by_part=sizes[name])
+            log.info("Merged %s: %d rows, of which %d quarantined", name, marks[name], n_keyless)
 
     @staticmethod
     def _winners(rows: DataFrame) -> DataFrame:
@@ -62,23 +73,32 @@ class SegmentStore:
 
 
 class RegionalStore:
-    """The latest delivery of each regional figure, kept under `location` with a ledger of files."""
+    """The latest delivery of each regional figure, kept under `location` with a ledger of files.
+
+    A delivery's rank is the number in its file's name (see `deliveries.delivery_number`). Files are
+    told apart by their path, so a corrected file must come under a new name.
+    """
+
+    _FIGURES = "zone_id bigint, annee int, week int, categorie string, file_id bigint, valeur double, region string"
+    _LEDGER = "file string, file_id bigint, status string, missing array<string>"
 
     def __init__(self, spark: SparkSession, location: str):
+        winners = partial(greatest_per_key, keys=REGIONAL_KEY, precedence=["file_id", "valeur", "region"])
+        part = week_block_label("annee", "week")
         self._spark = spark
-        self.figures = StoredTable(spark, f"{location}/figures")
-        self.quarantine = StoredTable(spark, f"{location}/quarantine")
-        self.ledger = StoredTable(spark, f"{location}/ledger")
+        self.figures = MergedTable(spark, f"{location}/figures", self._FIGURES, part=part, combine=winners)
+        self.quarantine = StoredTable(spark, f"{location}/quarantine", self._FIGURES)
+        self.ledger = StoredTable(spark, f"{location}/ledger", self._LEDGER)
 
     def merge_new_files(self, inbox: str, *, files_per_batch: int = 10_000) -> int:
         """Merge the files at `inbox` that the ledger does not list, and return how many there were."""
         files = list_files(self._spark, inbox)
         n_files = 0
         while True:
-            pending = files.join(self.ledger.read(), "file", "left_anti") if self.ledger.version else files
+            pending = files.join(self.ledger.read(), "file", "left_anti")
             batch = checkpoint(pending.orderBy("file_id", "file").limit(files_per_batch))
             paths = [exact_path(file.path) for file in batch.collect()]
-            if paths or not self.ledger.version:
+            if paths:
                 self._merge(batch, Deliveries.at(self._spark, *paths))
             n_files += len(paths)
             if len(paths) < files_per_batch:
@@ -89,10 +109,9 @@ class RegionalStore:
         reader = FileReader(deliveries, (ZONE_FIELD, *REGIONAL_FIELDS))
         reader.report_skipped()
         keyless, name = _any_null(REGIONAL_KEY), f"batch-{self.ledger.version + 1}"
-        winners = partial(greatest_per_key, keys=REGIONAL_KEY, precedence=["file_id", "valeur", "region"])
         with cached(reader.rows()) as rows:
             self.quarantine.replace(rows.where(keyless), part=F.lit(name), only=[name])
-            self.figures.merge(rows.where(~keyless), winners, part=week_block_label("annee", "week"))
+            self.figures.merge(rows.where(~keyless))
         status = F.when(F.size("missing") == 0, "merged").otherwise("skipped")
         entries = files.join(reader.files().drop("file_id"), "file", "left")
         self.ledger.append(entries.select("file", "file_id", status.alias("status"), "missing"))
@@ -104,41 +123,56 @@ class WeeklyWeatherStore:
     A late reading only adds to its week's sums, so earlier readings are never read again.
     """
 
+    _SUMS = (
+        "region string, annee int, week int, n_obs bigint, temp_sum double, "
+        "first_received timestamp_ntz, last_received timestamp_ntz"
+    )
+
     def __init__(self, spark: SparkSession, location: str):
-        self.table = StoredTable(spark, location)
+        self._sums = MergedTable(spark, location, self._SUMS, part=year_label("annee"), combine=self._added_up)
 
-    def refresh(self, readings: DataFrame, received_before: datetime | None = None) -> None:
-        """Add the readings received since the last refresh and before the given UTC time, or all."""
-        received = F.col("received_at")
-        if received_before is None:
-            newest = readings.agg(F.max(received)).first()[0]
-            received_before = datetime.min if newest is None else newest + _MICROSECOND
-        new = readings.where(received < utc_literal(received_before))
-        if (mark := self.table.progress.get("received_before")) is not None:
-            new = new.where(received >= utc_literal(_EPOCH + mark * _MICROSECOND))
-        progress = {"received_before": (received_before - _EPOCH) // _MICROSECOND}
-        if not self.table.holds(progress):
-            self.add(self.weeks_of(new), progress)
-
-    def weeks_of(self, readings: DataFrame) -> DataFrame:
-        """Reduce new readings to the weekly sums that `add` takes."""
-        arrival = F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received")
-        totals = dated_subtotals(readings.where(F.col("temperature_c").isNotNull()), *arrival)
-        return checkpoint(self._combined(totals.select("*", *week_label("day", iso=False))))
-
-    def add(self, weeks: DataFrame, progress: Progress) -> None:
-        """Add weekly sums to the stored ones, unless `progress` shows that this was done before."""
-        self.table.merge(weeks, self._combined, part=F.col("annee").cast("string"), progress=progress)
+    def read(self) -> DataFrame:
+        """Per week `n_obs`, `temp_moy`, and when its `first_received` and `last_received` reading came."""
+        return self._sums.read().withColumn("temp_moy", F.col("temp_sum") / F.col("n_obs")).drop("temp_sum")
 
-    @staticmethod
-    def _combined(totals: DataFrame) -> DataFrame:
-        arrival = F.min("first_received").alias("first_received"), F.max("last_received").alias("last_received")
-        return add_up(totals, "annee", "week", extra=arrival)
+    def refresh(self, readings: DataFrame, received_before: datetime | None = None) -> None:
+        """Add the readings received after the latest one already counted, up to a UTC time or all.
 
+        The table stores that latest arrival with its sums, so a repeated refresh adds nothing.
+        """
+        received, mark = F.col("received_at"), self._sums.stored.progress.get("received_at")
+        if mark is not None:
+            readings = readings.where(received > utc_literal(_EPOCH + mark * _MICROSECOND))
+        if received_before is not None:
+            readings = readings.where(received < utc_literal(received_before))
+        latest = F.timestamp_diff("MICROSECOND", utc_literal(_EPOCH), F.max("last_received"))
+        sums, progress = checkpoint_with(self._sums_of(readings), received_at=latest)
+        if progress["received_at"] is not None:
+            self._sums.merge(sums, progress=progress)
+
+    def add(self, readings: DataFrame, progress: Progress) -> None:
+        """Add a batch of readings, unless `progress` shows that this was done before."""
+        self._sums.merge(checkpoint(self._sums_of(readings)), progress=progress)
+
+    def _sums_of(self, readings: DataFrame) -> DataFrame:
+        singles = placed(readings.where(F.col("temperature_c").isNotNull())).select(
+            "region",
+            *week_label("day", iso=False),
+            F.lit(1).alias("n_obs"),
+            F.col("temperature_c").alias("temp_sum"),
+            F.col("received_at").alias("first_received"),
+            F.col("received_at").alias("last_received"),
+        )
+        return self._added_up(singles)
 
-def utc_literal(moment: datetime) -> Column:
-    """A naive UTC `moment` as a `timestamp_ntz`; `lit` would shift it by the machine's zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    @staticmethod
+    def _added_up(sums: DataFrame) -> DataFrame:
+        return sums.groupBy("region", "annee", "week").agg(
+            F.sum("n_obs").alias("n_obs"),
+            F.sum("temp_sum").alias("temp_sum"),
+            F.min("first_received").alias("first_received"),
+            F.max("last_received").alias("last_received"),
+        )
 
 
 def _any_null(columns: tuple[str, ...]) -> Column:

@@ -1,13 +1,15 @@
 """Load delivered files into a typed table and publish it as a session view."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from thriftwatt.errors import require_text
 from thriftwatt.functions.names import named
+from thriftwatt.settings import Settings
 from thriftwatt.sources.deliveries import Deliveries, Field, FileReader
-from thriftwatt.sources.inference import common_fields
+from thriftwatt.sources.inference import with_inferred_fields
 from thriftwatt.storage import views
 from thriftwatt.storage.workspace import as_parquet
 
@@ -28,26 +30,23 @@ def load_files(spark: SparkSession, location: str, view: str, fields: Sequence[F
     return rows
 
 
-def load_for_queries(spark: SparkSession, location: str, view: str, fields: Sequence[Field]) -> DataFrame:
-    """`load_files`, with a view in which SQL may also call each column by its name in the files."""
-    rows = load_files(spark, location, view, fields)
-    taken = {name.lower() for name in rows.columns}
-    aliases = [named(field.name).alias(field.header) for field in fields if field.header.lower() not in taken]
-    views.publish(rows.select("*", *aliases), view)
-    return rows
-
-
-def load_inferred(
-    spark: SparkSession,
-    location: str,
-    view: str,
-    *,
-    required: Collection[str] = (),
-    decimal_comma: bool = False,
-    safe_names: bool = False,
+def load_all_columns(
+    spark: SparkSession, location: str, view: str, known: Sequence[Field] = (), *, safe_names: bool = False
 ) -> DataFrame:
-    """`load_files` for files whose columns are not known beforehand; it costs one more scan."""
+    """`load_files` for the `known` fields and every other column, whose types cost one more scan to infer."""
     require_text(view, "the view name")
-    deliveries = Deliveries.at(spark, location)
-    fields = common_fields(deliveries, required=required, decimal_comma=decimal_comma, safe_names=safe_names)
+    fields = with_inferred_fields(Deliveries.at(spark, location), known, safe_names=safe_names)
     return load_files(spark, location, view, fields)
+
+
+def load_for_queries(
+    spark: SparkSession, location: str, view: str, fields: Sequence[Field], settings: Settings
+) -> DataFrame:
+    """Publish a view for stored queries, which call columns by their names in the files.
+
+    The view has the `fields` alone, or all columns if the setting `files.all_columns` is true. What
+    is returned has the `fields` under their own names.
+    """
+    load = load_all_columns if settings.flag("files.all_columns") else load_files
+    rows = load(spark, location, view, [replace(field, name=field.header) for field in fields])
+    return rows.select("file_id", *(named(field.header).alias(field.name) for field in fields))

@@ -64,7 +64,7 @@ def run_named_reports(
     targets = result_views(keys)
     for key in targets:
         query_text(settings, key)
-    load_for_queries(spark, location, settings.require("conso.view"), SEGMENT_FIELDS)
+    load_for_queries(spark, location, settings.require("conso.view"), SEGMENT_FIELDS, settings)
 
     def earliest_rows(key: str, view: str) -> DataFrame:
         result = views.publish(run_stored_query(spark, settings, key), view)
@@ -85,7 +85,7 @@ def run_named_reports(
 
 def check_parity(spark: SparkSession, location: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Compute each segment's sober weeks by stored query and by program, and compare them row by row."""
-    loaded = load_for_queries(spark, location, settings.require("conso.view"), SEGMENT_FIELDS)
+    loaded = load_for_queries(spark, location, settings.require("conso.view"), SEGMENT_FIELDS, settings)
 
     def comparison(segment: str, key: str) -> DataFrame:
         stored = views.publish(run_stored_query(spark, settings, key), result_view(key))

@@ -11,13 +11,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thriftwatt.domain import PLAUSIBLE_TEMPERATURES, SEGMENTS
+from thriftwatt.domain import SEGMENTS
 from thriftwatt.models.heating import heating_need
 from thriftwatt.operators.savings import with_region
 from thriftwatt.operators.series import SERIES_KEY
 from thriftwatt.operators.skew import join_lookup
 from thriftwatt.operators.sobriety import FIGURE_KEY, is_sober
-from thriftwatt.operators.weather import daily
+from thriftwatt.operators.weather import daily, plausible
 
 _N_FEATURES = 6 + 2 * len(SEGMENTS)
 _AUC_STEPS = 1_000
@@ -28,7 +28,7 @@ def cold_anomalies(readings: DataFrame, climate_before: date) -> DataFrame:
 
     What is usual for a fortnight of the year is learnt from before `climate_before` only.
     """
-    days = daily(readings.where(F.col("temperature_c").between(*PLAUSIBLE_TEMPERATURES)))
+    days = daily(plausible(readings))
     weeks = (
         days.withColumn("days_on", F.explode(F.lit(list(range(7)))))
         .groupBy("region", F.date_add("day", "days_on").alias("date_fin"))

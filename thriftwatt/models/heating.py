@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from thriftwatt.domain import SEGMENTS
 from thriftwatt.operators.regional import FACT_COLUMNS, WEEK_KEY
 from thriftwatt.operators.skew import join_lookup
-from thriftwatt.operators.weather import trusted_readings, weekly_by_sunday
+from thriftwatt.operators.weather import trusted_weeks
 
 SERIES_KEY = ("zone_id", "categorie")
 HEATING_THRESHOLD = 15.0
@@ -24,7 +24,7 @@ def heating_need(temperature: Column, threshold: Column | float = HEATING_THRESH
 
 def consumption_points(regional_weeks: DataFrame, readings: DataFrame, regions: DataFrame) -> DataFrame:
     """The regional rows with a value and a temperature `temp_moy` for their ISO week, and its `heating`."""
-    weekly = weekly_by_sunday(trusted_readings(readings, regions)).select(*WEEK_KEY, "temp_moy")
+    weekly = trusted_weeks(readings, regions).select(*WEEK_KEY, "temp_moy")
     facts = regional_weeks.where(F.col("categorie").isin(*SEGMENTS) & F.col("valeur").isNotNull())
     points = join_lookup(facts.select("zone_id", *FACT_COLUMNS), weekly, WEEK_KEY, "inner")
     return points.withColumn("heating", heating_need(F.col("temp_moy")))
@@ -46,13 +46,22 @@ def correlations(points: DataFrame, min_weeks: int = 10) -> DataFrame:
 
 def thermosensitivity(points: DataFrame) -> DataFrame:
     """Per series, the `base_load`, the `slope` per degree of cold and the `rmse`; nulls without cold."""
-    slope = F.when(F.expr("max_x - min_x >= 1e-6"), F.expr("covar / var_x"))
+    return _lines(points, *SERIES_KEY).select(*SERIES_KEY, "n_points", "base_load", "slope", _rmse())
+
+
+def cold_snap_loads(points: DataFrame, colder_by: float = 2.0) -> DataFrame:
+    """Per region and category, what its zones' lines predict for a week `colder_by` than any they saw."""
     return (
-        points.groupBy(*SERIES_KEY)
-        .agg(*_moments("heating"))
-        .where(F.col("n_points") >= MIN_POINTS)
-        .withColumn("slope", slope)
-        .select(*SERIES_KEY, "n_points", F.expr("mean_y - slope * mean_x AS base_load"), "slope", _rmse())
+        _lines(points, "region", *SERIES_KEY)
+        .where(F.col("slope").isNotNull())
+        .groupBy("region", "categorie")
+        .agg(
+            F.count("*").alias("n_zones"),
+            F.sum("base_load").alias("base_load"),
+            F.sum("slope").alias("load_per_degree"),
+            (HEATING_THRESHOLD - F.max("max_x") - colder_by).alias("temp_scenario"),
+        )
+        .withColumn("peak_load", F.col("base_load") + F.col("load_per_degree") * heating_need(F.col("temp_scenario")))
     )
 
 
@@ -131,6 +140,17 @@ def adjusted_savings(points: DataFrame, baseline_until: int = 2021) -> DataFrame
     )
 
 
+def _lines(points: DataFrame, *keys: str) -> DataFrame:
+    """The moments, `slope` and `base_load` of each group that has enough points."""
+    return (
+        points.groupBy(*keys)
+        .agg(*_moments("heating"))
+        .where(F.col("n_points") >= MIN_POINTS)
+        .withColumn("slope", F.when(F.expr("max_x - min_x >= 1e-6"), F.expr("covar / var_x")))
+        .withColumn("base_load", F.expr("mean_y - slope * mean_x"))
+    )
+
+
 def _moments(x: str) -> list[Column]:
     return [
         F.count("*").alias("n_points"),

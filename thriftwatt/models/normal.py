@@ -15,20 +15,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from thriftwatt.domain import PLAUSIBLE_TEMPERATURES, SEGMENTS
+from thriftwatt.domain import SEGMENTS
 from thriftwatt.functions.weeks import week_label
 from thriftwatt.models.forecast import credible
 from thriftwatt.models.heating import SERIES_KEY, heating_need
 from thriftwatt.operators.regional import WEEK_KEY
 from thriftwatt.operators.skew import join_lookup
-from thriftwatt.operators.weather import weekly_by_sunday
+from thriftwatt.operators.weather import plausible, weekly_by_sunday
 
 _WEEK = (*SERIES_KEY, "annee", "week")
 
 
 def extra_heating(readings: DataFrame) -> DataFrame:
     """Per region and ISO week, its heating need beyond that of the usual temperature, as `cold`."""
-    weeks = weekly_by_sunday(readings.where(F.col("temperature_c").between(*PLAUSIBLE_TEMPERATURES)))
+    weeks = weekly_by_sunday(plausible(readings))
     weeks = weeks.withColumn("usual", _mean_of_nearby_weeks("temp_moy", ["region"], reach=2))
     return weeks.select(*WEEK_KEY, (heating_need(F.col("temp_moy")) - heating_need(F.col("usual"))).alias("cold"))
 

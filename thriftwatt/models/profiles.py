@@ -44,7 +44,8 @@ def centres(members: DataFrame) -> DataFrame:
 
 
 def with_distance(members: DataFrame, cluster_centres: DataFrame) -> DataFrame:
-    """Each member's Euclidean `distance` to the centre of its cluster."""
+    """Each member's Euclidean `distance` to its centre. The broadcast has one row per cluster."""
     squares = (F.pow(F.col("profile")[month] - F.col("centre")[month], 2) for month in _MONTHS)
     distance = F.sqrt(sum(squares, F.lit(0.0)))
-    return members.join(cluster_centres, "cluster_id").select(*SERIES_KEY, "cluster_id", distance.alias("distance"))
+    beside_centre = members.join(F.broadcast(cluster_centres), "cluster_id")
+    return beside_centre.select(*SERIES_KEY, "cluster_id", distance.alias("distance"))

@@ -35,8 +35,8 @@ def query_routes(segment_weeks: DataFrame, query_keys: Mapping[str, str]) -> Dat
     )
 
 
-def region_spellings(feed: DataFrame, label: str, regions: DataFrame) -> Lookup:
-    """Per distinct value of the column `label`: `raw_label`, the known `region` meant, and `n_rows`.
+def resolve_regions(summary: DataFrame, regions: DataFrame) -> DataFrame:
+    """Add to a `summary` with few rows per `raw_label` the known `region` that the label means, or null.
 
     An exact match wins. Otherwise a label goes to the region that folds to the same text, unless
     several do.
@@ -47,16 +47,20 @@ def region_spellings(feed: DataFrame, label: str, regions: DataFrame) -> Lookup:
         .agg(F.when(F.count("*") == 1, F.min("region")).alias("similar"))
         .where(F.col("fold") != "")
     )
-    return Lookup.of(
-        feed.groupBy(F.col(label).alias("raw_label"))
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("fold", folded(F.col("raw_label")))
+    return (
+        summary.withColumn("fold", folded(F.col("raw_label")))
         .join(exact, "raw_label", "left")
         .join(unambiguous, "fold", "left")
-        .select("raw_label", F.coalesce("exact", "similar").alias("region"), "n_rows")
+        .select(*summary.columns, F.coalesce("exact", "similar").alias("region"))
     )
 
 
+def region_spellings(feed: DataFrame, label: str, regions: DataFrame) -> Lookup:
+    """Per distinct value of the column `label`: `raw_label`, the known `region` meant, and `n_rows`."""
+    spellings = feed.groupBy(F.col(label).alias("raw_label")).agg(F.count("*").alias("n_rows"))
+    return Lookup.of(resolve_regions(spellings, regions).select("raw_label", "region", "n_rows"))
+
+
 def with_matched_region(feed: DataFrame, label: str, spellings: Lookup) -> DataFrame:
     """Append `matched_region` to the feed, leaving its own label as written."""
     matches = spellings.select("raw_label", F.col("region").alias("matched_region"))

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thriftwatt.operators.skew import Lookup, join_lookup, rows_per_task
+from thriftwatt.limits import rows_per_task
+from thriftwatt.operators.skew import Lookup, join_lookup
 from thriftwatt.storage.workspace import checkpoint_with
 
 _CELLS = 4096

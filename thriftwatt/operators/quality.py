@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from thriftwatt.domain import PLAUSIBLE_TEMPERATURES, SEGMENTS
 from thriftwatt.functions.names import named
 from thriftwatt.functions.weeks import is_sunday, iso_year, week_end, week_label
+from thriftwatt.operators.skew import join_lookup
 from thriftwatt.operators.weather import with_time
 from thriftwatt.storage.workspace import checkpoint_with
 
@@ -25,7 +26,7 @@ def screen_readings(readings: DataFrame, regions: DataFrame) -> DataFrame:
     """Give each reading its UTC time and its first fault: `date`, `region` or `temperature`."""
     known = regions.select(F.col("region").alias("region_name"), F.lit(True).alias("is_known"))
     screened = _with_first_fault(
-        with_time(readings).join(known, "region_name", "left"),
+        join_lookup(with_time(readings), known, ["region_name"], "left"),
         date=F.col("observed_at").isNotNull(),
         region=F.col("is_known"),
         temperature=F.col("temperature_c").between(*PLAUSIBLE_TEMPERATURES),

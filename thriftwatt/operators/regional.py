@@ -9,9 +9,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thriftwatt.domain import DEFAULT_CATEGORY, DEFAULT_REGION
+from thriftwatt.domain import DEFAULT_CATEGORY, DEFAULT_REGION, SEGMENTS
+from thriftwatt.functions.weeks import week_label
+from thriftwatt.operators.labels import resolve_regions
+from thriftwatt.operators.sequences import greatest_per_key
 from thriftwatt.operators.skew import Lookup, join_lookup
-from thriftwatt.operators.weather import weekly_by_label
+from thriftwatt.operators.weather import fill_gaps, plausible, weekly_by_label, weekly_by_sunday
 
 WEEK_KEY = ("region", "annee", "week")
 FACT_COLUMNS = (*WEEK_KEY, "categorie", "valeur")
@@ -61,3 +64,43 @@ def uncovered_weeks(facts: DataFrame, readings: DataFrame) -> DataFrame:
         .join(heard_of, "region", "left")
         .select(*WEEK_KEY, "n_facts", reason.alias("reason"))
     )
+
+
+def cleaned_report(facts: DataFrame, readings: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per known region, category and ISO week, total consumption and temperature from repaired feeds."""
+    return (
+        _cleaned_consumption(facts, regions)
+        .join(_cleaned_weather(readings, regions), list(WEEK_KEY), "left")
+        .select("region", "categorie", "annee", "week", "n_zones", "valeur", "temp_moy", "is_filled")
+    )
+
+
+def _cleaned_consumption(facts: DataFrame, regions: DataFrame) -> DataFrame:
+    # Some zones date New Year's week by its last day. It then seems to be published months early.
+    misdated = F.expr("week >= 52 AND year(published_at) = annee AND month(published_at) < 12")
+    usable = (
+        facts.where(F.col("categorie").isin(*SEGMENTS) & F.col("week").between(1, 53))
+        .where("annee IS NOT NULL AND valeur >= 0")
+        .withColumn("annee", F.col("annee") - misdated.cast("int"))
+    )
+    by_label = (
+        greatest_per_key(usable, ["zone_id", "categorie", "annee", "week"], ["published_at", "valeur", "region"])
+        .groupBy(F.col("region").alias("raw_label"), "categorie", "annee", "week")
+        .agg(F.count("*").alias("n_zones"), F.sum("valeur").alias("valeur"))
+    )
+    return (
+        resolve_regions(by_label, regions)
+        .where(F.col("region").isNotNull())
+        .groupBy("categorie", *WEEK_KEY)
+        .agg(F.sum("n_zones").alias("n_zones"), F.sum("valeur").alias("valeur"))
+    )
+
+
+def _cleaned_weather(readings: DataFrame, regions: DataFrame) -> DataFrame:
+    by_label = weekly_by_sunday(plausible(readings)).withColumnRenamed("region", "raw_label")
+    weeks = (
+        resolve_regions(by_label, regions)
+        .groupBy("region", "week_end")
+        .agg((F.sum("temp_sum") / F.sum("n_obs")).alias("temp_moy"))
+    )
+    return fill_gaps(weeks).select("region", *week_label("week_end", iso=True), "temp_moy", "is_filled")

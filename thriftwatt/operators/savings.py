@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from thriftwatt.domain import SEGMENTS
 from thriftwatt.functions.names import safe_name
-from thriftwatt.functions.weeks import iso_year, week_end
+from thriftwatt.functions.weeks import heating_season, iso_year, week_end
 from thriftwatt.operators.skew import join_lookup
 from thriftwatt.operators.sobriety import is_sober, saving
 
@@ -28,7 +28,7 @@ def with_temperature(figures: DataFrame, zones: DataFrame, weekly: DataFrame) ->
 def rollup(figures: DataFrame, zones: DataFrame) -> DataFrame:
     """Savings by segment, ISO year and region (`depth` 3), with subtotals down to the total (0)."""
     totals = [F.sum(name).alias(name) for name in ("n_weeks", "n_sober", "saved")]
-    finest = with_region(_zone_years(figures), zones).groupBy("segment", "annee", "region").agg(*totals)
+    finest = with_region(zone_years(figures), zones).groupBy("segment", "annee", "region").agg(*totals)
     return (
         finest.rollup("segment", "annee", "region")
         .agg((3 - F.bit_count(F.grouping_id())).alias("depth"), *totals)
@@ -44,29 +44,16 @@ def rollup(figures: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def top_zones(figures: DataFrame, zones: DataFrame, n_zones: int = 10) -> DataFrame:
-    """Per segment and ISO year, the zones that saved most. Each task forwards only its own best."""
-    ranking = Window.partitionBy("segment", "annee").orderBy(F.desc("saved"), "zone_id")
-    return (
-        _zone_years(figures)
-        .withColumns({"saved": F.round("saved", 3), "n_weeks": F.col("n_weeks").cast("int")})
-        .withColumn("rank_no", F.row_number().over(ranking))
-        .where(F.col("rank_no") <= n_zones)
-        .join(zones, "zone_id", "left")
-        .select("segment", "annee", "rank_no", "zone_id", "zone_name", "region", "n_weeks", "saved")
-    )
-
-
 def winter_cumulative(figures: DataFrame, zones: DataFrame) -> DataFrame:
     """Running totals per region and segment through each heating season, October to March."""
-    in_season = figures.where(~F.month("date_fin").between(4, 9))
+    in_season = figures.where(heating_season("date_fin").isNotNull())
     season = Window.partitionBy("region", "segment", "winter").orderBy("date_fin")
     return (
         with_region(in_season, zones)
         .where(F.col("region").isNotNull())
         .groupBy("region", "segment", "date_fin")
         .agg(F.sum("conso_tr").alias("conso_tr"), F.sum("conso_tn").alias("conso_tn"))
-        .withColumn("winter", F.year(F.add_months("date_fin", -9)))
+        .withColumn("winter", heating_season("date_fin"))
         .withColumns({"cum_tr": F.sum("conso_tr").over(season), "cum_tn": F.sum("conso_tn").over(season)})
         .withColumn("cum_saved", F.round(F.col("cum_tn") - F.col("cum_tr"), 3))
         .drop("conso_tr", "conso_tn")
@@ -107,8 +94,48 @@ def load_weighted_temperature(figures_with_temperature: DataFrame) -> DataFrame:
     )
 
 
-def _zone_years(figures: DataFrame) -> DataFrame:
-    return figures.groupBy("zone_id", "segment", iso_year("date_fin").alias("annee")).agg(*_totals())
+def by_month(figures: DataFrame, zones: DataFrame) -> DataFrame:
+    """Consumption per region, segment and calendar month, a seventh of each week going to each of its days."""
+    weeks = with_region(figures, zones).groupBy("region", "segment", "date_fin").agg(*_consumption())
+    day = F.date_sub("date_fin", "days_back")
+    return (
+        weeks.withColumn("days_back", F.explode(F.lit(list(range(7)))))
+        .withColumns({name: F.col(name) / 7 for name in ("conso_tr", "conso_tn")})
+        .groupBy("region", "segment", F.trunc(day, "month").alias("month_start"))
+        .agg(F.count_distinct(day).cast("int").alias("n_days"), *_consumption())
+        .withColumn("saved", saving())
+    )
+
+
+def during_spells(figures: DataFrame, zones: DataFrame, spells: DataFrame) -> DataFrame:
+    """Per cold spell and segment, the consumption of the spell's region in the weeks that it overlaps.
+
+    Listing each spell's weeks turns the overlap into an equality between two small summaries.
+    """
+    weeks = (
+        with_region(figures, zones)
+        .groupBy("region", "segment", week_end("date_fin").alias("week_end"))
+        .agg(F.count("*").alias("n_figures"), F.count_if(is_sober()).alias("n_sober"), *_consumption())
+    )
+    sundays = F.sequence(F.unix_date(week_end("first_day")), F.unix_date(week_end("last_day")), F.lit(7))
+    return (
+        spells.withColumn("sunday", F.explode(sundays))
+        .withColumn("week_end", F.date_from_unix_date("sunday"))
+        .join(weeks, ["region", "week_end"])
+        .groupBy("region", "first_day", "last_day", "temp_min", "segment")
+        .agg(F.sum("n_figures").alias("n_figures"), F.sum("n_sober").alias("n_sober"), *_consumption())
+        .withColumn("ratio", F.when(F.round("conso_tn", 3) > 0, F.col("conso_tr") / F.col("conso_tn")))
+    )
+
+
+def zone_years(figures: DataFrame) -> DataFrame:
+    """Per zone, segment and ISO year: `n_weeks`, `n_sober`, what was `saved`, and the normal `conso_tn`."""
+    years = figures.groupBy("zone_id", "segment", iso_year("date_fin").alias("annee"))
+    return years.agg(*_totals(), F.sum("conso_tn").alias("conso_tn"))
+
+
+def _consumption() -> list[Column]:
+    return [F.sum("conso_tr").alias("conso_tr"), F.sum("conso_tn").alias("conso_tn")]
 
 
 def _totals() -> list[Column]:

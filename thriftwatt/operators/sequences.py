@@ -1,10 +1,19 @@
-"""Order within groups: the winning row, a row's neighbours, and unbroken runs."""
+"""Order within groups: the winning row, a row's neighbours, running totals and unbroken runs.
+
+A window sends each group to one task. For groups that nothing bounds, `in_stretches` cuts the order
+into task-sized stretches. Windows then run per stretch, and one summary row per stretch carries
+over what its rows need to know about the stretches before and after.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from thriftwatt.storage.workspace import checkpoint
+
+STRETCH = "stretch"
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """Keep per key the row that is greatest in the `precedence` columns, null being lowest.
@@ -15,19 +24,22 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[
     return rows.groupBy(*keys).agg(F.max(F.struct(*precedence)).alias("winner")).select(*keys, "winner.*")
 
 
-def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: str, carried: Sequence[str], *, stretch: Column | None = None
-) -> DataFrame:
+def in_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add `stretch`, a number that never falls along a group's `order` and is shared by few rows.
+
+    The bounds of the stretches come from a sample, so the result is checkpointed to keep them fixed.
+    """
+    return checkpoint(rows.repartitionByRange(*keys, *order).withColumn(STRETCH, F.spark_partition_id()))
+
+
+def with_neighbours(rows: DataFrame, keys: Sequence[str], order: str, carried: Sequence[str]) -> DataFrame:
     """Add each row's `position` in its group, and the `previous` and `following` row as structs.
 
-    The structs hold `order`, which is unique within a group, and the `carried` columns. For groups
-    too long for one task, give a `stretch` that never falls as `order` rises: stretches are then
-    sorted independently and linked through one summary row each.
+    The structs hold `order`, which is unique within a group, and the `carried` columns. Rows that
+    come from `in_stretches` are sorted stretch by stretch; their keys must not be null.
     """
     entry = F.struct(order, *carried)
-    group = list(keys)
-    if stretch is not None:
-        rows, group = rows.withColumn("_stretch", stretch), [*keys, "_stretch"]
+    group = [*keys, STRETCH] if STRETCH in rows.columns else list(keys)
     within = Window.partitionBy(*group).orderBy(order)
     linked = rows.withColumns(
         {
@@ -36,10 +48,10 @@ def with_neighbours(
             "following": F.lead(entry).over(within),
         }
     )
-    if stretch is None:
+    if STRETCH not in group:
         return linked
 
-    across = Window.partitionBy(*keys).orderBy("_stretch")
+    across = Window.partitionBy(*keys).orderBy(STRETCH)
     borders = (
         rows.groupBy(*group)
         .agg(F.count("*").alias("n"), F.min(entry).alias("first"), F.max(entry).alias("last"))
@@ -55,7 +67,32 @@ def with_neighbours(
         "previous": F.coalesce("previous", "_before"),
         "following": F.coalesce("following", "_after"),
     }
-    return linked.join(borders, group).withColumns(mended).drop("_stretch", "_n_before", "_before", "_after")
+    return linked.join(borders, group).withColumns(mended).drop("_n_before", "_before", "_after")
+
+
+def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: str) -> DataFrame:
+    """Add each row's `position`, the `running` sum of `amount` up to it, and its group's `total`.
+
+    Groups may be of any size. `order` is unique within a group, and keys and amounts are not null.
+    """
+    rows, group = in_stretches(rows, keys, order), [*keys, STRETCH]
+    across = Window.partitionBy(*keys).orderBy(STRETCH)
+    offsets = (
+        rows.groupBy(*group)
+        .agg(F.count("*").alias("n"), F.sum(amount).alias("subtotal"))
+        .select(
+            *group,
+            (F.sum("n").over(across) - F.col("n")).alias("_n_before"),
+            F.sum("subtotal").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_sum_before"),
+            F.sum("subtotal").over(Window.partitionBy(*keys)).alias("total"),
+        )
+    )
+    within = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {
+        "position": F.col("_n_before") + F.row_number().over(within),
+        "running": F.coalesce("_sum_before", F.lit(0)) + F.sum(amount).over(within),
+    }
+    return rows.join(offsets, group).withColumns(running).drop(STRETCH, "_n_before", "_sum_before")
 
 
 def group_runs(rows: DataFrame, keys: Sequence[str], day: str, *, step_days: int) -> GroupedData:

@@ -4,7 +4,7 @@ Repeats and revisions have been aggregated away before, so a series has at most
 calendar day however crowded its zone is in the feed, and a window over it is always short.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thriftwatt.domain import SEGMENTS
@@ -15,6 +15,7 @@ from thriftwatt.operators.sobriety import is_sober, saving, short_names
 SERIES_KEY = ("zone_id", "segment")
 
 _YEAR_OF_WEEKS = 364
+_HALF_A_KWH = 0.0005
 
 
 def sober_streaks(figures: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def rolling_ratio(figures: DataFrame, n_weeks: int = 4) -> DataFrame:
         *SERIES_KEY,
         "date_fin",
         F.count("*").over(period).cast("int").alias("n_weeks"),
-        F.when(F.round(normal, 3) > 0, actual / normal).alias("ratio"),
+        F.when(normal >= _HALF_A_KWH, actual / normal).alias("ratio"),
     )
 
 
@@ -115,3 +116,33 @@ def onsets(figures: DataFrame, min_run: int = 13) -> DataFrame:
         .agg(F.min(F.struct("onset_date", "ratio_before", "ratio_after")).alias("earliest"))
         .select(*SERIES_KEY, "n_weeks", "earliest.*")
     )
+
+
+def keying_errors(figures: DataFrame, reach_weeks: int = 4) -> DataFrame:
+    """The measures over three times above or below the median of the weeks around them, each with a repair.
+
+    The median is the lower one, the figure itself included, and needs at least five figures.
+    """
+    nearby = Window.partitionBy(*SERIES_KEY).orderBy("day").rangeBetween(-7 * reach_weeks, 7 * reach_weeks)
+    measures = ("conso_tr", "conso_tn")
+
+    def beside_median(measure: str) -> Column:
+        values = F.col(f"{measure}_nearby")
+        median = F.when(F.size(values) >= 5, F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1)))
+        return F.struct(F.lit(measure).alias("measure"), F.col(measure).alias("value"), median.alias("typical"))
+
+    value, typical, fault = F.col("value"), F.col("typical"), F.col("fault")
+    diagnosis = (
+        F.when(value == 0, "zero")
+        .when((-value).between(typical / 2, typical * 2), "sign")
+        .when((value / 10).between(typical / 2, typical * 2), "tenfold")
+        .otherwise("unexplained")
+    )
+    return (
+        figures.withColumn("day", F.unix_date("date_fin"))
+        .withColumns({f"{measure}_nearby": F.collect_list(measure).over(nearby) for measure in measures})
+        .select(*SERIES_KEY, "date_fin", F.inline(F.array(*map(beside_median, measures))))
+        .where((typical > 0) & ~value.between(typical / 3, typical * 3))
+        .withColumn("fault", diagnosis)
+        .withColumn("repaired", F.when(fault == "sign", -value).when(fault == "tenfold", value / 10).otherwise(typical))
+    )

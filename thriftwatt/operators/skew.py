@@ -4,25 +4,18 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from thriftwatt.functions.names import named
+from thriftwatt.limits import max_broadcast_bytes, rows_per_task
 from thriftwatt.storage.workspace import checkpoint_with
 
-BROADCAST_BYTES = "spark.thriftwatt.maxBroadcastBytes"
-ROWS_PER_TASK = "spark.thriftwatt.rowsPerTask"
-
 _BUCKETS = 16_384
 _CROWDED_ABOVE_MEAN = 4
 
 
-def rows_per_task(spark: SparkSession) -> int:
-    """The number of rows beyond which a group is split over several tasks."""
-    return int(spark.conf.get(ROWS_PER_TASK, "500000"))
-
-
 @dataclass(frozen=True)
 class Lookup:
     """The rows to look facts up in, computed once and weighed."""
@@ -40,8 +33,7 @@ class Lookup:
         """
         row_bytes = sum((_bytes(field) for field in rows.schema), F.lit(32).cast("bigint"))
         stored, size = checkpoint_with(rows, n_rows=F.count("*"), n_bytes=F.sum(row_bytes))
-        limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(128 * 2**20)))
-        return cls(stored, size["n_rows"], (size["n_bytes"] or 0) <= limit)
+        return cls(stored, size["n_rows"], (size["n_bytes"] or 0) <= max_broadcast_bytes(rows.sparkSession))
 
     def select(self, *columns: Column | str) -> "Lookup":
         """Some of the columns, perhaps renamed, which weigh no more than all of them."""

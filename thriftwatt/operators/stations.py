@@ -1,22 +1,22 @@
 """Analyses that tell stations, or single readings, apart."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thriftwatt.functions.weeks import week_label
+from thriftwatt.functions.weeks import week_end, week_label
 from thriftwatt.operators.median import exact_medians
 from thriftwatt.operators.skew import join_lookup
-from thriftwatt.operators.weather import with_time
+from thriftwatt.operators.weather import placed, plausible, with_time
+from thriftwatt.storage.workspace import checkpoint
 
 _MICROSECONDS_PER_HOUR = 3_600_000_000
 
 
 def station_days(readings: DataFrame) -> DataFrame:
-    """Per `station_id`, `region` and `day`, the number of readings `n_obs` and their mean `temp_moy`."""
+    """Per `station_id`, `region` and `day`, the plausible readings' number `n_obs` and their mean `temp_moy`."""
     return (
-        with_time(readings)
-        .where("day IS NOT NULL AND temperature_c IS NOT NULL")
-        .groupBy("station_id", F.col("region_name").alias("region"), "day")
+        placed(plausible(readings))
+        .groupBy("station_id", "region", "day")
         .agg(F.count("*").alias("n_obs"), F.avg("temperature_c").alias("temp_moy"))
     )
 
@@ -64,8 +64,7 @@ def outages(readings: DataFrame, longer_than_hours: float = 48) -> DataFrame:
 
 def outliers(readings: DataFrame, tolerance: float = 10.0, min_readings: int = 3) -> DataFrame:
     """The readings more than `tolerance` degrees from the exact median of their region and day."""
-    timed = with_time(readings.where("region_name IS NOT NULL AND temperature_c IS NOT NULL"))
-    timed = timed.withColumnRenamed("region_name", "region")
+    timed = placed(readings.where(F.col("temperature_c").isNotNull()))
     medians = (
         exact_medians(timed, ["region", "day"], "temperature_c")
         .where(F.col("n_values") >= min_readings)
@@ -77,3 +76,71 @@ def outliers(readings: DataFrame, tolerance: float = 10.0, min_readings: int = 3
         .where((deviation > tolerance - 1) & (F.round(deviation, 6) > tolerance))
         .select("station_id", "region", "observed_at", "temperature_c", "day_median")
     )
+
+
+def lapse_rates(days: DataFrame, stations: DataFrame) -> DataFrame:
+    """From `station_days`, each region's change of temperature per 100 m of altitude.
+
+    Stations are compared only within one day, so seasons and closures do not enter the slope.
+    """
+    altitudes = stations.select("station_id", "altitude_m").dropna()
+    return (
+        days.join(altitudes, "station_id")
+        .groupBy("region", "day")
+        .agg(
+            (F.max("altitude_m") > F.min("altitude_m")).alias("comparable"),
+            F.regr_sxy("temp_moy", "altitude_m").alias("sxy"),
+            F.regr_sxx("temp_moy", "altitude_m").alias("sxx"),
+        )
+        .where("comparable")
+        .groupBy("region")
+        .agg(F.count("*").alias("n_days"), (100 * F.sum("sxy") / F.sum("sxx")).alias("degrees_per_100m"))
+    )
+
+
+def local_temperatures(zone_weeks: DataFrame, sites: DataFrame, readings: DataFrame) -> DataFrame:
+    """Give each `zone_id` and `week_end` the mean of its station or, failing that, of its region.
+
+    `sites` has each zone's `station_id` and `region`. The readings are scanned once for both means.
+    """
+    sums = checkpoint(
+        with_time(plausible(readings))
+        .groupBy("station_id", F.col("region_name").alias("region"), week_end("day").alias("week_end"))
+        .agg(F.count("*").alias("n_obs"), F.sum("temperature_c").alias("temp_sum"))
+    )
+    rows = zone_weeks.join(sites, "zone_id", "left")
+    for key, name in (("station_id", "at_station"), ("region", "in_region")):
+        means = sums.groupBy(key, "week_end").agg((F.sum("temp_sum") / F.sum("n_obs")).alias(name))
+        rows = join_lookup(rows, means, [key, "week_end"], "left")
+    source = F.when(F.col("at_station").isNotNull(), "station").when(F.col("in_region").isNotNull(), "region")
+    temperature = F.coalesce("at_station", "in_region")
+    return rows.select("zone_id", "week_end", "station_id", temperature.alias("temp_local"), source.alias("source"))
+
+
+def registry_audit(readings: DataFrame, stations: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per station of the registry or of the feed, whether the two agree about it."""
+    known = regions.select(F.col("region").alias("region_name"), F.col("region").alias("claimed"))
+    labels = join_lookup(readings.groupBy("station_id", "region_name").count(), known, ["region_name"], "left")
+    registry = stations.select("station_id", F.col("region_name").alias("region"), F.lit(True).alias("registered"))
+
+    def n_readings(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
+    status = (
+        F.when(F.col("registered").isNull(), "unregistered")
+        .when(F.col("n_rows") == 0, "silent")
+        .when(F.col("region").isNull(), "no_region")
+        .when(F.col("n_elsewhere") > 0, "conflicting")
+        .otherwise("consistent")
+    )
+    return (
+        labels.join(registry, "station_id", "full")
+        .groupBy("station_id", "region", "registered")
+        .agg(
+            n_readings(F.lit(True)).alias("n_rows"),
+            n_readings(F.col("claimed") != F.col("region")).alias("n_elsewhere"),
+            n_readings(F.col("claimed").isNull()).alias("n_unplaced"),
+        )
+        .withColumn("status", status)
+        .drop("registered")
+    )

@@ -1,7 +1,8 @@
 """From raw readings to regional temperatures by day and by week.
 
-Everything goes through sums and counts, so a region or a relay that sends a third of the feed is
-reduced inside each task before anything is shuffled.
+The temperatures of a day or a week are `n_obs`, `temp_sum`, their mean `temp_moy` and the lowest,
+`temp_min`. All four are partial aggregates, so a region or a relay that sends a third of the feed
+is reduced inside each task, and what is shuffled grows with the calendar, not with the readings.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,54 +37,50 @@ def with_time(readings: DataFrame) -> DataFrame:
     return readings.withColumn("observed_at", moment).withColumn("day", F.col("observed_at").cast("date"))
 
 
-def trusted_readings(readings: DataFrame, regions: DataFrame) -> DataFrame:
-    """The readings of a known region with a plausible temperature."""
-    known = regions.select(F.col("region").alias("region_name"))
-    plausible = readings.where(F.col("temperature_c").between(*PLAUSIBLE_TEMPERATURES))
-    return plausible.join(known, "region_name", "left_semi")
+def plausible(readings: DataFrame) -> DataFrame:
+    """The readings whose temperature is known and could be real."""
+    return readings.where(F.col("temperature_c").between(*PLAUSIBLE_TEMPERATURES))
 
 
-def subtotals(readings: DataFrame, *extra: Column) -> DataFrame:
-    """`n_obs`, `temp_sum` and the `extra` aggregates per `region` and time as written, with its `day`.
+def placed(readings: DataFrame) -> DataFrame:
+    """The readings that have a `region` and a readable time, given as `observed_at` and `day`."""
+    return with_time(readings).withColumnRenamed("region_name", "region").dropna(subset=["region", "day"])
 
-    Stations report at the same moments, so adding up first leaves few times to parse, and parsing
-    costs several times more than everything else that is done to a reading.
-    """
-    totals = readings.groupBy(F.col("region_name").alias("region"), "date_obs").agg(
-        F.count("temperature_c").alias("n_obs"), F.sum("temperature_c").alias("temp_sum"), *extra
-    )
-    return with_time(totals)
-
-
-def dated_subtotals(readings: DataFrame, *extra: Column) -> DataFrame:
-    """The `subtotals` that have a region and a readable time."""
-    return subtotals(readings, *extra).where("region IS NOT NULL AND day IS NOT NULL")
 
+def of_known_regions(summary: DataFrame, regions: DataFrame) -> DataFrame:
+    """The rows of a regional `summary` whose `region` is spelt exactly like one of the `regions`.
 
-def add_up(totals: DataFrame, *keys: Column | str, extra: tuple[Column, ...] = ()) -> DataFrame:
-    """Combine subtotals by region and `keys` into `n_obs`, `temp_sum` and their mean `temp_moy`."""
-    return (
-        totals.groupBy("region", *keys)
-        .agg(F.sum("n_obs").alias("n_obs"), F.sum("temp_sum").alias("temp_sum"), *extra)
-        .withColumn("temp_moy", F.try_divide("temp_sum", "n_obs"))
-    )
+    Spark moves this filter down to the readings when it can broadcast the regions. Stated after the
+    aggregation, it can never cause a shuffle of readings by region.
+    """
+    return summary.join(regions.select("region"), "region", "left_semi")
 
 
 def weekly_by_label(readings: DataFrame, *, iso: bool) -> DataFrame:
     """Temperatures per `region`, `annee` and `week`. Unreadable times form a week with null labels."""
-    return add_up(subtotals(readings), *week_label("day", iso=iso))
+    timed = with_time(readings).withColumnRenamed("region_name", "region")
+    return timed.groupBy("region", *week_label("day", iso=iso)).agg(*_temperatures())
 
 
 def weekly_by_sunday(readings: DataFrame) -> DataFrame:
     """Temperatures per `region` and whole week, labelled by `week_end` and by ISO `annee` and `week`."""
-    weeks = add_up(dated_subtotals(readings), week_end("day").alias("week_end"))
+    weeks = placed(readings).groupBy("region", week_end("day").alias("week_end")).agg(*_temperatures())
     return weeks.select("*", *week_label("week_end", iso=True))
 
 
 def daily(readings: DataFrame) -> DataFrame:
-    """Temperatures per `region` and `day`, with the lowest reading as `temp_min`."""
-    totals = dated_subtotals(readings, F.min("temperature_c").alias("temp_min"))
-    return add_up(totals, "day", extra=(F.min("temp_min").alias("temp_min"),))
+    """Temperatures per `region` and `day`."""
+    return placed(readings).groupBy("region", "day").agg(*_temperatures())
+
+
+def trusted_days(readings: DataFrame, regions: DataFrame) -> DataFrame:
+    """`daily` over the plausible readings of the known regions."""
+    return of_known_regions(daily(plausible(readings)), regions)
+
+
+def trusted_weeks(readings: DataFrame, regions: DataFrame) -> DataFrame:
+    """`weekly_by_sunday` over the plausible readings of the known regions."""
+    return of_known_regions(weekly_by_sunday(plausible(readings)), regions)
 
 
 def degree_days(days: DataFrame, base: float = 18.0) -> DataFrame:
@@ -160,9 +157,17 @@ def fill_gaps(weeks: DataFrame) -> DataFrame:
 def monthly_quantiles(readings: DataFrame) -> DataFrame:
     """Per region and month, the 5%, 50% and 95% quantiles, each within 0.1% of its rank."""
     return (
-        with_time(readings)
-        .where(F.col("day").isNotNull())
-        .groupBy(F.col("region_name").alias("region"), F.trunc("day", "month").alias("month_start"))
+        placed(readings)
+        .groupBy("region", F.trunc("day", "month").alias("month_start"))
         .agg(F.count("*").alias("n_obs"), F.percentile_approx("temperature_c", [0.05, 0.5, 0.95], 1000).alias("q"))
         .selectExpr("region", "month_start", "n_obs", "q[0] AS p05", "q[1] AS p50", "q[2] AS p95")
     )
+
+
+def _temperatures() -> list[Column]:
+    return [
+        F.count("temperature_c").alias("n_obs"),
+        F.sum("temperature_c").alias("temp_sum"),
+        F.avg("temperature_c").alias("temp_moy"),
+        F.min("temperature_c").alias("temp_min"),
+    ]

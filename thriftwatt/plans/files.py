@@ -2,6 +2,11 @@
 
 Those that load files first restore the archive to the shared folder, and then run the same jobs
 that a team points at its own delivery folders.
+
+Every file is read by its own header: `;` separates it if the header has more semicolons than commas,
+else `,`, and columns are found by their exact name in any order. Quotes follow RFC 4180. Byte-order
+marks, carriage returns at line ends and blank lines are ignored. A file that lacks a needed column
+is skipped and logged. A field that is absent, empty or unreadable becomes null and affects no other.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,23 +30,35 @@ _ARCHIVES = ("segment_csv", "regional_csv", "weather_csv")
 
 
 def load_segment_files(spark: SparkSession, data_dir: str, *, view: str = CONSUMPTION_VIEW) -> DataFrame:
-    """Load the consumption files, whatever their delimiter, into one typed table published as a view."""
+    """Turn the consumption files into one typed table, and publish it as the session view `view`.
+
+    One row per data line, repeats included: its `file_id`, `date_fin`, `week`, `segment_client` as
+    written, and the actual and normal consumption, read with a decimal point or comma.
+    """
     with restored(read_table(spark, data_dir, "segment_csv")) as location:
         return loading.load_files(spark, location, view, SEGMENT_FIELDS)
 
 
 def load_weather_files(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Load the weather files, whose column names are settings, and publish the raw weather view."""
+    """Turn the weather files into one typed table, and publish it as the raw weather view.
+
+    One row per data line: its `file_id`, `observed_at` in UTC, `region` as written and `temperature`,
+    however implausible. The settings `meteo.col.*` name these three columns in the files.
+    """
     view, fields = settings.require("meteo.view.raw"), weather_fields(settings)
     with restored(read_table(spark, data_dir, "weather_csv")) as location:
         return loading.load_files(spark, location, view, fields)
 
 
 def load_inferred_files(spark: SparkSession, data_dir: str, *, view: str = "conso_all_columns") -> DataFrame:
-    """Load every column of the consumption files, unknown ones too, with types inferred from all values."""
-    required = [field.header for field in SEGMENT_FIELDS]
+    """Load the consumption files together with the columns that senders have added unannounced.
+
+    The rows and columns of `load_segment_files`, followed by every other column of any loaded file,
+    under a safe name and with the narrowest type that fits all its values. It is null for a file
+    that lacks it.
+    """
     with restored(read_table(spark, data_dir, "segment_csv")) as location:
-        return loading.load_inferred(spark, location, view, required=required, decimal_comma=True, safe_names=True)
+        return loading.load_all_columns(spark, location, view, SEGMENT_FIELDS, safe_names=True)
 
 
 def named_sobriety_reports(
@@ -51,13 +68,21 @@ def named_sobriety_reports(
     keys: Sequence[str] = reports.DEFAULT_KEYS,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Run each segment's stored query on the files, publish it, and give its ten earliest rows and count."""
+    """Run the stored queries under `keys` on the consumption files, and publish each result as a view.
+
+    By default these select the sober lines of each segment. Per `query_key` the ten earliest rows are
+    returned, numbered by `row_no`, with the `view_name` that holds them all and their `total_rows`.
+    """
     with restored(read_table(spark, data_dir, "segment_csv")) as location:
         return reports.run_named_reports(spark, location, keys, settings)
 
 
 def sobriety_parity_check(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Show that the stored query and the program find the same sober weeks in the files."""
+    """Check that each segment's stored query, which analysts may edit, still agrees with the program.
+
+    One row per segment: the rows found by SQL (`n_sql`), those found by the DataFrame API (`n_api`,
+    published as `api_view`), and `n_different`, the rows that only one of them found.
+    """
     with restored(read_table(spark, data_dir, "segment_csv")) as location:
         return reports.check_parity(spark, location, settings)
 
@@ -70,7 +95,11 @@ def regional_weather_from_files(
     category: str = DEFAULT_CATEGORY,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Run the whole regional study on the files, and export it if the settings name a database."""
+    """Run the regional study from end to end: load both feeds' files, join them, and export the result.
+
+    The rows are those that `regional_weather` gives for the typed tables. They are exported if the
+    setting `jdbc.url` is given; a failed export is logged, and the result is still returned.
+    """
     consumption, weather = read_tables(spark, data_dir, "regional_csv", "weather_csv")
     with restored(consumption) as consumption_files, restored(weather) as weather_files:
         located = settings.updated({"conso.url": consumption_files, "meteo.url": weather_files})
@@ -78,17 +107,39 @@ def regional_weather_from_files(
 
 
 def detect_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every delivered file whether semicolons or commas separate it."""
+    """Show which delimiter each archived file will be read with, and why.
+
+    One row per `feed` and `file_id`: the semicolons and commas in its first line, and the resulting
+    `sep`. A tie goes to the comma.
+    """
     return _for_each_feed(spark, data_dir, inspection.delimiters)
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each file's column names and types, exposing drifting layouts and numbers that read as text."""
+    """List each archived file's columns with the narrowest type that fits all their values.
+
+    One row per `feed`, `file_id` and `col_no`. `data_type` is int, bigint, decimal, double, date,
+    timestamp, boolean or string. Numbers with a decimal comma, and empty columns, show as string.
+    """
     return _for_each_feed(spark, data_dir, lambda archive: inference.file_schemas(Deliveries.in_archive(archive)))
 
 
+def file_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point out the files whose columns depart from the rest of their feed, to take up with the sender.
+
+    One row per `feed`, `file_id` and `col_name` with an `issue`: `missing` although most files have it,
+    `unexpected` because most do not, or `retyped` from its `usual_type` to another `data_type`.
+    """
+    return inference.schema_drift(infer_file_schemas(spark, data_dir))
+
+
 def file_reject_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Count each consumption file's good and bad lines, and quarantine the bad ones as raw text."""
+    """Quarantine the consumption lines that a load would silently null or skip, and count them per file.
+
+    One row per file: whether its header has the needed columns, and if so how its `n_lines` divide into
+    those of the wrong width, those with an unreadable value, and good ones. The quarantine at
+    `output_dir` keeps each bad line's raw text with its file, number and reason.
+    """
     deliveries = Deliveries.in_archive(read_table(spark, data_dir, "segment_csv"))
     screening = inspection.FileScreening(deliveries, SEGMENT_FIELDS)
     quarantine = StoredTable(spark, output_folder(spark, output_dir, "rejected-lines"))

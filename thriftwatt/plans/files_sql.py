@@ -82,7 +82,8 @@ WITH {", ".join(map(parsed, _ARCHIVES))},
     named AS (
         SELECT feed, file_id, generate_subscripts(names, 1)::INT AS col_no, unnest(names) AS col_name FROM headers),
     filled AS (
-        SELECT * FROM (SELECT feed, file_id, generate_subscripts(cells, 1)::INT AS col_no, unnest(cells) AS v FROM lines)
+        SELECT *
+        FROM (SELECT feed, file_id, generate_subscripts(cells, 1)::INT AS col_no, unnest(cells) AS v FROM lines)
         WHERE v <> '')
 SELECT feed, file_id, col_no, col_name,
        CASE WHEN count(v) = 0 THEN 'string'
@@ -121,3 +122,20 @@ SELECT file_id, header_ok, count(verdict) AS n_lines,
 FROM files LEFT JOIN verdicts USING (file_id)
 GROUP BY file_id, header_ok
 """
+
+FILE_SCHEMA_DRIFT = f"""
+WITH typed AS (
+        SELECT feed, file_id, col_name, arg_min(data_type, col_no) AS data_type
+        FROM ({INFER_FILE_SCHEMAS}) GROUP BY ALL),
+    files AS (SELECT DISTINCT feed, file_id FROM typed),
+    tallies AS (SELECT feed, col_name, data_type AS usual_type, count(*) AS n FROM typed GROUP BY ALL),
+    usual AS (
+        SELECT feed, col_name, usual_type
+        FROM tallies JOIN (SELECT feed, count(*) AS n_files FROM files GROUP BY feed) USING (feed)
+        QUALIFY row_number() OVER (PARTITION BY feed, col_name ORDER BY n DESC, usual_type) = 1
+            AND sum(n) OVER (PARTITION BY feed, col_name) > n_files / 2)
+SELECT feed, file_id, col_name, usual_type, data_type,
+       CASE WHEN usual_type IS NULL THEN 'unexpected' WHEN data_type IS NULL THEN 'missing' ELSE 'retyped' END AS issue
+FROM (SELECT * FROM files JOIN usual USING (feed)) FULL JOIN typed USING (feed, file_id, col_name)
+WHERE usual_type IS DISTINCT FROM data_type
+"""

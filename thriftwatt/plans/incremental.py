@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thriftwatt.jobs.incremental import REGIONAL_KEY, RegionalStore, SegmentStore, WeeklyWeatherStore, utc_literal
-from thriftwatt.operators import sobriety
+from thriftwatt.functions.parsing import utc_literal
+from thriftwatt.jobs.incremental import REGIONAL_KEY, SEGMENT_KEY, RegionalStore, SegmentStore, WeeklyWeatherStore
+from thriftwatt.operators import revisions
 from thriftwatt.sources.archive import restore_files
 from thriftwatt.sources.tables import read_table
 from thriftwatt.storage.stored_table import StoredTable
@@ -15,14 +16,23 @@ from thriftwatt.streaming.running import waves
 
 
 def upsert_segment_weeks(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Keep a table of current weekly consumption by merging in each year's new, late and revised rows."""
+    """Maintain the table of current weekly consumption, merging the feed one year of publication at a time.
+
+    One row per `zone_id`, `segment_client` and `date_fin`: the latest publication, even if its measures
+    are null. Rows with a null key are quarantined. A rerun resumes with the first unfinished year.
+    """
     store = SegmentStore(spark, output_folder(spark, output_dir, "current-segments"))
     store.merge_by_year(read_table(spark, data_dir, "segment_weeks"))
-    return store.figures.read()
+    figures = store.figures.read()
+    return figures.select(*SEGMENT_KEY, "week", "conso_lissee_tr_ref", "conso_lissee_tn_ref", "published_at")
 
 
 def merge_regional_files(spark: SparkSession, data_dir: str, *, n_runs: int = 2) -> DataFrame:
-    """Redeliver the archived regional files over several runs; the latest delivery of a figure wins."""
+    """Deliver the archived regional files over `n_runs` runs of the job that merges them into a table.
+
+    One row per zone, year, week and category, from the greatest `file_id` that has it; within a file
+    the greatest `valeur` wins. Lines with a null key are quarantined, and a ledger lists each file.
+    """
     store = RegionalStore(spark, new_folder(spark, "current-regional"))
     with scratch_folder(spark, "inbox") as inbox:
         for deliveries in waves(read_table(spark, data_dir, "regional_csv"), "file_id", n_runs):
@@ -32,16 +42,25 @@ def merge_regional_files(spark: SparkSession, data_dir: str, *, n_runs: int = 2)
 
 
 def revision_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Store every version of each weekly figure, flagging the revisions that overturned its verdict."""
+    """Store what each weekly figure was said to be at any time, so that past reports can be retraced.
+
+    One row per zone, segment, date and `version_no`; a publication starts a version only if it changes
+    a measure. It holds from `valid_from` until `valid_to`, null for the last. `overturned` marks a
+    version whose verdict `is_sober` differs from the one before.
+    """
     history = StoredTable(spark, output_folder(spark, output_dir, "revisions"))
-    history.replace(sobriety.revision_history(read_table(spark, data_dir, "segment_weeks")))
+    history.replace(revisions.history(read_table(spark, data_dir, "segment_weeks")))
     return history.read()
 
 
 def refresh_weather_weekly(
     spark: SparkSession, data_dir: str, *, cut: datetime = datetime(2024, 1, 1), output_dir: str | None = None
 ) -> DataFrame:
-    """Store the weekly weather as known at `cut`, add the later readings, and tell what they changed."""
+    """Store the weekly weather as received before `cut`, then update it from the later readings alone.
+
+    One row per region, calendar year and ISO week, with the same `n_obs` and `temp_moy` as a rebuild
+    would give. `status` tells whether the update `kept`, `added` or `updated` the week.
+    """
     readings = read_table(spark, data_dir, "weather_obs")
     store = WeeklyWeatherStore(spark, output_folder(spark, output_dir, "weekly-weather"))
     store.refresh(readings, received_before=cut)
@@ -51,4 +70,4 @@ def refresh_weather_weekly(
         .when(F.col("first_received") >= utc_literal(cut), "added")
         .otherwise("updated")
     )
-    return store.table.read().select("region", "annee", "week", "n_obs", "temp_moy", status.alias("status"))
+    return store.read().select("region", "annee", "week", "n_obs", "temp_moy", status.alias("status"))

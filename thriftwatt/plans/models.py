@@ -1,4 +1,10 @@
-"""Queries that learn how consumption follows the weather."""
+"""Queries that learn how consumption follows the weather.
+
+Most learn from *points*: the rows of the regional feed, repeats included, that have one of the three
+categories, a value, and trusted readings (see `plans.weather`) for their region and ISO week. A point's
+*heating need* is the number of degrees by which that week's mean was below 15. A zone and category,
+or a region and category, needs 26 points to be modelled.
+"""
 
 import logging
 from datetime import date
@@ -8,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thriftwatt.models import classifier, forecast, heating, normal, profiles, robust, station_bias
+from thriftwatt.operators.skew import join_lookup
 from thriftwatt.operators.sobriety import current_figures
 from thriftwatt.operators.stations import station_days
-from thriftwatt.operators.weather import trusted_readings
 from thriftwatt.sources.tables import read_table, read_tables
 from thriftwatt.storage.files import SharedPath
 from thriftwatt.storage.stored_table import StoredTable
@@ -20,40 +26,81 @@ log = logging.getLogger(__name__)
 
 
 def temperature_consumption_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how closely each region's and category's weekly consumption follows the temperature."""
+    """Tell in which regions and categories the weather drives consumption.
+
+    One row per region and category with points in at least ten weeks. `correlation` is Pearson's, between
+    the weeks' mean value and their temperature; it is null if either never varies.
+    """
     return heating.correlations(_points(spark, data_dir))
 
 
 def thermosensitivity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each zone's and category's base load and its extra consumption per degree of cold."""
+    """Split each zone's and category's consumption into a base load and a part that follows the cold.
+
+    One row per zone and category, with the least-squares line of value on heating need: its intercept
+    `base_load`, its `slope` and its `rmse`. All three are null if the need never varies.
+    """
     return heating.thermosensitivity(_points(spark, data_dir))
 
 
 def heating_threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn for each zone and category the temperature below which heating sets in."""
+    """Find the temperature at which each zone and category starts to heat, instead of assuming 15.
+
+    One row per zone and category: the `threshold` from 10 to 20 degrees, in halves, whose line fits
+    best, the lowest on a tie, with that line's `slope` and `rmse`; nulls if no threshold gives a line.
+    """
     return heating.best_thresholds(_points(spark, data_dir))
 
 
+def cold_snap_scenario(spark: SparkSession, data_dir: str, *, colder_by: float = 2.0) -> DataFrame:
+    """Estimate the weekly load to plan for, should a week be `colder_by` degrees than any on record.
+
+    One row per region and category, summing the lines of its `n_zones` into a `base_load` and a
+    `load_per_degree`. `peak_load` is their value at `temp_scenario`.
+    """
+    return heating.cold_snap_loads(_points(spark, data_dir), colder_by)
+
+
 def weather_adjusted_savings(spark: SparkSession, data_dir: str, *, baseline_until: int = 2021) -> DataFrame:
-    """Separate real savings from mild weather, by what earlier habits predict at the observed temperatures."""
+    """Credit a year only with the savings that mild weather does not explain.
+
+    One row per region, category and year after `baseline_until`. `expected` is what each zone's line,
+    fitted up to that year, predicts at the later temperatures, and `actual` is what the same points
+    consumed. Zones whose earlier points are too few or span under one degree of need are left out.
+    """
     return heating.adjusted_savings(_points(spark, data_dir), baseline_until)
 
 
 def robust_thermosensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each region's relative response to cold so that wrong signs and tenfold values cannot sway it."""
+    """Fit one response to cold per region and category that mistyped values cannot distort.
+
+    Values are taken relative to the median of their zone and category, so that zones of any size can be
+    pooled. `intercept` and `slope` give a line on the heating need whose `mean_abs_error` is proven to
+    be within 0.05% of the least possible.
+    """
     return robust.robust_lines(robust.relative_to_median(_points(spark, data_dir)))
 
 
 def station_bias_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each station's standing offset, so that openings and closures are not taken for weather."""
-    readings = trusted_readings(*read_tables(spark, data_dir, "weather_obs", "study_regions"))
-    return station_bias.station_biases(station_days(readings))
+    """Estimate how much warmer or colder each station reads than its region, on the same days.
+
+    One row per station with trusted readings: `n_cells`, its days (per region, if it names several),
+    and its `bias` in degrees. A small penalty draws the bias of a station without company to zero.
+    """
+    readings, regions = read_tables(spark, data_dir, "weather_obs", "study_regions")
+    trusted_days = join_lookup(station_days(readings), regions.select("region"), ["region"], "inner")
+    return station_bias.station_biases(trusted_days)
 
 
 def zone_profile_clusters(
     spark: SparkSession, data_dir: str, *, n_clusters: int = 4, output_dir: str | None = None
 ) -> DataFrame:
-    """Group zones and segments by the seasonal shape of their consumption, and store the centres."""
+    """Sort zones and segments into groups with a like seasonal pattern, each calling for its own campaign.
+
+    One row per zone and segment with current figures in all twelve months. Its profile is its monthly
+    medians over their mean; `distance` is that to the centre of its cluster. The centres are stored at
+    `output_dir`.
+    """
     figures = current_figures(read_table(spark, data_dir, "segment_weeks"))
     members = profiles.assign_clusters(profiles.seasonal_profiles(figures), n_clusters)
     centres = StoredTable(spark, output_folder(spark, output_dir, "cluster-centres"))
@@ -64,7 +111,12 @@ def zone_profile_clusters(
 def consumption_forecast(
     spark: SparkSession, data_dir: str, *, held_out_from: int = 2024, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict each zone's weekly consumption from temperature and season, judged on held-out years."""
+    """Forecast weekly consumption from temperature and season, and test that on years it has not seen.
+
+    One row per zone, category and week from the year `held_out_from`, with its points' mean as `actual`.
+    The model is trained on the years before, stored at `output_dir`, and applied from there. Its error
+    is logged beside that of always predicting the training mean.
+    """
     weeks = forecast.weekly_points(_points(spark, data_dir))
     held_out = F.col("annee") >= held_out_from
     model = StoredTable(spark, output_folder(spark, output_dir, "forecast-model"))
@@ -77,7 +129,12 @@ def consumption_forecast(
 def sober_week_classifier(
     spark: SparkSession, data_dir: str, *, held_out_from: date = date(2024, 1, 1), output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the chance that a week is sober before its actual consumption is published."""
+    """Give an early `probability` that a week was sober, while its actual consumption is still awaited.
+
+    One row per current figure dated from `held_out_from`, with the verdict `is_sober` that came later.
+    The model is trained on the earlier figures, stored under `output_dir`, and applied from there. Its
+    area under the ROC curve is logged.
+    """
     segment_weeks, zones, readings = read_tables(spark, data_dir, "segment_weeks", "supply_zones", "weather_obs")
     anomalies = classifier.cold_anomalies(readings, climate_before=held_out_from)
     examples = checkpoint(classifier.examples(current_figures(segment_weeks), zones, anomalies))
@@ -90,7 +147,12 @@ def sober_week_classifier(
 
 
 def rebuild_normal_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the smoothed weather-normal consumption that the regional feed lacks, and judge its weeks."""
+    """Supply the weather-normal level that the regional feed lacks, so that its weeks can be judged too.
+
+    One row per zone, category and week, with its latest `valeur`, the rebuilt normal `conso_tn` and the
+    verdict `is_sober`. `basis` tells where the normal's level comes from (see `models.normal`), and
+    `published_normal` is the segment feed's own figure, if it has one, for comparison.
+    """
     regional, segments, readings = read_tables(spark, data_dir, "regional_weeks", "segment_weeks", "weather_obs")
     return normal.rebuild_normals(normal.paired_weeks(regional, segments), normal.extra_heating(readings))
 

@@ -52,3 +52,14 @@ WITH {CONSUMPTION_POINTS},
 SELECT region, categorie, annee, count(*) AS n_points, sum(valeur) AS actual, sum(base + slope * h) AS expected
 FROM points JOIN baselines USING (zone_id, categorie) WHERE annee > 2021 GROUP BY ALL
 """
+
+COLD_SNAP_SCENARIO = f"""
+WITH {CONSUMPTION_POINTS},
+    lines AS (
+        SELECT region, categorie, regr_intercept(valeur, h) AS base, regr_slope(valeur, h) AS slope,
+               min(min(temp_moy)) OVER (PARTITION BY region, categorie) - 2 AS temp_scenario
+        FROM points GROUP BY region, categorie, zone_id HAVING count(*) >= 26 AND max(h) - min(h) >= 1e-6)
+SELECT region, categorie, count(*) AS n_zones, sum(base) AS base_load, sum(slope) AS load_per_degree, temp_scenario,
+       sum(base + slope * (15 - temp_scenario)) AS peak_load
+FROM lines GROUP BY region, categorie, temp_scenario
+"""

@@ -1,30 +1,42 @@
-"""Queries that check the typed feeds."""
+"""Queries that check the typed feeds, so that their faults are not mistaken for findings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thriftwatt.jobs.screening import QUARANTINE, store_screened
-from thriftwatt.operators import labels, quality, series
+from thriftwatt.operators import labels, quality, revisions, series, sobriety, stations
 from thriftwatt.sources.tables import read_table, read_tables
 from thriftwatt.storage.stored_table import StoredTable
 from thriftwatt.storage.workspace import output_folder
 
 
 def validate_segment_weeks(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Store the segment feed as accepted rows and a quarantine with reasons; return the quarantine."""
+    """Store the segment feed at `output_dir` as accepted rows and a quarantine, and return the latter.
+
+    A quarantined row is unchanged but for its first `reason`: `date` (not a Sunday), `week` (not that
+    date's), `segment` (not one of the three) or `measure` (null or negative). A rerun replaces both.
+    """
     screened = quality.screen_segment_weeks(read_table(spark, data_dir, "segment_weeks"))
     return store_screened(screened, output_folder(spark, output_dir, "screened-segments")).read([QUARANTINE])
 
 
 def validate_weather_obs(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Store the readings as accepted rows and a quarantine, and score each station's data quality."""
+    """Store the readings at `output_dir` as accepted rows and a quarantine, and score each station.
+
+    One row per station, its readings counted by first fault: an unreadable date, an unknown region, a
+    missing or implausible temperature, or none. `n_late` are the accepted ones that took over a day.
+    """
     screened = quality.screen_readings(*read_tables(spark, data_dir, "weather_obs", "study_regions"))
     table = store_screened(screened, output_folder(spark, output_dir, "screened-readings"))
     return quality.station_scores(table.read())
 
 
 def harmonize_region_labels(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Map both feeds' region spellings to the known regions, and store the feeds with the match."""
+    """Recover the rows whose region is misspelt, by ignoring case, accents, spaces and punctuation.
+
+    One row per `feed` and `raw_label`, with its `n_rows` and the known `region` it means, or null if
+    there is none or several. Both feeds are stored under `output_dir` with a `matched_region` column.
+    """
     regions = read_table(spark, data_dir, "study_regions")
     location = output_folder(spark, output_dir, "harmonized")
 
@@ -37,16 +49,68 @@ def harmonize_region_labels(spark: SparkSession, data_dir: str, *, output_dir: s
     return harmonize("regional_weeks", "region").unionByName(harmonize("weather_obs", "region_name"))
 
 
+def station_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the weather feed with the registry of stations, to keep the registry up to date.
+
+    One row per station of either. Of its `n_rows` readings, `n_elsewhere` name another known region
+    than its registered `region`, and `n_unplaced` name none. `status` is the first that applies of
+    `unregistered`, `silent`, `no_region`, `conflicting` and `consistent`.
+    """
+    return stations.registry_audit(*read_tables(spark, data_dir, "weather_obs", "weather_stations", "study_regions"))
+
+
 def reconcile_consumption_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the weeks on which the segment feed and the regional feed disagree about a zone."""
+    """List where the two consumption feeds contradict each other, each taken at its latest publication.
+
+    One row per zone, segment, ISO year and week with the segment feed's `conso_tr`, the regional feed's
+    `valeur`, and a `status` of `segment_only`, `regional_only` or `different`.
+    """
     return quality.feed_disagreements(*read_tables(spark, data_dir, "segment_weeks", "regional_weeks"))
 
 
+def consumption_anomalies(spark: SparkSession, data_dir: str, *, reach_weeks: int = 4) -> DataFrame:
+    """Find current figures that look mistyped beside the surrounding weeks, and suggest a repair.
+
+    One row per zone, segment, date and `measure` whose `value` is not within a factor of three of the
+    `typical` one. `fault` is `zero`, `sign`, `tenfold` or `unexplained`. `repaired` undoes a wrong sign
+    or decimal point, and is the typical value otherwise.
+    """
+    return series.keying_errors(sobriety.current_figures(read_table(spark, data_dir, "segment_weeks")), reach_weeks)
+
+
 def missing_segment_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the weeks without a usable figure, so that they are not taken for weeks without saving."""
+    """List the gaps in each zone's and segment's series, which say nothing about saving either way.
+
+    One row per `week_end` between the series' first and last week that is `absent`, or that has only
+    rows with a `null_measure`.
+    """
     return series.missing_weeks(read_table(spark, data_dir, "segment_weeks"))
 
 
+def publication_delays(spark: SparkSession, data_dir: str, *, due_days: int = 7) -> DataFrame:
+    """Monitor how punctually consumption is published, to know when a month can be closed.
+
+    One row per segment and month of `date_fin`. Of its `n_figures`, `n_late` first came complete over
+    `due_days` after their date and `n_republished` came again later. The median, 99th percentile and
+    maximum are those of the days until the first complete publication.
+    """
+    return revisions.delays(read_table(spark, data_dir, "segment_weeks"), due_days)
+
+
+def first_estimate_accuracy(spark: SparkSession, data_dir: str, *, due_days: int = 7) -> DataFrame:
+    """Show how far a weekly bulletin issued after `due_days` would have been from the final figures.
+
+    One row per segment and `date_fin`, with the zones counted and the energy saved, as known `first`
+    and `final`. `overturned` tells whether late and revised figures changed the national verdict; it
+    is null, like `saved_first`, if nothing was published in time.
+    """
+    return revisions.first_estimates(read_table(spark, data_dir, "segment_weeks"), due_days)
+
+
 def week_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generate a gapless, numbered calendar of the study's weeks, with both year conventions."""
+    """Generate the calendar on which to line up both feeds, with the weeks that have no data too.
+
+    One row per week from the segment feed's first to its last, numbered by `id` from 0: its Sunday
+    `week_end`, that day's ISO `week`, `iso_year` and calendar year `annee`, and the feed's `n_rows`.
+    """
     return quality.week_calendar(read_table(spark, data_dir, "segment_weeks"))

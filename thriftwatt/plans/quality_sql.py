@@ -1,6 +1,6 @@
 """The expected results of the queries in `quality`, in DuckDB SQL."""
 
-from thriftwatt.plans.shared_sql import RENAMED_FIGURES, SEGMENTS, TIMED_READINGS, sunday
+from thriftwatt.plans.shared_sql import CURRENT_FIGURES, RENAMED_FIGURES, SEGMENTS, TIMED_READINGS, sunday
 
 VALIDATE_SEGMENT_WEEKS = f"""
 SELECT *,
@@ -52,7 +52,8 @@ WITH {RENAMED_FIGURES},
                true AS in_segments
         FROM renamed WHERE segment IS NOT NULL AND date_fin IS NOT NULL
         QUALIFY row_number() OVER (
-            PARTITION BY zone_id, segment, yearweek(date_fin) ORDER BY published_at DESC, conso_tr DESC NULLS LAST) = 1),
+            PARTITION BY zone_id, segment, yearweek(date_fin)
+            ORDER BY published_at DESC, conso_tr DESC NULLS LAST) = 1),
     by_region AS (
         SELECT zone_id, categorie AS segment, annee, week, valeur, true AS in_regions
         FROM regional_weeks WHERE categorie IS NOT NULL AND annee IS NOT NULL AND week IS NOT NULL
@@ -86,3 +87,61 @@ SELECT row_number() OVER (ORDER BY week_end) - 1 AS id, week_end, weekofyear(wee
 FROM weeks LEFT JOIN dated ON week_end = sunday
 GROUP BY week_end
 """
+
+STATION_REGISTRY_AUDIT = """
+SELECT coalesce(o.station_id, s.station_id) AS station_id, s.region_name AS region, count(o.station_id) AS n_rows,
+       count(*) FILTER (known.region <> s.region_name) AS n_elsewhere,
+       count(o.station_id) - count(known.region) AS n_unplaced,
+       CASE WHEN s.station_id IS NULL THEN 'unregistered' WHEN n_rows = 0 THEN 'silent'
+            WHEN s.region_name IS NULL THEN 'no_region' WHEN n_elsewhere > 0 THEN 'conflicting'
+            ELSE 'consistent' END AS status
+FROM weather_obs o
+LEFT JOIN study_regions known ON known.region = o.region_name
+FULL JOIN weather_stations s ON s.station_id = o.station_id
+GROUP BY o.station_id, s.station_id, s.region_name
+"""
+
+CONSUMPTION_ANOMALIES = f"""
+WITH {CURRENT_FIGURES},
+    measures AS (
+        SELECT zone_id, segment, date_fin, 'conso_tr' AS measure, conso_tr AS value FROM figures
+        UNION ALL SELECT zone_id, segment, date_fin, 'conso_tn', conso_tn FROM figures),
+    compared AS (
+        SELECT m.zone_id, m.segment, m.date_fin, m.measure, m.value,
+               list_sort(list(near.value))[(count(*) + 1) // 2] AS typical
+        FROM measures m JOIN measures near USING (zone_id, segment, measure)
+        WHERE abs(near.date_fin - m.date_fin) <= 28
+        GROUP BY m.zone_id, m.segment, m.date_fin, m.measure, m.value HAVING count(*) >= 5)
+SELECT *,
+       CASE WHEN value = 0 THEN 'zero' WHEN -value BETWEEN typical / 2 AND typical * 2 THEN 'sign'
+            WHEN value / 10 BETWEEN typical / 2 AND typical * 2 THEN 'tenfold' ELSE 'unexplained' END AS fault,
+       CASE fault WHEN 'sign' THEN -value WHEN 'tenfold' THEN value / 10 ELSE typical END AS repaired
+FROM compared WHERE typical > 0 AND (value < typical / 3 OR value > typical * 3)
+"""
+
+PUBLICATION_DELAYS = f"""
+WITH {CURRENT_FIGURES},
+    waits AS (
+        SELECT zone_id, segment, date_fin, min(published_at::DATE - date_fin) AS days,
+               count(DISTINCT published_at) AS n_publications
+        FROM usable GROUP BY ALL)
+SELECT segment, date_trunc('month', date_fin)::DATE AS month_start, count(*) AS n_figures,
+       count(*) FILTER (days > 7) AS n_late, count(*) FILTER (n_publications > 1) AS n_republished,
+       quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.99) AS p99_days, max(days)::INT AS max_days
+FROM waits GROUP BY ALL
+"""
+
+FIRST_ESTIMATE_ACCURACY = f"""
+WITH {CURRENT_FIGURES},
+    timely AS (
+        SELECT * FROM usable WHERE published_at < date_fin + INTERVAL 8 DAY
+        QUALIFY row_number() OVER (
+            PARTITION BY zone_id, segment, date_fin ORDER BY published_at DESC, conso_tr DESC, conso_tn DESC) = 1),
+    early AS (
+        SELECT segment, date_fin, count(*) AS n, round(sum(conso_tn - conso_tr), 3) AS saved FROM timely GROUP BY ALL),
+    late AS (
+        SELECT segment, date_fin, count(*) AS n, round(sum(conso_tn - conso_tr), 3) AS saved FROM figures GROUP BY ALL)
+SELECT segment, date_fin, coalesce(early.n, 0) AS n_zones_first, early.saved AS saved_first,
+       late.n AS n_zones_final, late.saved AS saved_final, (early.saved > 0) <> (late.saved > 0) AS overturned
+FROM late LEFT JOIN early USING (segment, date_fin)
+"""

@@ -1,6 +1,7 @@
 """The expected results of the queries in `regional`, in DuckDB SQL."""
 
-from thriftwatt.plans.shared_sql import FACTS_BESIDE_WEATHER, SEGMENTS, TIMED_READINGS
+from thriftwatt.plans.quality_sql import HARMONIZE_REGION_LABELS
+from thriftwatt.plans.shared_sql import FACTS_BESIDE_WEATHER, SEGMENTS, TIMED_READINGS, interpolated, sunday
 
 REGIONAL_WEATHER = f"""
 WITH {FACTS_BESIDE_WEATHER}
@@ -50,3 +51,27 @@ LEFT JOIN (SELECT DISTINCT region_name AS region FROM weather_obs) heard ON f.re
 WHERE w.temp_moy IS NULL
 GROUP BY ALL
 """
+
+REGIONAL_WEATHER_CLEANED = f"""
+WITH {TIMED_READINGS},
+    spellings AS (SELECT DISTINCT raw_label, region FROM ({HARMONIZE_REGION_LABELS}) WHERE region IS NOT NULL),
+    measured AS (
+        SELECT region, {sunday("observed_at")} AS week_end, avg(temperature_c) AS temp_moy
+        FROM timed JOIN spellings ON raw_label = region_name
+        WHERE abs(temperature_c) <= 60 AND observed_at IS NOT NULL GROUP BY ALL),
+    weeks AS (
+        SELECT *, isoyear(week_end)::INT AS annee, weekofyear(week_end)::INT AS week FROM ({interpolated("measured")})),
+    redated AS (
+        SELECT zone_id, region AS raw_label, categorie, week, valeur, published_at,
+               if(week >= 52 AND year(published_at) = annee AND month(published_at) < 12, annee - 1, annee) AS annee
+        FROM regional_weeks
+        WHERE categorie IN {SEGMENTS} AND week BETWEEN 1 AND 53 AND regional_weeks.annee IS NOT NULL AND valeur >= 0),
+    latest AS (
+        SELECT * FROM redated
+        QUALIFY row_number() OVER (
+            PARTITION BY zone_id, categorie, annee, week
+            ORDER BY published_at DESC, valeur DESC, raw_label DESC NULLS LAST) = 1)
+SELECT region, categorie, annee, week, count(*) AS n_zones, sum(valeur) AS valeur, temp_moy, is_filled
+FROM latest JOIN spellings USING (raw_label) LEFT JOIN weeks USING (region, annee, week)
+GROUP BY region, categorie, annee, week, temp_moy, is_filled
+"""

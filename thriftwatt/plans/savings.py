@@ -1,64 +1,162 @@
-"""Queries on the energy saved, all from the current figure of each zone, segment and week."""
+"""Queries on the energy saved, which is normal minus actual consumption in MWh and may be negative.
+
+All start from the *current figures*: for each zone, date and one of the three segments, the latest
+publication that has both measures. `annee` is the ISO year, and a zone's region is the one in
+`supply_zones`. Temperatures come from the trusted readings described in `plans.weather`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thriftwatt.operators import savings, series, sobriety, weather
+from thriftwatt.operators import savings, series, sobriety, weather, zones
 from thriftwatt.sources.tables import read_table, read_tables
 
 
 def savings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report energy saved and the share of sober weeks by segment, year and region, with subtotals."""
-    return savings.rollup(_figures(spark, data_dir), read_table(spark, data_dir, "supply_zones"))
+    """Total the savings by segment, year and region, with the subtotals that a report needs.
 
+    `depth` is 3 for a segment, year and region, and falls to 0 for the grand total as these are summed
+    over from right to left. Each row has its `n_weeks`, their `sober_share` and what was `saved`.
+    """
+    return savings.rollup(_figures(spark, data_dir), _zones(spark, data_dir))
 
-def top_saving_zones(spark: SparkSession, data_dir: str, *, n_zones: int = 10) -> DataFrame:
-    """Rank the zones that saved the most energy, for each segment and year."""
-    return savings.top_zones(_figures(spark, data_dir), read_table(spark, data_dir, "supply_zones"), n_zones)
+
+def monthly_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate the weekly figures by calendar month, for comparison with bills and monthly statistics.
+
+    One row per region (null if unknown), segment and month. A week that straddles two months is shared
+    between them by days, so the months add up to the weeks. `n_days` is how many days have a figure.
+    """
+    return savings.by_month(_figures(spark, data_dir), _zones(spark, data_dir))
 
 
 def winter_cumulative_savings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track what each region and segment has saved since the start of the heating season."""
-    return savings.winter_cumulative(_figures(spark, data_dir), read_table(spark, data_dir, "supply_zones"))
+    """Follow each region's and segment's savings as they build up from October to March.
+
+    One row per known region, segment and date in those months. `winter` is the year of the October,
+    and the `cum_` columns run from the start of that winter through the date.
+    """
+    return savings.winter_cumulative(_figures(spark, data_dir), _zones(spark, data_dir))
 
 
 def segments_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the three segments' savings side by side per zone and week, and how many were sober."""
+    """Pivot the segments into columns, to see whether a zone's households and businesses save together.
+
+    One row per zone and date, with one `saved_` column per segment, null if it has no figure, and the
+    number of segments present and sober.
+    """
     return savings.side_by_side(_figures(spark, data_dir))
 
 
+def top_saving_zones(spark: SparkSession, data_dir: str, *, n_zones: int = 10) -> DataFrame:
+    """Draw up the league table of the zones that saved most, for each segment and year.
+
+    `n_zones` rows each, by `rank_no`; ties go to the lower `zone_id`. A zone that `supply_zones` does
+    not list still ranks, without a name or region.
+    """
+    return zones.top_zones(_figures(spark, data_dir), _zones(spark, data_dir), n_zones)
+
+
+def zone_peer_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell every zone how its effort compares with the others of its region, whatever their size.
+
+    One row per zone with a region, segment and year with a positive normal. `saving_rate` is the saving
+    over the normal. `percentile` is the share of the `n_peers` with a lower rate, equals counting half.
+    """
+    return zones.peer_ranks(_figures(spark, data_dir), _zones(spark, data_dir))
+
+
+def savings_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether a year's saving was broad or hung on a few large zones.
+
+    One row per segment and year, over the `n_savers` zones with a positive saving: what they `saved`,
+    the fewest of them that make up half and nine tenths of it, and its `gini` coefficient.
+    """
+    return zones.concentration(_figures(spark, data_dir))
+
+
+def sobriety_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the rebound: how many zones that saved in one winter went on saving in the next.
+
+    One row per segment and `winter`, over the zones with at least 13 figures in it and in the winter
+    before. They `kept` saving, `lapsed`, `started` or saved in `neither`; `retention` is the share of
+    the earlier savers that kept on.
+    """
+    return zones.persistence(_figures(spark, data_dir))
+
+
 def sober_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each zone's unbroken runs of sober weeks, to tell lasting effort from single weeks."""
+    """Find the unbroken runs of sober weeks, which tell a lasting effort from a lucky week.
+
+    One row per run of a zone and segment, with its first and last Sunday, length and saving. A week that
+    is missing or not sober ends a run. Figures not dated on a Sunday are left out.
+    """
     return series.sober_streaks(_figures(spark, data_dir))
 
 
 def rolling_sobriety_ratio(spark: SparkSession, data_dir: str, *, n_weeks: int = 4) -> DataFrame:
-    """Give each zone and segment a moving ratio of actual to normal consumption."""
+    """Smooth each zone's and segment's ratio of actual to normal consumption over its last weeks.
+
+    One row per figure. The window is one of calendar days, so the column `n_weeks` is lower after a
+    gap. `ratio` is null unless the window's normal is positive.
+    """
     return series.rolling_ratio(_figures(spark, data_dir), n_weeks)
 
 
 def year_over_year_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each segment's week with the same week a year before, over the zones present in both."""
+    """Compare each week with the one 364 days earlier, like for like.
+
+    One row per segment and date, over the `n_zones` that have a figure at both dates: how many consumed
+    less, the totals `conso_tr` and `prior_tr`, and their `ratio`, null if the earlier total is zero.
+    """
     return series.year_over_year(_figures(spark, data_dir))
 
 
 def sobriety_onset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Date the lasting change in each zone's consumption relative to normal, and measure its size."""
+    """Find when each zone's and segment's habits changed, and by how much.
+
+    One row per series with at least 26 figures whose normal is positive. `onset_date` splits their
+    ratios of actual to normal into the two most uniform runs of at least 13, the earliest on a tie;
+    `ratio_before` and `ratio_after` are the runs' means.
+    """
     return series.onsets(_figures(spark, data_dir))
 
 
 def sober_weeks_with_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each sober week of each zone and segment beside its region's temperature that week."""
+    """Relate every sober figure to the weather in which it was achieved.
+
+    One row per sober zone, segment and date, with the zone's `region` and that region's `temp_moy` in
+    the same Monday-to-Sunday week. Either is null if unknown; no row is lost for that.
+    """
     sober = _figures_with_temperature(spark, data_dir).where(sobriety.is_sober())
     return sober.select(*sobriety.FIGURE_KEY, "region", "conso_tr", "conso_tn", "temp_moy")
 
 
 def sobriety_by_temperature_band(spark: SparkSession, data_dir: str, *, width: int = 5) -> DataFrame:
-    """Show whether sobriety holds in cold weeks, per segment and band of temperature."""
+    """Test whether savings survive cold weather, by sorting the figures into bands of temperature.
+
+    One row per segment and band of `width` degrees starting at `band_from`, which is null for figures
+    without weather: their number, how many were sober, and what they saved together.
+    """
     return savings.by_temperature_band(_figures_with_temperature(spark, data_dir), width)
 
 
+def cold_spell_savings(spark: SparkSession, data_dir: str, *, below: float = 5.0, min_days: int = 3) -> DataFrame:
+    """Review how each segment behaved during each cold spell, when the grid was under most strain.
+
+    One row per spell of `cold_spells` and segment, over the region's figures in the weeks that the spell
+    overlaps: their number, how many were sober, and the total actual, normal and their `ratio`.
+    """
+    days = weather.trusted_days(*read_tables(spark, data_dir, "weather_obs", "study_regions"))
+    spells = weather.cold_spells(days, below, min_days)
+    return savings.during_spells(_figures(spark, data_dir), _zones(spark, data_dir), spells)
+
+
 def load_weighted_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute a territory-wide weekly temperature per segment, regions weighing by their normal load."""
+    """Condense the regions' temperatures into the one that matters to national consumption.
+
+    One row per segment and date. `temp_weighted` weighs each figure's temperature by its normal, if that
+    is positive, and `covered_share` is the share of this normal that has a temperature.
+    """
     return savings.load_weighted_temperature(_figures_with_temperature(spark, data_dir))
 
 
@@ -66,7 +164,10 @@ def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return sobriety.current_figures(read_table(spark, data_dir, "segment_weeks"))
 
 
+def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "supply_zones")
+
+
 def _figures_with_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    zones, readings, regions = read_tables(spark, data_dir, "supply_zones", "weather_obs", "study_regions")
-    weekly = weather.weekly_by_sunday(weather.trusted_readings(readings, regions))
-    return savings.with_temperature(_figures(spark, data_dir), zones, weekly)
+    weekly = weather.trusted_weeks(*read_tables(spark, data_dir, "weather_obs", "study_regions"))
+    return savings.with_temperature(_figures(spark, data_dir), _zones(spark, data_dir), weekly)

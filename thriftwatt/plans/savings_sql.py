@@ -1,6 +1,7 @@
 """The expected results of the queries in `savings`, in DuckDB SQL."""
 
 from thriftwatt.plans.shared_sql import CURRENT_FIGURES, TRUSTED_READINGS, sunday
+from thriftwatt.plans.weather_sql import COLD_SPELLS
 
 _LOCATED = f"""{CURRENT_FIGURES},
     located AS (
@@ -118,3 +119,62 @@ SELECT segment, date_fin, weighted_avg(temp_moy, conso_tn) AS temp_weighted,
        sum(if(temp_moy IS NULL, 0, conso_tn)) / sum(conso_tn) AS covered_share
 FROM with_temperature WHERE conso_tn > 0 GROUP BY segment, date_fin
 """
+
+MONTHLY_SAVINGS = f"""
+WITH {_LOCATED},
+    days AS (SELECT *, date_fin - unnest(range(7))::INT AS day FROM located)
+SELECT region, segment, date_trunc('month', day)::DATE AS month_start, count(DISTINCT day)::INT AS n_days,
+       sum(d.conso_tr) / 7 AS conso_tr, sum(d.conso_tn) / 7 AS conso_tn, sum(saving) / 7 AS saved
+FROM days d GROUP BY ALL
+"""
+
+ZONE_PEER_RANKS = f"""
+WITH {_LOCATED},
+    rates AS (
+        SELECT zone_id, region, segment, annee,
+               floor(greatest(-1, least(1, sum(saving) / sum(conso_tn))) * 10000 + 0.5) / 10000 AS saving_rate
+        FROM located WHERE region IS NOT NULL GROUP BY ALL HAVING round(sum(conso_tn), 3) > 0)
+SELECT z.zone_id, region, segment, annee, z.saving_rate, count(*) AS n_peers,
+       avg((1 + sign(z.saving_rate - peer.saving_rate)) / 2) AS percentile
+FROM rates z JOIN rates peer USING (region, segment, annee)
+GROUP BY z.zone_id, region, segment, annee, z.saving_rate
+"""
+
+SAVINGS_CONCENTRATION = f"""
+WITH {_LOCATED},
+    years AS (SELECT segment, annee, zone_id, round_even(sum(saving) * 1000, 0) AS kwh FROM located GROUP BY ALL),
+    savers AS (
+        SELECT *, sum(kwh) OVER (PARTITION BY segment, annee) AS total,
+               sum(kwh) OVER (PARTITION BY segment, annee ORDER BY kwh DESC, zone_id) - kwh AS ahead
+        FROM years WHERE kwh > 0),
+    spreads AS (
+        SELECT segment, annee, avg(abs(a.kwh - b.kwh)) / (2 * avg(a.kwh)) AS gini
+        FROM savers a JOIN savers b USING (segment, annee) GROUP BY segment, annee)
+SELECT segment, annee, count(*) AS n_savers, sum(kwh) / 1000 AS saved,
+       count(*) FILTER (2 * ahead < total) AS n_for_half,
+       count(*) FILTER (10 * ahead < 9 * total) AS n_for_nine_tenths, gini
+FROM savers JOIN spreads USING (segment, annee) GROUP BY segment, annee, gini
+"""
+
+SOBRIETY_PERSISTENCE = f"""
+WITH {CURRENT_FIGURES},
+    winters AS (
+        SELECT zone_id, segment, year(date_fin - INTERVAL 6 MONTH)::INT AS winter,
+               round(sum(conso_tn - conso_tr), 3) > 0 AS saves
+        FROM figures WHERE month(date_fin) NOT BETWEEN 4 AND 9 GROUP BY ALL HAVING count(*) >= 13)
+SELECT w.segment, w.winter, count(*) FILTER (p.saves AND w.saves) AS n_kept,
+       count(*) FILTER (p.saves AND NOT w.saves) AS n_lapsed, count(*) FILTER (w.saves AND NOT p.saves) AS n_started,
+       count(*) FILTER (NOT (p.saves OR w.saves)) AS n_neither, avg(w.saves::INT) FILTER (p.saves) AS retention
+FROM winters w JOIN winters p ON p.zone_id = w.zone_id AND p.segment = w.segment AND p.winter = w.winter - 1
+GROUP BY w.segment, w.winter
+"""
+
+COLD_SPELL_SAVINGS = f"""
+WITH {_LOCATED}
+SELECT region, first_day, last_day, temp_min, segment, count(*) AS n_figures, count(*) FILTER (saving > 0) AS n_sober,
+       sum(l.conso_tr) AS conso_tr, sum(l.conso_tn) AS conso_tn,
+       if(round(sum(l.conso_tn), 3) > 0, sum(l.conso_tr) / sum(l.conso_tn), NULL) AS ratio
+FROM ({COLD_SPELLS}) JOIN located l USING (region)
+WHERE {sunday("date_fin")} BETWEEN first_day AND last_day + 6
+GROUP BY region, first_day, last_day, temp_min, segment
+"""

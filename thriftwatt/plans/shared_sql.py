@@ -36,6 +36,20 @@ def sunday(day: str) -> str:
     return f"({day}::DATE + (7 - isodow({day}))::INT)"
 
 
+def interpolated(weeks: str) -> str:
+    """A query that fills the gaps in a table of `region`, `week_end` and `temp_moy` by straight lines."""
+    return f"""
+    SELECT g.region, g.week_end,
+           if(a.week_end = b.week_end, a.temp_moy,
+              a.temp_moy + (b.temp_moy - a.temp_moy) * (g.week_end - a.week_end) / (b.week_end - a.week_end)
+           ) AS temp_moy,
+           a.week_end <> b.week_end AS is_filled
+    FROM (SELECT region, unnest(generate_series(min(week_end), max(week_end), INTERVAL 7 DAY))::DATE AS week_end
+          FROM {weeks} GROUP BY region) g
+    ASOF JOIN {weeks} a ON g.region = a.region AND g.week_end >= a.week_end
+    ASOF JOIN {weeks} b ON g.region = b.region AND g.week_end <= b.week_end"""
+
+
 def cell(header: str) -> str:
     """In a row of `<archive>_lines`, the text under the given header; null if absent or empty."""
     return f"nullif(cells[list_position(names, '{header}')], '')"
@@ -90,8 +104,10 @@ RENAMED_FIGURES = """
         FROM segment_weeks)"""
 
 CURRENT_FIGURES = f"""{RENAMED_FIGURES},
-    figures AS (
+    usable AS (
         SELECT * FROM renamed
-        WHERE segment IN {SEGMENTS} AND date_fin IS NOT NULL AND conso_tr IS NOT NULL AND conso_tn IS NOT NULL
+        WHERE segment IN {SEGMENTS} AND date_fin IS NOT NULL AND conso_tr IS NOT NULL AND conso_tn IS NOT NULL),
+    figures AS (
+        SELECT * FROM usable
         QUALIFY row_number() OVER (
             PARTITION BY zone_id, segment, date_fin ORDER BY published_at DESC, conso_tr DESC, conso_tn DESC) = 1)"""

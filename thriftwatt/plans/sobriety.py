@@ -1,4 +1,8 @@
-"""Queries that find and publish sober weeks."""
+"""Queries that find and publish sober weeks.
+
+A row is sober when its actual consumption `conso_tr` is strictly below its weather-normal one
+`conso_tn`; with either unknown it is not. Segment labels match exactly, accents and case included.
+"""
 
 from collections.abc import Collection
 
@@ -15,45 +19,72 @@ from thriftwatt.stored_queries import SEGMENT_KEYS, programmed_view
 
 
 def sober_weeks(spark: SparkSession, data_dir: str, *, segment: str = "Résidentiels") -> DataFrame:
-    """List, in date order, the weeks in which one segment consumed less than normal, and publish them."""
+    """List one segment's sober weeks in date order, and publish them as `result_api_<segment>`.
+
+    One row per sober row of the feed as it was published, so repeats and revisions all appear, and
+    rows without a date come first.
+    """
     return reports.report_sober_weeks(read_table(spark, data_dir, "segment_weeks"), segment)
 
 
 def sober_weeks_all_segments(
     spark: SparkSession, data_dir: str, *, segments: Collection[str] = SEGMENTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Find the sober weeks of several segments in one scan and store them in one folder per segment."""
+    """Store the sober weeks of several segments, found in a single scan, in one folder per segment.
+
+    Returns what is stored: the rows of `sober_weeks` for each segment, with their `zone_id`. Running
+    it again on the same `output_dir` replaces them.
+    """
     table = StoredTable(spark, output_folder(spark, output_dir, "sober-weeks"))
     reports.store_by_segment(read_table(spark, data_dir, "segment_weeks"), segments, table)
     return table.read()
 
 
 def national_weekly_sobriety(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell per segment and week whether the whole territory was sober, and how many zones were."""
+    """Give the territory-wide verdict on each week, counting each zone once with its latest figure.
+
+    One row per segment and `date_fin`: `n_zones`, how many of them were sober, the total actual and
+    normal consumption, and `is_sober`, whether the total saving reaches one kWh when rounded.
+    """
     return sobriety.national_verdicts(sobriety.current_figures(read_table(spark, data_dir, "segment_weeks")))
 
 
 def approx_sober_zone_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Estimate the distinct zones with a sober week per month, year and overall, from stored sketches."""
+    """Estimate how many different zones had a sober week, for any period, without rereading the feed.
+
+    One row per segment and `period` (`2023-01`, `2023` or `all`): the exact number of sober rows and
+    the estimate `n_zones`. All come from one sketch per segment and month, stored at `output_dir`.
+    """
     sketches = StoredTable(spark, output_folder(spark, output_dir, "zone-sketches"))
     sketches.replace(sobriety.monthly_zone_sketches(sobriety.sober_rows(read_table(spark, data_dir, "segment_weeks"))))
     return sobriety.zone_counts(sketches.read())
 
 
 def segment_query_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each segment label to its stored query and view, exposing the rows that no report covers."""
+    """Show which stored query covers each segment label in the feed, and how many rows none covers.
+
+    One row per label, null included, with its `n_rows`. `query_key` and `view_name` are null for
+    anything but the exact spelling of a segment.
+    """
     return labels.query_routes(read_table(spark, data_dir, "segment_weeks"), SEGMENT_KEYS)
 
 
 def safe_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn segment, zone and station labels into safe view names, and show which would collide."""
+    """Derive a view name from every segment, zone and station label, and warn of clashes.
+
+    One row per distinct `raw_name`. Its `safe_name` has only a-z, digits and `_`, and starts with a
+    letter. `n_sharing` above 1 means that views named after these labels would replace each other.
+    """
     segments, zones, stations = read_tables(spark, data_dir, "segment_weeks", "supply_zones", "weather_stations")
     names = segments.select("segment_client").union(zones.select("zone_name")).union(stations.select("station_name"))
     return labels.safe_names(names.toDF("raw_name"))
 
 
 def published_views_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the study's views and list them from the catalog with their columns and row counts."""
+    """Publish the raw weather and each segment's sober weeks, and describe them from the catalog.
+
+    One row per view and column, with the column's position and type and the view's number of rows.
+    """
     segment_weeks, readings = read_tables(spark, data_dir, "segment_weeks", "weather_obs")
     views.publish(readings, RAW_WEATHER_VIEW)
     for segment in SEGMENTS:

@@ -1,7 +1,8 @@
-"""Queries that replay the stored feeds through the streaming jobs.
+"""Queries that replay the stored feeds through the streaming jobs, and return what these end up with.
 
-A feed is delivered in waves, in order of arrival. After each wave the job is started, takes what
-has arrived and stops, so every wave but the first resumes from the checkpoint.
+A feed is delivered in `n_waves` waves, in order of arrival. After each wave the job is started, takes
+what has arrived and stops, so every wave but the first resumes from the checkpoint. No job drops a
+row for being late, and no result depends on how the rows were cut into batches.
 """
 
 from collections.abc import Callable
@@ -16,35 +17,51 @@ from thriftwatt.sources.tables import read_table, stream_table
 from thriftwatt.storage.workspace import new_folder, scratch_folder
 from thriftwatt.streaming.consumption import NationalTotalsStream, SoberWeeksStream
 from thriftwatt.streaming.regional import RegionalWeatherStream
-from thriftwatt.streaming.running import waves
+from thriftwatt.streaming.running import wait_for, waves
 from thriftwatt.streaming.weather import CurrentReadingsStream, WeatherFilesStream, WeeklyWeatherStream, summarise_files
 
 _ARRIVAL = {"segment_weeks": "published_at", "regional_weeks": "published_at", "weather_obs": "received_at"}
 
 
 def stream_sober_weeks(spark: SparkSession, data_dir: str, *, n_waves: int = 3) -> DataFrame:
-    """Emit sober weeks continuously as consumption rows are published."""
+    """Pass on each sober week as soon as it is published.
+
+    One row per sober row of the three segments, with its `published_at`. Repeats and revisions are
+    passed on too, and nothing is taken back.
+    """
     job = SoberWeeksStream(spark, new_folder(spark, "sober-stream"))
     _replay(spark, data_dir, job.start, n_waves, "segment_weeks")
     return job.read()
 
 
 def stream_national_sobriety(spark: SparkSession, data_dir: str, *, n_waves: int = 3) -> DataFrame:
-    """Keep territory-wide weekly totals current, a revision replacing the zone's earlier figure."""
+    """Keep the national totals live, each zone counting once however often it revises a figure.
+
+    The totals of `national_weekly_sobriety` per segment and date, with the time of the latest
+    publication that they include. An older publication that arrives later replaces nothing.
+    """
     job = NationalTotalsStream(spark, new_folder(spark, "national-stream"))
     _replay(spark, data_dir, job.start, n_waves, "segment_weeks")
     return job.read()
 
 
 def stream_weather_weekly(spark: SparkSession, data_dir: str, *, n_waves: int = 3) -> DataFrame:
-    """Keep every region's weekly temperature up to date as readings arrive, however late."""
+    """Keep the weekly temperatures live, letting late readings correct past weeks.
+
+    One row per region as written, calendar year and ISO week: the number and the mean of all its
+    temperatures, and when the last of them was received.
+    """
     job = WeeklyWeatherStream(spark, new_folder(spark, "weekly-stream"))
     _replay(spark, data_dir, job.start, n_waves, "weather_obs")
     return job.read()
 
 
 def stream_weather_dedup(spark: SparkSession, data_dir: str, *, n_waves: int = 3) -> DataFrame:
-    """Keep one current reading per station and instant while repeats and corrections stream in."""
+    """Keep a table of readings free of repeats, in which corrections replace what they correct.
+
+    One row per station and UTC instant, however that was written: the reading received last, then the
+    warmest. Readings without a readable time are quarantined.
+    """
     job = CurrentReadingsStream(spark, new_folder(spark, "readings-stream"))
     _replay(spark, data_dir, job.start, n_waves, "weather_obs")
     return job.read()
@@ -58,7 +75,11 @@ def stream_regional_weather(
     category: str = DEFAULT_CATEGORY,
     n_waves: int = 3,
 ) -> DataFrame:
-    """Keep a region's consumption beside its weekly temperature while both feeds stream in."""
+    """Keep the regional result live while consumption and weather arrive independently.
+
+    The rows of `regional_weather` with their `zone_id`. It does not matter whether a row comes before
+    or after the readings of its week.
+    """
     job = RegionalWeatherStream(spark, new_folder(spark, "regional-stream"), region, category)
     _replay(spark, data_dir, job.start, n_waves, "regional_weeks", "weather_obs")
     return job.read()
@@ -67,21 +88,25 @@ def stream_regional_weather(
 def stream_weather_files(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS, n_waves: int = 3
 ) -> DataFrame:
-    """Deliver the weather files to a watched folder, store each once, and summarise what each held."""
+    """Load weather files as they land in a watched folder, each exactly once, and summarise them.
+
+    One row per `file_id` with stored lines: their number, how many have a time, region and temperature,
+    and the first and last time. Files that lack a column are logged and do not stop the stream.
+    """
     job = WeatherFilesStream(spark, new_folder(spark, "files-stream"), settings)
     with scratch_folder(spark, "inbox") as inbox:
         for deliveries in waves(read_table(spark, data_dir, "weather_csv"), "file_id", n_waves):
             restore_files(deliveries, inbox)
-            job.start(inbox).awaitTermination()
+            wait_for(job.start(inbox))
     return summarise_files(job.read())
 
 
 def _replay(
-    spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], n_waves: int, *feeds: str
+    spark: SparkSession, data_dir: str, start: Callable[..., list[StreamingQuery]], n_waves: int, *feeds: str
 ) -> None:
     schedule = [waves(read_table(spark, data_dir, feed), _ARRIVAL[feed], n_waves) for feed in feeds]
     with scratch_folder(spark, "inbox") as inbox:
         for arrivals in zip(*schedule, strict=True):
             for feed, rows in zip(feeds, arrivals, strict=True):
                 rows.write.mode("append").parquet(f"{inbox}/{feed}")
-            start(*(stream_table(spark, f"{inbox}/{feed}", feed) for feed in feeds)).awaitTermination()
+            wait_for(start(*(stream_table(spark, f"{inbox}/{feed}", feed) for feed in feeds)))

@@ -1,10 +1,17 @@
-"""Queries on the weather readings and their stations."""
+"""Queries on the weather readings and their stations.
+
+A reading's time is ISO text, taken as UTC if it has no offset; days and weeks are those of UTC. A
+reading is *trusted* if its time is readable, its region is spelt exactly as in `study_regions`, and
+its temperature lies between -60 and 60 degrees. Repeated readings count as often as they occur.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thriftwatt.domain import DEFAULT_REGION, WEEKLY_WEATHER_VIEW
+from thriftwatt.functions.weeks import week_end
 from thriftwatt.operators import nearest, stations, weather
+from thriftwatt.operators.savings import with_region
 from thriftwatt.sources.tables import read_table, read_tables
 from thriftwatt.storage import views
 
@@ -18,7 +25,11 @@ def weather_weekly(
     region_column: str = "region_name",
     temperature_column: str = "temperature_c",
 ) -> DataFrame:
-    """Average one region's temperatures by calendar year and ISO week, and publish the weekly view."""
+    """Compute one region's weekly mean temperature from all its readings, and publish it as `meteo_agg`.
+
+    One row per calendar year `annee` and ISO `week`, as the regional reports label them. Readings whose
+    time is unreadable form one row with null labels.
+    """
     raw = read_table(spark, data_dir, "weather_obs", declared=False)
     readings = weather.standard_names(raw, date_column, region_column, temperature_column)
     weeks = weather.weekly_by_label(readings.where(F.col("region_name") == region), iso=False)
@@ -26,60 +37,130 @@ def weather_weekly(
 
 
 def weather_weekly_iso(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average every region's temperatures by ISO year and week, keeping New Year's week whole."""
+    """Compute every region's weekly mean temperature without cutting New Year's week in two.
+
+    One row per region as written, ISO year `annee` and ISO `week`, with the number and the mean of its
+    temperatures, implausible ones included.
+    """
     weeks = weather.weekly_by_sunday(read_table(spark, data_dir, "weather_obs"))
     return weeks.select("region", "annee", "week", "n_obs", "temp_moy")
 
 
 def year_end_week_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the weekly temperatures that pairing calendar years with ISO weeks distorts."""
-    return weather.year_end_audit(weather.daily(_trusted(spark, data_dir)))
+    """Measure the error of labelling ISO weeks with calendar years, as the regional reports do.
+
+    One row per region and label (`annee`, `week`) that gains or loses trusted readings by it, with
+    their number and mean under the `calendar` and under the `iso` convention.
+    """
+    return weather.year_end_audit(weather.trusted_days(*_readings_and_regions(spark, data_dir)))
 
 
 def heating_degree_days(spark: SparkSession, data_dir: str, *, base: float = 18.0) -> DataFrame:
-    """Compute weekly heating degree days per region, the usual measure of weather-driven demand."""
-    return weather.degree_days(weather.daily(_trusted(spark, data_dir)), base)
+    """Express each region's weeks in heating degree days, to which heating demand is proportional.
+
+    One row per region and ISO week. `degree_days` adds up how far the mean of each day's trusted
+    readings fell below `base`, over the `n_days` that have any.
+    """
+    return weather.degree_days(weather.trusted_days(*_readings_and_regions(spark, data_dir)), base)
 
 
 def cold_spells(spark: SparkSession, data_dir: str, *, below: float = 5.0, min_days: int = 3) -> DataFrame:
-    """Find each region's cold spells, the periods in which saving electricity matters most."""
-    return weather.cold_spells(weather.daily(_trusted(spark, data_dir)), below, min_days)
+    """Find the stretches of cold days in which demand peaks.
+
+    One row per region and run of at least `min_days` days whose trusted readings average under `below`
+    degrees, with its lowest reading. A day without readings ends a run.
+    """
+    return weather.cold_spells(weather.trusted_days(*_readings_and_regions(spark, data_dir)), below, min_days)
 
 
 def temperature_vs_normal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how much milder or colder each region's week was than the same week of the other years."""
-    return weather.against_other_years(weather.weekly_by_sunday(_trusted(spark, data_dir)))
+    """Tell how unusual each region's week was for the time of year.
+
+    One row per region and ISO week with trusted readings. `temp_normal` is the mean of the same week in
+    the `n_years` other years, and `anomaly` the difference from it; both are null without another year.
+    """
+    return weather.against_other_years(weather.trusted_weeks(*_readings_and_regions(spark, data_dir)))
 
 
 def fill_weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every region an unbroken weekly series by interpolating the weeks without readings."""
-    return weather.fill_gaps(weather.weekly_by_sunday(_trusted(spark, data_dir)))
+    """Complete each region's weekly temperatures, for analyses that cannot skip a week.
+
+    One row per region and `week_end` from its first week with trusted readings to its last. A week
+    without any `is_filled` by the straight line between the nearest weeks on either side.
+    """
+    return weather.fill_gaps(weather.trusted_weeks(*_readings_and_regions(spark, data_dir)))
 
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each region's monthly spread of temperatures by approximate quantiles."""
-    return weather.monthly_quantiles(_trusted(spark, data_dir))
+    """Describe the range of each region's temperatures month by month, without sorting the readings.
+
+    One row per region and month, with the exact number of trusted readings and their 5%, 50% and 95%
+    quantiles. Each quantile is an actual reading whose rank is off by at most 0.1% of that number.
+    """
+    readings, regions = _readings_and_regions(spark, data_dir)
+    return weather.of_known_regions(weather.monthly_quantiles(weather.plausible(readings)), regions)
 
 
 def station_balanced_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute weekly temperatures in which every station weighs the same, however often it reports."""
-    return stations.balanced_weekly(stations.station_days(_trusted(spark, data_dir)))
+    """Keep a station that reports every second from deciding its region's weekly temperature.
+
+    One row per region and ISO week. `temp_balanced` averages the trusted readings by day, then by
+    station, then over the `n_stations`. `temp_moy` is their plain mean, and `top_share` the share of
+    them that the busiest station sent.
+    """
+    readings, regions = _readings_and_regions(spark, data_dir)
+    return weather.of_known_regions(stations.balanced_weekly(stations.station_days(readings)), regions)
+
+
+def temperature_lapse_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how temperature changes with altitude, to carry a station's readings to a zone's height.
+
+    One row per region. `degrees_per_100m` is the least-squares slope of the stations' trusted daily
+    means on their altitude, within the `n_days` on which stations of different altitudes reported.
+    """
+    readings, regions = _readings_and_regions(spark, data_dir)
+    rates = stations.lapse_rates(stations.station_days(readings), read_table(spark, data_dir, "weather_stations"))
+    return weather.of_known_regions(rates, regions)
 
 
 def station_outages(spark: SparkSession, data_dir: str, *, longer_than_hours: float = 48.0) -> DataFrame:
-    """Find the periods in which a station delivered no temperature for more than two days."""
+    """List when each station was down, for maintenance and to explain thin weeks.
+
+    One row per silence over `longer_than_hours` between two successive times at which the station
+    gave a temperature, `last_seen` and `next_seen`.
+    """
     return stations.outages(read_table(spark, data_dir, "weather_obs"), longer_than_hours)
 
 
 def temperature_outliers(spark: SparkSession, data_dir: str, *, tolerance: float = 10.0) -> DataFrame:
-    """Flag the readings far from their region's median of the day, before they distort weekly means."""
+    """Single out the readings that disagree with the rest of their region on the same day.
+
+    One row per reading over `tolerance` degrees from `day_median`, the exact median of its region as
+    written and its day. Days with fewer than three temperatures are not judged.
+    """
     return stations.outliers(read_table(spark, data_dir, "weather_obs"), tolerance)
 
 
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign each supply zone its nearest weather station, in any region and at any distance."""
+    """Find the weather station closest to each supply zone, across regional borders and at any distance.
+
+    One row per zone. Of equally near stations the lowest `station_id` is taken. It is null, like
+    `distance_m`, if the zone has no coordinates or no station has any.
+    """
     return nearest.nearest_stations(*read_tables(spark, data_dir, "supply_zones", "weather_stations"))
 
 
-def _trusted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.trusted_readings(*read_tables(spark, data_dir, "weather_obs", "study_regions"))
+def zone_local_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each zone the weather of its nearest station, which also serves regions that have none.
+
+    One row per zone and `week_end` of the segment feed. `temp_local` is the week's mean of plausible
+    readings; its `source` is that `station` or, while it is silent, the zone's `region`. Both are null
+    if neither has a reading.
+    """
+    feed, zones, readings = read_tables(spark, data_dir, "segment_weeks", "supply_zones", "weather_obs")
+    zone_weeks = feed.select("zone_id", week_end("date_fin").alias("week_end")).dropna().distinct()
+    return stations.local_temperatures(zone_weeks, with_region(nearest_station(spark, data_dir), zones), readings)
+
+
+def _readings_and_regions(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_tables(spark, data_dir, "weather_obs", "study_regions")

@@ -1,6 +1,6 @@
 """The expected results of the queries in `weather`, in DuckDB SQL."""
 
-from thriftwatt.plans.shared_sql import TIMED_READINGS, TRUSTED_READINGS
+from thriftwatt.plans.shared_sql import TIMED_READINGS, TRUSTED_READINGS, interpolated, sunday
 
 _DAYS = f"""{TRUSTED_READINGS},
     days AS (
@@ -59,23 +59,12 @@ FROM trusted_weeks w LEFT JOIN trusted_weeks o ON o.region = w.region AND o.week
 GROUP BY w.region, w.annee, w.week, w.temp_moy
 """
 
-FILL_WEATHER_GAPS = f"""
-WITH {TRUSTED_READINGS},
-    grid AS (
-        SELECT region, unnest(generate_series(min(week_end), max(week_end), INTERVAL 7 DAY))::DATE AS week_end
-        FROM trusted_weeks GROUP BY region)
-SELECT g.region, g.week_end,
-       if(a.week_end = b.week_end, a.temp_moy,
-          a.temp_moy + (b.temp_moy - a.temp_moy) * (g.week_end - a.week_end) / (b.week_end - a.week_end)) AS temp_moy,
-       a.week_end <> b.week_end AS is_filled
-FROM grid g
-ASOF JOIN trusted_weeks a ON g.region = a.region AND g.week_end >= a.week_end
-ASOF JOIN trusted_weeks b ON g.region = b.region AND g.week_end <= b.week_end
-"""
+FILL_WEATHER_GAPS = f"WITH {TRUSTED_READINGS} {interpolated('trusted_weeks')}"
 
 STATION_BALANCED_TEMPERATURE = f"""
 WITH {TRUSTED_READINGS},
-    days AS (SELECT region, annee, week, station_id, day, avg(temperature_c) AS t, count(*) AS n FROM trusted GROUP BY ALL),
+    days AS (
+        SELECT region, annee, week, station_id, day, avg(temperature_c) AS t, count(*) AS n FROM trusted GROUP BY ALL),
     stations AS (SELECT region, annee, week, station_id, avg(t) AS t, sum(n) AS n FROM days GROUP BY ALL)
 SELECT region, annee, week, count(*) AS n_stations, avg(t) AS temp_balanced, temp_moy, max(n) / sum(n) AS top_share
 FROM stations JOIN trusted_weeks USING (region, annee, week) GROUP BY ALL
@@ -111,3 +100,30 @@ FROM (
         WHERE s.x_m IS NOT NULL AND s.y_m IS NOT NULL AND z.x_m IS NOT NULL AND z.y_m IS NOT NULL) AS nearest
     FROM supply_zones z)
 """
+
+ZONE_LOCAL_TEMPERATURE = f"""
+WITH {TIMED_READINGS},
+    plausible AS (SELECT *, {sunday("observed_at")} AS week_end FROM timed WHERE abs(temperature_c) <= 60),
+    by_station AS (SELECT station_id, week_end, avg(temperature_c) AS near FROM plausible GROUP BY ALL),
+    by_region AS (SELECT region_name AS region, week_end, avg(temperature_c) AS wide FROM plausible GROUP BY ALL)
+SELECT zone_id, week_end, station_id, coalesce(near, wide) AS temp_local,
+       CASE WHEN near IS NOT NULL THEN 'station' WHEN wide IS NOT NULL THEN 'region' END AS source
+FROM (SELECT DISTINCT zone_id, {sunday("date_fin")} AS week_end FROM segment_weeks WHERE date_fin IS NOT NULL)
+LEFT JOIN supply_zones USING (zone_id)
+LEFT JOIN ({NEAREST_STATION}) USING (zone_id)
+LEFT JOIN by_station USING (station_id, week_end)
+LEFT JOIN by_region USING (region, week_end)
+"""
+
+TEMPERATURE_LAPSE_RATE = f"""
+WITH {TRUSTED_READINGS},
+    days AS (
+        SELECT region, day, station_id, altitude_m, avg(temperature_c) AS t
+        FROM trusted JOIN weather_stations USING (station_id) WHERE altitude_m IS NOT NULL GROUP BY ALL),
+    centred AS (
+        SELECT region, day, altitude_m - avg(altitude_m) OVER same_day AS x, t - avg(t) OVER same_day AS y
+        FROM days WINDOW same_day AS (PARTITION BY region, day)
+        QUALIFY count(DISTINCT altitude_m) OVER same_day > 1)
+SELECT region, count(DISTINCT day) AS n_days, 100 * sum(x * y) / sum(x * x) AS degrees_per_100m
+FROM centred GROUP BY region
+"""

@@ -7,32 +7,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thriftwatt.functions.delimited import has_content
-from thriftwatt.operators.skew import rows_per_task
+from thriftwatt.limits import fair_share
 from thriftwatt.storage.workspace import scratch_folder
 
 
 def restore_files(archive: DataFrame, location: str) -> None:
-    """Add the archived deliveries to `location`, as `file_id=<n>/piece=<k>/<file>`.
+    """Add the archived deliveries to `location`, each in a folder `file_id=<n>`.
 
-    A long delivery is cut into pieces that each start with its header, so that no task has to
-    write it whole. Loading the pieces gives the same rows as loading the uncut file.
+    A delivery longer than one task's share is cut into pieces, `file_id=<n>/piece=<k>`, that each
+    start with its header. Loading the pieces gives the same rows as loading the uncut file.
     """
-    lines = archive.withColumn("piece", F.expr(f"line_no DIV {rows_per_task(archive.sparkSession)}"))
-    delivery = Window.partitionBy("file_id").orderBy("piece")
-    repeated_headers = (
-        lines.where(has_content(F.col("line_text")))
-        .groupBy("file_id", "piece")
-        .agg(F.min_by("line_text", "line_no").alias("line_text"))
-        .withColumns({"line_text": F.first("line_text").over(delivery), "rank": F.row_number().over(delivery)})
-        .where(F.col("rank") > 1)
-        .drop("rank")
-    )
+    n_lines, longest = archive.agg(F.count("*"), F.max("line_no")).first()
+    piece_length = fair_share(archive.sparkSession, n_lines)
+    if n_lines and longest > piece_length:
+        lines, folders = _in_pieces(archive, piece_length), ["file_id", "piece"]
+    else:
+        lines, folders = archive, ["file_id"]
     (
-        lines.unionByName(repeated_headers, allowMissingColumns=True)
-        .repartition("file_id", "piece")
-        .sortWithinPartitions("file_id", "piece", F.asc_nulls_first("line_no"))
-        .select("file_id", "piece", "line_text")
-        .write.partitionBy("file_id", "piece")
+        lines.repartition(*folders)
+        .sortWithinPartitions(*folders, F.asc_nulls_first("line_no"))
+        .select(*folders, "line_text")
+        .write.partitionBy(*folders)
         .option("maxRecordsPerFile", 0)
         .mode("append")
         .text(location)
@@ -45,3 +40,18 @@ def restored(archive: DataFrame) -> Iterator[str]:
     with scratch_folder(archive.sparkSession, "deliveries") as location:
         restore_files(archive, location)
         yield location
+
+
+def _in_pieces(archive: DataFrame, piece_length: int) -> DataFrame:
+    """Number each line's `piece`, and add the header, with no `line_no`, to all pieces but the first."""
+    lines = archive.withColumn("piece", F.expr(f"line_no DIV {piece_length}"))
+    delivery = Window.partitionBy("file_id").orderBy("piece")
+    repeated_headers = (
+        lines.where(has_content(F.col("line_text")))
+        .groupBy("file_id", "piece")
+        .agg(F.min_by("line_text", "line_no").alias("line_text"))
+        .withColumns({"line_text": F.first("line_text").over(delivery), "rank": F.row_number().over(delivery)})
+        .where(F.col("rank") > 1)
+        .drop("rank")
+    )
+    return lines.unionByName(repeated_headers, allowMissingColumns=True)

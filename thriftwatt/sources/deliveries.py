@@ -152,11 +152,6 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
     return files.select(path.alias("file"), delivery_number(path).alias("file_id"), "path")
 
 
-def exact_path(path: str) -> str:
-    """A glob pattern that matches `path` and nothing else."""
-    return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)
-
-
 def delivery_number(path: Column) -> Column:
     """The number of a `file_id=<n>` folder in the path, else the last number in the file's name."""
     in_folder = F.regexp_extract(path, r".*/file_id=(-?\d+)/", 1)

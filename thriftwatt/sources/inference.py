@@ -4,7 +4,7 @@ Each value is reduced to the set of types that can hold it, as a bit mask. The m
 combine by `AND`, so each task sends one number per file and column into the shuffle.
 """
 
-from collections.abc import Collection
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,9 @@ from thriftwatt.errors import SourceError
 from thriftwatt.functions import parsing
 from thriftwatt.functions.delimited import unquote
 from thriftwatt.functions.names import safe_name
-from thriftwatt.operators.skew import Lookup
+from thriftwatt.operators.skew import Lookup, join_lookup
 from thriftwatt.sources.deliveries import Deliveries, Field
+from thriftwatt.storage.workspace import checkpoint
 
 # The types, from the narrowest to the widest, and how to read each.
 _READERS = {
@@ -37,15 +38,49 @@ def file_schemas(deliveries: Deliveries) -> DataFrame:
     return columns.select("file_id", "col_no", "col_name", _narrowest(F.col("mask")).alias("data_type"))
 
 
-def common_fields(
-    deliveries: Deliveries, *, required: Collection[str] = (), decimal_comma: bool = False, safe_names: bool = False
+def schema_drift(schemas: DataFrame) -> DataFrame:
+    """From the `file_schemas` of each `feed`, the columns in which a file departs from the usual layout.
+
+    A column is usual if over half of the feed's files have it, and its usual type is its most common.
+    """
+    first_of_its_name = F.min_by("data_type", "col_no").alias("data_type")
+    columns = checkpoint(schemas.groupBy("feed", "file_id", "col_name").agg(first_of_its_name))
+    files = columns.select("feed", "file_id").distinct()
+    commonest = F.min(F.struct(-F.col("count"), "data_type"))["data_type"]
+    # Each usual column is in most files, so a feed has at most twice as many as its average file.
+    layouts = (
+        columns.groupBy("feed", "col_name", "data_type")
+        .count()
+        .groupBy("feed", "col_name")
+        .agg(F.sum("count").alias("n_having"), commonest.alias("usual_type"))
+        .join(files.groupBy("feed").agg(F.count("*").alias("n_files")), "feed")
+        .where("2 * n_having > n_files")
+        .groupBy("feed")
+        .agg(F.collect_list(F.struct("col_name", "usual_type")).alias("usual"))
+    )
+    expected = join_lookup(files, layouts, ["feed"], "inner").select("feed", "file_id", F.inline("usual"))
+    issue = (
+        F.when(F.col("data_type").isNull(), "missing")
+        .when(F.col("usual_type").isNull(), "unexpected")
+        .otherwise("retyped")
+    )
+    return (
+        expected.join(columns, ["feed", "file_id", "col_name"], "full")
+        .where("NOT usual_type <=> data_type")
+        .withColumn("issue", issue)
+    )
+
+
+def with_inferred_fields(
+    deliveries: Deliveries, known: Sequence[Field] = (), *, decimal_comma: bool = True, safe_names: bool = False
 ) -> list[Field]:
-    """One field per column name of the files that have the `required` ones, typed to fit them all.
+    """The `known` fields, and one for each other column of the files that have those, typed to fit all files.
 
-    A field is called like its header, or by its `safe_name`; `_` is appended to settle a clash.
+    An inferred field is called like its header, or by its `safe_name`; `_` is appended to settle a clash.
     """
+    required = [field.header for field in known if field.required]
     columns = (
-        _column_masks(deliveries, required=required, decimal_comma=decimal_comma)
+        _column_masks(deliveries, required=required, ignored=[f.header for f in known], decimal_comma=decimal_comma)
         .groupBy("col_name")
         .agg(_narrowest(F.bit_and("mask")).alias("data_type"), F.min(F.struct("file", "col_no")).alias("first_seen"))
         .orderBy("first_seen")
@@ -53,45 +88,55 @@ def common_fields(
     )
     if len(columns) > _MAX_COLUMNS:
         raise SourceError(f"the files have over {_MAX_COLUMNS} different columns; do they all start with a header?")
-    types = {column.col_name: column.data_type for column in columns}
-    types |= {header: "string" for header in required if header not in types}
-    fields: dict[str, Field] = {}
-    for header, data_type in types.items():
+    fields = {field.name.lower(): field for field in known}
+    for header, data_type, _ in columns:
         name = safe_name(header) if safe_names else header
         while name.lower() in (*fields, "file_id", ""):
             name += "_"
-        fields[name.lower()] = Field(name, header, _READERS[data_type], required=header in required)
+        fields[name.lower()] = Field(name, header, _READERS[data_type], required=False)
     return list(fields.values())
 
 
-def _column_masks(deliveries: Deliveries, *, required: Collection[str] = (), decimal_comma: bool = False) -> DataFrame:
+def _column_masks(
+    deliveries: Deliveries, *, required: Sequence[str] = (), ignored: Sequence[str] = (), decimal_comma: bool = False
+) -> DataFrame:
     missing = F.array_except(F.lit(list(required)), "names")
     headers = Lookup.of(deliveries.column_names().where(F.size(missing) == 0))
+    # The outer form keeps Catalyst from splitting each line twice more to check that it has fields.
+    cells = deliveries.split_lines(headers).select("*", F.posexplode_outer("fields").alias("place", "field"))
+    if ignored:
+        cells = cells.where(~F.get("names", "place").isin(*ignored))
     masks = (
-        deliveries.split_lines(headers)
-        .select("file", F.posexplode("fields").alias("place", "field"))
-        .select("file", "place", unquote(F.col("field")).alias("value"))
+        cells.withColumn("value", unquote(F.col("field")))
         .groupBy("file", "place")
         .agg(F.bit_and(_fitting_types(F.col("value"), decimal_comma)).alias("mask"))
     )
-    columns = headers.rows.select("file", "file_id", F.posexplode("names").alias("place", "col_name"))
-    return columns.join(masks, ["file", "place"], "left").withColumn("col_no", F.col("place") + 1)
+    return (
+        headers.rows.select("file", "file_id", F.posexplode("names").alias("place", "col_name"))
+        .where(~F.col("col_name").isin(list(ignored)))
+        .join(masks, ["file", "place"], "left")
+        .withColumn("col_no", F.col("place") + 1)
+    )
 
 
 def _fitting_types(value: Column, decimal_comma: bool) -> Column:
+    """The tests are ordered so that most values take one or two of them."""
     whole = value.try_cast("decimal(38,0)")
-    whole_types = (
-        F.when((F.octet_length(value) < 10) | whole.between(-(2**31), 2**31 - 1), _mask("int bigint decimal double"))
+    number_types = (
+        F.when(~value.rlike(r"^[+-]?\d++\z"), _mask("double"))
+        .when(whole.between(-(2**31), 2**31 - 1), _mask("int bigint decimal double"))
         .when(whole.between(-(2**63), 2**63 - 1), _mask("bigint decimal double"))
-        .otherwise(_mask("decimal double"))
+        .when(whole.isNotNull(), _mask("decimal double"))
+        .otherwise(_mask("double"))
     )
+    time_types = F.when(value.contains(":"), _mask("timestamp")).otherwise(_mask("date timestamp"))
+    word_types = F.when(value.rlike(r"^(?i:true|false)\z"), _mask("boolean")).otherwise(0)
     return (
         F.when(value == "", None)
-        .when(value.rlike(r"^[+-]?0*\d{1,38}\z"), whole_types)
-        .when(parsing.is_number(value, decimal_comma=decimal_comma), _mask("double"))
-        .when(parsing.iso_date(value).isNotNull(), _mask("date timestamp"))
-        .when(parsing.utc_time(value).isNotNull(), _mask("timestamp"))
-        .when(value.rlike(r"^(?i:true|false)\z"), _mask("boolean"))
+        .when(value >= "A", word_types)
+        .when(value.rlike(r"^\d{1,9}\z"), _mask("int bigint decimal double"))
+        .when(parsing.is_number(value, decimal_comma=decimal_comma), number_types)
+        .when(parsing.utc_time(value).isNotNull(), time_types)
         .otherwise(0)
     )
 

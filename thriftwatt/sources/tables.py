@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thriftwatt.errors import SourceError, require_text
 
+# By default a stream ignores files dated over a week before the newest, as a late copy may well be.
+ANY_FILE_AGE = "36500d"
+
 _ARCHIVED_LINES = "file_id bigint, line_no bigint, line_text string"
 
 SCHEMAS = {
@@ -49,5 +52,5 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, inbox: str, name: str, *, files_per_batch: int = 10_000) -> DataFrame:
     """Read the Parquet files that appear in `inbox` as a stream of rows of the table `name`."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     return reader.parquet(require_text(inbox, "the watched folder"))

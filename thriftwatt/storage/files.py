@@ -17,6 +17,7 @@ class SharedPath:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether there is a file or a folder here."""
         return self._files.exists(self._path)
 
     def new_subfolder(self, purpose: str) -> str:
@@ -41,6 +42,7 @@ class SharedPath:
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
     def read_bytes(self) -> bytes:
+        """The whole content of this file."""
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes())
 
@@ -51,3 +53,8 @@ class SharedPath:
             stream.write(bytearray(content))
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"{self._location} was created by another writer")
+
+
+def exact_path(path: str) -> str:
+    """A glob pattern that matches `path` and nothing else, since Spark's readers take patterns."""
+    return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)

@@ -13,7 +13,7 @@ is deleted; `unused_folders` tells a retention job what may go. A table has one
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,20 +21,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thriftwatt.errors import SourceError, require_text
-from thriftwatt.storage.files import SharedPath
+from thriftwatt.storage.files import SharedPath, exact_path
 
 Progress = Mapping[str, int]
 """How far each named input has been taken in, for instance `{"stream": 41}`."""
 
 _PART = "part"
-_WHOLE = ""
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A folder of Parquet files at `path` within the table, holding rows of one `part`.
+
+    `max_rows` is an upper bound on their number, if the writer gave one.
+    """
+
+    path: str
+    part: str = ""
+    max_rows: int | None = None
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: list[Folder] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
 
 
@@ -42,10 +53,12 @@ class StoredTable:
     """A table at `location`, optionally split into parts that can be rewritten on their own.
 
     A part is named by a text column (letters, digits, `-`, `_`, `.`) derived from the row's key.
+    Before its first write a table reads as empty if it was given a `schema`, and fails otherwise.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, schema: str | None = None):
         self.spark = spark
+        self._declared = schema
         self.location = require_text(location, "the table's location").rstrip("/")
         notes = [name for name in self._path("versions").children() if name.endswith(".json")]
         self._version = self._load(int(notes[-1].removesuffix(".json"))) if notes else _Version()
@@ -67,15 +80,7 @@ class StoredTable:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all parts or of some. Later writes do not change the result."""
-        version = self._current()
-        if version.schema is None:
-            raise SourceError(f"no table has been stored at {self.location}")
-        schema = StructType.fromJson(version.schema)
-        labels = version.folders if parts is None else sorted(set(parts))
-        paths = [f"{self.location}/{name}" for label in labels for name in version.folders.get(label, [])]
-        if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.scan(self.folders(parts))
 
     def replace(
         self,
@@ -86,54 +91,60 @@ class StoredTable:
         progress: Progress | None = None,
     ) -> None:
         """Put `rows` in place of the whole table, or of the parts listed in `only`."""
-        base = self._current()
-        dropped = set(base.folders if only is None else only)
-        folders = {label: names for label, names in base.folders.items() if label not in dropped}
-        for label, name in self._write(rows, part, base.number + 1).items():
-            folders[label] = [*folders.get(label, []), name]
-        reached = {**base.progress, **(progress or {})}
-        version = _Version(base.number + 1, rows.schema.jsonValue(), folders, reached)
-        self._note(version.number).create(json.dumps(asdict(version)).encode())
-        self._version = version
+        self.commit(rows, replacing=self.folders(only), part=part, progress=progress)
 
     def append(self, rows: DataFrame, *, progress: Progress | None = None) -> None:
         """Add `rows`, unless `progress` shows that they were added before."""
         if not (progress and self.holds(progress)):
-            self.replace(rows, only=(), progress=progress)
+            self.commit(rows, replacing=(), progress=progress)
 
-    def merge(
+    def folders(self, parts: Collection[str] | None = None) -> list[Folder]:
+        """The folders that make up the table, or the given `parts` of it, oldest first."""
+        return [folder for folder in self._current().folders if parts is None or folder.part in parts]
+
+    def scan(self, folders: Collection[Folder]) -> DataFrame:
+        """The rows in some of the table's `folders`."""
+        written = self._current().schema
+        if written is None and self._declared is None:
+            raise SourceError(f"no table has been stored at {self.location}")
+        schema = StructType.fromDDL(self._declared) if written is None else StructType.fromJson(written)
+        if not folders:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        return self.spark.read.schema(schema).parquet(*(exact_path(f"{self.location}/{f.path}") for f in folders))
+
+    def commit(
         self,
         rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
         *,
-        part: Column,
+        replacing: Collection[Folder],
+        part: Column | None = None,
+        max_rows: Mapping[str, int] | None = None,
         progress: Progress | None = None,
     ) -> None:
-        """Rewrite the parts that `rows` fall into, unless `progress` shows that this was done before.
-
-        `combine` reduces the stored rows of those parts, together with the new ones, to one per key.
-        """
-        if progress and self.holds(progress):
-            return
-        touched = parts_of(rows, part) if self.version else []
-        if touched:
-            rows = self.read(touched).unionByName(rows)
-        self.replace(combine(rows), part=part, only=touched, progress=progress)
+        """Write `rows`, then publish a version that has them instead of the folders in `replacing`."""
+        base, dropped = self._current(), set(replacing)
+        write = f"data/{base.number + 1:08d}-{uuid.uuid4().hex}"
+        if part is None:
+            rows.write.parquet(f"{self.location}/{write}")
+            written = [Folder(write)]
+        else:
+            rows.select("*", part.alias(_PART)).write.partitionBy(_PART).parquet(f"{self.location}/{write}")
+            written = [Folder(path, name, (max_rows or {}).get(name)) for name, path in self._parts_in(write).items()]
+        version = _Version(
+            number=base.number + 1,
+            schema=rows.schema.jsonValue(),
+            folders=[folder for folder in base.folders if folder not in dropped] + written,
+            progress={**base.progress, **(progress or {})},
+        )
+        self._note(version.number).create(json.dumps(asdict(version)).encode())
+        self._version = version
 
     def unused_folders(self) -> list[str]:
-        """The folders of earlier or interrupted writes that the table no longer needs."""
-        used = {name for names in self._current().folders.values() for name in names}
+        """The folders of earlier or interrupted writes. Ask only while nothing is being written."""
+        used = {folder.path for folder in self.folders()}
         writes = [f"data/{name}" for name in self._path("data").children()]
-        written = [name for write in writes for name in self._parts_in(write).values() or [write]]
-        return [f"{self.location}/{name}" for name in written if name not in used]
-
-    def _write(self, rows: DataFrame, part: Column | None, number: int) -> dict[str, str]:
-        write = f"data/{number:08d}-{uuid.uuid4().hex}"
-        if part is None:
-            rows.write.parquet(f"{self.location}/{write}")
-            return {_WHOLE: write}
-        rows.select("*", part.alias(_PART)).write.partitionBy(_PART).parquet(f"{self.location}/{write}")
-        return self._parts_in(write)
+        written = [path for write in writes for path in self._parts_in(write).values() or [write]]
+        return [f"{self.location}/{path}" for path in written if path not in used]
 
     def _parts_in(self, write: str) -> dict[str, str]:
         names = [name for name in self._path(write).children() if name.startswith(f"{_PART}=")]
@@ -145,15 +156,11 @@ class StoredTable:
         return self._version
 
     def _load(self, number: int) -> _Version:
-        return _Version(**json.loads(self._note(number).read_bytes()))
+        note = json.loads(self._note(number).read_bytes())
+        return _Version(number, note["schema"], [Folder(**folder) for folder in note["folders"]], note["progress"])
 
     def _note(self, number: int) -> SharedPath:
         return self._path(f"versions/{number:08d}.json")
 
     def _path(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/{name}")
-
-
-def parts_of(rows: DataFrame, part: Column) -> list[str]:
-    """The labels of the parts that `rows` fall into: one per folder, so never many."""
-    return [row[0] for row in rows.select(part).distinct().collect()]

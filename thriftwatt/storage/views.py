@@ -1,9 +1,7 @@
 """Session views, and the reports that tell an operator what they hold."""
 
-import io
 import logging
 from collections.abc import Sequence
-from contextlib import redirect_stdout
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +26,16 @@ def report_schema(rows: DataFrame, name: str) -> None:
 
 def report_preview(rows: DataFrame, name: str, n_rows: int) -> None:
     """Log the first `n_rows` rows, untruncated."""
-    with redirect_stdout(io.StringIO()) as table:
-        rows.show(n_rows, truncate=False)
-    log.info("First %d rows of %s:\n%s", n_rows, name, table.getvalue())
+    log.info("First %d rows of %s:\n%s", n_rows, name, preview(rows, n_rows))
+
+
+def preview(rows: DataFrame, n_rows: int) -> str:
+    """The first `n_rows` rows as an aligned table of text, with nothing cut short."""
+    numbered = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns)))).limit(n_rows)
+    texts = numbered.select(*(F.coalesce(F.col(name).cast("string"), F.lit("NULL")) for name in numbered.columns))
+    lines = [rows.columns, *texts.collect()]
+    widths = [max(map(len, column)) for column in zip(*lines, strict=True)]
+    return "\n".join(" | ".join(map(str.ljust, line, widths)).rstrip() for line in lines)
 
 
 def report_count(rows: DataFrame, name: str) -> int:

@@ -1,7 +1,8 @@
 """SQL texts kept under keys, so that analysts can replace them through settings alone.
 
-A text takes its parameters as `:region` and `:categorie`. The older spelling `'${REGION}'` and
-`'${CATEGORIE}'` is accepted too. Either way they are bound as values and never pasted into the SQL.
+A text reads the published views, whose columns are named as in the delivered files. It takes its
+parameters as `:region` and `:categorie`, or inside quotes as `'${REGION}'` and `'${CATEGORIE}'`.
+Either way they are bound as values and never pasted into the SQL.
 """
 
 import re
@@ -20,16 +21,18 @@ WEEKLY_WEATHER_KEY = "sql.meteo.aggregate"
 REGIONAL_KEY = "sql.regional.ref"
 
 _SOBER_WEEKS = """
-SELECT date_fin, week, segment_client AS segment,
+SELECT date_fin, week, `Segment client` AS segment,
        conso_lissee_tr_ref AS conso_tr, conso_lissee_tn_ref AS conso_tn
 FROM {consumption}
-WHERE segment_client = '{segment}' AND conso_lissee_tr_ref < conso_lissee_tn_ref
+WHERE `Segment client` = '{segment}' AND conso_lissee_tr_ref < conso_lissee_tn_ref
 """
 
+_READINGS = "SELECT {region} AS region, date({datetime}) AS day, {temperature} AS temperature FROM {view}"
+
 _WEEKLY_MEAN = """
-SELECT region, weekofyear(date(observed_at)) AS week, year(date(observed_at)) AS annee,
-       avg(temperature) AS temp_moy
-FROM {weather}
+WITH readings AS ({readings})
+SELECT region, weekofyear(day) AS week, year(day) AS annee, avg(temperature) AS temp_moy
+FROM readings
 WHERE region = :region
 GROUP BY ALL
 """
@@ -41,11 +44,11 @@ WHERE region = :region AND categorie = :categorie
 """
 
 _WEEKLY_MEDIAN = """
-WITH tallies AS (
-    SELECT extract(YEAROFWEEK FROM date(observed_at)) AS annee, weekofyear(date(observed_at)) AS week,
+WITH readings AS ({readings}), tallies AS (
+    SELECT extract(YEAROFWEEK FROM day) AS annee, weekofyear(day) AS week,
            temperature, rint(temperature * 100) AS band, count(*) AS n
-    FROM {weather}
-    WHERE region = :region AND temperature IS NOT NULL AND observed_at IS NOT NULL
+    FROM readings
+    WHERE region = :region AND temperature IS NOT NULL AND day IS NOT NULL
     GROUP BY ALL
 ), bands AS (
     SELECT annee, week, band, sum(n) AS n_band,
@@ -129,9 +132,11 @@ def programmed_view(segment: str) -> str:
 
 
 def _views(settings: Settings) -> dict[str, str]:
+    """What the built-in texts read from, under the view and column names of the settings."""
+    columns = {role: quoted(settings.require(f"meteo.col.{role}")) for role in ("datetime", "region", "temperature")}
     return {
         "consumption": quoted(settings.require("conso.view")),
-        "weather": quoted(settings.require("meteo.view.raw")),
+        "readings": _READINGS.format(view=quoted(settings.require("meteo.view.raw")), **columns),
         "weekly": WEEKLY_WEATHER_VIEW,
     }
 

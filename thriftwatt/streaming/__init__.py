@@ -1,7 +1,10 @@
 """Structured Streaming jobs.
 
+A job is created on its output location. `start` returns its running queries, for `running.wait_for`,
+and `read` gives the result so far at any time. Starting it again on the same location resumes it.
+
 Rows may be months late and none may be dropped, so there is no watermark under which Spark's own
 state could ever be released. These jobs keep their state in stored tables instead, split by
-period: a batch reads and rewrites only the periods that it touches, and each table records the
-batch's number with its rows, so a batch that is replayed after a stop is not counted again.
+period: a batch touches only the periods that it has rows for, and each table records the batch's
+number with its rows, so a batch that is replayed after a stop is not counted again.
 """

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from thriftwatt.functions.weeks import period_label
+from thriftwatt.functions.weeks import quarter_label
 from thriftwatt.operators import sobriety
-from thriftwatt.storage.stored_table import Progress, StoredTable, parts_of
+from thriftwatt.storage.merged_table import MergedTable
+from thriftwatt.storage.stored_table import Progress, StoredTable
 from thriftwatt.streaming import running
 
 
 class SoberWeeksStream:
-    """Appends every sober row to a Parquet folder; Spark's file sink makes that exactly once."""
+    """Appends every sober row to a Parquet folder. It keeps no state and withdraws nothing."""
 
     _SCHEMA = (
         "zone_id bigint, date_fin date, week int, segment string, conso_tr double, conso_tn double, "
@@ -21,39 +22,46 @@ class SoberWeeksStream:
         self._spark = spark
         self._location = location
 
-    def start(self, segment_weeks: DataFrame, *, every: str | None = None) -> StreamingQuery:
+    def start(self, segment_weeks: DataFrame, *, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume on a stream of the segment feed."""
-        writer = sobriety.sober_rows(segment_weeks).writeStream.format("parquet")
-        return running.start(writer.option("path", f"{self._location}/rows"), self._location, every)
+        return [running.start_appending(sobriety.sober_rows(segment_weeks), self._location, every)]
 
     def read(self) -> DataFrame:
         """The rows of all completed batches."""
-        return self._spark.read.schema(self._SCHEMA).parquet(f"{self._location}/rows")
+        return running.read_appended(self._spark, self._location, self._SCHEMA)
 
 
 class NationalTotalsStream:
     """Keeps territory-wide totals in which each zone counts with its latest figure.
 
-    The totals of the periods that a batch touches are summed again from the current figures. That
+    The totals of the quarters that a batch touches are summed again from the current figures. That
     withdraws a superseded figure without the drift that subtracting doubles would build up.
     """
 
-    def __init__(self, spark: SparkSession, location: str, period: str = "quarter"):
+    _FIGURES = (
+        "zone_id bigint, segment string, date_fin date, published_at timestamp_ntz, conso_tr double, conso_tn double"
+    )
+    _TOTALS = (
+        "segment string, date_fin date, n_zones bigint, n_sober bigint, conso_tr double, conso_tn double, "
+        "last_published timestamp_ntz"
+    )
+
+    def __init__(self, spark: SparkSession, location: str):
+        quarter, latest = quarter_label("date_fin"), sobriety.latest_figures
         self._location = location
-        self._part = period_label("date_fin", period)
-        self.figures = StoredTable(spark, f"{location}/figures")
-        self.totals = StoredTable(spark, f"{location}/totals")
+        self.figures = MergedTable(spark, f"{location}/figures", self._FIGURES, part=quarter, combine=latest)
+        self.totals = StoredTable(spark, f"{location}/totals", self._TOTALS)
 
-    def start(self, segment_weeks: DataFrame, *, every: str | None = None) -> StreamingQuery:
+    def start(self, segment_weeks: DataFrame, *, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume on a stream of the segment feed."""
-        return running.start_batches(sobriety.usable_figures(segment_weeks), self._take_in, self._location, every)
+        return [running.start_batches(sobriety.usable_figures(segment_weeks), self._take_in, self._location, every)]
 
     def read(self) -> DataFrame:
         """The totals as of the last completed batch."""
         return self.totals.read()
 
     def _take_in(self, figures: DataFrame, progress: Progress) -> None:
-        touched = parts_of(figures, self._part)
-        self.figures.merge(figures, sobriety.latest_figures, part=self._part, progress=progress)
+        touched = self.figures.rows_by_part(figures)
+        self.figures.merge(figures, progress=progress, rows_by_part=touched)
         totals = sobriety.national_totals(self.figures.read(touched))
-        self.totals.replace(totals, part=self._part, only=touched, progress=progress)
+        self.totals.replace(totals, part=self.figures.part, only=touched, progress=progress)

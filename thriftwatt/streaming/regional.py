@@ -5,54 +5,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thriftwatt.domain import DEFAULT_CATEGORY, DEFAULT_REGION
-from thriftwatt.functions.weeks import week_block_label
-from thriftwatt.jobs.incremental import WeeklyWeatherStore
 from thriftwatt.operators.regional import FACT_COLUMNS, WEEK_KEY, beside_weather
-from thriftwatt.storage.stored_table import Progress, StoredTable, parts_of
-from thriftwatt.storage.workspace import cached
 from thriftwatt.streaming import running
-
-_FACT = ("zone_id", *FACT_COLUMNS)
-_READING = ("region_name", "date_obs", "temperature_c", "received_at")
+from thriftwatt.streaming.weather import WeeklyWeatherStream
 
 
 class RegionalWeatherStream:
-    """Stores one region's and category's rows with their week's mean temperature so far.
+    """Keeps one region's and category's rows beside their week's mean temperature so far.
 
-    A stream-to-stream join cannot take back a row that it has emitted. So both feeds run through
-    one query, and a batch rewrites the blocks of weeks that got new rows or new readings.
+    A stream-to-stream join cannot take back a row that it has emitted, and every reading changes
+    the temperature of all its week's rows. So a week's temperature is stored once, not on each row:
+    one stream appends the consumption, the other updates the weeks, and `read` puts them together.
+    A late reading thereby corrects all earlier rows of its week without rewriting any of them.
     """
 
+    _SCHEMA = "zone_id bigint, region string, annee int, week int, categorie string, valeur double"
+
     def __init__(
         self, spark: SparkSession, location: str, region: str = DEFAULT_REGION, category: str = DEFAULT_CATEGORY
     ):
-        self._location = location
+        self._spark = spark
         self._region = region
         self._category = category
-        self._weather = WeeklyWeatherStore(spark, f"{location}/weeks")
-        self.result = StoredTable(spark, f"{location}/result")
+        self._consumption = f"{location}/consumption"
+        self._weather = WeeklyWeatherStream(spark, f"{location}/weather")
 
-    def start(self, facts: DataFrame, readings: DataFrame, *, every: str | None = None) -> StreamingQuery:
+    def start(self, facts: DataFrame, readings: DataFrame, *, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume on a stream of the regional feed and a stream of readings."""
-        facts = facts.where((F.col("region") == self._region) & (F.col("categorie") == self._category))
-        readings = readings.where(F.col("region_name") == self._region)
-        both = facts.select(*_FACT).unionByName(readings.select(*_READING), allowMissingColumns=True)
-        return running.start_batches(both, self._take_in, self._location, every)
+        chosen = facts.where((F.col("region") == self._region) & (F.col("categorie") == self._category))
+        return [
+            running.start_appending(chosen.select("zone_id", *FACT_COLUMNS), self._consumption, every),
+            *self._weather.start(readings.where(F.col("region_name") == self._region), every=every),
+        ]
 
     def read(self) -> DataFrame:
-        """The result as of the last completed batch."""
-        return self.result.read()
-
-    def _take_in(self, batch: DataFrame, progress: Progress) -> None:
-        if self.result.holds(progress):
-            return
-        part = week_block_label("annee", "week")
-        with cached(batch) as both:
-            facts = both.where(F.col("categorie").isNotNull()).select(*_FACT)
-            weeks = self._weather.weeks_of(both.where(F.col("region_name").isNotNull()).select(*_READING))
-            self._weather.add(weeks, progress)
-            touched = parts_of(facts.select(*WEEK_KEY).union(weeks.select(*WEEK_KEY)), part)
-            if self.result.version:
-                facts = self.result.read(touched).select(*_FACT).union(facts)
-            weekly = self._weather.table.read().select(*WEEK_KEY, "temp_moy")
-            self.result.replace(beside_weather(facts, weekly), part=part, only=touched, progress=progress)
+        """The result as of each stream's last completed batch."""
+        facts = running.read_appended(self._spark, self._consumption, self._SCHEMA)
+        return beside_weather(facts, self._weather.read().select(*WEEK_KEY, "temp_moy"))

@@ -1,40 +1,63 @@
-"""Starting streams, and feeding them from a table that is already complete."""
+"""Starting streams, waiting for them, and feeding them from a table that is already complete."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import TimestampNTZType
 
 from thriftwatt.errors import require_text
+from thriftwatt.functions.parsing import utc_literal
 from thriftwatt.storage.stored_table import Progress
 
 
-def start(writer: DataStreamWriter, location: str, every: str | None) -> StreamingQuery:
-    """Start or resume the stream kept under `location`.
+def start_appending(stream: DataFrame, location: str, every: str | None) -> StreamingQuery:
+    """Start or resume appending `stream` as Parquet; Spark's file sink stores each row exactly once.
 
-    It looks for new input at the interval `every`, such as `"5 minutes"`. Without one it takes
+    A stream looks for new input at the interval `every`, such as `"5 minutes"`. Without one it takes
     what has arrived and then ends.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    folder = f"{require_text(location, 'the output location')}/checkpoint"
-    return writer.option("checkpointLocation", folder).trigger(**trigger).start()
+    return _start(stream.writeStream.format("parquet").option("path", f"{location}/rows"), location, every)
+
+
+def read_appended(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """The rows of the batches that `start_appending` has completed."""
+    return spark.read.schema(schema).parquet(f"{location}/rows")
 
 
 def start_batches(
     stream: DataFrame, take_in: Callable[[DataFrame, Progress], None], location: str, every: str | None
 ) -> StreamingQuery:
-    """`start` a stream that hands each batch to `take_in`, with the progress to record for it."""
+    """Start or resume a stream that hands each batch to `take_in`, with the progress to record for it."""
     writer = stream.writeStream.foreachBatch(lambda rows, number: take_in(rows, {"stream": number}))
-    return start(writer, location, every)
+    return _start(writer, location, every)
+
+
+def wait_for(queries: Sequence[StreamingQuery]) -> None:
+    """Block until all `queries` have ended. If one fails, stop the others and raise its error."""
+    active = list(queries)
+    try:
+        while active:
+            active = [query for query in active if not query.awaitTermination(1)]
+    finally:
+        for query in active:
+            query.stop()
 
 
 def waves(feed: DataFrame, arrival: str, n_waves: int) -> Iterator[DataFrame]:
     """Cut `feed` into equal spans of its never-null `arrival` column, a time or a number."""
     position = F.col(arrival)
-    if feed.schema[arrival].dataType.typeName().startswith("timestamp"):
-        position = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), position)
+    if isinstance(feed.schema[arrival].dataType, TimestampNTZType):
+        position = F.timestamp_diff("SECOND", utc_literal(datetime(1970, 1, 1)), position)
     first, last = (bound or 0 for bound in feed.agg(F.min(position), F.max(position)).first())
     starts = [first + (last - first + 1) * wave // n_waves for wave in range(n_waves + 1)]
     for wave in range(n_waves):
         yield feed.where(position.between(starts[wave], starts[wave + 1] - 1))
+
+
+def _start(writer: DataStreamWriter, location: str, every: str | None) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    folder = f"{require_text(location, 'the output location')}/checkpoint"
+    return writer.option("checkpointLocation", folder).trigger(**trigger).start()

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thriftwatt.errors import require_text
-from thriftwatt.functions.weeks import period_label
+from thriftwatt.functions.weeks import quarter_label
 from thriftwatt.jobs.incremental import WeeklyWeatherStore
 from thriftwatt.operators.sequences import greatest_per_key
 from thriftwatt.operators.weather import with_time
 from thriftwatt.settings import DEFAULT_SETTINGS, Settings
-from thriftwatt.sources.deliveries import Deliveries, FileReader, exact_path
+from thriftwatt.sources.deliveries import Deliveries, FileReader
 from thriftwatt.sources.feeds import weather_fields
+from thriftwatt.sources.tables import ANY_FILE_AGE, SCHEMAS
+from thriftwatt.storage.files import exact_path
+from thriftwatt.storage.merged_table import MergedTable
 from thriftwatt.storage.stored_table import Progress, StoredTable
-from thriftwatt.storage.workspace import cached
 from thriftwatt.streaming import running
 
 
@@ -26,17 +28,14 @@ class WeeklyWeatherStream:
         self._location = location
         self._weeks = WeeklyWeatherStore(spark, f"{location}/weeks")
 
-    def start(self, readings: DataFrame, *, every: str | None = None) -> StreamingQuery:
+    def start(self, readings: DataFrame, *, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume on a stream of readings."""
         used = readings.select("region_name", "date_obs", "temperature_c", "received_at")
-        return running.start_batches(used, self._take_in, self._location, every)
+        return [running.start_batches(used, self._weeks.add, self._location, every)]
 
     def read(self) -> DataFrame:
         """The weeks as of the last completed batch."""
-        return self._weeks.table.read().select("region", "annee", "week", "n_obs", "temp_moy", "last_received")
-
-    def _take_in(self, readings: DataFrame, progress: Progress) -> None:
-        self._weeks.add(self._weeks.weeks_of(readings), progress)
+        return self._weeks.read().select("region", "annee", "week", "n_obs", "temp_moy", "last_received")
 
 
 class CurrentReadingsStream:
@@ -47,65 +46,68 @@ class CurrentReadingsStream:
 
     _KEY = ("station_id", "observed_at")
     _PRECEDENCE = ("received_at", "temperature_c", "region_name")
+    _SCHEMA = (
+        "station_id bigint, observed_at timestamp_ntz, received_at timestamp_ntz, temperature_c double, "
+        "region_name string"
+    )
 
-    def __init__(self, spark: SparkSession, location: str, period: str = "quarter"):
+    def __init__(self, spark: SparkSession, location: str):
+        winners = partial(greatest_per_key, keys=self._KEY, precedence=self._PRECEDENCE)
+        quarter = quarter_label("observed_at")
         self._location = location
-        self._part = period_label("observed_at", period)
-        self.readings = StoredTable(spark, f"{location}/readings")
-        self.quarantine = StoredTable(spark, f"{location}/quarantine")
+        self.readings = MergedTable(spark, f"{location}/readings", self._SCHEMA, part=quarter, combine=winners)
+        self.quarantine = StoredTable(spark, f"{location}/quarantine", SCHEMAS["weather_obs"])
 
-    def start(self, readings: DataFrame, *, every: str | None = None) -> StreamingQuery:
+    def start(self, readings: DataFrame, *, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume on a stream of readings."""
-        return running.start_batches(with_time(readings).drop("day"), self._take_in, self._location, every)
+        return [running.start_batches(with_time(readings).drop("day"), self._take_in, self._location, every)]
 
     def read(self) -> DataFrame:
         """The current readings as of the last completed batch."""
         return self.readings.read().select(*self._KEY, "region_name", "temperature_c", "received_at")
 
     def _take_in(self, batch: DataFrame, progress: Progress) -> None:
-        winners = partial(greatest_per_key, keys=self._KEY, precedence=self._PRECEDENCE)
-        with cached(batch) as readings:
-            self.quarantine.append(readings.where("observed_at IS NULL").drop("observed_at"), progress=progress)
-            timed = readings.where("observed_at IS NOT NULL").select(*self._KEY, *self._PRECEDENCE)
-            self.readings.merge(timed, winners, part=self._part, progress=progress)
+        self.quarantine.append(batch.where("observed_at IS NULL").drop("observed_at"), progress=progress)
+        timed = batch.where("observed_at IS NOT NULL").select(*self._KEY, *self._PRECEDENCE)
+        self.readings.merge(timed, progress=progress)
 
 
 class WeatherFilesStream:
     """Watches a folder for weather files of any layout and stores each file's readings once.
 
-    The stream carries only the names of new files. Their content goes through the batch reader,
-    which splits a large file over many tasks.
+    The stream carries only the names of new files, at most `files_per_batch` at a time. Their content
+    goes through the batch reader, which splits a large file over many tasks.
     """
 
+    _SCHEMA = "file_id bigint, observed_at timestamp_ntz, region string, temperature double"
+
     def __init__(self, spark: SparkSession, location: str, settings: Settings = DEFAULT_SETTINGS):
         self._spark = spark
         self._location = location
         self._fields = weather_fields(settings)
-        self.readings = StoredTable(spark, f"{location}/readings")
+        self.readings = StoredTable(spark, f"{location}/readings", self._SCHEMA)
 
-    def start(self, inbox: str, *, every: str | None = None, files_per_batch: int = 10_000) -> StreamingQuery:
+    def start(self, inbox: str, *, every: str | None = None, files_per_batch: int = 10_000) -> list[StreamingQuery]:
         """Start or resume watching `inbox`. Files must appear there complete."""
         arrivals = (
             self._spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+            .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
             .load(require_text(inbox, "the watched folder"))
             .select("path")
         )
-        return running.start_batches(arrivals, self._take_in, self._location, every)
+        return [running.start_batches(arrivals, self._take_in, self._location, every)]
 
     def read(self) -> DataFrame:
         """The typed readings of all files taken so far."""
-        return self.readings.read() if self.readings.version else self._reader([]).rows()
+        return self.readings.read()
 
     def _take_in(self, arrivals: DataFrame, progress: Progress) -> None:
-        reader = self._reader([file.path for file in arrivals.collect()])
+        paths = [exact_path(file.path) for file in arrivals.collect()]
+        reader = FileReader(Deliveries.at(self._spark, *paths), self._fields)
         reader.report_skipped()
         self.readings.append(reader.rows(), progress=progress)
 
-    def _reader(self, paths: list[str]) -> FileReader:
-        return FileReader(Deliveries.at(self._spark, *map(exact_path, paths)), self._fields)
-
 
 def summarise_files(readings: DataFrame) -> DataFrame:
     """Per `file_id` of typed readings: how many, how many complete, and the time they span."""
