@@ -195,7 +195,7 @@ def _archive(rng: random.Random, make_line) -> list[tuple]:
             cells = [record[name] or "" for name in names]
             table.append(rng.choice([cells] * 20 + [cells[:2], [*cells, "x"], [""] * len(cells), [], names]))
         lines = [sep.join(_quoted(cell, sep, file_id == 7) for cell in cells) + ending for cells in table]
-        files[file_id] = [""] * (file_id == 2) + ["﻿" * (file_id in (1, 7)) + lines[0], *lines[1:]]
+        files[file_id] = [""] * (file_id == 2) + ["\ufeff" * (file_id in (1, 7)) + lines[0], *lines[1:]]
     rows = [(file_id, 3 * no + 1, line) for file_id, lines in files.items() for no, line in enumerate(lines)]
     rng.shuffle(rows)
     return rows

@@ -1,5 +1,6 @@
 """The session and the data folders that tests share."""
 
+import logging
 import os
 from pathlib import Path
 
@@ -25,6 +26,13 @@ def spark(tmp_path_factory):
     )
 
 
+@pytest.fixture
+def log(caplog):
+    """What the library reports during a test."""
+    caplog.set_level(logging.INFO, logger="thriftwatt")
+    return caplog
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -1,21 +1,25 @@
 """Helpers that build small tables and compare results."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from thriftwatt.limits import BROADCAST_BYTES, ROWS_PER_TASK
+from thriftwatt.limits import BROADCAST_BYTES, LARGE_INPUT_BYTES, ROWS_PER_TASK
 from thriftwatt.sources.tables import SCHEMAS
+from thriftwatt.storage.files import SharedPath
 
 # Small tables then take the paths of huge ones: no broadcast, salted keys, split files and groups.
 AS_IF_HUGE = {
     BROADCAST_BYTES: 0,
+    LARGE_INPUT_BYTES: 0,
     ROWS_PER_TASK: 100,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -28,6 +32,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "boolean": pa.bool_(),
     "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
     "timestamp_ntz": pa.timestamp("us"),
 }
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
@@ -45,6 +50,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string") -> list:
+    """What a column expression gives for each of the `values`, in order."""
+    rows = frame(spark, f"value {kind}", [(value,) for value in values])
+    return [row[0] for row in rows.select(function(F.col("value"))).collect()]
+
+
 def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     """Write all the study's tables to `folder`, empty unless rows are given."""
     folder.mkdir(exist_ok=True)
@@ -86,6 +97,11 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(actual, expected.fetchall())
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What `explain("formatted")` prints, without going through the shared standard output."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a `with` block."""
@@ -99,6 +115,24 @@ def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[Non
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping_at(note: str) -> Iterator[None]:
+    """Expect the block to be cut short just before it publishes a version whose path contains `note`.
+
+    That is the worst moment to stop: the rows are written, but nothing records it.
+    """
+    create = SharedPath.create
+
+    def create_or_stop(path: SharedPath, content: bytes) -> None:
+        if note in str(path):
+            raise InterruptedError("stopped by the test")
+        create(path, content)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(SharedPath, "create", create_or_stop)
+        yield
+
+
 def _in_order(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = ["" if isinstance(value, float) else repr(value) for value in row]

@@ -1,5 +1,6 @@
 """Every query against the independent SQL statement of its result, on several kinds of tables."""
 
+import re
 from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
@@ -7,7 +8,7 @@ from typing import NamedTuple
 
 import pytest
 
-from tests.support import AS_IF_HUGE, assert_matches_sql, configured
+from tests.support import AS_IF_HUGE, assert_matches_sql, configured, physical_plan
 from thriftwatt.plans import catalogue
 
 QUERIES = catalogue()
@@ -28,6 +29,9 @@ WITH_PATHS_FOR_HUGE_INPUT = [
     "harmonize_region_labels",
     "merge_regional_files",
     "revision_history",
+    "refresh_weather_weekly",
+    "weather_weekly",
+    "cold_spells",
     "savings_concentration",
     "zone_peer_ranks",
     "sober_weeks_with_temperature",
@@ -58,6 +62,7 @@ SCENARIOS = {
 def check(session, settings, name, tables):
     with configured(session, settings):
         result = QUERIES[name](session, tables)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
         if name in EXPECTED:
             assert_matches_sql(result, tables, EXPECTED[name])
         else:

@@ -18,6 +18,7 @@ from thriftwatt.session import build_session
 from thriftwatt.settings import DEFAULT_SETTINGS, Settings
 from thriftwatt.sources.feeds import REGIONAL_FIELDS, SEGMENT_FIELDS, weather_fields
 from thriftwatt.sources.tables import stream_table
+from thriftwatt.storage.stored_table import StoredTable
 from thriftwatt.streaming.consumption import NationalTotalsStream, SoberWeeksStream
 from thriftwatt.streaming.regional import RegionalWeatherStream
 from thriftwatt.streaming.running import wait_for
@@ -47,6 +48,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in catalogue().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return 0
+    if args.command == "describe":
+        print(_description(catalogue()[args.name]))
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.WARNING if args.quiet else logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
@@ -79,8 +83,10 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     commands.add_parser("list", help="List the queries of the catalogue.")
+    describe = commands.add_parser("describe", help="Explain a query's result and options.")
     query = command(_query)
-    query.add_argument("name", choices=catalogue(), metavar="name", help="a query that `list` shows")
+    for by_name in (describe, query):
+        by_name.add_argument("name", choices=catalogue(), metavar="name", help="a query that `list` shows")
     query.add_argument("data_dir", help="the folder of Parquet tables")
     query.add_argument("--option", help="a parameter of the query; repeat it to give a list", **pairs)
     load = command(_load)
@@ -100,16 +106,27 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("output", help="where the job's tables and checkpoint are kept")
     stream.add_argument("--weather-inbox", help="for regional-weather, the watched folder of readings")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'; else stop once caught up")
+    command(_unused).add_argument("table", help="the location of a stored table")
     for regional in (command(_regional), stream):
         regional.add_argument("--region", default=DEFAULT_REGION)
         regional.add_argument("--category", default=DEFAULT_CATEGORY)
     return parser
 
 
+def _description(query: Callable[..., DataFrame]) -> str:
+    options = [f"  {name}={option.default!r}" for name, option in _options(query).items() if name != "settings"]
+    about = [inspect.getdoc(query), inspect.getdoc(inspect.getmodule(query))]
+    return "\n\n".join([*about, "\n".join(["Options:", *options]) if options else "No options."])
+
+
+def _options(query: Callable[..., DataFrame]) -> dict[str, inspect.Parameter]:
+    return {name: p for name, p in inspect.signature(query).parameters.items() if p.kind is p.KEYWORD_ONLY}
+
+
 def _query(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> DataFrame:
     """Run a query of the catalogue on a folder of tables."""
     query = catalogue()[args.name]
-    parameters = {name: p for name, p in inspect.signature(query).parameters.items() if p.kind is p.KEYWORD_ONLY}
+    parameters = _options(query)
     options = {"settings": settings} if parameters.pop("settings", None) and (args.settings or args.set) else {}
     for name, text in args.option:
         if name not in parameters:
@@ -173,6 +190,12 @@ def _stream(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
     return job.read()
 
 
+def _unused(spark: SparkSession, _: Settings, args: argparse.Namespace) -> DataFrame:
+    """List the folders that a stored table no longer needs. Nothing is deleted."""
+    folders = StoredTable(spark, args.table).unused_folders()
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+
+
 def _pair(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:

@@ -17,15 +17,16 @@ _ANY_TIME = (
     rf"^({_DATE}(?:[T ]\d{{2}}:\d{{2}}(?::\d{{2}}(?:\.\d+)?)?|\z))"
     r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?\z"
 )
-_USUAL_NUMBER = r"^\d{1,30}+[.,]?+\d*+\z"
+_USUAL_NUMBER = r"^\d{1,30}+(?:[.,]\d*+|)\z"
 _NUMBER = r"^[+-]?(?:\d++(?:[{marks}]\d*+)?|[{marks}]\d++)(?:[eE][+-]?\d++)?\z"
 
 
 def computed_once(value: Column) -> Column:
     """Wrap a costly `value` so that it is evaluated once per row.
 
-    Catalyst copies an expression into every filter it pushes below it, including the null checks
-    it infers from joins. It pushes none below a generator, here of a one-element array.
+    Catalyst copies an expression into every filter it pushes below it, including the null checks it
+    infers from joins, and into each branch of an aggregate. It never does so through a generator,
+    here of a one-element array.
     """
     return F.explode(F.array(value))
 

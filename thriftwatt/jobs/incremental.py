@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thriftwatt.functions.parsing import utc_literal
-from thriftwatt.functions.weeks import quarter_label, week_block_label, week_label, year_label
+from thriftwatt.functions.weeks import quarter_label, week_block_label, year_label
+from thriftwatt.operators.regional import WEEK_KEY
 from thriftwatt.operators.sequences import greatest_per_key
-from thriftwatt.operators.weather import placed
+from thriftwatt.operators.weather import add_up, weekly_by_label
 from thriftwatt.sources.deliveries import Deliveries, FileReader, list_files
 from thriftwatt.sources.feeds import REGIONAL_FIELDS, ZONE_FIELD
 from thriftwatt.sources.tables import SCHEMAS
@@ -124,7 +125,7 @@ class WeeklyWeatherStore:
     """
 
     _SUMS = (
-        "region string, annee int, week int, n_obs bigint, temp_sum double, "
+        "region string, annee int, week int, n_obs bigint, temp_sum double, temp_moy double, temp_min double, "
         "first_received timestamp_ntz, last_received timestamp_ntz"
     )
 
@@ -133,7 +134,7 @@ class WeeklyWeatherStore:
 
     def read(self) -> DataFrame:
         """Per week `n_obs`, `temp_moy`, and when its `first_received` and `last_received` reading came."""
-        return self._sums.read().withColumn("temp_moy", F.col("temp_sum") / F.col("n_obs")).drop("temp_sum")
+        return self._sums.read()
 
     def refresh(self, readings: DataFrame, received_before: datetime | None = None) -> None:
         """Add the readings received after the latest one already counted, up to a UTC time or all.
@@ -154,25 +155,13 @@ class WeeklyWeatherStore:
         """Add a batch of readings, unless `progress` shows that this was done before."""
         self._sums.merge(checkpoint(self._sums_of(readings)), progress=progress)
 
-    def _sums_of(self, readings: DataFrame) -> DataFrame:
-        singles = placed(readings.where(F.col("temperature_c").isNotNull())).select(
-            "region",
-            *week_label("day", iso=False),
-            F.lit(1).alias("n_obs"),
-            F.col("temperature_c").alias("temp_sum"),
-            F.col("received_at").alias("first_received"),
-            F.col("received_at").alias("last_received"),
-        )
-        return self._added_up(singles)
+    @staticmethod
+    def _sums_of(readings: DataFrame) -> DataFrame:
+        return weekly_by_label(readings.where(F.col("temperature_c").isNotNull()), iso=False).dropna(subset=WEEK_KEY)
 
     @staticmethod
     def _added_up(sums: DataFrame) -> DataFrame:
-        return sums.groupBy("region", "annee", "week").agg(
-            F.sum("n_obs").alias("n_obs"),
-            F.sum("temp_sum").alias("temp_sum"),
-            F.min("first_received").alias("first_received"),
-            F.max("last_received").alias("last_received"),
-        )
+        return add_up(sums, "annee", "week")
 
 
 def _any_null(columns: tuple[str, ...]) -> Column:

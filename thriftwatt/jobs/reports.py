@@ -3,13 +3,14 @@
 from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thriftwatt.functions.names import folder_name, named
+from thriftwatt.functions.names import folder_name
 from thriftwatt.jobs.loading import load_for_queries
 from thriftwatt.operators import sobriety
 from thriftwatt.operators.quality import compare_results
+from thriftwatt.operators.sequences import first_rows
 from thriftwatt.settings import DEFAULT_SETTINGS, Settings
 from thriftwatt.sources.feeds import SEGMENT_FIELDS
 from thriftwatt.storage import views
@@ -69,12 +70,9 @@ def run_named_reports(
     def earliest_rows(key: str, view: str) -> DataFrame:
         result = views.publish(run_stored_query(spark, settings, key), view)
         total_rows = _report(result, view)
-        order = [F.col("date_fin"), *(named(name) for name in result.columns if name != "date_fin")]
-        earliest = result.orderBy(*order).limit(n_earliest)
-        return earliest.select(
+        return first_rows(result, "date_fin", n_earliest).select(
             F.lit(key).alias("query_key"),
             F.lit(view).alias("view_name"),
-            F.row_number().over(Window.partitionBy(F.lit(key)).orderBy(*order)).alias("row_no"),
             "*",
             F.lit(total_rows).cast("bigint").alias("total_rows"),
         )

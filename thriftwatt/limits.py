@@ -1,11 +1,12 @@
 """The sizes at which jobs switch to their strategies for huge input. Results never depend on them.
 
-Both are session settings, so `spark-submit --conf` can fit them to a cluster.
+They are session settings, so `spark-submit --conf` can fit them to a cluster.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_BYTES = "spark.thriftwatt.maxBroadcastBytes"
+LARGE_INPUT_BYTES = "spark.thriftwatt.largeInputBytes"
 ROWS_PER_TASK = "spark.thriftwatt.rowsPerTask"
 
 
@@ -14,6 +15,12 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(128 * 2**20)))
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether, by Spark's estimate, `rows` are so many that saving work per row is worth an extra stage."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate > int(rows.sparkSession.conf.get(LARGE_INPUT_BYTES, str(32 * 2**20)))
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows up to which a group is never worth splitting over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, "50000"))

@@ -28,9 +28,9 @@ def seasonal_profiles(figures: DataFrame) -> DataFrame:
 
 
 def assign_clusters(profiles: DataFrame, n_clusters: int = 4, seed: int = 1) -> DataFrame:
-    """Add a `cluster_id` by k-means, run until no centre moves."""
-    profiles, size = checkpoint_with(profiles, n_rows=F.count("*"))
-    if not size["n_rows"]:
+    """Add a `cluster_id` by k-means, run until no centre moves. It needs two different profiles."""
+    profiles, found = checkpoint_with(profiles, differences=F.min("profile") != F.max("profile"))
+    if not found["differences"]:
         return profiles.withColumn("cluster_id", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
     k_means = KMeans(k=n_clusters, seed=seed, initSteps=5, maxIter=200, tol=1e-7, predictionCol="cluster_id")

@@ -30,7 +30,8 @@ def nearest_stations(zones: DataFrame, stations: DataFrame, *, sites_per_cell: i
     )
     n_levels = math.ceil(max(extent["high"] - extent["low"], 1).bit_length() / _BITS_PER_LEVEL)
 
-    candidates = zones.select(*_POINT).dropna().distinct().withColumns(dict.fromkeys(_CELL, F.lit(0).cast("bigint")))
+    whole_map = {**dict.fromkeys(_CELL, F.lit(0).cast("bigint")), "reach": F.lit(math.inf)}
+    candidates = zones.select(*_POINT).dropna().distinct().withColumns(whole_map)
     for level in reversed(range(n_levels)):
         shift = level * _BITS_PER_LEVEL
         cells = {f"cell_{axis}": F.shiftright(F.col(f"site_{axis}") - extent["low"], shift) for axis in "xy"}
@@ -51,9 +52,12 @@ def nearest_stations(zones: DataFrame, stations: DataFrame, *, sites_per_cell: i
 
 
 def _refined(candidates: DataFrame, sites_by_cell: DataFrame) -> DataFrame:
-    """Divide each point's candidate cells, and keep the parts that may hold its nearest site."""
+    """Divide each point's candidate cells, and keep the parts that may hold its nearest site.
+
+    `reach` is a distance within which the point is known to have a site.
+    """
     side = 2**_BITS_PER_LEVEL
-    parts = candidates.select(*_POINT, *_CELL)
+    parts = candidates.select(*_POINT, *_CELL, "reach")
     for axis in _CELL:
         parts = parts.withColumn(axis, F.explode(F.sequence(F.col(axis) * side, F.col(axis) * side + side - 1)))
     boxes = sites_by_cell.groupBy(*_CELL).agg(
@@ -65,12 +69,14 @@ def _refined(candidates: DataFrame, sites_by_cell: DataFrame) -> DataFrame:
     at_least = F.hypot(gap_x, gap_y)
     # Each side of a tight box touches a site, which is no further than that side's far end.
     at_most = F.least(F.hypot(near_x, far_y), F.hypot(far_x, near_y))
+    within_reach = F.col("at_least") <= F.col("reach") * (1 + 1e-12)
     return (
         join_lookup(parts, boxes, _CELL, "inner")
-        .select(*_POINT, *_CELL, "n_sites", at_least.alias("at_least"), at_most.alias("at_most"))
+        .withColumns({"at_least": at_least, "at_most": at_most})
+        .where(within_reach)
         .withColumn("reach", F.min("at_most").over(Window.partitionBy(*_POINT)))
-        .where(F.col("at_least") <= F.col("reach") * (1 + 1e-12))
-        .select(*_POINT, *_CELL, "n_sites")
+        .where(within_reach)
+        .select(*_POINT, *_CELL, "reach", "n_sites")
     )
 
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from thriftwatt.functions.names import named
 from thriftwatt.storage.workspace import checkpoint
 
 STRETCH = "stretch"
@@ -24,6 +25,21 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[
     return rows.groupBy(*keys).agg(F.max(F.struct(*precedence)).alias("winner")).select(*keys, "winner.*")
 
 
+def first_rows(rows: DataFrame, by: str, n_rows: int) -> DataFrame:
+    """The first `n_rows` in the order of the column `by` and then of all others, numbered by `row_no`.
+
+    Each task forwards only its own first rows, so nothing is sorted in full.
+    """
+    order = [named(by), *(named(name) for name in rows.columns if name != by)]
+    return (
+        rows.orderBy(*order)
+        .limit(n_rows)
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("rows"))
+        .select(F.posexplode("rows").alias("place", "row"))
+        .select((F.col("place") + 1).alias("row_no"), *(F.col("row")[name].alias(name) for name in rows.columns))
+    )
+
+
 def in_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add `stretch`, a number that never falls along a group's `order` and is shared by few rows.
 

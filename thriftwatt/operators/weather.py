@@ -1,8 +1,8 @@
 """From raw readings to regional temperatures by day and by week.
 
-The temperatures of a day or a week are `n_obs`, `temp_sum`, their mean `temp_moy` and the lowest,
-`temp_min`. All four are partial aggregates, so a region or a relay that sends a third of the feed
-is reduced inside each task, and what is shuffled grows with the calendar, not with the readings.
+The temperatures of a day or a week are their number `n_obs`, `temp_sum`, their mean `temp_moy` and
+the lowest, `temp_min`, with `first_received` and `last_received`. All can be combined from parts, so a
+region or a relay that sends a third of the feed is reduced inside each task before any shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +13,7 @@ from thriftwatt.domain import PLAUSIBLE_TEMPERATURES
 from thriftwatt.functions.names import named
 from thriftwatt.functions.parsing import computed_once, decimal_number, utc_time
 from thriftwatt.functions.weeks import iso_year, week_end, week_label
+from thriftwatt.limits import is_large
 from thriftwatt.operators.sequences import group_runs
 
 
@@ -56,21 +57,53 @@ def of_known_regions(summary: DataFrame, regions: DataFrame) -> DataFrame:
     return summary.join(regions.select("region"), "region", "left_semi")
 
 
+def subtotals(readings: DataFrame) -> DataFrame:
+    """The readings as rows for `add_up`, with their `region` and `day`.
+
+    Parsing its time costs several times more than all else that is done to a reading. Stations report
+    at the same moments, so a large feed is first added up by the time as written, which leaves few
+    times to parse.
+    """
+    temperature = F.col("temperature_c")
+    received = F.col("received_at") if "received_at" in readings.columns else F.lit(None).cast("timestamp_ntz")
+    rows = readings.select(
+        F.col("region_name").alias("region"),
+        "date_obs",
+        temperature.isNotNull().cast("bigint").alias("n_obs"),
+        temperature.alias("temp_sum"),
+        temperature.alias("temp_min"),
+        received.alias("first_received"),
+        received.alias("last_received"),
+    )
+    return with_time(add_up(rows, "date_obs") if is_large(readings) else rows)
+
+
+def add_up(totals: DataFrame, *keys: Column | str) -> DataFrame:
+    """Combine `subtotals`, or results of this function, into the temperatures per region and `keys`."""
+    return totals.groupBy("region", *keys).agg(
+        F.sum("n_obs").alias("n_obs"),
+        F.sum("temp_sum").alias("temp_sum"),
+        F.try_divide(F.sum("temp_sum"), F.sum("n_obs")).alias("temp_moy"),
+        F.min("temp_min").alias("temp_min"),
+        F.min("first_received").alias("first_received"),
+        F.max("last_received").alias("last_received"),
+    )
+
+
 def weekly_by_label(readings: DataFrame, *, iso: bool) -> DataFrame:
     """Temperatures per `region`, `annee` and `week`. Unreadable times form a week with null labels."""
-    timed = with_time(readings).withColumnRenamed("region_name", "region")
-    return timed.groupBy("region", *week_label("day", iso=iso)).agg(*_temperatures())
+    return add_up(subtotals(readings), *week_label("day", iso=iso))
 
 
 def weekly_by_sunday(readings: DataFrame) -> DataFrame:
     """Temperatures per `region` and whole week, labelled by `week_end` and by ISO `annee` and `week`."""
-    weeks = placed(readings).groupBy("region", week_end("day").alias("week_end")).agg(*_temperatures())
+    weeks = add_up(subtotals(readings).dropna(subset=["region", "day"]), week_end("day").alias("week_end"))
     return weeks.select("*", *week_label("week_end", iso=True))
 
 
 def daily(readings: DataFrame) -> DataFrame:
     """Temperatures per `region` and `day`."""
-    return placed(readings).groupBy("region", "day").agg(*_temperatures())
+    return add_up(subtotals(readings).dropna(subset=["region", "day"]), "day")
 
 
 def trusted_days(readings: DataFrame, regions: DataFrame) -> DataFrame:
@@ -162,12 +195,3 @@ def monthly_quantiles(readings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_obs"), F.percentile_approx("temperature_c", [0.05, 0.5, 0.95], 1000).alias("q"))
         .selectExpr("region", "month_start", "n_obs", "q[0] AS p05", "q[1] AS p50", "q[2] AS p95")
     )
-
-
-def _temperatures() -> list[Column]:
-    return [
-        F.count("temperature_c").alias("n_obs"),
-        F.sum("temperature_c").alias("temp_sum"),
-        F.avg("temperature_c").alias("temp_moy"),
-        F.min("temperature_c").alias("temp_min"),
-    ]

@@ -108,8 +108,9 @@ def _column_masks(
         cells = cells.where(~F.get("names", "place").isin(*ignored))
     masks = (
         cells.withColumn("value", unquote(F.col("field")))
+        .withColumn("mask", parsing.computed_once(_fitting_types(F.col("value"), decimal_comma)))
         .groupBy("file", "place")
-        .agg(F.bit_and(_fitting_types(F.col("value"), decimal_comma)).alias("mask"))
+        .agg(F.bit_and("mask").alias("mask"))
     )
     return (
         headers.rows.select("file", "file_id", F.posexplode("names").alias("place", "col_name"))

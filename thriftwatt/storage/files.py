@@ -16,6 +16,9 @@ class SharedPath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._location
+
     def exists(self) -> bool:
         """Whether there is a file or a folder here."""
         return self._files.exists(self._path)

@@ -141,6 +141,8 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier or interrupted writes. Ask only while nothing is being written."""
+        if not self.version:
+            raise SourceError(f"no table has been stored at {self.location}")
         used = {folder.path for folder in self.folders()}
         writes = [f"data/{name}" for name in self._path("data").children()]
         written = [path for write in writes for path in self._parts_in(write).values() or [write]]
