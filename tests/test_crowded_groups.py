@@ -14,7 +14,7 @@ from thriftwatt.limits import BROADCAST_BYTES, ROWS_PER_TASK
 from thriftwatt.operators import sequences
 from thriftwatt.operators.median import exact_medians
 from thriftwatt.operators.nearest import nearest_stations
-from thriftwatt.operators.skew import Lookup, join_lookup
+from thriftwatt.operators.skew import Lookup, gathered, join_lookup
 
 
 @pytest.fixture
@@ -49,6 +49,12 @@ def test_a_salted_join_spreads_exact_copies_and_loses_no_row(huge, how):
     assert len({row.task for row in joined if row.key == 0}) >= 4
 
 
+@pytest.mark.parametrize(("n_copies", "is_shuffled"), [(0, True), (1000, False)])
+def test_raw_rows_are_gathered_by_key_only_if_no_key_is_crowded(huge, n_copies, is_shuffled):
+    rows = frame(huge, "key int", [(key,) for key in [*range(2000), *[0] * n_copies]])
+    assert ("Exchange" in physical_plan(gathered(rows, ["key"]))) == is_shuffled
+
+
 @pytest.mark.parametrize("rows_per_task", [2, 100_000])
 def test_medians_are_exact(spark, rows_per_task):
     rng = random.Random(1)

@@ -155,8 +155,8 @@ def test_screening_keeps_the_raw_text_of_bad_lines(spark, tmp_path):
     files = {"1.csv": "n;the label;x\n1;a;1\n2;b\nS4;c;3\n;;", "2.csv": "n;x\n1;1"}
     screening = FileScreening(Deliveries.at(spark, write_files(tmp_path, files)), FIELDS)
     rejected = screening.rejected_lines()
-    expected = [(1, "2;b", "wrong_width"), (1, "S4;c;3", "unreadable"), (2, "1;1", "bad_header")]
-    assert_rows(rejected.drop("file"), expected)
+    whole_file = [(2, "n;x", "bad_header"), (2, "1;1", "bad_header")]
+    assert_rows(rejected.drop("file"), [(1, "2;b", "wrong_width"), (1, "S4;c;3", "unreadable"), *whole_file])
     assert_rows(screening.summary(rejected), [(1, True, 4, 1, 1, 2), (2, False, 1, None, None, None)])
 
 

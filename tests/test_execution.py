@@ -7,6 +7,7 @@ from pyspark import TaskContext
 
 from tests.support import AS_IF_HUGE, assert_rows, configured, physical_plan
 from thriftwatt.jobs.screening import store_screened
+from thriftwatt.limits import LARGE_INPUT_BYTES
 from thriftwatt.operators import quality, regional, revisions
 from thriftwatt.operators.skew import Lookup
 from thriftwatt.plans import catalogue
@@ -37,12 +38,25 @@ def test_each_time_is_parsed_once_however_many_filters_follow(spark, small_table
     assert plan_of(spark, small_tables, "station_outages").count("octet_length(date_obs") == 1
 
 
+def count_shuffles(plan):
+    return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
+
+
 @pytest.mark.parametrize(
     ("name", "n_shuffles"),
     [("weather_weekly_iso", 1), ("reconcile_consumption_feeds", 1), ("sober_streaks", 2), ("sobriety_onset", 2)],
 )
 def test_number_of_shuffles(spark, small_tables, name, n_shuffles):
-    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(spark, small_tables, name), re.MULTILINE)) == n_shuffles
+    assert count_shuffles(plan_of(spark, small_tables, name)) == n_shuffles
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["sober_streaks", "sobriety_onset", "missing_segment_weeks", "heating_threshold_search", "consumption_anomalies"],
+)
+def test_a_large_feed_without_a_crowded_zone_is_shuffled_once(spark, small_tables, name):
+    with configured(spark, {LARGE_INPUT_BYTES: 0}):
+        assert count_shuffles(plan_of(spark, small_tables, name)) == 1
 
 
 def test_a_ranking_is_cut_down_before_its_shuffle(spark, small_tables):

@@ -9,6 +9,7 @@ from typing import NamedTuple
 import pytest
 
 from tests.support import AS_IF_HUGE, assert_matches_sql, configured, physical_plan
+from thriftwatt.limits import ROWS_PER_TASK
 from thriftwatt.plans import catalogue
 
 QUERIES = catalogue()
@@ -17,29 +18,13 @@ EXPECTED = {
     for name, query in QUERIES.items()
     if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
-WITH_PATHS_FOR_HUGE_INPUT = [
-    "load_segment_files",
-    "infer_file_schemas",
-    "safe_identifiers",
-    "regional_weather",
-    "regional_weather_requests",
-    "regional_weather_override",
-    "weather_coverage",
-    "validate_weather_obs",
-    "harmonize_region_labels",
-    "merge_regional_files",
-    "revision_history",
-    "refresh_weather_weekly",
-    "weather_weekly",
-    "cold_spells",
-    "savings_concentration",
-    "zone_peer_ranks",
+GATHERED_BY_ZONE = [
+    "savings_rollup",
+    "rolling_sobriety_ratio",
     "sober_weeks_with_temperature",
-    "temperature_outliers",
-    "nearest_station",
-    "stream_national_sobriety",
-    "stream_weather_dedup",
-    "thermosensitivity_fit",
+    "missing_segment_weeks",
+    "heating_threshold_search",
+    "weather_adjusted_savings",
 ]
 
 
@@ -52,7 +37,8 @@ class Scenario(NamedTuple):
 
 
 SCENARIOS = {
-    "as_if_huge": Scenario("awkward_tables", AS_IF_HUGE, WITH_PATHS_FOR_HUGE_INPUT),
+    "as_if_huge": Scenario("awkward_tables", AS_IF_HUGE, EXPECTED),
+    "as_if_huge_but_even": Scenario("small_tables", AS_IF_HUGE | {ROWS_PER_TASK: 10_000}, GATHERED_BY_ZONE),
     "generated": Scenario("small_tables", {}, EXPECTED),
     "awkward": Scenario("awkward_tables", {"spark.sql.session.timeZone": "Pacific/Auckland"}, EXPECTED),
     "empty": Scenario("empty_tables", {}, QUERIES),

@@ -26,6 +26,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "50000"))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fair_share(spark: SparkSession, n_rows: int) -> int:
     """What one task gets when `n_rows` are shuffled evenly, but at least `rows_per_task`."""
-    return max(n_rows // int(spark.conf.get("spark.sql.shuffle.partitions")), rows_per_task(spark))
+    return max(n_rows // shuffle_tasks(spark), rows_per_task(spark))

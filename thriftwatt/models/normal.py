@@ -20,7 +20,7 @@ from thriftwatt.functions.weeks import week_label
 from thriftwatt.models.forecast import credible
 from thriftwatt.models.heating import SERIES_KEY, heating_need
 from thriftwatt.operators.regional import WEEK_KEY
-from thriftwatt.operators.skew import join_lookup
+from thriftwatt.operators.skew import gathered, join_lookup
 from thriftwatt.operators.weather import plausible, weekly_by_sunday
 
 _WEEK = (*SERIES_KEY, "annee", "week")
@@ -45,7 +45,7 @@ def paired_weeks(regional_weeks: DataFrame, segment_weeks: DataFrame) -> DataFra
         F.struct("published_at", F.col("conso_lissee_tn_ref").alias("published_normal")).alias("normal"),
     )
     return (
-        actuals.unionByName(normals, allowMissingColumns=True)
+        gathered(actuals.unionByName(normals, allowMissingColumns=True), ["zone_id"])
         .where(F.col("categorie").isin(*SEGMENTS) & F.col("annee").isNotNull() & F.col("week").between(1, 53))
         .groupBy(*_WEEK)
         .agg(F.max("actual").alias("actual"), F.max("normal").alias("normal"))

@@ -18,7 +18,7 @@ def seasonal_profiles(figures: DataFrame) -> DataFrame:
     """
     by_month = [F.median(F.when(F.month("date_fin") == month + 1, F.col("conso_tr"))) for month in _MONTHS]
     return (
-        figures.repartition(*SERIES_KEY)
+        figures.repartition("zone_id")
         .groupBy(*SERIES_KEY)
         .agg(F.array(*by_month).alias("medians"))
         .withColumn("level", F.aggregate("medians", F.lit(0.0), lambda total, median: total + median) / 12)
@@ -44,8 +44,9 @@ def centres(members: DataFrame) -> DataFrame:
 
 
 def with_distance(members: DataFrame, cluster_centres: DataFrame) -> DataFrame:
-    """Each member's Euclidean `distance` to its centre. The broadcast has one row per cluster."""
+    """Each member's Euclidean `distance` to the centre of its cluster. The few centres become constants."""
+    by_cluster = (F.lit(value) for row in cluster_centres.select("cluster_id", "centre").collect() for value in row)
+    centre = F.create_map(*by_cluster).cast("map<int,array<double>>")[F.col("cluster_id")]
     squares = (F.pow(F.col("profile")[month] - F.col("centre")[month], 2) for month in _MONTHS)
     distance = F.sqrt(sum(squares, F.lit(0.0)))
-    beside_centre = members.join(F.broadcast(cluster_centres), "cluster_id")
-    return beside_centre.select(*SERIES_KEY, "cluster_id", distance.alias("distance"))
+    return members.withColumn("centre", centre).select(*SERIES_KEY, "cluster_id", distance.alias("distance"))

@@ -1,85 +1,24 @@
 """Exact medians of groups of any size.
 
 Spark's `median` keeps all distinct values of a group in one task's memory. Here equal values are
-tallied first, and a group that still has too many is narrowed down: moving a value towards the
-middle, but not past it, does not change the median.
+tallied first, and a running total over the tallies, which splits a crowded group over many tasks,
+finds the one or two that hold the middle.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thriftwatt.limits import rows_per_task
-from thriftwatt.operators.skew import Lookup, join_lookup
-from thriftwatt.storage.workspace import checkpoint_with
-
-_CELLS = 4096
+from thriftwatt.operators.sequences import with_running_total
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per non-null key, `n_values` and their `median`, the mean of the middle two if they are even."""
-    tallies = rows.dropna(subset=[*keys, value]).groupBy(*keys, F.col(value).alias("value"))
-    tallies = _narrowed(tallies.agg(F.count("*").alias("n")), keys)
-    return (
-        _with_ranks(tallies, keys, "value")
-        .where("last_rank >= lower_middle AND first_rank <= upper_middle")
-        .groupBy(*keys)
-        .agg(F.max("n_values").alias("n_values"), F.avg("value").alias("median"))
-    )
-
-
-def _narrowed(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Tallies with the same medians, in which no group is too long for one task to sort."""
-    limit = max(rows_per_task(tallies.sparkSession), 2)
-    while True:
-        tallies, size = checkpoint_with(tallies, n_rows=F.count("*"))
-        if size["n_rows"] <= limit:
-            return tallies
-        crowded = Lookup.of(
-            tallies.groupBy(*keys)
-            .agg(F.count("*").alias("n_distinct"), F.min("value").alias("low"), F.max("value").alias("high"))
-            .where(F.col("n_distinct") > limit)
-        )
-        if not crowded.n_rows:
-            return tallies
-        brackets = _brackets(join_lookup(tallies, crowded, keys, "inner"), keys)
-        tallies = (
-            join_lookup(tallies, brackets, keys, "left")
-            .groupBy(*keys, F.least(F.greatest("value", "low"), "high").alias("value"))
-            .agg(F.sum("n").alias("n"))
-        )
-
-
-def _brackets(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """From a histogram between `low` and `high`, a tighter `low` and `high` around the middle values."""
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    # Halving keeps the span finite when the extremes are near the largest doubles.
-    scale = F.when(high - low == float("inf"), 0.5).otherwise(1.0)
-    cell = F.floor((value * scale - low * scale) / (high * scale - low * scale) * _CELLS)
-    cells = tallies.groupBy(*keys, cell.alias("cell")).agg(
-        F.sum("n").alias("n"), F.min("value").alias("least"), F.max("value").alias("greatest")
-    )
-    below = "CASE WHEN last_rank <= lower_middle THEN greatest WHEN first_rank <= lower_middle THEN least END"
-    above = "CASE WHEN first_rank >= upper_middle THEN least WHEN last_rank >= upper_middle THEN greatest END"
+    tallies = rows.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(F.count("*").alias("n"))
     return (
-        _with_ranks(cells, keys, "cell")
+        with_running_total(tallies, keys, [value], "n")
+        .where("total BETWEEN 2 * (running - n) AND 2 * running")
         .groupBy(*keys)
-        .agg(F.max(F.expr(below)).alias("low"), F.min(F.expr(above)).alias("high"))
-    )
-
-
-def _with_ranks(tallies: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add the ranks that each tally of `n` values spans, and the ranks of its group's middle."""
-    group = Window.partitionBy(*keys).orderBy(order)
-    return tallies.withColumns(
-        {
-            "last_rank": F.sum("n").over(group.rowsBetween(Window.unboundedPreceding, 0)),
-            "n_values": F.sum("n").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    ).selectExpr(
-        "*",
-        "last_rank - n + 1 AS first_rank",
-        "(n_values + 1) DIV 2 AS lower_middle",
-        "n_values DIV 2 + 1 AS upper_middle",
+        .agg(F.max("total").alias("n_values"), F.avg(value).alias("median"))
     )

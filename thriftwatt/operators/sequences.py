@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from thriftwatt.functions.names import named
+from thriftwatt.operators.skew import slices_per_key
 from thriftwatt.storage.workspace import checkpoint
 
 STRETCH = "stretch"
@@ -43,7 +44,7 @@ def first_rows(rows: DataFrame, by: str, n_rows: int) -> DataFrame:
 def in_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add `stretch`, a number that never falls along a group's `order` and is shared by few rows.
 
-    The bounds of the stretches come from a sample, so the result is checkpointed to keep them fixed.
+    Spark picks the bounds of a range shuffle anew each time, so the result is checkpointed to fix them.
     """
     return checkpoint(rows.repartitionByRange(*keys, *order).withColumn(STRETCH, F.spark_partition_id()))
 
@@ -89,29 +90,51 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: str, carried: S
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: str) -> DataFrame:
     """Add each row's `position`, the `running` sum of `amount` up to it, and its group's `total`.
 
-    Groups may be of any size. `order` is unique within a group, and keys and amounts are not null.
+    Groups may be of any size: they are counted first, and the crowded ones go `in_stretches`. `order`
+    is unique within a group, and keys and amounts are not null.
     """
-    rows, group = in_stretches(rows, keys, order), [*keys, STRETCH]
-    across = Window.partitionBy(*keys).orderBy(STRETCH)
+    rows = checkpoint(rows)
+    slices = slices_per_key(rows, keys)
+    if slices is None:
+        return _run_within(rows, keys, order, amount)
+
+    crowded, group = in_stretches(rows.where(slices > 1), keys, order), [*keys, STRETCH]
+    earlier = Window.partitionBy(*keys).orderBy(STRETCH).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        rows.groupBy(*group)
-        .agg(F.count("*").alias("n"), F.sum(amount).alias("subtotal"))
+        crowded.groupBy(*group)
+        .agg(F.count("*").alias("_n"), F.sum(amount).alias("_sum"))
         .select(
             *group,
-            (F.sum("n").over(across) - F.col("n")).alias("_n_before"),
-            F.sum("subtotal").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_sum_before"),
-            F.sum("subtotal").over(Window.partitionBy(*keys)).alias("total"),
+            F.zeroifnull(F.sum("_n").over(earlier)).alias("_n_before"),
+            F.zeroifnull(F.sum("_sum").over(earlier)).alias("_sum_before"),
+            F.sum("_sum").over(Window.partitionBy(*keys)).alias("_total"),
         )
     )
-    within = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        "position": F.col("_n_before") + F.row_number().over(within),
-        "running": F.coalesce("_sum_before", F.lit(0)) + F.sum(amount).over(within),
-    }
-    return rows.join(offsets, group).withColumns(running).drop(STRETCH, "_n_before", "_sum_before")
+    linked = (
+        _run_within(crowded, group, order, amount)
+        .join(offsets, group)
+        .select(
+            *rows.columns,
+            (F.col("position") + F.col("_n_before")).alias("position"),
+            (F.col("running") + F.col("_sum_before")).alias("running"),
+            F.col("_total").alias("total"),
+        )
+    )
+    return _run_within(rows.where(slices == 1), keys, order, amount).unionByName(linked)
 
 
 def group_runs(rows: DataFrame, keys: Sequence[str], day: str, *, step_days: int) -> GroupedData:
     """Group rows, at most one per key and `day`, into maximal runs of days `step_days` apart."""
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(day))
     return rows.withColumn("run", F.unix_date(day) - position * step_days).groupBy(*keys, "run")
+
+
+def _run_within(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amount: str) -> DataFrame:
+    ordered = Window.partitionBy(*group).orderBy(*order)
+    return rows.withColumns(
+        {
+            "position": F.row_number().over(ordered).cast("bigint"),
+            "running": F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "total": F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
+    )

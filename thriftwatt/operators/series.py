@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from thriftwatt.domain import SEGMENTS
 from thriftwatt.functions.weeks import is_sunday, week_end
 from thriftwatt.operators.sequences import group_runs
+from thriftwatt.operators.skew import gathered
 from thriftwatt.operators.sobriety import is_sober, saving, short_names
 
 SERIES_KEY = ("zone_id", "segment")
@@ -66,7 +67,7 @@ def year_over_year(figures: DataFrame) -> DataFrame:
 def missing_weeks(segment_weeks: DataFrame) -> DataFrame:
     """The weeks within each series that have no row (`absent`) or no complete one (`null_measure`)."""
     weeks = (
-        short_names(segment_weeks)
+        short_names(gathered(segment_weeks, ["zone_id"]))
         .where(F.col("segment").isin(*SEGMENTS) & F.col("date_fin").isNotNull())
         .groupBy(*SERIES_KEY, week_end("date_fin").alias("seen"))
         .agg(F.bool_or(F.col("conso_tr").isNotNull() & F.col("conso_tn").isNotNull()).alias("usable"))

@@ -1,4 +1,4 @@
-"""Joins that hold up when one key owns a large share of the rows."""
+"""Joins and shuffles that hold up when one key owns a large share of the rows."""
 
 import math
 from collections.abc import Callable, Sequence
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from thriftwatt.functions.names import named
-from thriftwatt.limits import max_broadcast_bytes, rows_per_task
+from thriftwatt.limits import is_large, max_broadcast_bytes, rows_per_task, shuffle_tasks
 from thriftwatt.storage.workspace import checkpoint_with
 
-_BUCKETS = 16_384
-_CROWDED_ABOVE_MEAN = 4
+_MIN_TASKS = 32
+_BUCKETS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -73,19 +73,30 @@ def joiner(facts: DataFrame, keys: Sequence[str], *, like: Lookup) -> Callable[[
     return join_salted
 
 
+def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, shuffled by `keys` if they are many and a count shows that no key is crowded.
+
+    All later aggregations and windows within these keys then share that one shuffle. Otherwise the
+    rows stay as they are, so that the first aggregation can reduce a crowded key before it moves.
+    """
+    return rows.repartition(*keys) if is_large(rows) and slices_per_key(rows, keys) is None else rows
+
+
 def slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A column telling over how many tasks to spread each key of `rows`; `None` if none is crowded.
 
-    Keys are counted in a fixed number of hash buckets, so the count shuffles and returns next to
-    nothing. The keys that share a bucket with a crowded one are spread too, which is harmless.
+    Any key with more than one task's fair share is found. Keys are counted in a few hash buckets per
+    task, so the count shuffles and returns little however many keys there are. Those that share a
+    bucket with a crowded one are spread too, which is harmless.
     """
+    spark = rows.sparkSession
+    n_tasks = max(shuffle_tasks(spark), _MIN_TASKS)
     # The column is also applied to the other side of a join, whose keys must hash alike.
     typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(_BUCKETS)).cast("int")
-    limit = rows_per_task(rows.sparkSession)
-    large = dict(rows.groupBy(bucket).count().where(F.col("count") > limit).collect())
-    share = max(limit, _CROWDED_ABOVE_MEAN * sum(large.values()) / _BUCKETS)
-    slices = {number: math.ceil(n_rows / share) for number, n_rows in large.items() if n_rows > share}
+    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(n_tasks * _BUCKETS_PER_TASK)).cast("int")
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    share = max(sum(sizes.values()) / n_tasks, rows_per_task(spark))
+    slices = {number: math.ceil(n_rows / share) for number, n_rows in sizes.items() if n_rows > share}
     if not slices:
         return None
     by_bucket = F.map_from_arrays(F.lit(list(slices)), F.lit(list(slices.values())))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from thriftwatt.domain import SEGMENTS
 from thriftwatt.operators.sequences import greatest_per_key
+from thriftwatt.operators.skew import gathered
 
 FIGURE_KEY = ("zone_id", "segment", "date_fin")
 FIGURE_PRECEDENCE = ("published_at", "conso_tr", "conso_tn")
@@ -65,6 +66,11 @@ def current_figures(segment_weeks: DataFrame) -> DataFrame:
     return latest_figures(usable_figures(segment_weeks))
 
 
+def current_series(segment_weeks: DataFrame) -> DataFrame:
+    """`current_figures` for analyses that go on zone by zone, which can then reuse their shuffle."""
+    return current_figures(gathered(segment_weeks, ["zone_id"]))
+
+
 def national_totals(figures: DataFrame) -> DataFrame:
     """Sum the current figures of all zones by segment and date."""
     return figures.groupBy("segment", "date_fin").agg(

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thriftwatt.models import classifier, forecast, heating, normal, profiles, robust, station_bias
-from thriftwatt.operators.skew import join_lookup
-from thriftwatt.operators.sobriety import current_figures
+from thriftwatt.operators.skew import gathered, join_lookup
+from thriftwatt.operators.sobriety import current_series
 from thriftwatt.operators.stations import station_days
 from thriftwatt.sources.tables import read_table, read_tables
 from thriftwatt.storage.files import SharedPath
@@ -40,7 +40,7 @@ def thermosensitivity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per zone and category, with the least-squares line of value on heating need: its intercept
     `base_load`, its `slope` and its `rmse`. All three are null if the need never varies.
     """
-    return heating.thermosensitivity(_points(spark, data_dir))
+    return heating.thermosensitivity(_points_by_series(spark, data_dir))
 
 
 def heating_threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def heating_threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per zone and category: the `threshold` from 10 to 20 degrees, in halves, whose line fits
     best, the lowest on a tie, with that line's `slope` and `rmse`; nulls if no threshold gives a line.
     """
-    return heating.best_thresholds(_points(spark, data_dir))
+    return heating.best_thresholds(_points_by_series(spark, data_dir))
 
 
 def cold_snap_scenario(spark: SparkSession, data_dir: str, *, colder_by: float = 2.0) -> DataFrame:
@@ -58,7 +58,7 @@ def cold_snap_scenario(spark: SparkSession, data_dir: str, *, colder_by: float =
     One row per region and category, summing the lines of its `n_zones` into a `base_load` and a
     `load_per_degree`. `peak_load` is their value at `temp_scenario`.
     """
-    return heating.cold_snap_loads(_points(spark, data_dir), colder_by)
+    return heating.cold_snap_loads(_points_by_series(spark, data_dir), colder_by)
 
 
 def weather_adjusted_savings(spark: SparkSession, data_dir: str, *, baseline_until: int = 2021) -> DataFrame:
@@ -68,7 +68,7 @@ def weather_adjusted_savings(spark: SparkSession, data_dir: str, *, baseline_unt
     fitted up to that year, predicts at the later temperatures, and `actual` is what the same points
     consumed. Zones whose earlier points are too few or span under one degree of need are left out.
     """
-    return heating.adjusted_savings(_points(spark, data_dir), baseline_until)
+    return heating.adjusted_savings(_points_by_series(spark, data_dir), baseline_until)
 
 
 def robust_thermosensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def zone_profile_clusters(
     medians over their mean; `distance` is that to the centre of its cluster. The centres are stored at
     `output_dir`.
     """
-    figures = current_figures(read_table(spark, data_dir, "segment_weeks"))
+    figures = current_series(read_table(spark, data_dir, "segment_weeks"))
     members = profiles.assign_clusters(profiles.seasonal_profiles(figures), n_clusters)
     centres = StoredTable(spark, output_folder(spark, output_dir, "cluster-centres"))
     centres.replace(profiles.centres(members))
@@ -117,7 +117,7 @@ def consumption_forecast(
     The model is trained on the years before, stored at `output_dir`, and applied from there. Its error
     is logged beside that of always predicting the training mean.
     """
-    weeks = forecast.weekly_points(_points(spark, data_dir))
+    weeks = forecast.weekly_points(_points_by_series(spark, data_dir))
     held_out = F.col("annee") >= held_out_from
     model = StoredTable(spark, output_folder(spark, output_dir, "forecast-model"))
     model.replace(forecast.train(weeks.where(~held_out)))
@@ -137,7 +137,7 @@ def sober_week_classifier(
     """
     segment_weeks, zones, readings = read_tables(spark, data_dir, "segment_weeks", "supply_zones", "weather_obs")
     anomalies = classifier.cold_anomalies(readings, climate_before=held_out_from)
-    examples = checkpoint(classifier.examples(current_figures(segment_weeks), zones, anomalies))
+    examples = checkpoint(classifier.examples(current_series(segment_weeks), zones, anomalies))
     held_out = F.col("date_fin") >= held_out_from
     trained = SharedPath(spark, output_folder(spark, output_dir, "classifier")).new_subfolder("trained")
     classifier.train(examples.where(~held_out)).save(f"{trained}/model")
@@ -159,3 +159,9 @@ def rebuild_normal_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return heating.consumption_points(*read_tables(spark, data_dir, "regional_weeks", "weather_obs", "study_regions"))
+
+
+def _points_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In a large feed a task sees each series about once, so its rows weigh less than their partial moments."""
+    facts, readings, regions = read_tables(spark, data_dir, "regional_weeks", "weather_obs", "study_regions")
+    return heating.consumption_points(gathered(facts, heating.SERIES_KEY), readings, regions)

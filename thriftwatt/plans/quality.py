@@ -75,7 +75,7 @@ def consumption_anomalies(spark: SparkSession, data_dir: str, *, reach_weeks: in
     `typical` one. `fault` is `zero`, `sign`, `tenfold` or `unexplained`. `repaired` undoes a wrong sign
     or decimal point, and is the typical value otherwise.
     """
-    return series.keying_errors(sobriety.current_figures(read_table(spark, data_dir, "segment_weeks")), reach_weeks)
+    return series.keying_errors(sobriety.current_series(read_table(spark, data_dir, "segment_weeks")), reach_weeks)
 
 
 def missing_segment_weeks(spark: SparkSession, data_dir: str) -> DataFrame:

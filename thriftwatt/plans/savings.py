@@ -161,7 +161,7 @@ def load_weighted_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sobriety.current_figures(read_table(spark, data_dir, "segment_weeks"))
+    return sobriety.current_series(read_table(spark, data_dir, "segment_weeks"))
 
 
 def _zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,14 +76,10 @@ class Deliveries:
         return cls(headers.withColumn("file_id", F.col("file")), lines.where(has_content))
 
     def column_names(self) -> DataFrame:
-        """`headers`, with each header turned into its delimiter `sep` and its `names`."""
+        """`headers`, with each header's delimiter `sep` and its column `names`."""
         header = delimited.without_carriage_return(F.col("header"))
         names = F.coalesce(delimited.header_names(header, F.col("sep")), F.array())
-        return (
-            self.headers.withColumn("sep", delimited.header_delimiter(F.col("header")))
-            .withColumn("names", names)
-            .drop("header")
-        )
+        return self.headers.withColumn("sep", delimited.header_delimiter(F.col("header"))).withColumn("names", names)
 
     def split_lines(self, layouts: DataFrame | Lookup) -> DataFrame:
         """Each data line beside its file's row of `layouts`, and split into `fields` at its `sep`."""
@@ -104,11 +100,12 @@ class FileReader:
         layout = {f"at_{i}": F.array_position("names", field.header).cast("int") for i, field in enumerate(fields)}
         layout["width"] = F.size("names")
         layout["missing"] = F.array_except(required, "names")
-        self._layouts = Lookup.of(deliveries.column_names().withColumns(layout).drop("names"))
+        layout["bad_header"] = F.when(F.size(layout["missing"]) > 0, F.col("header"))
+        self._layouts = Lookup.of(deliveries.column_names().withColumns(layout).drop("header", "names"))
 
     def files(self) -> DataFrame:
-        """One row per file: `file`, `file_id`, and the required columns that are `missing`."""
-        return self._layouts.rows.select("file", "file_id", "missing")
+        """Per `file`, its `file_id`, the required columns that are `missing`, and if any is, its `bad_header`."""
+        return self._layouts.rows.select("file", "file_id", "missing", "bad_header")
 
     def texts(self) -> DataFrame:
         """One row per data line of any file, with its raw `line` and each field's `text_of`."""

@@ -101,7 +101,7 @@ def _column_masks(
     deliveries: Deliveries, *, required: Sequence[str] = (), ignored: Sequence[str] = (), decimal_comma: bool = False
 ) -> DataFrame:
     missing = F.array_except(F.lit(list(required)), "names")
-    headers = Lookup.of(deliveries.column_names().where(F.size(missing) == 0))
+    headers = Lookup.of(deliveries.column_names().where(F.size(missing) == 0).drop("header"))
     # The outer form keeps Catalyst from splitting each line twice more to check that it has fields.
     cells = deliveries.split_lines(headers).select("*", F.posexplode_outer("fields").alias("place", "field"))
     if ignored:

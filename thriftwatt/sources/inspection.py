@@ -35,7 +35,7 @@ class FileScreening:
         self._reader = FileReader(deliveries, fields)
 
     def rejected_lines(self) -> DataFrame:
-        """The raw text of each bad line, with its file and its `reason`."""
+        """The raw text of each bad line, with its file and `reason`. A bad header rejects itself and all below."""
         texts = [(field, self._reader.text_of(field)) for field in self._fields]
         unreadable = reduce(or_, ((text != "") & field.parse(text).isNull() for field, text in texts))
         reason = (
@@ -45,7 +45,9 @@ class FileScreening:
         )
         lines = self._reader.texts()
         origin = [name for name in ("file", "file_id", "line_no") if name in lines.columns]
-        return lines.select(*origin, "line", computed_once(reason).alias("reason")).where("reason IS NOT NULL")
+        rejected = lines.select(*origin, "line", computed_once(reason).alias("reason")).where("reason IS NOT NULL")
+        headers = self._reader.files().selectExpr("file", "file_id", "bad_header AS line", "'bad_header' AS reason")
+        return rejected.unionByName(headers.where("line IS NOT NULL"), allowMissingColumns=True)
 
     def summary(self, rejected: DataFrame) -> DataFrame:
         """Per file, its data lines by verdict, given the stored `rejected_lines`."""
