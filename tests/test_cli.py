@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_rows, write_files
 from thriftwatt.cli import main
 from thriftwatt.plans import catalogue
+from thriftwatt.sources.tables import read_table
 
 EXAMPLE_SETTINGS = str(Path(__file__).parents[1] / "examples" / "study.properties")
 SEGMENT_HEADER = "date_fin;week;Segment client;conso_lissee_tr_ref;conso_lissee_tn_ref"
@@ -57,6 +58,22 @@ def test_the_regional_study_takes_settings_from_a_file_and_from_arguments(tmp_pa
     assert "|12.5  |3.25" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("job", "inbox", "query"),
+    [
+        ("national-totals", "segment_weeks", "national_weekly_sobriety"),
+        ("regional-weather", "regional_weeks", "regional_weather"),
+    ],
+)
+def test_a_stream_catches_up_with_its_folders_and_ends(spark, small_tables, tmp_path, job, inbox, query):
+    for table in (inbox, "weather_obs"):
+        read_table(spark, small_tables, table).write.parquet(str(tmp_path / table))
+    folders = [f"{tmp_path}/{inbox}", f"{tmp_path}/job", "--weather-inbox", f"{tmp_path}/weather_obs"]
+    assert main(["stream", job, *folders, "--write", f"{tmp_path}/result"]) == 0
+    in_one_batch = catalogue()[query](spark, small_tables).drop("is_sober")
+    assert_rows(spark.read.parquet(f"{tmp_path}/result").select(in_one_batch.columns), in_one_batch)
+
+
 def test_superseded_folders_are_listed(small_tables, tmp_path, capsys):
     for _ in range(2):
         main(["query", "approx_sober_zone_counts", small_tables, "--option", f"output_dir={tmp_path}"])
@@ -71,9 +88,11 @@ def test_superseded_folders_are_listed(small_tables, tmp_path, capsys):
         ("query cold_spells /nowhere", "cannot be read from /nowhere"),
         ("query cold_spells /nowhere --option colour=red", "has no option 'colour'"),
         ("query cold_spells /nowhere --option min_days=few", "must be of type int"),
+        ("query sobriety_by_temperature_band {0} --option width=0", "width must be above zero"),
+        ("query cold_spells {0} --write {0}", "exists already"),
         ("regional", "meteo.url is missing"),
     ],
 )
-def test_mistakes_end_in_a_message_and_status_one(log, command, message):
-    assert main(command.split()) == 1
+def test_mistakes_end_in_a_message_and_status_one(empty_tables, log, command, message):
+    assert main([word.format(empty_tables) for word in command.split()]) == 1
     assert message in log.text

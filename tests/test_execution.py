@@ -4,14 +4,15 @@ import re
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests.support import AS_IF_HUGE, assert_rows, configured, physical_plan
 from thriftwatt.jobs.screening import store_screened
 from thriftwatt.limits import LARGE_INPUT_BYTES
 from thriftwatt.operators import quality, regional, revisions
-from thriftwatt.operators.skew import Lookup
 from thriftwatt.plans import catalogue
 from thriftwatt.sources.tables import read_table, read_tables
+from thriftwatt.storage.workspace import checkpoint_with
 
 QUERIES = catalogue()
 
@@ -83,7 +84,8 @@ def test_retried_tasks_neither_lose_nor_double_rows(spark, awkward_tables, tmp_p
     facts, readings = read_tables(spark, awkward_tables, "regional_weeks", "weather_obs")
     weekly = regional.weekly_lookup(readings).rows
     with configured(spark, AS_IF_HUGE):
-        assert Lookup.of(with_failing_tasks(feed)).n_rows == feed.count()
+        rows, measured = checkpoint_with(with_failing_tasks(feed), n_rows=F.count("*"))
+        assert measured["n_rows"] == rows.count() == feed.count()
         stored = store_screened(quality.screen_segment_weeks(with_failing_tasks(feed)), str(tmp_path))
         assert_rows(stored.read().drop("reason"), feed)
         assert_rows(revisions.history(with_failing_tasks(feed)), revisions.history(feed))

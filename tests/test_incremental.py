@@ -53,7 +53,7 @@ def test_a_stopped_merge_stays_readable_and_resumes_with_the_unfinished_year(spa
     so_far = SegmentStore(spark, str(tmp_path)).figures.read()
     assert_rows(so_far.select("zone_id", "conso_lissee_tr_ref"), [(1, 9.0), (2, 5.0)])
     assert_holds_the_feed(merge_segments(spark, tmp_path, FEED))
-    assert log.text.count("Merged published-2021") == 1
+    assert log.text.count("Merged the year 2021") == 1
 
 
 @pytest.mark.parametrize("stop", ["quarantine/versions", "figures/versions", "ledger/versions"])

@@ -56,6 +56,12 @@ def test_an_unknown_key_fails_before_any_file_is_read(spark):
         reports.run_named_reports(spark, "/no/such/folder", ["sql.entreprises.ref", "sql.nope"])
 
 
+@pytest.mark.parametrize(("text", "culprit"), [("SELEC 1", "SELEC"), ("SELECT * FROM no_such_view", "no_such_view")])
+def test_a_faulty_text_is_reported_with_its_key(spark, text, culprit):
+    with pytest.raises(SettingError, match=f"(?s)sql.mine cannot be run.*{culprit}"):
+        run_stored_query(spark, Settings({"sql.mine": text}), "sql.mine")
+
+
 def test_keys_that_would_share_a_view_are_refused():
     with pytest.raises(SettingError, match="share a view"):
         result_views(["sql.a.b", "sql.A_b"])

@@ -18,6 +18,7 @@ from thriftwatt.session import build_session
 from thriftwatt.settings import DEFAULT_SETTINGS, Settings
 from thriftwatt.sources.feeds import REGIONAL_FIELDS, SEGMENT_FIELDS, weather_fields
 from thriftwatt.sources.tables import stream_table
+from thriftwatt.storage.files import SharedPath
 from thriftwatt.storage.stored_table import StoredTable
 from thriftwatt.streaming.consumption import NationalTotalsStream, SoberWeeksStream
 from thriftwatt.streaming.regional import RegionalWeatherStream
@@ -55,6 +56,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.WARNING if args.quiet else logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
+        if args.write and SharedPath(spark, args.write).exists():
+            raise SettingError(f"{args.write} exists already; --write needs a new folder")
         settings = Settings.from_file(spark, args.settings) if args.settings is not None else DEFAULT_SETTINGS
         result = args.run(spark, settings.updated(dict(args.set)), args)
     except (SettingError, SourceError, ExportError, ConvergenceError) as error:

@@ -22,3 +22,10 @@ def require_text(value: str | None, what: str) -> str:
     if value is None or not value.strip():
         raise SettingError(f"{what} is missing or blank")
     return value
+
+
+def require_positive(**parameters: float) -> None:
+    """Fail with a message that names the first of the `parameters` that is not above zero."""
+    for name, value in parameters.items():
+        if not value > 0:
+            raise SettingError(f"{name} must be above zero, not {value}")

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thriftwatt.errors import require_positive
 from thriftwatt.functions.parsing import utc_literal
 from thriftwatt.functions.weeks import quarter_label, week_block_label, year_label
 from thriftwatt.operators.regional import WEEK_KEY
@@ -52,19 +53,21 @@ class SegmentStore:
         A year counts as merged with the number of rows that it had, so one that has grown since is
         merged again. Rows with a null key go to that year's part of the quarantine.
         """
-        batch, keyless = F.concat(F.lit("published-"), F.year("published_at")), _any_null(SEGMENT_KEY)
+        published, keyless = F.year("published_at"), _any_null(SEGMENT_KEY)
+        counts = segment_weeks.groupBy(published, F.when(~keyless, self.figures.part)).count()
         sizes: dict[str, dict[str | None, int]] = defaultdict(dict)
-        for name, part, n_rows in segment_weeks.groupBy(batch, F.when(~keyless, self.figures.part)).count().collect():
-            sizes[name][part] = n_rows
-        marks = {name: sum(sizes[name].values()) for name in sorted(sizes)}
-        pending = [name for name, mark in marks.items() if not self.figures.stored.holds({name: mark})]
+        for year, part, n_rows in counts.collect():
+            sizes[str(year)][part] = n_rows
+        n_published = {year: sum(sizes[year].values()) for year in sorted(sizes, key=int)}
+        pending = [year for year, n_rows in n_published.items() if not self.figures.stored.holds({year: n_rows})]
         if pending:
-            self.quarantine.replace(segment_weeks.where(keyless & batch.isin(pending)), part=batch, only=pending)
-        for name in pending:
-            n_keyless = sizes[name].pop(None, 0)
-            rows = segment_weeks.where((batch == name) & ~keyless)
-            self.figures.merge(rows, progress={name: marks[name]}, rows_by_part=sizes[name])
-            log.info("Merged %s: %d rows, of which %d quarantined", name, marks[name], n_keyless)
+            label = published.cast("string")
+            self.quarantine.replace(segment_weeks.where(keyless & label.isin(pending)), part=label, only=pending)
+        for year in pending:
+            n_keyless = sizes[year].pop(None, 0)
+            batch = segment_weeks.where(_published_in(int(year)) & ~keyless)
+            self.figures.merge(batch, progress={year: n_published[year]}, rows_by_part=sizes[year])
+            log.info("Merged the year %s: %d rows, of which %d quarantined", year, n_published[year], n_keyless)
 
     @staticmethod
     def _winners(rows: DataFrame) -> DataFrame:
@@ -93,6 +96,7 @@ class RegionalStore:
 
     def merge_new_files(self, inbox: str, *, files_per_batch: int = 10_000) -> int:
         """Merge the files at `inbox` that the ledger does not list, and return how many there were."""
+        require_positive(files_per_batch=files_per_batch)
         files = list_files(self._spark, inbox)
         n_files = 0
         while True:
@@ -164,5 +168,11 @@ class WeeklyWeatherStore:
         return add_up(sums, "annee", "week")
 
 
+def _published_in(year: int) -> Column:
+    """Stated as a range, which a source can use to skip data."""
+    start, end = (F.expr(f"make_timestamp_ntz({number}, 1, 1, 0, 0, 0)") for number in (year, year + 1))
+    return (F.col("published_at") >= start) & (F.col("published_at") < end)
+
+
 def _any_null(columns: tuple[str, ...]) -> Column:
     return F.expr(" OR ".join(f"{column} IS NULL" for column in columns))

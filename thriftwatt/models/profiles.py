@@ -27,14 +27,18 @@ def seasonal_profiles(figures: DataFrame) -> DataFrame:
     )
 
 
-def assign_clusters(profiles: DataFrame, n_clusters: int = 4, seed: int = 1) -> DataFrame:
-    """Add a `cluster_id` by k-means, run until no centre moves. It needs two different profiles."""
+def assign_clusters(profiles: DataFrame, n_clusters: int = 4, n_starts: int = 3) -> DataFrame:
+    """Add a `cluster_id` by k-means, run until no centre moves. It needs two different profiles.
+
+    A single start often settles on a poor grouping, so the tightest of `n_starts` is kept.
+    """
     profiles, found = checkpoint_with(profiles, differences=F.min("profile") != F.max("profile"))
     if not found["differences"]:
         return profiles.withColumn("cluster_id", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    k_means = KMeans(k=n_clusters, seed=seed, initSteps=5, maxIter=200, tol=1e-7, predictionCol="cluster_id")
-    return k_means.fit(vectors).transform(vectors).drop("features")
+    k_means = KMeans(k=n_clusters, maxIter=200, tol=1e-7, predictionCol="cluster_id")
+    fits = [k_means.setSeed(seed).fit(vectors) for seed in range(n_starts)]
+    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(vectors).drop("features")
 
 
 def centres(members: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ line's true error comes within the tolerance of that bound. The idea is from Par
 "An aggregate and iterative disaggregate algorithm with proven optimality in machine learning", 2016.
 """
 
+from functools import reduce
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,13 +43,16 @@ def robust_lines(points: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     points = checkpoint(points.select(*_GROUP, "heating", "relative"))
     beside_lines = points.withColumns({"intercept": F.lit(1.0), "slope": F.lit(0.0), "scale": F.lit(1.0)})
     proven = F.col("mean_abs_error") <= F.col("lower_bound") * (1 + tolerance) + 1e-12
+    settled = []
     for number in range(1, _MAX_PASSES + 1):
         verdicts = Lookup.of(_judged(beside_lines, bands_per_doubling=4 * number))
-        if verdicts.rows.where(~proven).isEmpty():
-            return verdicts.rows.select(*_GROUP, "n_points", "intercept", "slope", "mean_abs_error")
+        settled.append(verdicts.rows.where(proven).select(*_GROUP, "n_points", "intercept", "slope", "mean_abs_error"))
+        unsettled = verdicts.where(~proven)
+        if unsettled.rows.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
         following = {"intercept": "next_intercept", "slope": "next_slope", "scale": "lower_bound"}
-        lines = [F.when(proven, F.col(old)).otherwise(F.col(new)).alias(old) for old, new in following.items()]
-        beside_lines = join_lookup(points, verdicts.select(*_GROUP, *lines), _GROUP, "inner")
+        lines = unsettled.select(*_GROUP, *(F.col(new).alias(old) for old, new in following.items()))
+        beside_lines = join_lookup(points, lines, _GROUP, "inner")
     raise ConvergenceError(f"no line was proven within {tolerance} of the least error in {_MAX_PASSES} passes")
 
 

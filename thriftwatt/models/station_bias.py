@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thriftwatt.errors import ConvergenceError
-from thriftwatt.operators.skew import Lookup, joiner
-from thriftwatt.storage.workspace import as_parquet, checkpoint_with
+from thriftwatt.operators.skew import Lookup, gathered, joiner
+from thriftwatt.storage.workspace import as_parquet, cached, checkpoint_with
 
 _DAY = ("region", "day")
 _MAX_STEPS = 100
@@ -24,7 +24,13 @@ _MAX_STEPS = 100
 
 def station_biases(station_days: DataFrame, penalty: float = 0.1, tolerance: float = 0.008) -> DataFrame:
     """Per station, its `n_cells` and its `bias`, provably within `tolerance` degrees of the best one."""
-    cells = as_parquet(station_days.select("station_id", *_DAY, "temp_moy"), "station-days")
+    stored = as_parquet(station_days.select("station_id", *_DAY, "temp_moy"), "station-days")
+    # Kept together by station, the cells never move again: a step shuffles only stations and days.
+    with cached(gathered(stored, ["station_id"])) as cells:
+        return _solved(cells, penalty, tolerance)
+
+
+def _solved(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     day_means = Lookup.of(cells.groupBy(*_DAY).agg(F.avg("temp_moy").alias("company")))
     beside_days = joiner(cells, _DAY, like=day_means)
     start = Lookup.of(

@@ -14,7 +14,7 @@ from thriftwatt.functions.weeks import week_label
 from thriftwatt.operators.labels import resolve_regions
 from thriftwatt.operators.sequences import greatest_per_key
 from thriftwatt.operators.skew import Lookup, join_lookup
-from thriftwatt.operators.weather import fill_gaps, plausible, weekly_by_label, weekly_by_sunday
+from thriftwatt.operators.weather import fill_gaps, of_known_regions, plausible, weekly_by_label, weekly_by_sunday
 
 WEEK_KEY = ("region", "annee", "week")
 FACT_COLUMNS = (*WEEK_KEY, "categorie", "valeur")
@@ -42,9 +42,9 @@ def answer_requests(requests: DataFrame, facts: DataFrame, readings: DataFrame)
     """`regional_report` for every request, in one pass over each feed. Nulls ask for the defaults."""
     asked = requests.select("request_id", "region", "categorie")
     asked = asked.fillna({"region": DEFAULT_REGION, "categorie": DEFAULT_CATEGORY})
-    relevant = readings.join(asked.select(F.col("region").alias("region_name")), "region_name", "left_semi")
+    weekly = of_known_regions(weekly_by_label(readings, iso=False), asked)
     answers = join_lookup(facts, asked, ["region", "categorie"], "inner").select("request_id", *FACT_COLUMNS)
-    return beside_weather(answers, weekly_lookup(relevant))
+    return beside_weather(answers, weekly.select(*WEEK_KEY, "temp_moy"))
 
 
 def uncovered_weeks(facts: DataFrame, readings: DataFrame) -> DataFrame:

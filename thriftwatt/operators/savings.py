@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thriftwatt.domain import SEGMENTS
+from thriftwatt.errors import require_positive
 from thriftwatt.functions.names import safe_name
 from thriftwatt.functions.weeks import heating_season, iso_year, week_end
 from thriftwatt.operators.skew import join_lookup
@@ -73,6 +74,7 @@ def side_by_side(figures: DataFrame) -> DataFrame:
 
 def by_temperature_band(figures_with_temperature: DataFrame, width: int = 5) -> DataFrame:
     """Sober weeks and savings per segment and band of `width` degrees; no weather is a band too."""
+    require_positive(width=width)
     band = (F.floor(F.round("temp_moy", 6) / width) * width).cast("int")
     return (
         figures_with_temperature.groupBy("segment", band.alias("band_from"))

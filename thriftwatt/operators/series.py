@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thriftwatt.domain import SEGMENTS
+from thriftwatt.errors import require_positive
 from thriftwatt.functions.weeks import is_sunday, week_end
 from thriftwatt.operators.sequences import group_runs
 from thriftwatt.operators.skew import gathered
@@ -36,6 +37,7 @@ def sober_streaks(figures: DataFrame) -> DataFrame:
 
 def rolling_ratio(figures: DataFrame, n_weeks: int = 4) -> DataFrame:
     """Actual over normal consumption across the last `n_weeks` calendar weeks, gaps not refilled."""
+    require_positive(n_weeks=n_weeks)
     period = Window.partitionBy(*SERIES_KEY).orderBy("day").rangeBetween(1 - 7 * n_weeks, 0)
     actual, normal = F.sum("conso_tr").over(period), F.sum("conso_tn").over(period)
     return figures.withColumn("day", F.unix_date("date_fin")).select(
@@ -124,6 +126,7 @@ def keying_errors(figures: DataFrame, reach_weeks: int = 4) -> DataFrame:
 
     The median is the lower one, the figure itself included, and needs at least five figures.
     """
+    require_positive(reach_weeks=reach_weeks)
     nearby = Window.partitionBy(*SERIES_KEY).orderBy("day").rangeBetween(-7 * reach_weeks, 7 * reach_weeks)
     measures = ("conso_tr", "conso_tn")
 

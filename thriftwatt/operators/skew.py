@@ -21,7 +21,6 @@ class Lookup:
     """The rows to look facts up in, computed once and weighed."""
 
     rows: DataFrame
-    n_rows: int
     fits_broadcast: bool
 
     @classmethod
@@ -32,12 +31,16 @@ class Lookup:
         finding out that the weekly weather beside them is a few megabytes.
         """
         row_bytes = sum((_bytes(field) for field in rows.schema), F.lit(32).cast("bigint"))
-        stored, size = checkpoint_with(rows, n_rows=F.count("*"), n_bytes=F.sum(row_bytes))
-        return cls(stored, size["n_rows"], (size["n_bytes"] or 0) <= max_broadcast_bytes(rows.sparkSession))
+        stored, size = checkpoint_with(rows, n_bytes=F.sum(row_bytes))
+        return cls(stored, (size["n_bytes"] or 0) <= max_broadcast_bytes(rows.sparkSession))
 
     def select(self, *columns: Column | str) -> "Lookup":
         """Some of the columns, perhaps renamed, which weigh no more than all of them."""
-        return Lookup(self.rows.select(*columns), self.n_rows, self.fits_broadcast)
+        return Lookup(self.rows.select(*columns), self.fits_broadcast)
+
+    def where(self, condition: Column) -> "Lookup":
+        """Some of the rows, which weigh no more than all of them."""
+        return Lookup(self.rows.where(condition), self.fits_broadcast)
 
     def hinted(self) -> DataFrame:
         """The rows, marked for broadcast if they are small enough, for joins written in SQL."""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thriftwatt.domain import SEGMENTS
+from thriftwatt.functions.names import named
 from thriftwatt.operators.sequences import greatest_per_key
 from thriftwatt.operators.skew import gathered
 
@@ -44,9 +45,9 @@ def in_date_order(weeks: DataFrame) -> DataFrame:
     """Sort by `date_fin`, nulls first.
 
     A few hundred dates would give a few hundred tasks at most, and one crowded date a single one.
-    Breaking ties by input partition lets the range shuffle cut through a date.
+    Breaking ties by content and input partition lets the range shuffle cut through a date.
     """
-    return weeks.orderBy("date_fin", F.spark_partition_id())
+    return weeks.orderBy("date_fin", F.hash(*map(named, weeks.columns), F.spark_partition_id()))
 
 
 def usable_figures(segment_weeks: DataFrame) -> DataFrame:

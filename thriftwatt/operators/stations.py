@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thriftwatt.errors import require_positive
 from thriftwatt.functions.weeks import week_end, week_label
 from thriftwatt.operators.median import exact_medians
 from thriftwatt.operators.skew import join_lookup
@@ -46,6 +47,7 @@ def outages(readings: DataFrame, longer_than_hours: float = 48) -> DataFrame:
     Time is cut into slots of that length. No outage fits inside a slot, so a slot's first and last
     reading are all that needs sorting, even for a relay that reports every second.
     """
+    require_positive(longer_than_hours=longer_than_hours)
     longest = int(longer_than_hours * _MICROSECONDS_PER_HOUR)
     slot = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0000-01-01 00:00:00', observed_at) DIV {longest}")
     slots = (

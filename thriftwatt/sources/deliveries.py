@@ -21,6 +21,9 @@ from thriftwatt.operators.skew import Lookup, join_lookup
 
 log = logging.getLogger(__name__)
 
+# With a line feed for delimiter and no quotes, the CSV reader gives whole lines minus each header.
+_LINES_BELOW_HEADER = {"header": True, "sep": "\n", "quote": "", "maxColumns": 2}
+
 
 @dataclass(frozen=True)
 class Field:
@@ -50,8 +53,7 @@ class Deliveries:
         options = {"recursiveFileLookup": True, "lineSep": "\n"}
         try:
             everything = spark.read.options(**options).text(paths)
-            # With a line feed for delimiter, the CSV reader gives whole lines minus each header.
-            body = spark.read.schema("value string").options(header=True, sep="\n", quote="", **options).csv(paths)
+            body = spark.read.schema("value string").options(**_LINES_BELOW_HEADER, **options).csv(paths)
         except (PySparkException, Py4JJavaError) as error:
             raise SourceError(f"the files at {', '.join(paths)} cannot be read") from error
         file, line = F.col("_metadata.file_path").alias("file"), F.col("value")

@@ -8,15 +8,21 @@ Either way they are bound as values and never pasted into the SQL.
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from thriftwatt.domain import SEGMENTS, WEEKLY_WEATHER_VIEW
+from thriftwatt.domain import WEEKLY_WEATHER_VIEW
 from thriftwatt.errors import SettingError
 from thriftwatt.functions.names import quoted, safe_name
 from thriftwatt.settings import Settings
 from thriftwatt.storage.views import publish
 
-SEGMENT_KEYS = {segment: f"sql.{safe_name(segment)}.ref" for segment in SEGMENTS}
+# The keys of the built-in texts: one per customer segment, and the two steps of the regional study.
+SEGMENT_KEYS = {
+    "Résidentiels": "sql.residentiels.ref",
+    "Professionnels": "sql.professionnels.ref",
+    "Entreprises": "sql.entreprises.ref",
+}
 WEEKLY_WEATHER_KEY = "sql.meteo.aggregate"
 REGIONAL_KEY = "sql.regional.ref"
 
@@ -106,9 +112,11 @@ def run_stored_query(spark: SparkSession, settings: Settings, key: str, **values
     """
     text = _QUOTED_OR_COMMENT.sub(_with_markers, query_text(settings, key))
     definition = _VIEW_DEFINITION.match(text)
-    if definition is None:
-        return spark.sql(text, args=values)
-    return publish(spark.sql(text[definition.end() :], args=values), definition[1])
+    try:
+        rows = spark.sql(text[definition.end() :] if definition else text, args=values)
+    except AnalysisException as error:
+        raise SettingError(f"the query under {key} cannot be run: {error.getMessage()}") from error
+    return publish(rows, definition[1]) if definition else rows
 
 
 def result_view(key: str) -> str:

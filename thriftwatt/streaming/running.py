@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import TimestampNTZType
 
-from thriftwatt.errors import require_text
+from thriftwatt.errors import require_positive, require_text
 from thriftwatt.functions.parsing import utc_literal
 from thriftwatt.storage.stored_table import Progress
 
@@ -48,6 +48,7 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
 
 def waves(feed: DataFrame, arrival: str, n_waves: int) -> Iterator[DataFrame]:
     """Cut `feed` into equal spans of its never-null `arrival` column, a time or a number."""
+    require_positive(n_waves=n_waves)
     position = F.col(arrival)
     if isinstance(feed.schema[arrival].dataType, TimestampNTZType):
         position = F.timestamp_diff("SECOND", utc_literal(datetime(1970, 1, 1)), position)
