@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
             # A task gets a second attempt, so that tests can make the first one fail.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
+            # Each generated class sees few rows here, so the JVM's optimising compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.log.level": "OFF",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",

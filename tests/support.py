@@ -72,13 +72,13 @@ def write_files(folder: Path, files: dict[str, str]) -> str:
     return str(folder)
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the study's tables as views."""
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-    return connection
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """What DuckDB finds for `sql` over the study's tables."""
+    with duckdb.connect() as connection:
+        for name in (name for name in SCHEMAS if name in sql):
+            path = Path(data_dir, f"{name}.parquet")
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        return connection.sql(sql).fetchall()
 
 
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
@@ -91,10 +91,9 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     """The same column names, types and rows as DuckDB finds."""
-    expected = duck(data_dir).sql(sql)
-    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert actual.dtypes == list(zip(expected.columns, types, strict=True))
-    assert_rows(actual, expected.fetchall())
+    columns = [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in sql_rows(data_dir, f"DESCRIBE {sql}")]
+    assert actual.dtypes == columns
+    assert_rows(actual, sql_rows(data_dir, sql))
 
 
 def physical_plan(result: DataFrame) -> str:

@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.support import duck, write_tables
+from tests.support import sql_rows, write_tables
 from thriftwatt.plans.shared_sql import RENAMED_FIGURES, SEGMENTS, TRUSTED_READINGS
 from thriftwatt.plans.sobriety import approx_sober_zone_counts
 from thriftwatt.plans.weather import approx_temperature_quantiles
@@ -31,20 +31,20 @@ def tables(request):
 
 
 def test_zone_counts_are_within_three_percent(spark, tables):
-    exact = duck(tables).sql(f"""
+    exact = f"""
         WITH {RENAMED_FIGURES}
         SELECT segment, period, count(*), count(DISTINCT zone_id)
         FROM (SELECT *, unnest([strftime(date_fin, '%Y-%m'), strftime(date_fin, '%Y'), 'all']) AS period FROM renamed)
-        WHERE segment IN {SEGMENTS} AND conso_tr < conso_tn AND date_fin IS NOT NULL GROUP BY ALL""")
-    expected = {row[:2]: (row[2], pytest.approx(row[3], rel=0.03)) for row in exact.fetchall()}
+        WHERE segment IN {SEGMENTS} AND conso_tr < conso_tn AND date_fin IS NOT NULL GROUP BY ALL"""
+    expected = {row[:2]: (row[2], pytest.approx(row[3], rel=0.03)) for row in sql_rows(tables, exact)}
     assert {row[:2]: row[2:] for row in approx_sober_zone_counts(spark, tables).collect()} == expected
 
 
 def test_quantiles_are_readings_of_nearly_the_right_rank(spark, tables):
-    exact = duck(tables).sql(f"""
+    exact = f"""
         WITH {TRUSTED_READINGS}
-        SELECT region, date_trunc('month', day)::DATE, list_sort(list(temperature_c)) FROM trusted GROUP BY ALL""")
-    groups = {row[:2]: row[2] for row in exact.fetchall()}
+        SELECT region, date_trunc('month', day)::DATE, list_sort(list(temperature_c)) FROM trusted GROUP BY ALL"""
+    groups = {row[:2]: row[2] for row in sql_rows(tables, exact)}
     result = approx_temperature_quantiles(spark, tables).collect()
     assert sorted(row[:3] for row in result) == sorted((*key, len(values)) for key, values in groups.items())
     for row in result:

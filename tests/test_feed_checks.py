@@ -84,6 +84,6 @@ def test_cleaning_reunites_misspelt_and_misdated_rows_with_their_week(spark):
 def test_drift_is_measured_against_the_majority_of_files(spark):
     layouts = {1: {"a": "int", "b": "date"}, 2: {"b": "date", "a": "int"}, 3: {"a": "string", "c": "int"}}
     rows = [("f", file, no, *column) for file, layout in layouts.items() for no, column in enumerate(layout.items())]
-    drift = schema_drift(frame(spark, "feed string, file_id bigint, col_no int, col_name string, data_type string", rows))
+    schemas = frame(spark, "feed string, file_id bigint, col_no int, col_name string, data_type string", rows)
     expected = [(3, "a", "retyped"), (3, "b", "missing"), (3, "c", "unexpected")]
-    assert_rows(drift.select("file_id", "col_name", "issue"), expected)
+    assert_rows(schema_drift(schemas).select("file_id", "col_name", "issue"), expected)

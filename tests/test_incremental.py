@@ -42,6 +42,17 @@ def test_segment_batches_may_come_in_any_order_and_twice(spark, tmp_path):
     assert_holds_the_feed(store)
 
 
+def test_numbered_batches_are_merged_once_even_after_a_stop(spark, tmp_path):
+    store = SegmentStore(spark, str(tmp_path))
+    first, second = frame(spark, "segment_weeks", FEED[4:]), frame(spark, "segment_weeks", FEED[:4])
+    store.merge(first, 1)
+    with stopping_at("figures/versions"):
+        store.merge(second, 2)
+    for number, batch in enumerate([first, second], start=1):
+        store.merge(batch, number)
+    assert_holds_the_feed(store)
+
+
 def test_a_year_that_has_grown_is_merged_again(spark, tmp_path):
     merge_segments(spark, tmp_path, FEED[::2])
     assert_holds_the_feed(merge_segments(spark, tmp_path, FEED))

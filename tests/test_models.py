@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from tests import awkward_data
-from tests.support import AS_IF_HUGE, assert_rows, configured, duck, frame, write_tables
+from tests.support import AS_IF_HUGE, assert_rows, configured, frame, sql_rows, write_tables
 from thriftwatt.models import robust, station_bias
 from thriftwatt.plans import models
 from thriftwatt.plans.models_sql import CONSUMPTION_POINTS
@@ -55,12 +55,12 @@ def test_robust_lines_reach_the_least_error_on_hard_shapes(spark):
 
 
 def test_robust_lines_on_awkward_tables(spark, awkward_tables):
-    points = duck(awkward_tables).sql(f"""
+    points = f"""
         WITH {CONSUMPTION_POINTS}
         SELECT region, categorie, h, valeur / median(valeur) OVER series FROM points
-        WINDOW series AS (PARTITION BY zone_id, categorie) QUALIFY median(valeur) OVER series > 0""")
+        WINDOW series AS (PARTITION BY zone_id, categorie) QUALIFY median(valeur) OVER series > 0"""
     groups = defaultdict(list)
-    for row in points.fetchall():
+    for row in sql_rows(awkward_tables, points):
         groups[row[:2]].append(row[2:])
     assert_best_lines(models.robust_thermosensitivity(spark, awkward_tables).collect(), groups)
 
@@ -91,17 +91,17 @@ def test_station_biases_along_a_chain_of_stations_that_barely_overlap(spark):
 
 def test_station_biases_on_awkward_tables(spark, awkward_tables):
     sql = f"WITH {TRUSTED_READINGS} SELECT station_id, region, day, avg(temperature_c) FROM trusted GROUP BY ALL"
-    assert_best_biases(models.station_bias_adjustment(spark, awkward_tables), duck(awkward_tables).sql(sql).fetchall())
+    assert_best_biases(models.station_bias_adjustment(spark, awkward_tables), sql_rows(awkward_tables, sql))
 
 
 @pytest.mark.parametrize(("tables", "unexplained"), [("medium_tables", 0.5), ("awkward_tables", 1.0)])
 def test_clusters_are_tight_and_each_profile_is_in_its_nearest(spark, request, tmp_path, tables, unexplained):
     tables = request.getfixturevalue(tables)
-    medians = duck(tables).sql(f"""
+    medians = f"""
         WITH {CURRENT_FIGURES},
             months AS (SELECT zone_id, segment, month(date_fin) AS m, median(conso_tr) AS v FROM figures GROUP BY ALL)
-        SELECT zone_id, segment, list(v ORDER BY m) FROM months GROUP BY ALL HAVING count(*) = 12 AND avg(v) > 0""")
-    expected = {row[:2]: np.array(row[2]) / np.mean(row[2]) for row in medians.fetchall()}
+        SELECT zone_id, segment, list(v ORDER BY m) FROM months GROUP BY ALL HAVING count(*) = 12 AND avg(v) > 0"""
+    expected = {row[:2]: np.array(row[2]) / np.mean(row[2]) for row in sql_rows(tables, medians)}
     members = models.zone_profile_clusters(spark, tables, output_dir=str(tmp_path)).collect()
     assert sorted(member[:2] for member in members) == sorted(expected)
 
@@ -128,7 +128,7 @@ def held_out_weeks(tables):
                 GROUP BY ALL HAVING count(*) >= 26)
         SELECT zone_id, categorie, annee, week, avg(valeur), baseline
         FROM points JOIN trained USING (zone_id, categorie) WHERE annee >= 2024 GROUP BY ALL"""
-    return duck(tables).sql(sql).fetchall()
+    return sql_rows(tables, sql)
 
 
 def test_the_forecast_beats_the_training_mean_on_held_out_years(spark, medium_tables, log):
@@ -168,7 +168,7 @@ def test_no_actual_of_the_same_or_a_later_date_affects_a_probability(spark, awkw
     ]
     scored = models.sober_week_classifier(spark, awkward_tables)
     held_out = "SELECT zone_id, segment, date_fin, conso_tr < conso_tn FROM figures WHERE year(date_fin) >= 2024"
-    assert_rows(scored.drop("probability"), duck(awkward_tables).sql(f"WITH {CURRENT_FIGURES} {held_out}").fetchall())
+    assert_rows(scored.drop("probability"), sql_rows(awkward_tables, f"WITH {CURRENT_FIGURES} {held_out}"))
     assert records(scored).probability.between(0, 1).all()
     again = models.sober_week_classifier(spark, write_tables(tmp_path, **altered))
     assert_rows(*(result.where(result.date_fin <= changed_from).drop("is_sober") for result in (again, scored)))

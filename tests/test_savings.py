@@ -61,8 +61,9 @@ def test_each_kind_of_keying_error_gets_its_repair(spark):
 
 
 def test_a_week_is_shared_between_months_by_its_days(spark):
-    months = savings.by_month(figures(spark, [(1, date(2023, 1, 1), 3)]), in_one_region(spark, 1))
-    assert_rows(months.select("month_start", "n_days", "saved"), [(date(2022, 12, 1), 6, 6.0), (date(2023, 1, 1), 1, 1.0)])
+    totals = savings.regional_totals(figures(spark, [(1, date(2023, 1, 1), 3)]), in_one_region(spark, 1))
+    months = savings.by_month(totals).select("month_start", "n_days", "saved")
+    assert_rows(months, [(date(2022, 12, 1), 6, 6.0), (date(2023, 1, 1), 1, 1.0)])
 
 
 def test_an_unknown_zone_is_a_group_of_its_own_and_not_a_subtotal(spark):
@@ -73,7 +74,8 @@ def test_an_unknown_zone_is_a_group_of_its_own_and_not_a_subtotal(spark):
 
 
 def test_ties_in_the_ranking_go_to_the_lower_zone(spark):
-    ranked = zones.top_zones(figures(spark, [(3, FIRST, 5), (2, FIRST, 12), (1, FIRST, 12)]), in_one_region(spark, 2), 2)
+    year = figures(spark, [(3, FIRST, 5), (2, FIRST, 12), (1, FIRST, 12)])
+    ranked = zones.top_zones(year, in_one_region(spark, 2), n_zones=2)
     assert_rows(ranked.select("rank_no", "zone_id", "region", "saved"), [(1, 3, None, 5.0), (2, 1, "Bretagne", -2.0)])
 
 
@@ -97,5 +99,28 @@ def test_persistence_compares_only_successive_winters(spark):
 def test_a_spell_takes_in_every_week_that_it_touches(spark):
     spell = ("Bretagne", sunday(1), sunday(1) + timedelta(days=2), -3.0)
     spells = frame(spark, "region string, first_day date, last_day date, temp_min double", [spell])
-    during = savings.during_spells(weekly(spark, 99, 9, 15, 99), in_one_region(spark, 1), spells)
-    assert_rows(during, [(*spell, SEGMENT, 2, 1, 24.0, 20.0, 1.2)])
+    totals = savings.regional_totals(weekly(spark, 99, 9, 15, 99), in_one_region(spark, 1))
+    assert_rows(savings.during_spells(totals, spells), [(*spell, SEGMENT, 2, 1, 24.0, 20.0, 1.2)])
+
+
+def test_a_gap_is_bridged_from_the_last_figure_of_the_week_before(spark):
+    rows = [(1, sunday(0) - timedelta(days=1), 99), (1, sunday(0), 6), (1, sunday(3), 12)]
+    completed = series.completed_weeks(figures(spark, rows)).orderBy("week_end").select("conso_tr", "is_filled")
+    assert completed.collect() == [(6.0, False), (8.0, True), (10.0, True), (12.0, False)]
+
+
+def test_the_bulletin_starts_each_iso_year_from_zero_and_the_peak_keeps_its_weather(spark):
+    totals = savings.regional_totals(weekly(spark, 9, 12, 7, 8), in_one_region(spark, 1))
+    cold_week = [("Bretagne", sunday(1), -1.0, -6.0)]
+    weather = frame(spark, "region string, week_end date, temp_moy double, anomaly double", cold_week)
+    bulletin = savings.bulletin(totals, weather).select("week_end", "four_week_rate", "saved_this_year", "temp_anomaly")
+    expected = [(0.1, 1.0, None), (-0.05, -1.0, -6.0), (2 / 30, 2.0, None), (0.1, 2.0, None)]
+    assert_rows(bulletin, [(sunday(n), *row) for n, row in enumerate(expected)])
+    assert_rows(savings.winter_peaks(totals, weather), [("Bretagne", 2022, sunday(1), 12.0, 10.0, 1.2, -1.0)])
+
+
+def test_neighbouring_cells_pool_their_zones_into_one_hotspot(spark):
+    sites = frame(spark, "zone_id bigint, x_m int, y_m int", [(1, -1, 0), (2, 0, -1), (3, 500, 0), (4, 509, 9)])
+    year = figures(spark, [(1, FIRST, 8), (2, FIRST, 8), (3, FIRST, 10), (4, FIRST, 10)])
+    expected = [(-1, 0, 1, 2, 0.2, 3**0.5), (0, -1, 1, 2, 0.2, 3**0.5), (50, 0, 2, 2, 0.0, -(3**0.5))]
+    assert_rows(zones.hotspots(year, sites, cell_m=10).drop("annee"), expected)

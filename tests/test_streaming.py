@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, assert_rows, stopping_at, write_files
+from thriftwatt.errors import SettingError
 from thriftwatt.sources.tables import stream_table
 from thriftwatt.streaming.consumption import NationalTotalsStream, SoberWeeksStream
 from thriftwatt.streaming.regional import RegionalWeatherStream
@@ -93,6 +94,12 @@ def test_a_batch_that_spark_replays_is_not_added_to_the_weekly_sums_again(spark,
     assert_rows(job.read(), [("Bretagne", 2023, 1, 2, 4.0, LATE)])
 
 
+def test_a_stream_that_has_lost_its_checkpoint_refuses_to_start(spark, tmp_path):
+    (tmp_path / "job/weeks").mkdir(parents=True)
+    with pytest.raises(SettingError, match="no checkpoint"):
+        WeeklyWeatherStream(spark, str(tmp_path / "job")).start(Inbox(spark, tmp_path, "weather_obs").receive())
+
+
 def test_the_last_word_on_an_instant_wins_and_bad_dates_are_quarantined_once(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "weather_obs"), CurrentReadingsStream(spark, str(tmp_path / "job"))
     with stopping_at("readings/versions"):

@@ -39,7 +39,7 @@ class SegmentStore:
     """The current figure of each zone, segment and date, kept under `location`.
 
     The latest publication wins, then the greatest measures and week number. That is a maximum, so
-    batches may come in any order and more than once.
+    rows may come in any order and more than once. Those with a null key are quarantined.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -47,11 +47,17 @@ class SegmentStore:
         self.figures = MergedTable(spark, f"{location}/figures", schema, part=quarter, combine=self._winners)
         self.quarantine = StoredTable(spark, f"{location}/quarantine", schema)
 
+    def merge(self, batch: DataFrame, number: int) -> None:
+        """Merge the next of a series of numbered batches. A number that was reached before is skipped."""
+        keyless, progress = _any_null(SEGMENT_KEY), {"batch": number}
+        self.quarantine.append(batch.where(keyless), progress=progress)
+        self.figures.merge(batch.where(~keyless), progress=progress)
+
     def merge_by_year(self, segment_weeks: DataFrame) -> None:
         """Merge the feed one year of publication at a time, leaving out the years already merged.
 
         A year counts as merged with the number of rows that it had, so one that has grown since is
-        merged again. Rows with a null key go to that year's part of the quarantine.
+        merged again. One scan counts all years, and one replaces their parts of the quarantine.
         """
         published, keyless = F.year("published_at"), _any_null(SEGMENT_KEY)
         counts = segment_weeks.groupBy(published, F.when(~keyless, self.figures.part)).count()

@@ -17,6 +17,8 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 def is_large(rows: DataFrame) -> bool:
     """Whether, by Spark's estimate, `rows` are so many that saving work per row is worth an extra stage."""
+    if rows.isStreaming:
+        return False
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return estimate > int(rows.sparkSession.conf.get(LARGE_INPUT_BYTES, str(32 * 2**20)))
 

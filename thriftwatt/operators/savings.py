@@ -1,4 +1,8 @@
-"""Energy saved, totalled across zones. All operators take the current figures."""
+"""Energy saved, totalled across zones.
+
+Operators take either the current figures or their `regional_totals`. The totals have one row per
+region, segment and date however many zones there are, so whatever follows them is cheap.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +12,9 @@ from thriftwatt.errors import require_positive
 from thriftwatt.functions.names import safe_name
 from thriftwatt.functions.weeks import heating_season, iso_year, week_end
 from thriftwatt.operators.skew import join_lookup
-from thriftwatt.operators.sobriety import is_sober, saving
+from thriftwatt.operators.sobriety import is_sober, over_normal, saving
+
+_TOTALS = ("n_weeks", "n_sober", "saved", "conso_tr", "conso_tn")
 
 
 def with_region(rows: DataFrame, zones: DataFrame) -> DataFrame:
@@ -26,38 +32,35 @@ def with_temperature(figures: DataFrame, zones: DataFrame, weekly: DataFrame) ->
     return join_lookup(located, weekly.select("region", "week_end", "temp_moy"), ["region", "week_end"], "left")
 
 
-def rollup(figures: DataFrame, zones: DataFrame) -> DataFrame:
-    """Savings by segment, ISO year and region (`depth` 3), with subtotals down to the total (0)."""
-    totals = [F.sum(name).alias(name) for name in ("n_weeks", "n_sober", "saved")]
-    finest = with_region(zone_years(figures), zones).groupBy("segment", "annee", "region").agg(*totals)
-    return (
-        finest.rollup("segment", "annee", "region")
-        .agg((3 - F.bit_count(F.grouping_id())).alias("depth"), *totals)
-        .select(
-            "depth",
-            "segment",
-            "annee",
-            "region",
-            "n_weeks",
-            (F.col("n_sober") / F.col("n_weeks")).alias("sober_share"),
-            F.round("saved", 3).alias("saved"),
-        )
+def total_by(figures: DataFrame, *keys: Column | str) -> DataFrame:
+    """Per key, the figures' number `n_weeks`, `n_sober`, what they `saved`, and the sums of both measures."""
+    return figures.groupBy(*keys).agg(
+        F.count("*").alias("n_weeks"),
+        F.count_if(is_sober()).alias("n_sober"),
+        F.sum(saving()).alias("saved"),
+        *_sums("conso_tr", "conso_tn"),
     )
 
 
-def winter_cumulative(figures: DataFrame, zones: DataFrame) -> DataFrame:
-    """Running totals per region and segment through each heating season, October to March."""
-    in_season = figures.where(heating_season("date_fin").isNotNull())
-    season = Window.partitionBy("region", "segment", "winter").orderBy("date_fin")
+def regional_totals(figures: DataFrame, zones: DataFrame) -> DataFrame:
+    """`total_by` region, segment and date, with the date's `week_end`. Unknown zones form a null region."""
+    totals = total_by(with_region(figures, zones), "region", "segment", "date_fin")
+    return totals.withColumn("week_end", week_end("date_fin"))
+
+
+def zone_years(figures: DataFrame) -> DataFrame:
+    """`total_by` zone, segment and ISO year."""
+    return total_by(figures, "zone_id", "segment", iso_year("date_fin").alias("annee"))
+
+
+def rollup(figures: DataFrame, zones: DataFrame) -> DataFrame:
+    """Savings by segment, ISO year and region (`depth` 3), with subtotals down to the total (0)."""
+    finest = with_region(zone_years(figures), zones).groupBy("segment", "annee", "region").agg(*_sums(*_TOTALS))
     return (
-        with_region(in_season, zones)
-        .where(F.col("region").isNotNull())
-        .groupBy("region", "segment", "date_fin")
-        .agg(F.sum("conso_tr").alias("conso_tr"), F.sum("conso_tn").alias("conso_tn"))
-        .withColumn("winter", heating_season("date_fin"))
-        .withColumns({"cum_tr": F.sum("conso_tr").over(season), "cum_tn": F.sum("conso_tn").over(season)})
-        .withColumn("cum_saved", F.round(F.col("cum_tn") - F.col("cum_tr"), 3))
-        .drop("conso_tr", "conso_tn")
+        finest.rollup("segment", "annee", "region")
+        .agg((3 - F.bit_count(F.grouping_id())).alias("depth"), *_sums(*_TOTALS))
+        .withColumns({"sober_share": F.col("n_sober") / F.col("n_weeks"), "saved": F.round("saved", 3)})
+        .select("depth", "segment", "annee", "region", "n_weeks", "sober_share", "saved")
     )
 
 
@@ -72,73 +75,125 @@ def side_by_side(figures: DataFrame) -> DataFrame:
     )
 
 
-def by_temperature_band(figures_with_temperature: DataFrame, width: int = 5) -> DataFrame:
-    """Sober weeks and savings per segment and band of `width` degrees; no weather is a band too."""
-    require_positive(width=width)
-    band = (F.floor(F.round("temp_moy", 6) / width) * width).cast("int")
+def winter_cumulative(totals: DataFrame) -> DataFrame:
+    """Running totals per region and segment through each heating season, October to March."""
+    season = Window.partitionBy("region", "segment", "winter").orderBy("date_fin")
     return (
-        figures_with_temperature.groupBy("segment", band.alias("band_from"))
-        .agg(*_totals())
-        .withColumn("saved", F.round("saved", 3))
+        _in_winters(totals)
+        .withColumns({"cum_tr": F.sum("conso_tr").over(season), "cum_tn": F.sum("conso_tn").over(season)})
+        .withColumn("cum_saved", F.round(F.col("cum_tn") - F.col("cum_tr"), 3))
+        .select("region", "segment", "date_fin", "winter", "cum_tr", "cum_tn", "cum_saved")
     )
 
 
-def load_weighted_temperature(figures_with_temperature: DataFrame) -> DataFrame:
-    """Per segment and date, the temperature weighted by normal load, and the load's share with one."""
-    covered = F.sum(F.when(F.col("temp_moy").isNotNull(), F.col("conso_tn")))
+def winter_peaks(totals: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Per region and heating season, the week of the highest consumption of all segments together."""
+    # Rounding to the kWh keeps the order of addition from settling a tie, which goes to the later week.
+    peak = F.max(F.struct(F.round("conso_tr", 3).alias("peak_tr"), "week_end"))
     return (
-        figures_with_temperature.where(F.col("conso_tn") > 0)
-        .groupBy("segment", "date_fin")
-        .agg(
-            (F.sum(F.col("temp_moy") * F.col("conso_tn")) / covered).alias("temp_weighted"),
-            F.coalesce(covered / F.sum("conso_tn"), F.lit(0.0)).alias("covered_share"),
-        )
+        _in_winters(totals)
+        .groupBy("region", "winter", "week_end")
+        .agg(*_sums("conso_tr", "conso_tn"))
+        .groupBy("region", "winter")
+        .agg(peak.alias("peak"), F.max("conso_tn").alias("peak_tn"))
+        .select("region", "winter", "peak.*", "peak_tn")
+        .transform(_beside_weather, weekly, "temp_moy")
+        .withColumn("ratio", over_normal("peak_tr", "peak_tn"))
+        .select("region", "winter", "week_end", "peak_tr", "peak_tn", "ratio", "temp_moy")
     )
 
 
-def by_month(figures: DataFrame, zones: DataFrame) -> DataFrame:
+def by_month(totals: DataFrame) -> DataFrame:
     """Consumption per region, segment and calendar month, a seventh of each week going to each of its days."""
-    weeks = with_region(figures, zones).groupBy("region", "segment", "date_fin").agg(*_consumption())
     day = F.date_sub("date_fin", "days_back")
     return (
-        weeks.withColumn("days_back", F.explode(F.lit(list(range(7)))))
-        .withColumns({name: F.col(name) / 7 for name in ("conso_tr", "conso_tn")})
+        totals.withColumn("days_back", F.explode(F.lit(list(range(7)))))
+        .withColumns({name: F.col(name) / 7 for name in ("conso_tr", "conso_tn", "saved")})
         .groupBy("region", "segment", F.trunc(day, "month").alias("month_start"))
-        .agg(F.count_distinct(day).cast("int").alias("n_days"), *_consumption())
-        .withColumn("saved", saving())
+        .agg(F.count_distinct(day).cast("int").alias("n_days"), *_sums("conso_tr", "conso_tn", "saved"))
     )
 
 
-def during_spells(figures: DataFrame, zones: DataFrame, spells: DataFrame) -> DataFrame:
+def by_temperature_band(totals: DataFrame, weekly: DataFrame, width: int = 5) -> DataFrame:
+    """Sober weeks and savings per segment and band of `width` degrees; no weather is a band too."""
+    require_positive(width=width)
+    band = (F.floor(F.round("temp_moy", 6) / width) * width).cast("int")
+    return (
+        _beside_weather(totals, weekly, "temp_moy")
+        .groupBy("segment", band.alias("band_from"))
+        .agg(*_sums("n_weeks", "n_sober", "saved"))
+        .withColumn("saved", F.round("saved", 3))
+    )
+
+
+def load_weighted_temperature(totals: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Per segment and date, the temperature weighted by the totals' positive normals, and their share with one."""
+    covered_share = F.zeroifnull(_normal_with("temp_moy") / F.sum("conso_tn"))
+    return (
+        _beside_weather(totals, weekly, "temp_moy")
+        .groupBy("segment", "date_fin")
+        .agg(_load_weighted("temp_moy").alias("temp_weighted"), covered_share.alias("covered_share"))
+    )
+
+
+def during_spells(totals: DataFrame, spells: DataFrame) -> DataFrame:
     """Per cold spell and segment, the consumption of the spell's region in the weeks that it overlaps.
 
-    Listing each spell's weeks turns the overlap into an equality between two small summaries.
+    Listing each spell's weeks turns the overlap into a join on equality.
     """
-    weeks = (
-        with_region(figures, zones)
-        .groupBy("region", "segment", week_end("date_fin").alias("week_end"))
-        .agg(F.count("*").alias("n_figures"), F.count_if(is_sober()).alias("n_sober"), *_consumption())
-    )
     sundays = F.sequence(F.unix_date(week_end("first_day")), F.unix_date(week_end("last_day")), F.lit(7))
     return (
         spells.withColumn("sunday", F.explode(sundays))
         .withColumn("week_end", F.date_from_unix_date("sunday"))
-        .join(weeks, ["region", "week_end"])
+        .join(totals, ["region", "week_end"])
         .groupBy("region", "first_day", "last_day", "temp_min", "segment")
-        .agg(F.sum("n_figures").alias("n_figures"), F.sum("n_sober").alias("n_sober"), *_consumption())
-        .withColumn("ratio", F.when(F.round("conso_tn", 3) > 0, F.col("conso_tr") / F.col("conso_tn")))
+        .agg(F.sum("n_weeks").alias("n_figures"), *_sums("n_sober", "conso_tr", "conso_tn"))
+        .withColumn("ratio", over_normal("conso_tr"))
     )
 
 
-def zone_years(figures: DataFrame) -> DataFrame:
-    """Per zone, segment and ISO year: `n_weeks`, `n_sober`, what was `saved`, and the normal `conso_tn`."""
-    years = figures.groupBy("zone_id", "segment", iso_year("date_fin").alias("annee"))
-    return years.agg(*_totals(), F.sum("conso_tn").alias("conso_tn"))
+def bulletin(totals: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """Per segment and week, the territory's savings, their trend, and the weather behind them.
+
+    `anomalies` has each region's `temp_moy` and `anomaly` per `week_end`.
+    """
+    four_weeks = Window.partitionBy("segment").orderBy(F.unix_date("week_end")).rangeBetween(-21, 0)
+    year_so_far = Window.partitionBy("segment", iso_year("week_end")).orderBy("week_end")
+    return (
+        totals.groupBy("region", "segment", "week_end")
+        .agg(*_sums(*_TOTALS))
+        .transform(_beside_weather, anomalies, "temp_moy", "anomaly")
+        .groupBy("segment", "week_end")
+        .agg(*_sums(*_TOTALS), *(_load_weighted(name).alias(name) for name in ("temp_moy", "anomaly")))
+        .select(
+            "segment",
+            "week_end",
+            F.col("n_weeks").alias("n_figures"),
+            (F.col("n_sober") / F.col("n_weeks")).alias("sober_share"),
+            over_normal("saved").alias("saving_rate"),
+            over_normal(F.sum("saved").over(four_weeks), F.sum("conso_tn").over(four_weeks)).alias("four_week_rate"),
+            F.round(F.sum("saved").over(year_so_far), 3).alias("saved_this_year"),
+            F.col("temp_moy").alias("temp_weighted"),
+            F.col("anomaly").alias("temp_anomaly"),
+        )
+    )
+
+
+def _in_winters(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("winter", heating_season("date_fin")).where("region IS NOT NULL AND winter IS NOT NULL")
+
+
+def _beside_weather(totals: DataFrame, weekly: DataFrame, *columns: str) -> DataFrame:
+    return totals.join(weekly.select("region", "week_end", *columns), ["region", "week_end"], "left")
+
+
+def _normal_with(value: str) -> Column:
+    return F.sum(F.when(F.col(value).isNotNull() & (F.col("conso_tn") > 0), F.col("conso_tn")))
 
 
-def _consumption() -> list[Column]:
-    return [F.sum("conso_tr").alias("conso_tr"), F.sum("conso_tn").alias("conso_tn")]
+def _load_weighted(value: str) -> Column:
+    return F.sum(F.when(F.col("conso_tn") > 0, F.col(value) * F.col("conso_tn"))) / _normal_with(value)
 
 
-def _totals() -> list[Column]:
-    return [F.count("*").alias("n_weeks"), F.count_if(is_sober()).alias("n_sober"), F.sum(saving()).alias("saved")]
+def _sums(*columns: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in columns]

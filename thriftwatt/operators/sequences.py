@@ -1,4 +1,4 @@
-"""Order within groups: the winning row, a row's neighbours, running totals and unbroken runs.
+"""Order within groups: the winning row, a row's neighbours, running totals, runs and gaps.
 
 A window sends each group to one task. For groups that nothing bounds, `in_stretches` cuts the order
 into task-sized stretches. Windows then run per stretch, and one summary row per stretch carries
@@ -129,6 +129,27 @@ def group_runs(rows: DataFrame, keys: Sequence[str], day: str, *, step_days: int
     return rows.withColumn("run", F.unix_date(day) - position * step_days).groupBy(*keys, "run")
 
 
+def interpolate_weeks(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Given at most one row per key and `week_end`, add the weeks in between, marked `is_filled`.
+
+    Their `values` lie on the straight line between the weeks on either side, however long the gap.
+    """
+    ordered = Window.partitionBy(*keys).orderBy("week_end")
+    span = F.coalesce(F.datediff(F.lead("week_end").over(ordered), "week_end"), F.lit(7))
+    rises = {f"{name}_rise": F.zeroifnull(F.lead(name).over(ordered) - F.col(name)) for name in values}
+    days_on = F.col("days_on")
+    return (
+        rows.withColumns({"span": span, **rises})
+        .withColumn("days_on", F.explode(F.sequence(F.lit(0), F.col("span") - 7, F.lit(7))))
+        .select(
+            *keys,
+            F.date_add("week_end", days_on).alias("week_end"),
+            *((F.col(name) + F.col(f"{name}_rise") * days_on / F.col("span")).alias(name) for name in values),
+            (days_on > 0).alias("is_filled"),
+        )
+    )
+
+
 def _run_within(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amount: str) -> DataFrame:
     ordered = Window.partitionBy(*group).orderBy(*order)
     return rows.withColumns(

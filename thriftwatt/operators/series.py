@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from thriftwatt.domain import SEGMENTS
 from thriftwatt.errors import require_positive
 from thriftwatt.functions.weeks import is_sunday, week_end
-from thriftwatt.operators.sequences import group_runs
+from thriftwatt.operators.sequences import group_runs, interpolate_weeks
 from thriftwatt.operators.skew import gathered
-from thriftwatt.operators.sobriety import is_sober, saving, short_names
+from thriftwatt.operators.sobriety import is_sober, over_normal, saving, short_names
 
 SERIES_KEY = ("zone_id", "segment")
 
 _YEAR_OF_WEEKS = 364
-_HALF_A_KWH = 0.0005
 
 
 def sober_streaks(figures: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def rolling_ratio(figures: DataFrame, n_weeks: int = 4) -> DataFrame:
         *SERIES_KEY,
         "date_fin",
         F.count("*").over(period).cast("int").alias("n_weeks"),
-        F.when(normal >= _HALF_A_KWH, actual / normal).alias("ratio"),
+        over_normal(actual, normal).alias("ratio"),
     )
 
 
@@ -86,6 +85,15 @@ def missing_weeks(segment_weeks: DataFrame) -> DataFrame:
     )
 
 
+def completed_weeks(figures: DataFrame) -> DataFrame:
+    """Each series with a row for every week from its first to its last. Of two dates in a week the later counts."""
+    next_date = F.lead("date_fin").over(Window.partitionBy(*SERIES_KEY).orderBy("date_fin"))
+    weeks = figures.withColumns({"week_end": week_end("date_fin"), "next_date": next_date}).where(
+        "next_date IS NULL OR next_date > week_end"
+    )
+    return interpolate_weeks(weeks, SERIES_KEY, ["conso_tr", "conso_tn"])
+
+
 def onsets(figures: DataFrame, min_run: int = 13) -> DataFrame:
     """The best single change point of each series' ratio of actual to normal.
 

@@ -13,6 +13,8 @@ from thriftwatt.operators.skew import gathered
 FIGURE_KEY = ("zone_id", "segment", "date_fin")
 FIGURE_PRECEDENCE = ("published_at", "conso_tr", "conso_tn")
 
+_HALF_A_KWH = 0.0005
+
 
 def is_sober() -> Column:
     """Whether actual consumption is strictly below normal; null if either is unknown."""
@@ -24,6 +26,12 @@ def saving() -> Column:
     return F.col("conso_tn") - F.col("conso_tr")
 
 
+def over_normal(amount: Column | str, normal: Column | str = "conso_tn") -> Column:
+    """`amount` relative to a total `normal`; null unless that is positive to the nearest kWh."""
+    amount, normal = (F.col(value) if isinstance(value, str) else value for value in (amount, normal))
+    return F.when(normal >= _HALF_A_KWH, amount / normal)
+
+
 def short_names(segment_weeks: DataFrame) -> DataFrame:
     """The segment feed under the names that results use: `segment`, `conso_tr` and `conso_tn`."""
     return segment_weeks.withColumnsRenamed(

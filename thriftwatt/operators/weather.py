@@ -14,7 +14,7 @@ from thriftwatt.functions.names import named
 from thriftwatt.functions.parsing import computed_once, decimal_number, utc_time
 from thriftwatt.functions.weeks import iso_year, week_end, week_label
 from thriftwatt.limits import is_large
-from thriftwatt.operators.sequences import group_runs
+from thriftwatt.operators.sequences import group_runs, interpolate_weeks
 
 
 def standard_names(raw: DataFrame, date: str, region: str, temperature: str) -> DataFrame:
@@ -158,33 +158,18 @@ def year_end_audit(days: DataFrame) -> DataFrame:
 
 
 def against_other_years(weeks: DataFrame) -> DataFrame:
-    """Each week beside the mean of the same week of all other years, and the difference."""
+    """Add `temp_normal`, the mean of the same week in the `n_years` other years, and the `anomaly` from it."""
     same_week = Window.partitionBy("region", "week")
     n_years = F.count("*").over(same_week) - 1
     normal = F.try_divide(F.sum("temp_moy").over(same_week) - F.col("temp_moy"), n_years)
     difference = F.col("temp_moy") - F.col("temp_normal")
-    return weeks.select(
-        "region", "annee", "week", "temp_moy", n_years.cast("int").alias("n_years"), normal.alias("temp_normal")
-    ).withColumn("anomaly", F.when(F.abs(difference) <= 1e-9, 0.0).otherwise(difference))
+    compared = weeks.withColumns({"n_years": n_years.cast("int"), "temp_normal": normal})
+    return compared.withColumn("anomaly", F.when(F.abs(difference) <= 1e-9, 0.0).otherwise(difference))
 
 
 def fill_gaps(weeks: DataFrame) -> DataFrame:
     """Each region's weeks from its first to its last, those without readings on a straight line."""
-    ordered = Window.partitionBy("region").orderBy("week_end")
-    spans = {
-        "span": F.coalesce(F.datediff(F.lead("week_end").over(ordered), "week_end"), F.lit(7)),
-        "rise": F.coalesce(F.lead("temp_moy").over(ordered) - F.col("temp_moy"), F.lit(0.0)),
-    }
-    return (
-        weeks.withColumns(spans)
-        .withColumn("days_on", F.explode(F.sequence(F.lit(0), F.col("span") - 7, F.lit(7))))
-        .selectExpr(
-            "region",
-            "date_add(week_end, days_on) AS week_end",
-            "temp_moy + rise * days_on / span AS temp_moy",
-            "days_on > 0 AS is_filled",
-        )
-    )
+    return interpolate_weeks(weeks, ["region"], ["temp_moy"])
 
 
 def monthly_quantiles(readings: DataFrame) -> DataFrame:

@@ -3,15 +3,16 @@
 A segment and year holds a twelfth of all zone years, so none of these sorts such a group in one task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thriftwatt.functions.weeks import heating_season
-from thriftwatt.operators.savings import with_region, zone_years
+from thriftwatt.errors import require_positive
+from thriftwatt.functions.weeks import heating_season, iso_year
+from thriftwatt.operators.savings import total_by, with_region, zone_years
 from thriftwatt.operators.sequences import with_running_total
 from thriftwatt.operators.series import SERIES_KEY
 from thriftwatt.operators.skew import join_lookup
-from thriftwatt.operators.sobriety import saving
+from thriftwatt.operators.sobriety import over_normal, saving
 from thriftwatt.storage.workspace import checkpoint
 
 _KWH_PER_MWH = 1_000
@@ -58,12 +59,8 @@ def peer_ranks(figures: DataFrame, zones: DataFrame) -> DataFrame:
     20,001 different ones, so it is their tallies that are ranked and not the zones.
     """
     peers = ["region", "segment", "annee"]
-    rate = F.least(F.greatest(F.col("saved") / F.col("conso_tn"), F.lit(-1.0)), F.lit(1.0))
-    rates = checkpoint(
-        with_region(zone_years(figures), zones)
-        .where(F.col("region").isNotNull() & (F.round("conso_tn", 3) > 0))
-        .select("zone_id", *peers, F.floor(rate * _RATE_STEPS + 0.5).alias("step"))
-    )
+    step = F.floor(_saving_rate() * _RATE_STEPS + 0.5).alias("step")
+    rates = checkpoint(with_region(zone_years(figures), zones).select("zone_id", *peers, step).dropna())
     group = Window.partitionBy(*peers)
     n_behind = F.sum("count").over(group.orderBy("step")) - F.col("count") / 2
     n_peers = F.sum("count").over(group)
@@ -77,6 +74,43 @@ def peer_ranks(figures: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def hotspots(figures: DataFrame, zones: DataFrame, cell_m: int = 25_000) -> DataFrame:
+    """Per ISO year and square cell of the map, how far the saving rates around it stand out.
+
+    The score is the Gi* of Getis and Ord over the cell and its eight neighbours. Cells pass their sums
+    to their neighbours, so zones are never paired, however many share a cell.
+    """
+    require_positive(cell_m=cell_m)
+    cell = [F.floor(F.col(f"{axis}_m") / cell_m).alias(f"cell_{axis}") for axis in "xy"]
+    cells = checkpoint(
+        total_by(figures, "zone_id", iso_year("date_fin").alias("annee"))
+        .join(zones, "zone_id")
+        .select("annee", *cell, _saving_rate().alias("rate"))
+        .dropna()
+        .groupBy("annee", "cell_x", "cell_y")
+        .agg(F.count("*").alias("n"), F.sum("rate").alias("rates"), F.expr("sum(rate * rate) AS squares"))
+    )
+    years = cells.groupBy("annee").agg(
+        F.sum("n").alias("n_all"),
+        F.expr("sum(rates) / sum(n) AS mean"),
+        F.expr("sum(squares) / sum(n) - pow(sum(rates) / sum(n), 2) AS variance"),
+    )
+    surroundings = (
+        cells.withColumn("dx", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("dy", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("annee", F.expr("cell_x + dx AS cell_x"), F.expr("cell_y + dy AS cell_y"))
+        .agg(
+            F.expr("sum(n) FILTER (WHERE dx = 0 AND dy = 0) AS n_zones"),
+            F.sum("n").alias("n_around"),
+            F.expr("sum(rates) / sum(n) AS rate_around"),
+        )
+        .where(F.col("n_zones").isNotNull())
+    )
+    error = F.expr("sqrt(variance / n_around * (n_all - n_around) / (n_all - 1))")
+    score = F.when(F.expr("variance > 1e-12 AND n_around < n_all"), (F.col("rate_around") - F.col("mean")) / error)
+    return join_lookup(surroundings, years, ["annee"], "inner").select(*surroundings.columns, score.alias("z_score"))
+
+
 def persistence(figures: DataFrame, min_weeks: int = 13) -> DataFrame:
     """Per segment and winter, the zones by whether they saved in it and in the winter before."""
     seasons = (
@@ -100,3 +134,9 @@ def persistence(figures: DataFrame, min_weeks: int = 13) -> DataFrame:
         )
         .withColumn("retention", F.try_divide("n_kept", F.col("n_kept") + F.col("n_lapsed")))
     )
+
+
+def _saving_rate() -> Column:
+    """What was saved over the normal, cut off at -1 and 1 so that a mistyped figure cannot dominate."""
+    rate = over_normal("saved")
+    return F.when(F.abs(rate) > 1, F.signum(rate)).otherwise(rate)

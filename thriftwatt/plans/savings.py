@@ -11,6 +11,16 @@ from thriftwatt.operators import savings, series, sobriety, weather, zones
 from thriftwatt.sources.tables import read_table, read_tables
 
 
+def weekly_bulletin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assemble the figures of the weekly national bulletin, savings beside the weather that explains them.
+
+    One row per segment and `week_end`. `saving_rate` is the week's saving over its normal, `four_week_rate`
+    the same over the last four weeks, and `saved_this_year` the running total. `temp_weighted` and
+    `temp_anomaly` weigh each region's temperature, and its departure from other years, by its normal.
+    """
+    return savings.bulletin(_totals(spark, data_dir), weather.against_other_years(_weekly(spark, data_dir)))
+
+
 def savings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the savings by segment, year and region, with the subtotals that a report needs.
 
@@ -26,7 +36,7 @@ def monthly_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per region (null if unknown), segment and month. A week that straddles two months is shared
     between them by days, so the months add up to the weeks. `n_days` is how many days have a figure.
     """
-    return savings.by_month(_figures(spark, data_dir), _zones(spark, data_dir))
+    return savings.by_month(_totals(spark, data_dir))
 
 
 def winter_cumulative_savings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +45,17 @@ def winter_cumulative_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per known region, segment and date in those months. `winter` is the year of the October,
     and the `cum_` columns run from the start of that winter through the date.
     """
-    return savings.winter_cumulative(_figures(spark, data_dir), _zones(spark, data_dir))
+    return savings.winter_cumulative(_totals(spark, data_dir))
+
+
+def winter_peak_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether saving has lowered the winter peak, which is what the grid is sized for.
+
+    One row per known region and `winter`. `week_end` closes its week of highest total consumption,
+    `peak_tr`, at the temperature `temp_moy`. `ratio` compares that with `peak_tn`, the highest total normal
+    of any week of that winter.
+    """
+    return savings.winter_peaks(_totals(spark, data_dir), _weekly(spark, data_dir))
 
 
 def segments_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +94,16 @@ def savings_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.concentration(_figures(spark, data_dir))
 
 
+def savings_hotspots(spark: SparkSession, data_dir: str, *, cell_m: int = 25_000) -> DataFrame:
+    """Map where neighbouring zones save markedly more or less than the territory, across regional borders.
+
+    One row per year and cell of `cell_m` metres that has `n_zones`. `rate_around` is the mean saving rate
+    of the `n_around` zones in it and the cells that touch it. A `z_score` beyond about 2 either way is
+    more than chance would give; it is null if there is nothing to compare with.
+    """
+    return zones.hotspots(_figures(spark, data_dir), _zones(spark, data_dir), cell_m)
+
+
 def sobriety_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the rebound: how many zones that saved in one winter went on saving in the next.
 
@@ -93,6 +123,15 @@ def sober_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.sober_streaks(_figures(spark, data_dir))
 
 
+def completed_segment_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the gaps in each zone's series, so that a total does not dip merely because a figure is missing.
+
+    One row per zone, segment and `week_end` from the series' first figure to its last. A week without one
+    `is_filled` by the straight line between the nearest weeks on either side, in both measures.
+    """
+    return series.completed_weeks(_figures(spark, data_dir))
+
+
 def rolling_sobriety_ratio(spark: SparkSession, data_dir: str, *, n_weeks: int = 4) -> DataFrame:
     """Smooth each zone's and segment's ratio of actual to normal consumption over its last weeks.
 
@@ -127,8 +166,9 @@ def sober_weeks_with_temperature(spark: SparkSession, data_dir: str) -> DataFram
     One row per sober zone, segment and date, with the zone's `region` and that region's `temp_moy` in
     the same Monday-to-Sunday week. Either is null if unknown; no row is lost for that.
     """
-    sober = _figures_with_temperature(spark, data_dir).where(sobriety.is_sober())
-    return sober.select(*sobriety.FIGURE_KEY, "region", "conso_tr", "conso_tn", "temp_moy")
+    sober = _figures(spark, data_dir).where(sobriety.is_sober())
+    located = savings.with_temperature(sober, _zones(spark, data_dir), _weekly(spark, data_dir))
+    return located.select(*sobriety.FIGURE_KEY, "region", "conso_tr", "conso_tn", "temp_moy")
 
 
 def sobriety_by_temperature_band(spark: SparkSession, data_dir: str, *, width: int = 5) -> DataFrame:
@@ -137,7 +177,7 @@ def sobriety_by_temperature_band(spark: SparkSession, data_dir: str, *, width: i
     One row per segment and band of `width` degrees starting at `band_from`, which is null for figures
     without weather: their number, how many were sober, and what they saved together.
     """
-    return savings.by_temperature_band(_figures_with_temperature(spark, data_dir), width)
+    return savings.by_temperature_band(_totals(spark, data_dir), _weekly(spark, data_dir), width)
 
 
 def cold_spell_savings(spark: SparkSession, data_dir: str, *, below: float = 5.0, min_days: int = 3) -> DataFrame:
@@ -147,8 +187,7 @@ def cold_spell_savings(spark: SparkSession, data_dir: str, *, below: float = 5.0
     overlaps: their number, how many were sober, and the total actual, normal and their `ratio`.
     """
     days = weather.trusted_days(*read_tables(spark, data_dir, "weather_obs", "study_regions"))
-    spells = weather.cold_spells(days, below, min_days)
-    return savings.during_spells(_figures(spark, data_dir), _zones(spark, data_dir), spells)
+    return savings.during_spells(_totals(spark, data_dir), weather.cold_spells(days, below, min_days))
 
 
 def load_weighted_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +196,8 @@ def load_weighted_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per segment and date. `temp_weighted` weighs each figure's temperature by its normal, if that
     is positive, and `covered_share` is the share of this normal that has a temperature.
     """
-    return savings.load_weighted_temperature(_figures_with_temperature(spark, data_dir))
+    totals = savings.regional_totals(_figures(spark, data_dir).where("conso_tn > 0"), _zones(spark, data_dir))
+    return savings.load_weighted_temperature(totals, _weekly(spark, data_dir))
 
 
 def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +208,9 @@ def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "supply_zones")
 
 
-def _figures_with_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    weekly = weather.trusted_weeks(*read_tables(spark, data_dir, "weather_obs", "study_regions"))
-    return savings.with_temperature(_figures(spark, data_dir), _zones(spark, data_dir), weekly)
+def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return savings.regional_totals(_figures(spark, data_dir), _zones(spark, data_dir))
+
+
+def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather.trusted_weeks(*read_tables(spark, data_dir, "weather_obs", "study_regions"))

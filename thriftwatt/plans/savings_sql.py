@@ -1,7 +1,7 @@
 """The expected results of the queries in `savings`, in DuckDB SQL."""
 
 from thriftwatt.plans.shared_sql import CURRENT_FIGURES, TRUSTED_READINGS, sunday
-from thriftwatt.plans.weather_sql import COLD_SPELLS
+from thriftwatt.plans.weather_sql import COLD_SPELLS, TEMPERATURE_VS_NORMAL
 
 _LOCATED = f"""{CURRENT_FIGURES},
     located AS (
@@ -178,3 +178,73 @@ FROM ({COLD_SPELLS}) JOIN located l USING (region)
 WHERE {sunday("date_fin")} BETWEEN first_day AND last_day + 6
 GROUP BY region, first_day, last_day, temp_min, segment
 """
+
+WEEKLY_BULLETIN = f"""
+WITH {_LOCATED},
+    regions AS (
+        SELECT region, segment, annee, weekofyear(date_fin) AS week, {sunday("date_fin")} AS week_end, count(*) AS n,
+               count(*) FILTER (saving > 0) AS n_sober, sum(saving) AS saved, sum(conso_tn) AS normal
+        FROM located GROUP BY ALL),
+    weeks AS (
+        SELECT segment, annee, week_end, sum(n) AS n, sum(n_sober) AS n_sober, sum(saved) AS saved, sum(normal) AS tn,
+               weighted_avg(if(normal > 0, temp_moy, NULL), normal) AS temp_weighted,
+               weighted_avg(if(normal > 0, anomaly, NULL), normal) AS temp_anomaly
+        FROM regions LEFT JOIN ({TEMPERATURE_VS_NORMAL}) USING (region, annee, week) GROUP BY ALL),
+    earlier AS (
+        SELECT w.*, e.saved AS e_saved, e.tn AS e_tn, e.week_end > w.week_end - 28 AS recent, e.annee AS e_annee
+        FROM weeks w JOIN weeks e ON e.segment = w.segment AND e.week_end BETWEEN w.week_end - 371 AND w.week_end)
+SELECT segment, week_end, n::BIGINT AS n_figures, n_sober / n AS sober_share,
+       if(round(tn, 3) > 0, saved / tn, NULL) AS saving_rate,
+       if(round(sum(e_tn) FILTER (recent), 3) > 0, sum(e_saved) FILTER (recent) / sum(e_tn) FILTER (recent), NULL)
+           AS four_week_rate,
+       round(sum(e_saved) FILTER (e_annee = annee), 3) AS saved_this_year, temp_weighted, temp_anomaly
+FROM earlier GROUP BY segment, week_end, n, n_sober, saved, tn, temp_weighted, temp_anomaly
+"""
+
+WINTER_PEAK_WEEKS = f"""
+WITH {_WITH_TEMPERATURE},
+    weeks AS (
+        SELECT region, year(date_fin - INTERVAL 6 MONTH)::INT AS winter, {sunday("date_fin")} AS week_end, temp_moy,
+               round(sum(conso_tr), 3) AS peak_tr, sum(conso_tn) AS tn
+        FROM with_temperature WHERE region IS NOT NULL AND month(date_fin) NOT BETWEEN 4 AND 9 GROUP BY ALL)
+SELECT region, winter, week_end, peak_tr, max(tn) OVER (PARTITION BY region, winter) AS peak_tn,
+       if(round(peak_tn, 3) > 0, peak_tr / peak_tn, NULL) AS ratio, temp_moy
+FROM weeks QUALIFY row_number() OVER (PARTITION BY region, winter ORDER BY peak_tr DESC, week_end DESC) = 1
+"""
+
+SAVINGS_HOTSPOTS = f"""
+WITH {_LOCATED},
+    rates AS (
+        SELECT annee, zone_id, floor(x_m / 25000)::BIGINT AS cell_x, floor(y_m / 25000)::BIGINT AS cell_y,
+               greatest(-1, least(1, sum(saving) / sum(conso_tn))) AS rate
+        FROM located WHERE x_m IS NOT NULL AND y_m IS NOT NULL GROUP BY ALL HAVING round(sum(conso_tn), 3) > 0),
+    pairs AS (
+        SELECT annee, c.cell_x, c.cell_y, rate, greatest(abs(r.cell_x - c.cell_x), abs(r.cell_y - c.cell_y)) AS steps
+        FROM (SELECT DISTINCT annee, cell_x, cell_y FROM rates) c JOIN rates r USING (annee))
+SELECT annee, cell_x, cell_y, count(*) FILTER (steps = 0) AS n_zones, count(*) FILTER (steps <= 1) AS n_around,
+       avg(rate) FILTER (steps <= 1) AS rate_around,
+       CASE WHEN var_pop(rate) > 1e-12 AND n_around < count(*) THEN
+           (sum(rate) FILTER (steps <= 1) - n_around * avg(rate))
+           / (stddev_pop(rate) * sqrt((count(*) * n_around - n_around * n_around) / (count(*) - 1))) END AS z_score
+FROM pairs GROUP BY annee, cell_x, cell_y
+"""
+
+COMPLETED_SEGMENT_WEEKS = f"""
+WITH {CURRENT_FIGURES},
+    known AS (
+        SELECT zone_id, segment, {sunday("date_fin")} AS week_end, arg_max(conso_tr, date_fin) AS tr,
+               arg_max(conso_tn, date_fin) AS tn
+        FROM figures GROUP BY ALL),
+    grid AS (
+        SELECT zone_id, segment, unnest(generate_series(min(week_end), max(week_end), INTERVAL 7 DAY))::DATE AS week_end
+        FROM known GROUP BY zone_id, segment),
+    flanked AS (
+        SELECT g.*, a.tr AS a_tr, a.tn AS a_tn, b.tr AS b_tr, b.tn AS b_tn,
+               (g.week_end - a.week_end) / greatest(b.week_end - a.week_end, 1) AS along
+        FROM grid g
+        ASOF JOIN known a ON g.zone_id = a.zone_id AND g.segment = a.segment AND g.week_end >= a.week_end
+        ASOF JOIN known b ON g.zone_id = b.zone_id AND g.segment = b.segment AND g.week_end <= b.week_end)
+SELECT zone_id, segment, week_end, a_tr * (1 - along) + b_tr * along AS conso_tr,
+       a_tn * (1 - along) + b_tn * along AS conso_tn, along > 0 AS is_filled
+FROM flanked
+"""

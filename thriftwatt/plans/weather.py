@@ -79,7 +79,8 @@ def temperature_vs_normal(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per region and ISO week with trusted readings. `temp_normal` is the mean of the same week in
     the `n_years` other years, and `anomaly` the difference from it; both are null without another year.
     """
-    return weather.against_other_years(weather.trusted_weeks(*_readings_and_regions(spark, data_dir)))
+    weeks = weather.against_other_years(weather.trusted_weeks(*_readings_and_regions(spark, data_dir)))
+    return weeks.select("region", "annee", "week", "temp_moy", "n_years", "temp_normal", "anomaly")
 
 
 def fill_weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Delimited files that differ from each other in delimiter, column order and extra columns.
 
-Spark's CSV reader applies one delimiter and one column order to a whole folder. Here each file's
-header gives one row of a small layout table, which is joined to the lines, so that any number of
-layouts is read in a single scan and large files are still split over many tasks.
+Spark's CSV reader applies one delimiter and one column order to a whole folder. Here a first scan,
+which parses nothing, turns each file's header into one row of a small layout table. That is joined to
+the lines, so a second scan reads any number of layouts, with large files still split over many tasks.
 """
 
 import logging

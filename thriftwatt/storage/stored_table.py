@@ -33,12 +33,12 @@ _PART = "part"
 class Folder:
     """A folder of Parquet files at `path` within the table, holding rows of one `part`.
 
-    `max_rows` is an upper bound on their number, if the writer gave one.
+    `max_rows` is an upper bound on their number, or 0 if the writer gave none.
     """
 
     path: str
     part: str = ""
-    max_rows: int | None = None
+    max_rows: int = 0
 
 
 @dataclass(frozen=True)
@@ -129,7 +129,8 @@ class StoredTable:
             written = [Folder(write)]
         else:
             rows.select("*", part.alias(_PART)).write.partitionBy(_PART).parquet(f"{self.location}/{write}")
-            written = [Folder(path, name, (max_rows or {}).get(name)) for name, path in self._parts_in(write).items()]
+            sizes = max_rows or {}
+            written = [Folder(path, name, sizes.get(name, 0)) for name, path in self._parts_in(write).items()]
         version = _Version(
             number=base.number + 1,
             schema=rows.schema.jsonValue(),

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import TimestampNTZType
 
-from thriftwatt.errors import require_positive, require_text
+from thriftwatt.errors import SettingError, require_positive, require_text
 from thriftwatt.functions.parsing import utc_literal
+from thriftwatt.storage.files import SharedPath
 from thriftwatt.storage.stored_table import Progress
 
 
@@ -19,7 +20,8 @@ def start_appending(stream: DataFrame, location: str, every: str | None) -> Stre
     A stream looks for new input at the interval `every`, such as `"5 minutes"`. Without one it takes
     what has arrived and then ends.
     """
-    return _start(stream.writeStream.format("parquet").option("path", f"{location}/rows"), location, every)
+    writer = stream.writeStream.format("parquet").option("path", f"{location}/rows")
+    return _start(stream.sparkSession, writer, location, every)
 
 
 def read_appended(spark: SparkSession, location: str, schema: str) -> DataFrame:
@@ -32,7 +34,7 @@ def start_batches(
 ) -> StreamingQuery:
     """Start or resume a stream that hands each batch to `take_in`, with the progress to record for it."""
     writer = stream.writeStream.foreachBatch(lambda rows, number: take_in(rows, {"stream": number}))
-    return _start(writer, location, every)
+    return _start(stream.sparkSession, writer, location, every)
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
@@ -58,7 +60,10 @@ def waves(feed: DataFrame, arrival: str, n_waves: int) -> Iterator[DataFrame]:
         yield feed.where(position.between(starts[wave], starts[wave + 1] - 1))
 
 
-def _start(writer: DataStreamWriter, location: str, every: str | None) -> StreamingQuery:
+def _start(spark: SparkSession, writer: DataStreamWriter, location: str, every: str | None) -> StreamingQuery:
+    present = SharedPath(spark, require_text(location, "the output location")).children()
+    if present and "checkpoint" not in present:
+        # Batches would be numbered from 0 again, and be taken for ones that are already stored.
+        raise SettingError(f"{location} holds data but no checkpoint; give the stream an empty folder")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    folder = f"{require_text(location, 'the output location')}/checkpoint"
-    return writer.option("checkpointLocation", folder).trigger(**trigger).start()
+    return writer.option("checkpointLocation", f"{location}/checkpoint").trigger(**trigger).start()
