@@ -1,7 +1,11 @@
 """The command line."""
 
+import os
+import subprocess
+import sys
 from pathlib import Path
 
+import pyspark
 import pytest
 
 from tests.support import assert_rows, write_files
@@ -9,7 +13,8 @@ from thriftwatt.cli import main
 from thriftwatt.plans import catalogue
 from thriftwatt.sources.tables import read_table
 
-EXAMPLE_SETTINGS = str(Path(__file__).parents[1] / "examples" / "study.properties")
+ROOT = Path(__file__).parents[1]
+EXAMPLE_SETTINGS = str(ROOT / "examples" / "study.properties")
 SEGMENT_HEADER = "date_fin;week;Segment client;conso_lissee_tr_ref;conso_lissee_tn_ref"
 FILES = {
     "segments/1.csv": f"{SEGMENT_HEADER}\n2023-01-08;1;Entreprises;1;2",
@@ -96,3 +101,13 @@ def test_superseded_folders_are_listed(small_tables, tmp_path, capsys):
 def test_mistakes_end_in_a_message_and_status_one(empty_tables, log, command, message):
     assert main([word.format(empty_tables) for word in command.split()]) == 1
     assert message in log.text
+
+
+def test_settings_given_to_spark_submit_win_over_the_recommended_ones(tmp_path):
+    script = "from thriftwatt.session import build_session\nprint(build_session().conf.getAll)"
+    write_files(tmp_path, {"job.py": script})
+    submit = [Path(pyspark.__file__).parent / "bin" / "spark-submit", "--master", "local[1]"]
+    environment = os.environ | {"PYSPARK_PYTHON": sys.executable, "PYTHONPATH": str(ROOT)}
+    command = [*submit, "--conf", "spark.sql.session.timeZone=Asia/Tokyo", "job.py"]
+    printed = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=120).stdout
+    assert "'spark.sql.session.timeZone': 'Asia/Tokyo'" in printed and "'spark.ui.enabled': 'false'" in printed

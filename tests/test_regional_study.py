@@ -87,6 +87,11 @@ def test_both_texts_can_be_replaced(spark, settings):
     assert_rows(regional_study.study_files(spark, settings.updated(texts)), [(1, 8.0)])
 
 
+def test_the_weekly_text_may_be_any_statement_that_defines_the_view(spark, settings):
+    text = "CREATE OR REPLACE TEMP VIEW meteo_agg (region, annee, week, temp_moy) AS VALUES ('Bretagne', 2024, 1, 6D)"
+    assert_rows(regional_study.study_files(spark, settings.updated({"sql.meteo.aggregate": text})), RESULT)
+
+
 @pytest.mark.parametrize("key", ["meteo.url", "meteo.view.raw", "meteo.col.region", "conso.url"])
 def test_a_missing_setting_is_named(spark, settings, key):
     with pytest.raises(SettingError, match=key):

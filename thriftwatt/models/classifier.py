@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thriftwatt.domain import SEGMENTS
+from thriftwatt.functions.names import safe_name
 from thriftwatt.models.heating import heating_need
 from thriftwatt.operators.savings import with_region
 from thriftwatt.operators.series import SERIES_KEY
@@ -19,7 +20,6 @@ from thriftwatt.operators.skew import join_lookup
 from thriftwatt.operators.sobriety import FIGURE_KEY, is_sober
 from thriftwatt.operators.weather import daily, plausible
 
-_N_FEATURES = 6 + 2 * len(SEGMENTS)
 _AUC_STEPS = 1_000
 
 
@@ -40,35 +40,43 @@ def cold_anomalies(readings: DataFrame, climate_before: date) -> DataFrame:
 
 
 def examples(figures: DataFrame, zones: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """Per current figure, `is_sober` and the `inputs`, which use actuals of earlier dates only."""
-    ordered = Window.partitionBy(*SERIES_KEY).orderBy("date_fin")
-    month, quarter = ordered.rowsBetween(-4, -1), ordered.rowsBetween(-13, -1)
+    """Per current figure, `is_sober` and the `features` as an array of `inputs`, 0 where unknown."""
     rows = join_lookup(with_region(figures, zones), anomalies, ["region", "date_fin"], "left").withColumns(
-        {"is_sober": is_sober(), "excess": _log_ratio("conso_tr", "conso_tn", 0.3), "cold": F.nvl("cold", F.lit(0.0))}
-    )
-    rows = rows.withColumns(
-        {
-            "excess_week": F.lag("excess").over(ordered),
-            "excess_month": F.avg("excess").over(month),
-            "excess_quarter": F.avg("excess").over(quarter),
-            "sober_quarter": F.avg(F.col("is_sober").cast("double") - 0.5).over(quarter),
-            "cold_quarter": F.avg("cold").over(quarter),
-            "normal_before": F.min(F.when(F.col("conso_tn") > 0, F.col("conso_tn"))).over(month),
-        }
+        {"is_sober": is_sober(), "excess": _log_ratio("conso_tr", "conso_tn", 0.3), "cold": F.zeroifnull("cold")}
     )
-    inputs = [
-        *map(F.col, ("excess_week", "excess_month", "excess_quarter", "sober_quarter")),
-        F.greatest(_log_ratio("conso_tn", "normal_before", 2.0) - 0.5, F.lit(0.0)),
-        (F.col("conso_tn") <= 0).cast("double"),
-        *(F.when(F.col("segment") == s, F.col(cold)) for s in SEGMENTS for cold in ("cold", "cold_quarter")),
-    ]
-    known = F.array(*(F.coalesce(value, F.lit(0.0)) for value in inputs))
-    return rows.select(*FIGURE_KEY, "is_sober", known.alias("inputs"))
+    # Every window ends before the current row, whose actual consumption is what is to be guessed.
+    ordered = Window.partitionBy(*SERIES_KEY).orderBy("date_fin")
+    month, quarter = ordered.rowsBetween(-4, -1), ordered.rowsBetween(-13, -1)
+    history = {
+        "excess_week": F.lag("excess").over(ordered),
+        "excess_month": F.avg("excess").over(month),
+        "excess_quarter": F.avg("excess").over(quarter),
+        "sober_quarter": F.avg(F.col("is_sober").cast("double")).over(quarter),
+        "cold_quarter": F.avg("cold").over(quarter),
+        "normal_before": F.min(F.when(F.col("conso_tn") > 0, F.col("conso_tn"))).over(month),
+    }
+    inputs = F.array(*map(F.zeroifnull, features().values()))
+    return rows.withColumns(history).select(*FIGURE_KEY, "is_sober", inputs.alias("inputs"))
+
+
+def features() -> dict[str, Column]:
+    """The model's inputs by name, in the order of its coefficients. For each, 0 is uninformative."""
+    return {
+        **{name: F.col(name) for name in ("excess_week", "excess_month", "excess_quarter")},
+        "mostly_sober": F.col("sober_quarter") - 0.5,
+        "inflated_normal": F.greatest(_log_ratio("conso_tn", "normal_before", 2.0) - 0.5, F.lit(0.0)),
+        "impossible_normal": (F.col("conso_tn") <= 0).cast("double"),
+        **{
+            f"{cold}_{safe_name(segment)}": F.when(F.col("segment") == segment, F.col(cold))
+            for segment in SEGMENTS
+            for cold in ("cold", "cold_quarter")
+        },
+    }
 
 
 def train(past: DataFrame) -> LogisticRegressionModel:
     """Fit on `examples`. One blank example of each outcome keeps a short history from being sure."""
-    prior = past.sparkSession.range(2, numPartitions=1).select(F.col("id") == 1, F.lit([0.0] * _N_FEATURES))
+    prior = past.sparkSession.range(2, numPartitions=1).select(F.col("id") == 1, F.lit([0.0] * len(features())))
     rows = past.select("is_sober", "inputs").union(prior)
     rows = rows.select(F.col("is_sober").cast("double").alias("label"), array_to_vector("inputs").alias("features"))
     return LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-5).fit(rows)

@@ -16,9 +16,11 @@ def seasonal_profiles(figures: DataFrame) -> DataFrame:
 
     A series has at most one current figure per day, so each median is taken over few values.
     """
-    by_month = [F.median(F.when(F.month("date_fin") == month + 1, F.col("conso_tr"))) for month in _MONTHS]
+    by_month = [F.max(F.when(F.col("month") == month + 1, F.col("median"))) for month in _MONTHS]
     return (
         figures.repartition("zone_id")
+        .groupBy(*SERIES_KEY, F.month("date_fin").alias("month"))
+        .agg(F.median("conso_tr").alias("median"))
         .groupBy(*SERIES_KEY)
         .agg(F.array(*by_month).alias("medians"))
         .withColumn("level", F.aggregate("medians", F.lit(0.0), lambda total, median: total + median) / 12)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from thriftwatt.domain import PLAUSIBLE_TEMPERATURES, SEGMENTS
 from thriftwatt.functions.names import named
 from thriftwatt.functions.weeks import is_sunday, iso_year, week_end, week_label
-from thriftwatt.operators.skew import join_lookup
+from thriftwatt.operators.skew import gathered, join_lookup
 from thriftwatt.operators.weather import with_time
 from thriftwatt.storage.workspace import checkpoint_with
 
@@ -67,7 +67,7 @@ def feed_disagreements(segment_weeks: DataFrame, regional_weeks: DataFrame) -> D
         .when(F.expr("NOT by_segment.conso_tr <=> by_region.valeur"), "different")
     )
     return (
-        from_segments.unionByName(from_regions, allowMissingColumns=True)
+        gathered(from_segments.unionByName(from_regions, allowMissingColumns=True), ["zone_id"])
         .dropna(subset=key)
         .groupBy(*key)
         .agg(F.max("by_segment").alias("by_segment"), F.max("by_region").alias("by_region"))

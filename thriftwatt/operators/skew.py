@@ -12,7 +12,9 @@ from thriftwatt.functions.names import named
 from thriftwatt.limits import is_large, max_broadcast_bytes, rows_per_task, shuffle_tasks
 from thriftwatt.storage.workspace import checkpoint_with
 
+# A key with over a 32nd of the rows is crowded however few tasks the session uses.
 _MIN_TASKS = 32
+# Enough for a bucket of ordinary keys to stay well below one task's share.
 _BUCKETS_PER_TASK = 4
 
 

@@ -71,13 +71,11 @@ def latest_figures(figures: DataFrame) -> DataFrame:
 
 
 def current_figures(segment_weeks: DataFrame) -> DataFrame:
-    """What analyses start from: the latest usable publication of each zone, segment and date."""
-    return latest_figures(usable_figures(segment_weeks))
+    """What analyses start from: the latest usable publication of each zone, segment and date.
 
-
-def current_series(segment_weeks: DataFrame) -> DataFrame:
-    """`current_figures` for analyses that go on zone by zone, which can then reuse their shuffle."""
-    return current_figures(gathered(segment_weeks, ["zone_id"]))
+    A large feed is `gathered` by zone, so that what follows zone by zone needs no further shuffle.
+    """
+    return latest_figures(usable_figures(gathered(segment_weeks, ["zone_id"])))
 
 
 def national_totals(figures: DataFrame) -> DataFrame:

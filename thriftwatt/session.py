@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
+    "spark.app.name": "thriftwatt",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -22,8 +23,7 @@ RECOMMENDED = {
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. `overrides` win over `spark-submit --conf`, which wins over `RECOMMENDED`."""
-    conf = SparkConf().setIfMissing("spark.app.name", "thriftwatt")
-    for key, value in RECOMMENDED.items():
-        conf.setIfMissing(key, value)
-    conf.setAll(list((overrides or {}).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    overrides = dict(overrides or {})
+    # A SparkConf sees what `spark-submit` was given only once Python is attached to the JVM.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list((RECOMMENDED | overrides).items())))
+    return SparkSession.builder.config(map=RECOMMENDED | dict(SparkConf().getAll()) | overrides).getOrCreate()
