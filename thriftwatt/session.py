@@ -11,6 +11,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Deliveries differ greatly in size. Spark's higher default packs all the long ones into one task.
+    "spark.sql.files.openCostInBytes": "524288",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM interprets longer methods, as loading many columns can generate, instead of compiling them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
