@@ -25,7 +25,7 @@ FIELDS = (Field("n", "n", integer), Field("label", "the label", plain_text), Fie
 
 
 def read(spark, location, fields=FIELDS):
-    return FileReader(Deliveries.at(spark, str(location)), fields).rows()
+    return FileReader.at(spark, [str(location)], fields).rows()
 
 
 def test_files_of_different_layouts_load_together(spark, tmp_path):
@@ -62,12 +62,21 @@ def test_any_text_survives_a_round_trip_through_the_csv_module(spark, tmp_path):
     assert_rows(read(spark, write_files(tmp_path, files), fields), expected)
 
 
-def test_a_large_file_is_split_over_tasks_and_loses_only_its_header(spark, tmp_path):
-    write_files(tmp_path, {"1.csv": "x;n;the label\r\n" + "".join(f"0,5;{n};é{n}\r\n" for n in range(3000))})
+@pytest.mark.parametrize(
+    ("last_line", "last_row"),
+    [
+        ("1;2;end", (2, "end", 1.0)),
+        ("1;2;the label", (2, "the label", 1.0)),
+        ("x;n;the label", (None, "the label", None)),
+    ],
+)
+def test_a_large_file_is_split_over_tasks_and_loses_only_its_header(spark, tmp_path, last_line, last_row):
+    lines = ["x;n;the label", *(f"0,5;{n};é{n}" for n in range(3000)), last_line, ""]
+    write_files(tmp_path, {"1.csv": "\r\n".join(lines)})
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
         rows = read(spark, tmp_path)
         assert rows.selectExpr("spark_partition_id()").distinct().count() > 10
-        assert_rows(rows, [(1, n, f"é{n}", 0.5) for n in range(3000)])
+        assert_rows(rows, [(1, n, f"é{n}", 0.5) for n in range(3000)] + [(1, *last_row)])
 
 
 def test_compressed_files_and_glob_patterns(spark, tmp_path):
@@ -76,6 +85,14 @@ def test_compressed_files_and_glob_patterns(spark, tmp_path):
     assert_rows(read(spark, tmp_path / "*.gz"), [(7, 1, "a", 2.0)])
 
 
+def test_both_ways_of_dropping_headers_give_the_same_lines(spark, tmp_path):
+    odd_lines = ['\ufeffa\\";"#', "#1", " \tx\r\r", "a\rb", "\x00z", "", "\r", "🔌"]
+    location = write_files(tmp_path, {"1.csv": "\n".join(["\ufeff", " ", "the header", *odd_lines])})
+    expected = [(line,) for line in odd_lines if line.strip()]
+    assert_rows(Deliveries.at(spark, location).lines.select("line"), expected)
+    assert_rows(Deliveries.at(spark, location, header_mark="header").lines.select("line"), expected)
+
+
 def test_files_without_a_needed_column_are_skipped_and_named(spark, tmp_path, log):
     files = {
         "good-1.csv": "n;the label;x\n1;a;1",

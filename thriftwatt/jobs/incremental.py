@@ -18,7 +18,7 @@ from thriftwatt.functions.weeks import quarter_label, week_block_label, year_lab
 from thriftwatt.operators.regional import WEEK_KEY
 from thriftwatt.operators.sequences import greatest_per_key
 from thriftwatt.operators.weather import add_up, weekly_by_label
-from thriftwatt.sources.deliveries import Deliveries, FileReader, list_files
+from thriftwatt.sources.deliveries import FileReader, list_files
 from thriftwatt.sources.feeds import REGIONAL_FIELDS, ZONE_FIELD
 from thriftwatt.sources.tables import SCHEMAS
 from thriftwatt.storage.files import exact_path
@@ -110,14 +110,13 @@ class RegionalStore:
             batch = checkpoint(pending.orderBy("file_id", "file").limit(files_per_batch))
             paths = [exact_path(file.path) for file in batch.collect()]
             if paths:
-                self._merge(batch, Deliveries.at(self._spark, *paths))
+                self._merge(batch, FileReader.at(self._spark, paths, (ZONE_FIELD, *REGIONAL_FIELDS)))
             n_files += len(paths)
             if len(paths) < files_per_batch:
                 return n_files
 
-    def _merge(self, files: DataFrame, deliveries: Deliveries) -> None:
+    def _merge(self, files: DataFrame, reader: FileReader) -> None:
         """The ledger is written last. Until then, doing the batch again changes nothing."""
-        reader = FileReader(deliveries, (ZONE_FIELD, *REGIONAL_FIELDS))
         reader.report_skipped()
         keyless, name = _any_null(REGIONAL_KEY), f"batch-{self.ledger.version + 1}"
         with cached(reader.rows()) as rows:

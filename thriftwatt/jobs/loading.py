@@ -21,7 +21,7 @@ def load_files(spark: SparkSession, location: str, view: str, fields: Sequence[F
     the files. Files that lack a required column are skipped and logged.
     """
     require_text(view, "the view name")
-    reader = FileReader(Deliveries.at(spark, location), fields)
+    reader = FileReader.at(spark, [location], fields)
     reader.report_skipped()
     rows = views.publish(as_parquet(reader.rows(), "loaded"), view)
     views.report_schema(rows, view)

@@ -18,11 +18,13 @@ from thriftwatt.errors import SourceError, require_text
 from thriftwatt.functions import delimited
 from thriftwatt.functions.parsing import long_integer
 from thriftwatt.operators.skew import Lookup, join_lookup
+from thriftwatt.storage.workspace import checkpoint_with
 
 log = logging.getLogger(__name__)
 
-# With a line feed for delimiter and no quotes, the CSV reader gives whole lines minus each header.
-_LINES_BELOW_HEADER = {"header": True, "sep": "\n", "quote": "", "maxColumns": 2}
+_LINES = {"recursiveFileLookup": True, "lineSep": "\n"}
+# No line holds a line feed. With that for delimiter and quote, the CSV reader only drops each header.
+_LINES_BELOW_HEADER = _LINES | {"header": True, "sep": "\n", "quote": "\n", "maxColumns": 2}
 
 
 @dataclass(frozen=True)
@@ -47,24 +49,36 @@ class Deliveries:
     lines: DataFrame
 
     @classmethod
-    def at(cls, spark: SparkSession, *locations: str) -> "Deliveries":
-        """The UTF-8 files at the given files, folders or glob patterns."""
+    def at(cls, spark: SparkSession, *locations: str, header_mark: str = "") -> "Deliveries":
+        """The UTF-8 files at the given files, folders or glob patterns. This scans their headers.
+
+        A caller that needs only the lines of files whose header contains some text can give that as
+        `header_mark`. Unless a file has it on a second line too, the mark is enough to tell headers from
+        data, and the lines can come from the text reader, which is twice as fast as the CSV reader.
+        """
         paths = [require_text(location, "the files' location") for location in locations]
-        options = {"recursiveFileLookup": True, "lineSep": "\n"}
+        file, line = F.col("_metadata.file_path").alias("file"), F.col("value")
+        marked = line.contains(header_mark) if header_mark else F.lit(False)
+        near_start = F.col("_metadata.file_block_start") == 0
+        position = F.when(near_start, F.monotonically_increasing_id())
         try:
-            everything = spark.read.options(**options).text(paths)
-            body = spark.read.schema("value string").options(**_LINES_BELOW_HEADER, **options).csv(paths)
+            everything = spark.read.options(**_LINES).text(paths).where(delimited.has_content(line))
+            headers, most = checkpoint_with(
+                everything.where(near_start | marked)
+                .select(file, line, position.alias("position"))
+                .groupBy("file")
+                .agg(F.min_by(line, "position").alias("header"), F.count_if(marked).alias("n_marked")),
+                n_marked=F.max("n_marked"),
+            )
+            if most["n_marked"] == 1:
+                body = everything.where(~marked)
+            else:
+                reader = spark.read.schema("value string").options(**_LINES_BELOW_HEADER)
+                body = reader.csv(paths).where(delimited.has_content(line))
         except (PySparkException, Py4JJavaError) as error:
             raise SourceError(f"the files at {', '.join(paths)} cannot be read") from error
-        file, line = F.col("_metadata.file_path").alias("file"), F.col("value")
-        headers = (
-            everything.where((F.col("_metadata.file_block_start") == 0) & delimited.has_content(line))
-            .select(file, line, F.monotonically_increasing_id().alias("position"))
-            .groupBy("file")
-            .agg(F.min_by(line, "position").alias("header"))
-            .withColumn("file_id", delivery_number(F.col("file")))
-        )
-        return cls(headers, body.where(delimited.has_content(line)).select(file, line.alias("line")))
+        headers = headers.select("file", delivery_number(F.col("file")).alias("file_id"), "header")
+        return cls(headers, body.select(file, line.alias("line")))
 
     @classmethod
     def in_archive(cls, archive: DataFrame) -> "Deliveries":
@@ -93,7 +107,7 @@ class Deliveries:
 
 
 class FileReader:
-    """Reads the given `fields` out of deliveries. Creating it scans the headers."""
+    """Reads the given `fields` out of deliveries, wherever each file has them."""
 
     def __init__(self, deliveries: Deliveries, fields: Sequence[Field]):
         self._deliveries = deliveries
@@ -105,6 +119,12 @@ class FileReader:
         layout["bad_header"] = F.when(F.size(layout["missing"]) > 0, F.col("header"))
         self._layouts = Lookup.of(deliveries.column_names().withColumns(layout).drop("header", "names"))
 
+    @classmethod
+    def at(cls, spark: SparkSession, locations: Sequence[str], fields: Sequence[Field]) -> "FileReader":
+        """A reader for the `rows` of the files at `locations`. A required column's name marks their headers."""
+        names = [piece for field in fields if field.required for piece in field.header.split('"')]
+        return cls(Deliveries.at(spark, *locations, header_mark=max(names, key=len, default="")), fields)
+
     def files(self) -> DataFrame:
         """Per `file`, its `file_id`, the required columns that are `missing`, and if any is, its `bad_header`."""
         return self._layouts.rows.select("file", "file_id", "missing", "bad_header")

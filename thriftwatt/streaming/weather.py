@@ -12,7 +12,7 @@ from thriftwatt.jobs.incremental import WeeklyWeatherStore
 from thriftwatt.operators.sequences import greatest_per_key
 from thriftwatt.operators.weather import with_time
 from thriftwatt.settings import DEFAULT_SETTINGS, Settings
-from thriftwatt.sources.deliveries import Deliveries, FileReader
+from thriftwatt.sources.deliveries import FileReader
 from thriftwatt.sources.feeds import weather_fields
 from thriftwatt.sources.tables import ANY_FILE_AGE, SCHEMAS
 from thriftwatt.storage.files import exact_path
@@ -104,7 +104,7 @@ class WeatherFilesStream:
 
     def _take_in(self, arrivals: DataFrame, progress: Progress) -> None:
         paths = [exact_path(file.path) for file in arrivals.collect()]
-        reader = FileReader(Deliveries.at(self._spark, *paths), self._fields)
+        reader = FileReader.at(self._spark, paths, self._fields)
         reader.report_skipped()
         self.readings.append(reader.rows(), progress=progress)
 
