@@ -104,6 +104,17 @@ def test_files_without_a_needed_column_are_skipped_and_named(spark, tmp_path, lo
     assert "cased-3.csv: no column 'the label'" in log.text
 
 
+def test_many_skipped_files_are_counted_rather_than_all_listed(spark, tmp_path, log):
+    location = write_files(tmp_path, {f"{number}.csv": "Indisponible" for number in range(5)})
+    FileReader.at(spark, [location], FIELDS).report_skipped(n_listed=2)
+    assert log.text.count("no column") == 2 and "Skipped 5 files in all" in log.text
+
+
+def test_a_file_that_cannot_be_decompressed_fails_the_load(spark, tmp_path):
+    with pytest.raises(SourceError, match="cannot be read"):
+        read(spark, write_files(tmp_path, {"1.csv.gz": "not compressed at all"}))
+
+
 def test_the_view_replaces_an_older_one_and_no_longer_needs_the_files(spark, tmp_path, log):
     spark.range(1).createOrReplaceTempView("loaded")
     label = "much longer than twenty characters"

@@ -12,6 +12,7 @@ import pytest
 from tests import awkward_data
 from tests.support import AS_IF_HUGE, assert_rows, configured, frame, sql_rows, write_tables
 from thriftwatt.models import robust, station_bias
+from thriftwatt.models.absolute_line import least_absolute_line
 from thriftwatt.plans import models
 from thriftwatt.plans.models_sql import CONSUMPTION_POINTS
 from thriftwatt.plans.shared_sql import CURRENT_FIGURES, TRUSTED_READINGS
@@ -54,6 +55,14 @@ def test_robust_lines_reach_the_least_error_on_hard_shapes(spark):
     assert_best_lines(robust.robust_lines(points).collect(), groups)
 
 
+def test_the_solver_treats_a_weight_like_that_many_points():
+    rng = np.random.default_rng(1)
+    for _ in range(30):
+        x, y, n = rng.integers(0, 6, 12).astype(float), rng.normal(0, 50, 12), rng.integers(1, 5, 12)
+        error, _, _ = least_absolute_line(x, y, n / n.sum())
+        assert error == pytest.approx(least_absolute_error(x.repeat(n), y.repeat(n)))
+
+
 def test_robust_lines_on_awkward_tables(spark, awkward_tables):
     points = f"""
         WITH {CONSUMPTION_POINTS}

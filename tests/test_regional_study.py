@@ -10,7 +10,6 @@ from thriftwatt.jobs import regional_study
 from thriftwatt.operators import regional, weather
 from thriftwatt.settings import Settings
 from thriftwatt.storage.database import in_process_database
-from thriftwatt.storage.stored_table import StoredTable
 
 ARRIVAL = datetime(2025, 1, 9)
 RESULT = [("Bretagne", 2024, 1, "Entreprises", 10.5, 6.0), ("Bretagne", 2024, 2, "Entreprises", None, None)]
@@ -117,8 +116,7 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_regions(spark, tmp_path)
 
     def run(temperature, **options):
         weather_now = readings(spark, *(("2024-01-02", region, temperature) for region in regions))
-        table = StoredTable(spark, str(tmp_path))
-        regional_study.backfill(consumption, weather_now, regions, table, regions_per_pass=1, **options)
+        table = regional_study.backfill(consumption, weather_now, regions, str(tmp_path), regions_per_pass=1, **options)
         return table.read().select("region", "temp_moy")
 
     with stopping_at("versions/00000002"):

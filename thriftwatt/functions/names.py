@@ -3,6 +3,7 @@
 import hashlib
 import re
 import unicodedata
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column
@@ -52,6 +53,12 @@ def folded(label: Column) -> Column:
     return F.regexp_replace(_to_a_z(label), "[^a-z0-9]", "")
 
 
+def translated(label: Column, names: Mapping[str, str]) -> Column:
+    """The name that `names` gives to exactly this label; null if it gives none."""
+    lookup = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values()))).cast("map<string,string>")
+    return F.try_element_at(lookup, label)
+
+
 def _unaccented_lower(text: str) -> str:
     decomposed = unicodedata.normalize("NFD", text)
     return "".join(c for c in decomposed if not unicodedata.category(c).startswith("M")).lower()

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thriftwatt.functions.names import folder_name
+from thriftwatt.functions.names import folder_name, translated
 from thriftwatt.jobs.loading import load_for_queries
 from thriftwatt.operators import sobriety
 from thriftwatt.operators.quality import compare_results
@@ -42,12 +42,9 @@ def report_sober_weeks(segment_weeks: DataFrame, segment: str) -> DataFrame:
 
 def store_by_segment(segment_weeks: DataFrame, segments: Collection[str], table: StoredTable) -> None:
     """Replace `table` by the sober weeks of all `segments`, found in one scan, in a folder each."""
-    names = sorted(set(segments))
-    folders = F.map_from_arrays(F.lit(names), F.lit([folder_name(name) for name in names])).cast("map<string,string>")
-    rows = sobriety.sober_rows(segment_weeks, names)
-    table.replace(
-        rows.select("zone_id", "date_fin", "week", "segment", "conso_tr", "conso_tn"), part=folders[F.col("segment")]
-    )
+    folder = translated(F.col("segment"), {segment: folder_name(segment) for segment in segments})
+    rows = sobriety.sober_rows(segment_weeks, segments)
+    table.replace(rows.select("zone_id", "date_fin", "week", "segment", "conso_tr", "conso_tn"), part=folder)
 
 
 def run_named_reports(

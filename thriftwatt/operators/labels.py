@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thriftwatt.functions.names import folded, safe_identifier
+from thriftwatt.functions.names import folded, safe_identifier, translated
 from thriftwatt.operators.skew import Lookup, join_lookup
 from thriftwatt.storage.workspace import checkpoint
 
@@ -26,11 +26,10 @@ def safe_names(labels: DataFrame) -> DataFrame:
 
 def query_routes(segment_weeks: DataFrame, query_keys: Mapping[str, str]) -> DataFrame:
     """Per segment label, its rows, its stored query and that query's view; nulls if it has none."""
-    keys = F.map_from_arrays(F.lit(list(query_keys)), F.lit(list(query_keys.values())))
     return (
         segment_weeks.groupBy(F.col("segment_client").alias("segment"))
         .agg(F.count("*").alias("n_rows"))
-        .withColumn("query_key", F.try_element_at(keys, "segment"))
+        .withColumn("query_key", translated(F.col("segment"), query_keys))
         .withColumn("view_name", F.concat(F.lit("result_"), F.translate("query_key", ".", "_")))
     )
 

@@ -18,6 +18,7 @@ from thriftwatt.operators.weather import fill_gaps, of_known_regions, plausible,
 
 WEEK_KEY = ("region", "annee", "week")
 FACT_COLUMNS = (*WEEK_KEY, "categorie", "valeur")
+ZONE_FACTS_SCHEMA = "zone_id bigint, region string, annee int, week int, categorie string, valeur double"
 
 
 def weekly_lookup(readings: DataFrame, *, iso: bool = False) -> Lookup:

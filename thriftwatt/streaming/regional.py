@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thriftwatt.domain import DEFAULT_CATEGORY, DEFAULT_REGION
-from thriftwatt.operators.regional import FACT_COLUMNS, WEEK_KEY, beside_weather
+from thriftwatt.operators.regional import FACT_COLUMNS, WEEK_KEY, ZONE_FACTS_SCHEMA, beside_weather
 from thriftwatt.streaming import running
 from thriftwatt.streaming.weather import WeeklyWeatherStream
 
@@ -19,8 +19,6 @@ class RegionalWeatherStream:
     A late reading thereby corrects all earlier rows of its week without rewriting any of them.
     """
 
-    _SCHEMA = "zone_id bigint, region string, annee int, week int, categorie string, valeur double"
-
     def __init__(
         self, spark: SparkSession, location: str, region: str = DEFAULT_REGION, category: str = DEFAULT_CATEGORY
     ):
@@ -40,5 +38,5 @@ class RegionalWeatherStream:
 
     def read(self) -> DataFrame:
         """The result as of each stream's last completed batch."""
-        facts = running.read_appended(self._spark, self._consumption, self._SCHEMA)
+        facts = running.read_appended(self._spark, self._consumption, ZONE_FACTS_SCHEMA)
         return beside_weather(facts, self._weather.read().select(*WEEK_KEY, "temp_moy"))
