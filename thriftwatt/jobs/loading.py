@@ -5,6 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thriftwatt.concurrency import concurrently
 from thriftwatt.errors import require_text
 from thriftwatt.functions.names import named
 from thriftwatt.settings import Settings
@@ -22,8 +23,8 @@ def load_files(spark: SparkSession, location: str, view: str, fields: Sequence[F
     """
     require_text(view, "the view name")
     reader = FileReader.at(spark, [location], fields)
-    reader.report_skipped()
-    rows = views.publish(as_parquet(reader.rows(), "loaded"), view)
+    _, rows = concurrently(spark, [reader.report_skipped, lambda: as_parquet(reader.rows(), "loaded")])
+    views.publish(rows, view)
     views.report_schema(rows, view)
     views.report_views(spark)
     views.report_preview(rows, view, 10)

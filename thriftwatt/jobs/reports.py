@@ -1,11 +1,12 @@
 """The sobriety reports: by stored query, by program, and the check that both agree."""
 
 from collections.abc import Collection, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thriftwatt.concurrency import concurrently
 from thriftwatt.functions.names import folder_name, translated
 from thriftwatt.jobs.loading import load_for_queries
 from thriftwatt.operators import sobriety
@@ -63,18 +64,18 @@ def run_named_reports(
     for key in targets:
         query_text(settings, key)
     load_for_queries(spark, location, settings.require("conso.view"), SEGMENT_FIELDS, settings)
-
-    def earliest_rows(key: str, view: str) -> DataFrame:
-        result = views.publish(run_stored_query(spark, settings, key), view)
-        total_rows = _report(result, view)
-        return first_rows(result, "date_fin", n_earliest).select(
+    # Published in order, since a text may read the result of an earlier one.
+    results = {key: views.publish(run_stored_query(spark, settings, key), view) for key, view in targets.items()}
+    sizes = concurrently(spark, [partial(_report, results[key], view) for key, view in targets.items()])
+    reports = [
+        first_rows(results[key], "date_fin", n_earliest).select(
             F.lit(key).alias("query_key"),
             F.lit(view).alias("view_name"),
             "*",
             F.lit(total_rows).cast("bigint").alias("total_rows"),
         )
-
-    reports = [earliest_rows(key, view) for key, view in targets.items()]
+        for (key, view), total_rows in zip(targets.items(), sizes, strict=True)
+    ]
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), reports)
 
 

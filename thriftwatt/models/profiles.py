@@ -1,10 +1,13 @@
 """Groups of zones and segments with a similar seasonal shape."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thriftwatt.concurrency import concurrently
 from thriftwatt.operators.series import SERIES_KEY
 from thriftwatt.storage.workspace import checkpoint_with
 
@@ -38,8 +41,8 @@ def assign_clusters(profiles: DataFrame, n_clusters: int = 4, n_starts: int = 3)
     if not found["differences"]:
         return profiles.withColumn("cluster_id", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    k_means = KMeans(k=n_clusters, maxIter=200, tol=1e-7, predictionCol="cluster_id")
-    fits = [k_means.setSeed(seed).fit(vectors) for seed in range(n_starts)]
+    k_means = partial(KMeans, k=n_clusters, maxIter=200, tol=1e-7, predictionCol="cluster_id")
+    fits = concurrently(profiles.sparkSession, [partial(k_means(seed=seed).fit, vectors) for seed in range(n_starts)])
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(vectors).drop("features")
 
 

@@ -10,21 +10,22 @@ is skipped and logged. A field that is absent, empty or unreadable becomes null
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thriftwatt.concurrency import concurrently
 from thriftwatt.domain import CONSUMPTION_VIEW, DEFAULT_CATEGORY, DEFAULT_REGION
 from thriftwatt.jobs import loading, regional_study, reports
 from thriftwatt.settings import DEFAULT_SETTINGS, Settings
 from thriftwatt.sources import inference, inspection
-from thriftwatt.sources.archive import restored
+from thriftwatt.sources.archive import restore_files, restored
 from thriftwatt.sources.deliveries import Deliveries
 from thriftwatt.sources.feeds import SEGMENT_FIELDS, weather_fields
-from thriftwatt.sources.tables import read_table, read_tables
+from thriftwatt.sources.tables import read_table
 from thriftwatt.storage.stored_table import StoredTable
-from thriftwatt.storage.workspace import output_folder
+from thriftwatt.storage.workspace import output_folder, scratch_folder
 
 _ARCHIVES = ("segment_csv", "regional_csv", "weather_csv")
 
@@ -100,9 +101,10 @@ def regional_weather_from_files(
     The rows are those that `regional_weather` gives for the typed tables. They are exported if the
     setting `jdbc.url` is given; a failed export is logged, and the result is still returned.
     """
-    consumption, weather = read_tables(spark, data_dir, "regional_csv", "weather_csv")
-    with restored(consumption) as consumption_files, restored(weather) as weather_files:
-        located = settings.updated({"conso.url": consumption_files, "meteo.url": weather_files})
+    archives = {feed: read_table(spark, data_dir, feed) for feed in ("regional_csv", "weather_csv")}
+    with scratch_folder(spark, "deliveries") as folder:
+        concurrently(spark, [partial(restore_files, lines, f"{folder}/{feed}") for feed, lines in archives.items()])
+        located = settings.updated({"conso.url": f"{folder}/regional_csv", "meteo.url": f"{folder}/weather_csv"})
         return regional_study.study_files(spark, located, region, category)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from thriftwatt.concurrency import concurrently
 from thriftwatt.errors import require_text
 from thriftwatt.functions.weeks import quarter_label
 from thriftwatt.jobs.incremental import WeeklyWeatherStore
@@ -67,9 +68,14 @@ class CurrentReadingsStream:
         return self.readings.read().select(*self._KEY, "region_name", "temperature_c", "received_at")
 
     def _take_in(self, batch: DataFrame, progress: Progress) -> None:
-        self.quarantine.append(batch.where("observed_at IS NULL").drop("observed_at"), progress=progress)
+        """Each table records the batch for itself, so either may be the first to have it."""
+        untimed = batch.where("observed_at IS NULL").drop("observed_at")
         timed = batch.where("observed_at IS NOT NULL").select(*self._KEY, *self._PRECEDENCE)
-        self.readings.merge(timed, progress=progress)
+        writes = [
+            partial(self.readings.merge, timed, progress=progress),
+            partial(self.quarantine.append, untimed, progress=progress),
+        ]
+        concurrently(batch.sparkSession, writes)
 
 
 class WeatherFilesStream:
