@@ -6,8 +6,9 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_rows, stopping_at, write_files
+from tests.support import arrow_table, assert_matches_sql, assert_rows, stopping_at, write_files
 from thriftwatt.errors import SettingError
+from thriftwatt.plans import streams, streams_sql
 from thriftwatt.sources.tables import stream_table
 from thriftwatt.streaming.consumption import NationalTotalsStream, SoberWeeksStream
 from thriftwatt.streaming.regional import RegionalWeatherStream
@@ -81,6 +82,15 @@ def test_a_revision_replaces_its_figure_in_the_totals_and_an_older_one_does_not(
     assert_rows(job.read(), [("Entreprises", SUNDAY, 2, 1, 19.0, 20.0, LATE)])
 
 
+def test_a_late_revision_leaves_the_other_weeks_of_its_quarter_in_the_totals(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, "segment_weeks"), NationalTotalsStream(spark, str(tmp_path / "job"))
+    before, after = date(2023, 1, 1), date(2023, 1, 15)
+    wait_for(job.start(inbox.receive(*((1, day, *figure(1, 5.0)[2:]) for day in (before, SUNDAY, after)))))
+    wait_for(job.start(inbox.receive(figure(1, 7.0, LATE))))
+    wait_for(job.start(inbox.receive(figure(1, None, LATE))))
+    assert_rows(job.read().select("date_fin", "conso_tr"), [(before, 5.0), (SUNDAY, 7.0), (after, 5.0)])
+
+
 def test_a_batch_that_spark_replays_is_not_added_to_the_weekly_sums_again(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "weather_obs"), WeeklyWeatherStream(spark, str(tmp_path / "job"))
     wait_for(job.start(inbox.receive(reading("2023-01-04", 2.0))))
@@ -138,3 +148,27 @@ def test_each_file_is_loaded_once_and_a_bad_one_does_not_stop_the_stream(spark,
     wait_for(job.start(inbox))
     assert_rows(job.read(), [(1, datetime(2023, 1, 4), "A", 1.5), (3, datetime(2023, 1, 5), "B", 2.5)])
     assert log.text.count("2.csv: no column") == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "n_files", "n_copied"),
+    [
+        ("stream_sober_weeks", {"segment_weeks": 3}, 0),
+        ("stream_national_sobriety", {"segment_weeks": 5}, 0),
+        ("stream_weather_weekly", {"weather_obs": 4}, 0),
+        ("stream_weather_dedup", {"weather_obs": 4}, 0),
+        ("stream_regional_weather", {"regional_weeks": 1, "weather_obs": 4}, 1),
+    ],
+)
+def test_a_table_of_many_files_is_streamed_where_it_lies(
+    spark, awkward_tables, tmp_path, monkeypatch, name, n_files, n_copied
+):
+    for feed, n in n_files.items():
+        rows, folder = pq.read_table(f"{awkward_tables}/{feed}.parquet"), tmp_path / f"{feed}.parquet"
+        folder.mkdir()
+        for number in range(n):
+            pq.write_table(rows[number::n], folder / f"{number}.parquet")
+    given, copied, waves = sorted(tmp_path.rglob("*")), [], streams.waves
+    monkeypatch.setattr(streams, "waves", lambda *arguments: copied.append(arguments) or waves(*arguments))
+    assert_matches_sql(getattr(streams, name)(spark, str(tmp_path)), str(tmp_path), getattr(streams_sql, name.upper()))
+    assert len(copied) == n_copied and sorted(tmp_path.rglob("*")) == given

@@ -9,7 +9,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from thriftwatt.errors import require_positive
@@ -17,6 +17,7 @@ from thriftwatt.functions.parsing import utc_literal
 from thriftwatt.functions.weeks import quarter_label, week_block_label, year_label
 from thriftwatt.operators.regional import WEEK_KEY
 from thriftwatt.operators.sequences import greatest_per_key
+from thriftwatt.operators.spans import date_spans, within_spans
 from thriftwatt.operators.weather import add_up, weekly_by_label
 from thriftwatt.sources.deliveries import FileReader, list_files
 from thriftwatt.sources.feeds import REGIONAL_FIELDS, ZONE_FIELD
@@ -58,21 +59,23 @@ class SegmentStore:
 
         A year counts as merged with the number of rows that it had, so one that has grown since is
         merged again. One scan counts all years, and one replaces their parts of the quarantine.
+        Spark cannot skip row groups by `published_at`, so a year is also picked out by its dates.
         """
         published, keyless = F.year("published_at"), _any_null(SEGMENT_KEY)
-        counts = segment_weeks.groupBy(published, F.when(~keyless, self.figures.part)).count()
-        sizes: dict[str, dict[str | None, int]] = defaultdict(dict)
-        for year, part, n_rows in counts.collect():
-            sizes[str(year)][part] = n_rows
-        n_published = {year: sum(sizes[year].values()) for year in sorted(sizes, key=int)}
+        spans: dict[str, list[Row]] = defaultdict(list)
+        for span in date_spans(segment_weeks, year=published, part=F.when(~keyless, self.figures.part)):
+            spans[str(span.year)].append(span)
+        n_published = {year: sum(span.n_rows for span in spans[year]) for year in sorted(spans, key=int)}
         pending = [year for year, n_rows in n_published.items() if not self.figures.stored.holds({year: n_rows})]
         if pending:
             label = published.cast("string")
             self.quarantine.replace(segment_weeks.where(keyless & label.isin(pending)), part=label, only=pending)
         for year in pending:
-            n_keyless = sizes[year].pop(None, 0)
-            batch = segment_weeks.where(_published_in(int(year)) & ~keyless)
-            self.figures.merge(batch, progress={year: n_published[year]}, rows_by_part=sizes[year])
+            sizes = {span.part: span.n_rows for span in spans[year]}
+            n_keyless = sizes.pop(None, 0)
+            dated = within_spans([span for span in spans[year] if span.part])
+            batch = segment_weeks.where(_published_in(int(year)) & dated & ~keyless)
+            self.figures.merge(batch, progress={year: n_published[year]}, rows_by_part=sizes)
             log.info("Merged the year %s: %d rows, of which %d quarantined", year, n_published[year], n_keyless)
 
     @staticmethod

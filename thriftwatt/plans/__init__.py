@@ -1,8 +1,9 @@
 """The catalogue of queries: functions of `(spark, data_dir)` that return a DataFrame.
 
 `data_dir` holds the tables listed in `sources.tables`. A query that stores something takes an
-`output_dir`, by default a new folder under `spark.checkpoint.dir`. Beside each module, a `_sql`
-module states the expected results independently, in DuckDB's SQL, for the tests.
+`output_dir`, by default a new folder under `spark.checkpoint.dir`; those that replay a feed's arrival
+always start in a new one. Beside each module, a `_sql` module states the expected results
+independently, in DuckDB's SQL, for the tests.
 """
 
 import inspect

@@ -1,19 +1,23 @@
 """Queries that replay the stored feeds through the streaming jobs, and return what these end up with.
 
-A feed is delivered in `n_waves` waves, in order of arrival. After each wave the job is started, takes
-what has arrived and stops, so every wave but the first resumes from the checkpoint. No job drops a
-row for being late, and no result depends on how the rows were cut into batches.
+A table of at least `n_waves` files is streamed where it lies, in about that many batches. Any other
+is delivered to a watched folder in `n_waves` waves, in order of arrival. After each wave the job is
+started, takes what has arrived and stops, so every wave but the first resumes from the checkpoint.
+No job drops a row for being late, and no result depends on how the rows were cut into batches.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from thriftwatt.domain import DEFAULT_CATEGORY, DEFAULT_REGION
+from thriftwatt.errors import require_positive
 from thriftwatt.settings import DEFAULT_SETTINGS, Settings
 from thriftwatt.sources.archive import restore_files
-from thriftwatt.sources.tables import read_table, stream_table
+from thriftwatt.sources.tables import read_table, stream_table, table_location
 from thriftwatt.storage.workspace import new_folder, scratch_folder
 from thriftwatt.streaming.consumption import NationalTotalsStream, SoberWeeksStream
 from thriftwatt.streaming.regional import RegionalWeatherStream
@@ -104,9 +108,21 @@ def stream_weather_files(
 def _replay(
     spark: SparkSession, data_dir: str, start: Callable[..., list[StreamingQuery]], n_waves: int, *feeds: str
 ) -> None:
-    schedule = [waves(read_table(spark, data_dir, feed), _ARRIVAL[feed], n_waves) for feed in feeds]
+    require_positive(n_waves=n_waves)
     with scratch_folder(spark, "inbox") as inbox:
-        for arrivals in zip(*schedule, strict=True):
-            for feed, rows in zip(feeds, arrivals, strict=True):
-                rows.write.mode("append").parquet(f"{inbox}/{feed}")
-            wait_for(start(*(stream_table(spark, f"{inbox}/{feed}", feed) for feed in feeds)))
+        schedule = [_arrivals(spark, data_dir, feed, f"{inbox}/{feed}", n_waves) for feed in feeds]
+        for streams in zip(*schedule, strict=True):
+            wait_for(start(*streams))
+
+
+def _arrivals(spark: SparkSession, data_dir: str, feed: str, inbox: str, n_waves: int) -> Iterator[DataFrame]:
+    """The stream of a feed for each start of a job. Only a table with too few files is copied to `inbox`."""
+    table = read_table(spark, data_dir, feed)
+    n_files = len(table.inputFiles())
+    if n_files >= max(n_waves, 2):
+        location, files_per_batch = table_location(data_dir, feed), math.ceil(n_files / n_waves)
+        yield from repeat(stream_table(spark, location, feed, files_per_batch=files_per_batch), n_waves)
+    else:
+        for rows in waves(table, _ARRIVAL[feed], n_waves):
+            rows.write.mode("append").parquet(inbox)
+            yield stream_table(spark, inbox, feed)

@@ -35,9 +35,14 @@ SCHEMAS = {
 }
 
 
+def table_location(data_dir: str, name: str) -> str:
+    """Where the table `name` lies: `<data_dir>/<name>.parquet`, a file or a folder."""
+    return f"{require_text(data_dir, 'the data folder').rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, *, declared: bool = True) -> DataFrame:
-    """Open `<data_dir>/<name>.parquet`, a file or a folder, with its `declared` schema or its own."""
-    location = f"{require_text(data_dir, 'the data folder').rstrip('/')}/{name}.parquet"
+    """Open the table `name` with its `declared` schema or its own."""
+    location = table_location(data_dir, name)
     reader = spark.read.schema(SCHEMAS[name]) if declared else spark.read
     try:
         return reader.parquet(location)

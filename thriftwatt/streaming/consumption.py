@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from thriftwatt.functions.weeks import quarter_label
 from thriftwatt.operators import sobriety
+from thriftwatt.operators.spans import date_spans, within_spans
 from thriftwatt.storage.merged_table import MergedTable
 from thriftwatt.storage.stored_table import Progress, StoredTable
 from thriftwatt.streaming import running
@@ -34,7 +35,7 @@ class SoberWeeksStream:
 class NationalTotalsStream:
     """Keeps territory-wide totals in which each zone counts with its latest figure.
 
-    The totals of the quarters that a batch touches are summed again from the current figures. That
+    The totals of the dates that a batch spans are summed again from the current figures. That
     withdraws a superseded figure without the drift that subtracting doubles would build up.
     """
 
@@ -61,7 +62,9 @@ class NationalTotalsStream:
         return self.totals.read()
 
     def _take_in(self, figures: DataFrame, progress: Progress) -> None:
-        touched = self.figures.rows_by_part(figures)
+        spans = date_spans(figures, part=self.figures.part)
+        touched, affected = {span.part: span.n_rows for span in spans}, within_spans(spans)
         self.figures.merge(figures, progress=progress, rows_by_part=touched)
-        totals = sobriety.national_totals(self.figures.read(touched))
+        summed_again = sobriety.national_totals(self.figures.read(touched).where(affected))
+        totals = self.totals.read(touched).where(~affected).unionByName(summed_again)
         self.totals.replace(totals, part=self.figures.part, only=touched, progress=progress)
