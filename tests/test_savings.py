@@ -39,6 +39,11 @@ def test_a_rolling_ratio_does_not_reach_back_to_make_up_for_a_gap(spark):
     assert_rows(ratios, [(sunday(0), 1, 2.0), (sunday(1), 2, 1.5), (sunday(4), 2, 0.8)])
 
 
+def test_a_zone_that_falls_silent_is_not_credited_as_a_saving(spark):
+    rows = figures(spark, [(1, sunday(0), 10), (1, sunday(52), 8), (2, sunday(0), 30), (3, sunday(52), 5)])
+    assert_rows(series.change_bridge(rows), [(SEGMENT, sunday(52), 40.0, 5.0, -30.0, 0.0, -2.0, 13.0)])
+
+
 def test_a_mistyped_week_is_not_taken_for_the_onset(spark):
     onset = series.onsets(weekly(spark, *[10] * 14, 1000, *[10] * 15, *[7] * 20))
     assert_rows(onset, [(1, SEGMENT, 50, sunday(30), (29 + 1.5) / 30, 0.7)])

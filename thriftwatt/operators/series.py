@@ -65,6 +65,37 @@ def year_over_year(figures: DataFrame) -> DataFrame:
     )
 
 
+def change_bridge(figures: DataFrame) -> DataFrame:
+    """Per segment and date, the four steps that lead from the total of 52 weeks before to today's.
+
+    Each figure is also listed under its date a year on, which pairs the two years without a join.
+    """
+    sides = {"now": 0, "prior": _YEAR_OF_WEEKS}
+    measures = [
+        F.max(F.when(F.col("days_on") == days_on, F.col(f"conso_{measure}"))).alias(f"{side}_{measure}")
+        for side, days_on in sides.items()
+        for measure in ("tr", "tn")
+    ]
+    steps = {
+        "zones_joined": F.expr("if(prior_tr IS NULL, now_tr, 0)"),
+        "zones_left": F.expr("if(now_tr IS NULL, -prior_tr, 0)"),
+        "normal_change": F.expr("now_tn - prior_tn"),
+        "excess_change": F.expr("(now_tr - now_tn) - (prior_tr - prior_tn)"),
+    }
+    return (
+        figures.withColumn("days_on", F.explode(F.lit(list(sides.values()))))
+        .groupBy(*SERIES_KEY, F.date_add("date_fin", "days_on").alias("date_fin"))
+        .agg(*measures)
+        .groupBy("segment", "date_fin")
+        .agg(
+            F.sum("prior_tr").alias("prior_tr"),
+            *(F.round(F.zeroifnull(F.sum(step)), 3).alias(name) for name, step in steps.items()),
+            F.sum("now_tr").alias("conso_tr"),
+        )
+        .where("prior_tr IS NOT NULL AND conso_tr IS NOT NULL")
+    )
+
+
 def missing_weeks(segment_weeks: DataFrame) -> DataFrame:
     """The weeks within each series that have no row (`absent`) or no complete one (`null_measure`)."""
     weeks = (

@@ -150,6 +150,16 @@ def year_over_year_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.year_over_year(_figures(spark, data_dir))
 
 
+def consumption_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain a week's change from 364 days earlier, so that zones falling silent do not pass for savings.
+
+    One row per segment and date with figures at both dates. Four steps, each to the kWh, lead from the
+    total `prior_tr` to `conso_tr`: `zones_joined` and `zones_left` for the zones present at only one date,
+    and for the others `normal_change` and `excess_change`, which is negative if they saved more.
+    """
+    return series.change_bridge(_figures(spark, data_dir))
+
+
 def sobriety_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when each zone's and segment's habits changed, and by how much.
 

@@ -81,6 +81,18 @@ FROM figures f JOIN figures p ON p.zone_id = f.zone_id AND p.segment = f.segment
 GROUP BY f.segment, f.date_fin
 """
 
+CONSUMPTION_CHANGE_BRIDGE = f"""
+WITH {CURRENT_FIGURES}, year_before AS (SELECT * REPLACE (date_fin + 364 AS date_fin) FROM figures)
+SELECT segment, date_fin, sum(p.conso_tr) AS prior_tr,
+       round(coalesce(sum(f.conso_tr) FILTER (p.conso_tr IS NULL), 0), 3) AS zones_joined,
+       round(coalesce(-sum(p.conso_tr) FILTER (f.conso_tr IS NULL), 0), 3) AS zones_left,
+       round(coalesce(sum(f.conso_tn - p.conso_tn), 0), 3) AS normal_change,
+       round(coalesce(sum((f.conso_tr - f.conso_tn) - (p.conso_tr - p.conso_tn)), 0), 3) AS excess_change,
+       sum(f.conso_tr) AS conso_tr
+FROM figures f FULL JOIN year_before p USING (zone_id, segment, date_fin)
+GROUP BY segment, date_fin HAVING count(f.conso_tr) > 0 AND count(p.conso_tr) > 0
+"""
+
 SOBRIETY_ONSET = f"""
 WITH {CURRENT_FIGURES},
     ratios AS (SELECT *, least(1.5, greatest(0.5, conso_tr / conso_tn)) AS r FROM figures WHERE conso_tn > 0),
