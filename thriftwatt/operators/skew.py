@@ -26,15 +26,16 @@ class Lookup:
     fits_broadcast: bool
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Lookup":
+    def of(cls, rows: DataFrame, *, share: float = 1.0) -> "Lookup":
         """Checkpoint `rows` and measure them in the same pass.
 
         Spark sizes an aggregate by its input, so it would shuffle terabytes of facts before
-        finding out that the weekly weather beside them is a few megabytes.
+        finding out that the weekly weather beside them is a few megabytes. A job that holds
+        several lookups at once gives each a `share` of the broadcast limit.
         """
         row_bytes = sum((_bytes(field) for field in rows.schema), F.lit(32).cast("bigint"))
         stored, size = checkpoint_with(rows, n_bytes=F.sum(row_bytes))
-        return cls(stored, (size["n_bytes"] or 0) <= max_broadcast_bytes(rows.sparkSession))
+        return cls(stored, (size["n_bytes"] or 0) <= share * max_broadcast_bytes(rows.sparkSession))
 
     def select(self, *columns: Column | str) -> "Lookup":
         """Some of the columns, perhaps renamed, which weigh no more than all of them."""
