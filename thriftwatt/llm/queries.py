@@ -6,19 +6,25 @@ toxic), benchmark (item_id, text) and pages (page_id, url, html).
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thriftwatt.errors import require_text
 from thriftwatt.llm.decontamination import contamination
+from thriftwatt.llm.html_extraction import extract_main_text, fit_extractor, label_by_markup
+from thriftwatt.llm.jaccard_join import near_duplicates
+from thriftwatt.llm.licenses import scan_licenses
+from thriftwatt.llm.line_dedup import remove_duplicate_lines
 from thriftwatt.llm.packing import pack_pieces
 from thriftwatt.llm.positional_index import PositionalIndex
 from thriftwatt.llm.quality import judge_documents
 from thriftwatt.llm.substring_dedup import remove_repeated_passages
 from thriftwatt.llm.tokens import token_pieces
+from thriftwatt.llm.toxicity import fit_toxicity, score_toxicity
 from thriftwatt.llm.url_filter import judge_urls
 from thriftwatt.sources.tables import read_table
 
+TOXIC_FROM = 0.3
 # Host, path and verdict.
 URL_RULES = (
     ("org", "/", "allow"),
@@ -39,12 +45,32 @@ def default_tokenizer() -> str:
     return os.path.join(require_text(os.environ.get("TOKENIZER_DIR"), "TOKENIZER_DIR"), "byte_bpe_50k.json")
 
 
+def is_held_out() -> Column:
+    """Whether a `doc_id` is in the quarter whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from."""
+    return corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens: each piece's place, and a checksum of its ids."""
     pieces = token_pieces(corpus_table(spark, data_dir, "documents"), tokenizer_file or default_tokenizer())
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document the least id that it reaches through texts sharing 75% of their five-word shingles."""
+    return near_duplicates(corpus_table(spark, data_dir, "documents")).classes
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that equal an earlier one, or are one edit from it."""
+    return remove_duplicate_lines(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in ten-word passages of the benchmark, and digest the items' ids."""
     index = PositionalIndex.build(corpus_table(spark, data_dir, "documents"))
@@ -58,6 +84,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that has seen no held-out label, and call it toxic from `TOXIC_FROM`."""
+    docs = corpus_table(spark, data_dir, "documents")
+    scores = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by `URL_RULES`. A page that no rule fits is allowed."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
@@ -65,6 +99,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(corpus_table(spark, data_dir, "pages"), rules)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract each page's main text, with a model learnt from the pages that mark their own."""
+    pages = corpus_table(spark, data_dir, "pages")
+    texts = extract_main_text(pages, fit_extractor(label_by_markup(pages)))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document, and keep those that pass the rules and come from a source that mostly does."""
     judged = judge_documents(corpus_table(spark, data_dir, "documents"))
@@ -72,6 +113,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *signals, "base_failed", "kept", "host", "host_failure_rate")
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licences that each document states, with their strictest category and the sentences behind them."""
+    return scan_licenses(corpus_table(spark, data_dir, "documents"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all passages of 35 words that occur twice: each document's counts, and a digest of the words left."""
     cleaned = remove_repeated_passages(corpus_table(spark, data_dir, "documents"))
