@@ -10,9 +10,19 @@ from thriftwatt.operators.skew import Lookup, join_lookup
 _BROADCAST_SHARE = 0.25
 
 
-def look_up(rows: DataFrame, findings: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+def per_core(findings: DataFrame) -> DataFrame:
+    """At most one partition per core. Shuffles are sized for the texts, and would leave findings in tiny files."""
+    return findings.coalesce(findings.sparkSession.sparkContext.defaultParallelism)
+
+
+def weighed(findings: DataFrame) -> Lookup:
+    """`findings`, computed into the shared folder and measured."""
+    return Lookup.of(per_core(findings), share=_BROADCAST_SHARE)
+
+
+def look_up(rows: DataFrame, findings: DataFrame | Lookup, *keys: str, how: str = "inner") -> DataFrame:
     """Join `findings` with few rows per key: by broadcast if measured to be small, else by a salted shuffle."""
-    return join_lookup(rows, Lookup.of(findings, share=_BROADCAST_SHARE), keys, how)
+    return join_lookup(rows, findings if isinstance(findings, Lookup) else weighed(findings), keys, how)
 
 
 def boxed(docs: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thriftwatt.limits import shuffle_tasks
 from thriftwatt.llm.arrays import pack, runs, stable_order, unpack
 from thriftwatt.llm.tasks import Columns, map_groups
 
@@ -41,7 +40,7 @@ class Shards:
     @classmethod
     def holding(cls, spark: SparkSession, n_entries: int, *dtypes: DTypeLike) -> "Shards":
         """Enough shards for each to fit into a task: their number grows with the corpus, their size does not."""
-        return cls(max(math.ceil(n_entries / entries_per_task(spark)), shuffle_tasks(spark)), dtypes)
+        return cls(max(math.ceil(n_entries / entries_per_task(spark)), spark.sparkContext.defaultParallelism), dtypes)
 
     def parcels(self, hashes: np.ndarray, *columns: np.ndarray) -> Columns:
         """Within a task, pack entries as rows of `PARCELS`. The upper half of its hash picks an entry's shard."""

@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 
 from thriftwatt.errors import require_positive
 from thriftwatt.llm.arrays import lists, ranges, runs, scrambled
-from thriftwatt.llm.corpus import look_up, texts_by_id
+from thriftwatt.llm.corpus import look_up, texts_by_id, weighed
 from thriftwatt.llm.parcels import PARCELS, Shards
 from thriftwatt.llm.tasks import Columns, map_texts
 from thriftwatt.llm.words import Words
-from thriftwatt.storage.workspace import checkpoint_with
 
 # A document's chosen windows, as runs: the first word of a run's first window, and its number of windows.
 _WINDOW_RUNS = "doc_id bigint, firsts array<int>, lengths array<int>"
@@ -45,11 +44,9 @@ def remove_repeated_passages(
     """
     require_positive(window=window, sketch_depth=sketch_depth, cells_per_window=cells_per_window)
     texts = texts_by_id(docs)
-    suspects, size = checkpoint_with(
-        estimated_repeats(texts, window, sketch_depth, cells_per_window),
-        n_windows=F.sum(F.aggregate("lengths", F.lit(0), lambda total, length: total + length)),
-    )
-    shards = Shards.holding(docs.sparkSession, size["n_windows"] or 0, *_ENTRY, np.uint64, np.uint64)
+    suspects = weighed(estimated_repeats(texts, window, sketch_depth, cells_per_window))
+    n_suspects = suspects.rows.selectExpr("explode(lengths)").groupBy().sum().first()[0]
+    shards = Shards.holding(docs.sparkSession, n_suspects or 0, *_ENTRY, np.uint64, np.uint64)
     parcels = map_texts(look_up(texts, suspects, "doc_id"), partial(_fingerprint_suspects, shards, window), PARCELS)
     repeats = _repeated_windows(shards, parcels, _exact_counts)
     return map_texts(look_up(texts, repeats, "doc_id", how="left"), partial(_cut, window), _RESULT)

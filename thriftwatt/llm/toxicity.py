@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from thriftwatt.errors import require_positive
 from thriftwatt.llm.arrays import offsets
-from thriftwatt.llm.corpus import look_up, texts_by_id
+from thriftwatt.llm.corpus import look_up, per_core, texts_by_id
 from thriftwatt.llm.linear_models import fit_sigmoid, fit_svm, sigmoid
 from thriftwatt.llm.sentences import Sentences
 from thriftwatt.llm.string_kernel import Landmarks, SubsequenceKernel
@@ -92,7 +92,7 @@ def fit_toxicity(
     """
     require_positive(max_texts_per_label=max_texts_per_label, n_landmarks=n_landmarks, cost=cost)
     sample, n_labelled = _sample(texts_by_id(docs), labels, max_texts_per_label)
-    sample, drawn = checkpoint_with(sample, toxic=F.count_if("toxic"), clean=F.count_if(~F.col("toxic")))
+    sample, drawn = _counted(sample)
     cues = _cues(sample, drawn["toxic"], drawn["clean"])
     examples = sorted(map_texts(sample, partial(_label_sentences, cues), _EXAMPLES).collect())
     if len({example.toxic for example in examples}) < 2:
@@ -105,21 +105,25 @@ def fit_toxicity(
 
     scored = map_texts(sample, partial(_text_margins, machine), "toxic boolean, margin double")
     is_toxic, margins = map(np.array, zip(*sorted(scored.where(F.col("margin") > -math.inf).collect())))
-    weights = np.where(is_toxic, n_labelled[True] / drawn["toxic"], n_labelled[False] / drawn["clean"])
+    weights = np.where(is_toxic, n_labelled["toxic"] / drawn["toxic"], n_labelled["clean"] / drawn["clean"])
     slope, intercept = fit_sigmoid(margins, is_toxic, weights)
     return ToxicityModel(machine.landmarks, slope * machine.coefficients, slope * machine.bias + intercept)
 
 
-def _sample(texts: DataFrame, labels: DataFrame, max_texts: int) -> tuple[DataFrame, dict[bool, int]]:
+def _sample(texts: DataFrame, labels: DataFrame, max_texts: int) -> tuple[DataFrame, dict[str, int]]:
     """A bounded draw of labelled texts, and how many of each kind there were to draw from."""
     label = F.col("toxic").try_cast("int")
     marked = labels.where(label.isin(0, 1)).groupBy("doc_id").agg((F.max(label) == 1).alias("toxic"))
     present = marked.join(texts.select("doc_id"), "doc_id", "left_semi")
-    present, counts = checkpoint_with(present, toxic=F.count_if("toxic"), clean=F.count_if(~F.col("toxic")))
+    present, counts = _counted(present)
     toxic, clean = (present.where(kind).orderBy(F.xxhash64("doc_id")).limit(max_texts) for kind in ("toxic", "NOT toxic"))
     drawn = look_up(texts, toxic.union(clean), "doc_id")
     sample = drawn.groupBy(F.make_valid_utf8("text").alias("text")).agg(F.max("toxic").alias("toxic"))
-    return sample, {True: counts["toxic"], False: counts["clean"]}
+    return sample, counts
+
+
+def _counted(labelled: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    return checkpoint_with(per_core(labelled), toxic=F.count_if("toxic"), clean=F.count_if(~F.col("toxic")))
 
 
 def _cues(sample: DataFrame, n_toxic: int, n_clean: int) -> dict[str, float]:
