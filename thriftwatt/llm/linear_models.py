@@ -3,6 +3,7 @@
 import numpy as np
 
 _MAX_STEPS = 60
+_RIDGE = 0.05
 
 
 def fit_svm(features: np.ndarray, is_positive: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
@@ -27,22 +28,25 @@ def fit_svm(features: np.ndarray, is_positive: np.ndarray, cost: float) -> tuple
     return weights[:-1], float(weights[-1])
 
 
-def fit_sigmoid(margins: np.ndarray, is_positive: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Platt scaling: the slope and the intercept that turn a margin into log odds."""
+def fit_logistic(features: np.ndarray, is_positive: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
+    """The slopes and the intercept that turn features into log odds. Platt's softened targets keep them finite."""
     n_positive, n_negative = weights[is_positive].sum(), weights[~is_positive].sum()
     targets = np.where(is_positive, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
-    design = np.column_stack((margins, np.ones(len(margins))))
+    # Centred, a feature that never varied gets no slope.
+    centre = features.mean(axis=0)
+    design = np.column_stack((features - centre, np.ones(len(features))))
 
     def loss(line: np.ndarray) -> float:
-        return weights @ (np.logaddexp(0, design @ line) - targets * (design @ line))
+        return weights @ (np.logaddexp(0, design @ line) - targets * (design @ line)) + _RIDGE * line @ line / 2
 
-    line = np.zeros(2)
+    line = np.zeros(design.shape[1])
     for _ in range(_MAX_STEPS):
         chances = sigmoid(design @ line)
-        curvature = (design.T * (weights * chances * (1 - chances))) @ design + 1e-9 * np.eye(2)
-        if not _advance(line, np.linalg.solve(curvature, (weights * (chances - targets)) @ design), loss):
+        gradient = (weights * (chances - targets)) @ design + _RIDGE * line
+        curvature = (design.T * (weights * chances * (1 - chances))) @ design + _RIDGE * np.eye(len(line))
+        if not _advance(line, np.linalg.solve(curvature, gradient), loss):
             break
-    return float(line[0]), float(line[1])
+    return line[:-1], float(line[-1] - centre @ line[:-1])
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -2,20 +2,20 @@
 
 The kernel between two sentences is the sum of the `SubsequenceKernel` over their pairs of words, so an
 insult still counts with letters put in or left out. In Nyström coordinates the machine is linear, and a
-sentence's margin is a sum over its words, each of which is worked out only once. A text is as toxic as
-its worst sentence, however long it is.
+sentence's margin is a sum over its words, each of which is worked out only once. A text's score follows
+from the margins of its worst few sentences, however long it is.
 
 A label may be that of a sentence or of a longer text. All sentences of a clean text are clean. In a toxic
-text, those with the letter groups that are most typical of toxic texts are taken to be the toxic ones.
+text, those with the stems and words that are most typical of toxic texts are taken to be the toxic ones.
 """
 
 import math
 import random
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import partial
-from itertools import filterfalse
+from itertools import filterfalse, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,23 +26,28 @@ from pyspark.sql import functions as F
 from thriftwatt.errors import require_positive
 from thriftwatt.llm.arrays import offsets
 from thriftwatt.llm.corpus import look_up, per_core, texts_by_id
-from thriftwatt.llm.linear_models import fit_sigmoid, fit_svm, sigmoid
+from thriftwatt.llm.linear_models import fit_logistic, fit_svm, sigmoid
 from thriftwatt.llm.sentences import Sentences
 from thriftwatt.llm.string_kernel import Landmarks, SubsequenceKernel
 from thriftwatt.llm.tasks import Columns, map_texts
 from thriftwatt.storage.workspace import checkpoint_with
 
 _EXAMPLES = "toxic boolean, words array<string>, cue string"
-_CUE_LENGTH = 4
+_SHORTEST_STEM = 3
+# A cue is expected to make a text this many times likelier to be toxic.
+_CUE_ODDS = 50
 _MAX_CUES = 20_000
-_SENTENCES_PER_TEXT = 2
+_SENTENCES_PER_TEXT = {True: 4, False: 2}
+_N_WORST = 3
+_SURE_MARGIN = 3
+_MANY_SENTENCES = 128
 _SENTENCES_AT_ONCE = 1000
 _MAX_REMEMBERED_WORDS = 600_000
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """A sentence's log odds of being toxic: `bias`, plus each word's likeness to the landmarks times `coefficients`."""
+class SentenceMachine:
+    """A sentence's margin is `bias`, plus each word's likeness to the landmarks times `coefficients`."""
 
     landmarks: Landmarks
     coefficients: np.ndarray
@@ -59,9 +64,31 @@ class ToxicityModel:
         return np.fromiter(map(self._known.__getitem__, words), float, len(words))
 
     def sentence_margins(self, sentences: Sentences) -> np.ndarray:
-        """The log odds of each sentence."""
+        """The margin of each sentence: above 0 if it looks toxic."""
         return sentences.per_sentence(np.add, self.word_margins(sentences.vocabulary)) + self.bias
 
+    def evidence(self, sentences: Sentences) -> np.ndarray:
+        """For each text, how far its worst sentences lie beyond the clean edge of the margin, and its length.
+
+        One doubtful sentence means less among many. The length stops counting early, so padding hides nothing.
+        """
+        worst = sentences.greatest_per_text(np.minimum(self.sentence_margins(sentences), _SURE_MARGIN) + 1, _N_WORST)
+        return np.column_stack((worst, np.log1p(np.minimum(np.diff(sentences.bounds), _MANY_SENTENCES))))
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A text's log odds of being toxic are `intercept`, plus the machine's `evidence` times `slopes`."""
+
+    machine: SentenceMachine
+    slopes: np.ndarray
+    intercept: float
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """The chance that each text is toxic; 0 for one without words."""
+        sentences = Sentences(texts)
+        return sigmoid(self.machine.evidence(sentences) @ self.slopes + self.intercept) * (np.diff(sentences.bounds) > 0)
+
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's doc_id and score, the chance from 0 to 1 that its whole text is toxic.
@@ -70,7 +97,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     returned, other columns are ignored, and no rows give no rows.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(replace(model))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
     return map_texts(rows, partial(_score, shared), "doc_id bigint, score double")
 
 
@@ -85,7 +112,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of `docs` that `labels` (doc_id, toxic) marks 0 or 1.
 
-    At most `max_texts_per_label` of each kind are drawn, by a hash of their id, and only three
+    At most `max_texts_per_label` of each kind are drawn, by a hash of their id, and only four
     sentences of each are fetched for the fit. Other labels, null included, are ignored. Equal texts
     count once, and as toxic if any of their labels says so. Without examples of both kinds nothing can
     be learnt, and the model scores every text 0.
@@ -96,18 +123,18 @@ def fit_toxicity(
     cues = _cues(sample, drawn["toxic"], drawn["clean"])
     examples = sorted(map_texts(sample, partial(_label_sentences, cues), _EXAMPLES).collect())
     if len({example.toxic for example in examples}) < 2:
-        return ToxicityModel(Landmarks(kernel, []), np.zeros(0), -math.inf)
+        blind = SentenceMachine(Landmarks(kernel, []), np.zeros(0), -1)
+        return ToxicityModel(blind, np.zeros(_N_WORST + 1), -math.inf)
 
     # A first machine shows which clean sentences look toxic, and the second learns from those too.
     first = _fit(examples, kernel, n_landmarks, cost)
     examples += sorted(map_texts(sample.where("NOT toxic"), partial(_worst_sentences, first), _EXAMPLES).collect())
     machine = _fit(examples, kernel, n_landmarks, cost)
 
-    scored = map_texts(sample, partial(_text_margins, machine), "toxic boolean, margin double")
-    is_toxic, margins = map(np.array, zip(*sorted(scored.where(F.col("margin") > -math.inf).collect())))
+    weighed = map_texts(sample, partial(_evidence, machine), "toxic boolean, evidence array<double>")
+    is_toxic, evidence = map(np.array, zip(*sorted(weighed.collect())))
     weights = np.where(is_toxic, n_labelled["toxic"] / drawn["toxic"], n_labelled["clean"] / drawn["clean"])
-    slope, intercept = fit_sigmoid(margins, is_toxic, weights)
-    return ToxicityModel(machine.landmarks, slope * machine.coefficients, slope * machine.bias + intercept)
+    return ToxicityModel(machine, *fit_logistic(evidence, is_toxic, weights))
 
 
 def _sample(texts: DataFrame, labels: DataFrame, max_texts: int) -> tuple[DataFrame, dict[str, int]]:
@@ -127,44 +154,52 @@ def _counted(labelled: DataFrame) -> tuple[DataFrame, dict[str, int]]:
 
 
 def _cues(sample: DataFrame, n_toxic: int, n_clean: int) -> dict[str, float]:
-    """The letter groups most typical of toxic texts, and how many times likelier they are there."""
-    counts = map_texts(sample, _count_letter_groups, "letters string, toxic bigint, clean bigint")
-    lift = (F.sum("toxic") / (n_toxic + 1)) / ((F.sum("clean") + 0.5) / (n_clean + 1))
-    lifts = counts.groupBy("letters").agg(lift.alias("lift")).where("lift > 0")
-    return dict(lifts.orderBy(F.desc("lift"), "letters").limit(_MAX_CUES).collect())
+    """The stems most typical of toxic texts, and the log-likelihood ratio of their being nearly always toxic."""
+    counts = map_texts(sample, _count_stems, "stem string, toxic bigint, clean bigint")
+    usual = (n_toxic + 1) / (n_toxic + n_clean + 2)
+    typical = _CUE_ODDS * usual / (_CUE_ODDS * usual + 1 - usual)
+    strength = F.sum("toxic") * math.log(typical / usual) + F.sum("clean") * math.log((1 - typical) / (1 - usual))
+    cues = counts.groupBy("stem").agg(strength.alias("strength")).where("strength > 0")
+    return dict(cues.orderBy(F.desc("strength"), "stem").limit(_MAX_CUES).collect())
 
 
-def _letter_groups(word: str) -> list[str]:
-    marked = f"^{word}$"
-    return [marked[start : start + _CUE_LENGTH] for start in range(len(marked) - _CUE_LENGTH + 1)]
+def _stems(word: str) -> list[str]:
+    """The beginnings of a word, and the whole of it."""
+    return [*(word[:length] for length in range(_SHORTEST_STEM, len(word) + 1)), f"{word}$"]
 
 
-def _count_letter_groups(batch: pa.RecordBatch) -> Columns:
-    sentences, counts = Sentences(batch["text"]), {True: Counter(), False: Counter()}
+def _count_stems(batch: pa.RecordBatch) -> Columns:
+    """How many distinct words of the texts of each kind have each stem."""
+    sentences, words, stems = Sentences(batch["text"]), Counter(), {True: Counter(), False: Counter()}
     for toxic, first, stop in zip(batch["toxic"].to_pylist(), sentences.bounds, sentences.bounds[1:]):
-        counts[toxic].update({letters for word in sentences.words(first, stop) for letters in _letter_groups(word)})
-    seen = list(counts[True].keys() | counts[False].keys())
-    return seen, [counts[True][letters] for letters in seen], [counts[False][letters] for letters in seen]
+        words.update(zip(repeat(toxic), sentences.words(first, stop)))
+    for (toxic, word), n_texts in words.items():
+        for stem in _stems(word):
+            stems[toxic][stem] += n_texts
+    seen = list(stems[True].keys() | stems[False].keys())
+    return seen, [stems[True][stem] for stem in seen], [stems[False][stem] for stem in seen]
 
 
 def _label_sentences(cues: Mapping[str, float], batch: pa.RecordBatch) -> Columns:
-    """Give each text's label to its sentences with the strongest cues."""
+    """Give each text's label to its sentences with the strongest cues; in a toxic one, to none that is far weaker."""
     sentences = Sentences(batch["text"])
-    lifts = {word: max((cues.get(letters, 0.0) for letters in _letter_groups(word)), default=0.0) for word in sentences.vocabulary}
-    strengths = sentences.per_sentence(np.maximum, np.array(list(lifts.values())))
+    by_word = {word: max(map(cues.get, _stems(word), repeat(0.0))) for word in sentences.vocabulary}
+    strengths = sentences.per_sentence(np.maximum, np.array(list(by_word.values())))
     chosen = []
     for toxic, first, stop in zip(batch["toxic"].to_pylist(), sentences.bounds, sentences.bounds[1:]):
-        strongest = first + np.argsort(-strengths[first:stop], kind="stable")[:_SENTENCES_PER_TEXT]
-        chosen += [(toxic, number) for number in strongest if not toxic or 2 * strengths[number] > strengths[strongest[0]]]
-    return _examples(sentences, chosen, lifts)
+        strongest = first + np.argsort(-strengths[first:stop], kind="stable")[: _SENTENCES_PER_TEXT[toxic]]
+        if toxic:
+            strongest = strongest[2 * strengths[strongest] > strengths[strongest[:1]]]
+        chosen += zip(repeat(toxic), strongest)
+    return _examples(sentences, chosen, by_word)
 
 
-def _worst_sentences(model: ToxicityModel, batch: pa.RecordBatch) -> Columns:
+def _worst_sentences(machine: SentenceMachine, batch: pa.RecordBatch) -> Columns:
     sentences = Sentences(batch["text"])
-    margins = model.sentence_margins(sentences)
+    margins = machine.sentence_margins(sentences)
     spans = zip(batch["toxic"].to_pylist(), sentences.bounds, sentences.bounds[1:])
     chosen = [(toxic, first + np.argmax(margins[first:stop])) for toxic, first, stop in spans if first < stop]
-    return _examples(sentences, chosen, dict(zip(sentences.vocabulary, model.word_margins(sentences.vocabulary))))
+    return _examples(sentences, chosen, dict(zip(sentences.vocabulary, machine.word_margins(sentences.vocabulary))))
 
 
 def _examples(sentences: Sentences, chosen: list[tuple[bool, int]], weights: Mapping[str, float]) -> Columns:
@@ -173,7 +208,7 @@ def _examples(sentences: Sentences, chosen: list[tuple[bool, int]], weights: Map
     return [toxic for toxic, _ in chosen], words, [max(own, key=weights.__getitem__) for own in words]
 
 
-def _fit(examples: list[Row], kernel: SubsequenceKernel, n_landmarks: int, cost: float) -> ToxicityModel:
+def _fit(examples: list[Row], kernel: SubsequenceKernel, n_landmarks: int, cost: float) -> SentenceMachine:
     """Fit the machine. Its landmarks are the commonest toxic cues, and the clean words most easily taken for one."""
     toxic_cues, clean_cues = (Counter(row.cue for row in examples if row.toxic == kind) for kind in (True, False))
     chosen = toxic_cues.most_common(math.ceil(0.75 * n_landmarks))
@@ -186,7 +221,7 @@ def _fit(examples: list[Row], kernel: SubsequenceKernel, n_landmarks: int, cost:
     starts = range(0, len(sentences), _SENTENCES_AT_ONCE)
     features = np.concatenate([_embed(landmarks, sentences[start : start + _SENTENCES_AT_ONCE]) for start in starts])
     weights, bias = fit_svm(features, np.array([row.toxic for row in examples] + [True] * len(disguised)), cost)
-    return ToxicityModel(landmarks, landmarks.whitening @ weights, bias)
+    return SentenceMachine(landmarks, landmarks.whitening @ weights, bias)
 
 
 def _disguised(word: str, chance: random.Random) -> str:
@@ -202,11 +237,9 @@ def _embed(landmarks: Landmarks, sentences: list[list[str]]) -> np.ndarray:
     return np.array([coordinates[codes[start:end]].sum(axis=0) for start, end in zip(bounds, bounds[1:])])
 
 
-def _text_margins(model: ToxicityModel, batch: pa.RecordBatch) -> Columns:
-    sentences = Sentences(batch["text"])
-    return batch["toxic"], sentences.max_per_text(model.sentence_margins(sentences))
+def _evidence(machine: SentenceMachine, batch: pa.RecordBatch) -> Columns:
+    return batch["toxic"], list(machine.evidence(Sentences(batch["text"])))
 
 
 def _score(model: Broadcast, batch: pa.RecordBatch) -> Columns:
-    sentences = Sentences(batch["text"])
-    return batch["doc_id"], sigmoid(sentences.max_per_text(model.value.sentence_margins(sentences)))
+    return batch["doc_id"], model.value.scores(batch["text"])
