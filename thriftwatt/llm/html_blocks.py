@@ -71,6 +71,7 @@ def _bits(*names: str) -> int:
 
 
 _BY_TAG = {tag: BIT[trait] for trait, tags in _TAG_TRAITS.items() for tag in tags.split()}
+_BY_TAG |= dict.fromkeys(_UNSEEN, BIT["unseen"])
 _BY_NAME = {word: BIT[trait] for trait, words in _NAME_TRAITS.items() for word in words.split()}
 _HEADER = _bits("header", "named_header")
 _FURNITURE = _bits("nav", "aside", "header", "footer", "form", "form_label", *_NAME_TRAITS) - BIT["named_content"]
