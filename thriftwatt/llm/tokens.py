@@ -1,14 +1,17 @@
 """Turning documents into token ids, in pieces that fit a training sequence."""
 
+import json
 import re
-from functools import lru_cache, partial
+import unicodedata
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from thriftwatt.errors import require_positive
 from thriftwatt.llm.corpus import texts_by_id
@@ -16,11 +19,10 @@ from thriftwatt.llm.tasks import Columns, map_texts
 
 _ID = np.dtype("<u4")
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-# The byte-level pre-tokenizer never joins a space to the visible character before it.
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
-_BYTE_LEVEL_SPACE = "Ġ"
-_MAX_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 256
+# How a byte-level pre-tokenizer splits text, and the bytes that its vocabulary spells as themselves.
+_SPLIT = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_VISIBLE_BYTES = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
+_LONG_RUN = 2000
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, *, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
@@ -32,67 +34,81 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, max_tokens: int = 2048
     `tokenizer_file` is a `tokenizers` JSON file, which only the submitting machine needs to have.
     """
     require_positive(max_tokens=max_tokens)
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    return map_texts(texts_by_id(docs), partial(_pieces, definition, max_tokens, end_id), _PIECES)
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
+    return map_texts(texts_by_id(docs), partial(_pieces, encoder, max_tokens, end_id), _PIECES)
 
 
 class Encoder:
-    """Gives exactly the tokenizer's ids, but asks a byte-level one only about words it has not met."""
+    """Gives the ids of a `tokenizers` definition, without special tokens.
+
+    A plain byte-level BPE is run by `tiktoken`, which makes the same merges several times faster. The
+    definition's own engine takes any other model, and the texts on which the two might not agree.
+    """
 
     def __init__(self, definition: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        self._definition = definition
+        self._ranks = _merge_ranks(definition)
+        self._added = [token["content"] for token in json.loads(definition)["added_tokens"]]
+        # The engines may know different versions of Unicode, and so of what is a letter. Emoji never are.
+        settled = "".join(chr(code) for code in range(0x10000) if unicodedata.ucd_3_2_0.category(chr(code)) != "Cn")
+        self._recent = re.compile(f"[^{re.escape(settled)}\U0001f300-\U0001faff]")
+
+    def encode(self, text: str) -> bytes:
+        """The ids of `text` as little-endian unsigned 32-bit integers."""
+        if self._ranks and self._is_ordinary(text):
+            return self._fast.encode_to_numpy(text, disallowed_special=()).astype(_ID, copy=False).tobytes()
+        return np.array(self._own.encode(text, add_special_tokens=False).ids, _ID).tobytes()
+
+    def _is_ordinary(self, text: str) -> bool:
+        """Without added tokens, recent characters, or runs so long that the faster engine would choke."""
+        stretches = (text[start : start + _LONG_RUN] for start in range(0, len(text) - _LONG_RUN, _LONG_RUN))
+        return (
+            not any(token in text for token in self._added)
+            and (text.isascii() or not self._recent.search(text))
+            and all(" " in stretch and not stretch.isspace() for stretch in stretches)
+        )
+
+    @cached_property
+    def _fast(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=self._ranks, special_tokens={})
+
+    @cached_property
+    def _own(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
-        added = tokenizer.get_added_tokens_decoder().values()
-        self._splits_at_spaces = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.lstrip or token.rstrip or {" ", _BYTE_LEVEL_SPACE} & {*token.content} for token in added)
-        )
-        vocabulary = tokenizer.get_vocab()
-        self._spaces = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._spaces[list(vocabulary.values())] = [token.count(_BYTE_LEVEL_SPACE) for token in vocabulary]
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, without special tokens, as little-endian unsigned 32-bit integers."""
-        if not self._splits_at_spaces:
-            return [self._ids(text).tobytes() for text in texts]
-        # The words met first are the common ones, so the latest make room.
-        while len(self._known) > _MAX_REMEMBERED_WORDS:
-            self._known.popitem()
-        return [self._by_word(*_SPACE_AFTER_WORD.split(text)) for text in texts]
-
-    def _by_word(self, first: str, *words: str) -> bytes:
-        new = list(set(words).difference(self._known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        return self._ids(first).tobytes() + b"".join(map(self._known.__getitem__, words))
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode `words` as one text, and tell their ids apart by counting the spaces that tokens hold."""
-        ids = self._ids(" " + " ".join(words))
-        spaces_before = np.cumsum([0, *(word.count(" ") + 1 for word in words)])
-        cuts = (np.searchsorted(np.cumsum(self._spaces[ids]), spaces_before, side="right") * _ID.itemsize).tolist()
-        encoded = ids.tobytes()
-        self._known.update(zip(words, [encoded[start:end] for start, end in zip(cuts, cuts[1:])]))
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _ID)
-
-
-_encoder = lru_cache(maxsize=1)(Encoder)
-
-
-def _pieces(definition: Broadcast, max_tokens: int, end_id: int, batch: pa.RecordBatch) -> Columns:
-    encoded = _encoder(definition.value).encode(batch["text"].fill_null("").to_pylist())
+        return tokenizer
+
+
+def _merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """Each token's bytes and id, if joining the neighbours with the least id is the same as following the merges.
+
+    That is so if ids rise in the order of the merges, and the merges make every token from its own bytes.
+    """
+    tokenizer = Tokenizer.from_str(definition)
+    parts = json.loads(tokenizer.to_str())
+    model, splitter = parts["model"], parts["pre_tokenizer"] or {}
+    is_plain = (
+        (model["type"], splitter.get("type"), parts["normalizer"]) == ("BPE", "ByteLevel", None)
+        and (splitter["use_regex"], splitter["add_prefix_space"]) == (True, False)
+        and not any(model[option] for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+    )
+    if not is_plain:
+        return None
+    invisible = sorted(set(range(256)).difference(_VISIBLE_BYTES))
+    byte_of = {chr(byte): byte for byte in _VISIBLE_BYTES} | {chr(256 + n): byte for n, byte in enumerate(invisible)}
+    merged, ids = ["".join(pair) for pair in model["merges"]], model["vocab"]
+    in_order = all(ids[earlier] < ids[later] for earlier, later in zip(merged, merged[1:]))
+    if in_order and byte_of.keys() <= ids.keys() and all(len(tokenizer.model.tokenize(token)) == 1 for token in merged):
+        return {bytes(map(byte_of.__getitem__, token)): ids[token] for token in [*byte_of, *merged]}
+    return None
+
+
+def _pieces(encoder: Broadcast, max_tokens: int, end_id: int, batch: pa.RecordBatch) -> Columns:
     ending = np.array([end_id], _ID).tobytes()
     rows = []
-    for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
-        ids += ending
+    for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].fill_null("").to_pylist()):
+        ids = encoder.value.encode(text) + ending
         n_tokens, start = len(ids) // _ID.itemsize, 0
         for piece, end in enumerate(range((n_tokens - 1) % max_tokens + 1, n_tokens + 1, max_tokens)):
             rows.append((doc_id, piece, start, end - start, ids[start * _ID.itemsize : end * _ID.itemsize]))
