@@ -34,13 +34,16 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<struct<segment:string,counted_on:date,n_customers:int>>": pa.list_(
+        pa.struct({"segment": pa.string(), "counted_on": pa.date32(), "n_customers": pa.int32()})
+    ),
 }
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     """Rows under a schema given as DDL or as the name of one of the study's tables."""
-    fields = [field.split() for field in SCHEMAS.get(schema, schema).split(",")]
+    fields = [field.split() for field in SCHEMAS.get(schema, schema).split(", ")]
     columns = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
     return pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], columns)
 
@@ -73,11 +76,10 @@ def write_files(folder: Path, files: dict[str, str]) -> str:
 
 
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
-    """What DuckDB finds for `sql` over the study's tables."""
+    """What DuckDB finds for `sql` over the tables in `data_dir`."""
     with duckdb.connect() as connection:
-        for name in (name for name in SCHEMAS if name in sql):
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in (path for path in Path(data_dir).glob("*.parquet") if path.stem in sql):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).fetchall()
 
 
