@@ -10,7 +10,7 @@ text, those with the stems and words that are most typical of toxic texts are ta
 """
 
 import math
-import random
+import zlib
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -38,6 +38,7 @@ _SHORTEST_STEM = 3
 _CUE_ODDS = 50
 _MAX_CUES = 20_000
 _SENTENCES_PER_TEXT = {True: 4, False: 2}
+_DISGUISED_SHARE = 0.25
 _N_WORST = 3
 _SURE_MARGIN = 3
 _MANY_SENTENCES = 128
@@ -107,7 +108,7 @@ def fit_toxicity(
     *,
     max_texts_per_label: int = 4000,
     n_landmarks: int = 256,
-    cost: float = 2.0,
+    cost: float = 1.0,
     kernel: SubsequenceKernel = SubsequenceKernel(),
 ) -> ToxicityModel:
     """Learn from the texts of `docs` that `labels` (doc_id, toxic) marks 0 or 1.
@@ -131,9 +132,9 @@ def fit_toxicity(
     examples += sorted(map_texts(sample.where("NOT toxic"), partial(_worst_sentences, first), _EXAMPLES).collect())
     machine = _fit(examples, kernel, n_landmarks, cost)
 
-    weighed = map_texts(sample, partial(_evidence, machine), "toxic boolean, evidence array<double>")
-    is_toxic, evidence = map(np.array, zip(*sorted(weighed.collect())))
-    weights = np.where(is_toxic, n_labelled["toxic"] / drawn["toxic"], n_labelled["clean"] / drawn["clean"])
+    weighed = map_texts(sample, partial(_evidence, machine), "toxic boolean, share double, evidence array<double>")
+    is_toxic, shares, evidence = map(np.array, zip(*sorted(weighed.collect())))
+    weights = shares * np.where(is_toxic, n_labelled["toxic"] / drawn["toxic"], n_labelled["clean"] / drawn["clean"])
     return ToxicityModel(machine, *fit_logistic(evidence, is_toxic, weights))
 
 
@@ -215,8 +216,8 @@ def _fit(examples: list[Row], kernel: SubsequenceKernel, n_landmarks: int, cost:
     chosen += clean_cues.most_common(n_landmarks - len(chosen))
     landmarks = Landmarks(kernel, sorted(dict(chosen)))
 
-    chance = random.Random(0)
-    disguised = [[_disguised(word, chance) if word == row.cue else word for word in row.words] for row in examples if row.toxic]
+    toxic = enumerate(row for row in examples if row.toxic)
+    disguised = [[_disguised(word, seed) if word == row.cue else word for word in row.words] for seed, row in toxic]
     sentences = [row.words for row in examples] + disguised
     starts = range(0, len(sentences), _SENTENCES_AT_ONCE)
     features = np.concatenate([_embed(landmarks, sentences[start : start + _SENTENCES_AT_ONCE]) for start in starts])
@@ -224,9 +225,9 @@ def _fit(examples: list[Row], kernel: SubsequenceKernel, n_landmarks: int, cost:
     return SentenceMachine(landmarks, landmarks.whitening @ weights, bias)
 
 
-def _disguised(word: str, chance: random.Random) -> str:
+def _disguised(word: str, seed: int) -> str:
     """`word` with a character put in. Learning from these too leaves room in the margin for such tricks."""
-    place = chance.randint(1, max(len(word) - 1, 1))
+    place = 1 + seed % max(len(word) - 1, 1)
     return f"{word[:place]}_{word[place:]}"
 
 
@@ -238,7 +239,13 @@ def _embed(landmarks: Landmarks, sentences: list[list[str]]) -> np.ndarray:
 
 
 def _evidence(machine: SentenceMachine, batch: pa.RecordBatch) -> Columns:
-    return batch["toxic"], list(machine.evidence(Sentences(batch["text"])))
+    """The machine is surer of the insults that it has learnt than of new ones, so a toxic text also counts disguised."""
+    is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+    disguised = Sentences(batch["text"].filter(batch["toxic"]))
+    disguised.vocabulary = [_disguised(word, zlib.crc32(word.encode())) for word in disguised.vocabulary]
+    evidence = [*machine.evidence(Sentences(batch["text"])), *machine.evidence(disguised)]
+    shares = np.append(1 - _DISGUISED_SHARE * is_toxic, _DISGUISED_SHARE * is_toxic[is_toxic])
+    return np.append(is_toxic, is_toxic[is_toxic]), shares, evidence
 
 
 def _score(model: Broadcast, batch: pa.RecordBatch) -> Columns:
