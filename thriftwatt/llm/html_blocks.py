@@ -75,8 +75,11 @@ _BY_TAG |= dict.fromkeys(_UNSEEN, BIT["unseen"])
 _BY_NAME = {word: BIT[trait] for trait, words in _NAME_TRAITS.items() for word in words.split()}
 _HEADER = _bits("header", "named_header")
 _FURNITURE = _bits("nav", "aside", "header", "footer", "form", "form_label", *_NAME_TRAITS) - BIT["named_content"]
+_MAY_WRAP = [BIT[name] for name in ("form", *_NAME_TRAITS) if BIT[name] & _FURNITURE]
 # A class such as `has-sidebar` or `tag-social` describes the page, not the element.
 _ABOUT_THE_PAGE = re.compile(r"(?<![\w-])(?:has|no|with|without|tag|category)[-_]\S+")
+# Beyond any code point, and perhaps beyond what Python will read as a number.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{40,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -109,7 +112,7 @@ def leaf_blocks(html: str | None) -> list[Block]:
     Broken markup is read as far as it goes. A line break counts as a space.
     """
     page = _Page()
-    page.feed(html or "")
+    page.feed(_ENDLESS_REFERENCE.sub("\ufffd", html or ""))
     page.close()
     core = page.core()
     in_flow = [traits for _, traits, _, _ in page.leaves if not traits & _FURNITURE]
@@ -183,6 +186,12 @@ class _Page(HTMLParser):
         self._end_block()
         for element in self._open:
             element.stop = len(self.leaves)
+        if wrapping := self._wrapping():
+            self.leaves = [(text, traits & ~wrapping, *rest) for text, traits, *rest in self.leaves]
+
+    def parse_marked_section(self, i, report=True):
+        """Browsers take `<![...>` for a comment, where the base class gives up."""
+        return self.parse_bogus_comment(i, report)
 
     def core(self) -> range:
         """The blocks of the container with the most running text, in which that of its children counts in part."""
@@ -196,6 +205,13 @@ class _Page(HTMLParser):
         best = max(weights, key=weights.__getitem__, default=self._open[0])
         return range(best.first, best.stop)
 
+    def _wrapping(self) -> int:
+        """The traits of a form or a layout class around the headline and most text, which is then no furniture."""
+        headlines = [traits for _, traits, *_ in self.leaves if traits & BIT["headline"]]
+        suspects = [bit for bit in _MAY_WRAP if headlines and headlines[-1] & bit]
+        lengths = [(len(text), traits) for text, traits, *_ in self.leaves] if suspects else []
+        return sum(bit for bit in suspects if sum(n if traits & bit else -2 * n for n, traits in lengths) > 0)
+
     def _inherit(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         traits = self._open[-1].traits | _BY_TAG.get(tag, 0)
         if tag in ("html", "body"):
