@@ -53,14 +53,11 @@ class Sentences:
         """Each sentence's sum or maximum of values given for the `vocabulary`, a word counting once."""
         return combine.reduceat(by_word[self._codes], self._starts[:-1])
 
-    def greatest_per_text(self, by_sentence: np.ndarray, count: int) -> np.ndarray:
-        """A row for each text with its `count` greatest positive values in falling order, filled up with 0."""
-        positive = by_sentence > 0
-        texts, values = owners(np.diff(self.bounds))[positive], by_sentence[positive]
-        values, ranks = values[np.lexsort((-values, texts))], ranges(0, runs(texts)[1])
-        greatest = np.zeros((len(self.bounds) - 1, count))
-        greatest[texts[ranks < count], ranks[ranks < count]] = values[ranks < count]
-        return greatest
+    def per_text(self, combine: np.ufunc, by_sentence: np.ndarray, start: float) -> np.ndarray:
+        """Each text's sum or maximum of `start` and the values of its sentences."""
+        combined = np.full(len(self.bounds) - 1, start)
+        combine.at(combined, owners(np.diff(self.bounds)), by_sentence)
+        return combined
 
 
 def _regular(texts: pa.Array) -> pa.Array:

@@ -3,7 +3,7 @@
 The kernel between two sentences is the sum of the `SubsequenceKernel` over their pairs of words, so an
 insult still counts with letters put in or left out. In Nyström coordinates the machine is linear, and a
 sentence's margin is a sum over its words, each of which is worked out only once. A text's score follows
-from the margins of its worst few sentences, however long it is.
+from its worst sentence and its number of offending words, however long it is.
 
 A label may be that of a sentence or of a longer text. All sentences of a clean text are clean. In a toxic
 text, those with the stems and words that are most typical of toxic texts are taken to be the toxic ones.
@@ -38,9 +38,9 @@ _SHORTEST_STEM = 3
 _CUE_ODDS = 50
 _MAX_CUES = 20_000
 _SENTENCES_PER_TEXT = {True: 4, False: 2}
-_DISGUISED_SHARE = 0.25
-_N_WORST = 3
+_DISGUISED_SHARE = 0.1
 _SURE_MARGIN = 3
+_MANY_OFFENDING = 4
 _MANY_SENTENCES = 128
 _SENTENCES_AT_ONCE = 1000
 _MAX_REMEMBERED_WORDS = 600_000
@@ -69,12 +69,20 @@ class SentenceMachine:
         return sentences.per_sentence(np.add, self.word_margins(sentences.vocabulary)) + self.bias
 
     def evidence(self, sentences: Sentences) -> np.ndarray:
-        """For each text, how far its worst sentences lie beyond the clean edge of the margin, and its length.
+        """For each text: the margin of its worst sentence, how many of its words offend alone, and its length.
 
-        One doubtful sentence means less among many. The length stops counting early, so padding hides nothing.
+        One doubtful word means less among many. The length stops counting early, so padding hides nothing.
         """
-        worst = sentences.greatest_per_text(np.minimum(self.sentence_margins(sentences), _SURE_MARGIN) + 1, _N_WORST)
-        return np.column_stack((worst, np.log1p(np.minimum(np.diff(sentences.bounds), _MANY_SENTENCES))))
+        by_word = self.word_margins(sentences.vocabulary)
+        margins = np.minimum(sentences.per_sentence(np.add, by_word) + self.bias, _SURE_MARGIN)
+        n_offending = sentences.per_sentence(np.add, np.clip(by_word + self.bias + 0.5, 0, 1))
+        return np.column_stack(
+            (
+                sentences.per_text(np.maximum, margins, -1.0),
+                np.minimum(sentences.per_text(np.add, n_offending, 0.0), _MANY_OFFENDING),
+                np.log1p(np.minimum(np.diff(sentences.bounds), _MANY_SENTENCES)),
+            )
+        )
 
 
 @dataclass(frozen=True)
@@ -88,7 +96,8 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic; 0 for one without words."""
         sentences = Sentences(texts)
-        return sigmoid(self.machine.evidence(sentences) @ self.slopes + self.intercept) * (np.diff(sentences.bounds) > 0)
+        has_words = np.diff(sentences.bounds) > 0
+        return sigmoid(self.machine.evidence(sentences) @ self.slopes + self.intercept) * has_words
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -125,7 +134,7 @@ def fit_toxicity(
     examples = sorted(map_texts(sample, partial(_label_sentences, cues), _EXAMPLES).collect())
     if len({example.toxic for example in examples}) < 2:
         blind = SentenceMachine(Landmarks(kernel, []), np.zeros(0), -1)
-        return ToxicityModel(blind, np.zeros(_N_WORST + 1), -math.inf)
+        return ToxicityModel(blind, np.zeros(3), -math.inf)
 
     # A first machine shows which clean sentences look toxic, and the second learns from those too.
     first = _fit(examples, kernel, n_landmarks, cost)
