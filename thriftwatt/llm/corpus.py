@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from thriftwatt.functions.names import named
 from thriftwatt.operators.skew import Lookup, join_lookup
+from thriftwatt.storage.workspace import checkpoint
 
 # An operator holds several lookups at once, in executors that also run Python.
 _BROADCAST_SHARE = 0.25
@@ -33,13 +34,16 @@ def boxed(docs: DataFrame) -> DataFrame:
 def one_per_id(docs: DataFrame) -> DataFrame:
     """One row for each `doc_id`: of rows that share it, that with the greatest text. Rows without an id go.
 
-    Only the ids are shuffled to find repeats, so a table without any stays where it is.
+    Only the ids are shuffled to find repeats, and then only the rows that have one.
     """
     docs = docs.where(F.col("doc_id").isNotNull())
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
         return docs
+    marked = look_up(boxed(docs), repeated, "doc_id", how="left")
     rank = F.struct(F.col("row.text"), F.col("row").cast("string"))
-    return boxed(docs).groupBy("doc_id").agg(F.max_by("row", rank).alias("row")).select("row.*")
+    winners = marked.where("count > 1").groupBy("doc_id").agg(F.max_by("row", rank).alias("row"))
+    return marked.where("count IS NULL").select("row.*").union(checkpoint(winners).select("row.*"))
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
