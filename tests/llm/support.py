@@ -47,9 +47,9 @@ def with_repeats(docs: DataFrame) -> DataFrame:
 
 def write_corpus(folder: Path, texts: Iterable[str | None] = (), **tables: Iterable[tuple]) -> str:
     """Write all `TABLES` to `folder`: the `texts` as documents, and the others empty unless rows are given."""
-    documents = [(number, text, "en", f"host{number % 3}", text and len(text) or 0) for number, text in enumerate(texts)]
+    tables["documents"] = [(n, text, "en", f"host{n % 3}", len(text or "")) for n, text in enumerate(texts)]
     for name, schema in TABLES.items():
-        pq.write_table(arrow_table(schema, ({"documents": documents} | tables).get(name, [])), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 

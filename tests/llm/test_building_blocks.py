@@ -50,7 +50,8 @@ def test_equal_entries_meet_in_one_shard_also_over_several_shuffles(spark):
 
 def test_tasks_see_long_texts_whole_but_few_at_a_time(spark):
     texts = spark.range(0, 4, numPartitions=1).selectExpr("repeat('x', 4000000) AS text")
-    assert_rows(map_texts(texts, lambda batch: [[len(batch)], [len(batch["text"][0].as_py())]], "n int, size int"), [(1, 4_000_000)] * 4)
+    seen = map_texts(texts, lambda batch: [[len(batch)], [len(batch["text"][0].as_py())]], "n int, size int")
+    assert_rows(seen, [(1, 4_000_000)] * 4)
 
 
 def test_a_long_chain_and_a_large_star_are_each_one_component_when_spread_over_tasks(spark):

@@ -43,7 +43,8 @@ def test_a_stored_index_answers_without_the_texts_and_no_match_spans_two_documen
     long_text = "la " * 700_000 + "What is two plus two"
     texts = ["so what IS", "two plus two", "Well: what is two-plus-two? Four.", long_text, *ODD_TEXTS[:3]]
     PositionalIndex.build(with_repeats(corpus(spark, texts)).coalesce(1), str(tmp_path))
-    items = [(10, "What is two plus two?"), (10, "What is two plus two?"), (9, "four"), (None, "well"), (3, None), (4, "?")]
-    found = contamination(PositionalIndex.open(spark, str(tmp_path)), frame(spark, "item_id bigint, text string", items))
+    items = [(10, "What is two plus two?")] * 2 + [(9, "four"), (None, "well"), (3, None), (4, "?")]
+    benchmark = frame(spark, "item_id bigint, text string", items)
+    found = contamination(PositionalIndex.open(spark, str(tmp_path)), benchmark)
     clean = [(doc_id, n_words, 0, [], False) for doc_id, n_words in {0: 3, 1: 3, 4: 0, 5: 0, 6: 0}.items()]
     assert_rows(found, [*clean, (2, 7, 7, ["", "10", "9"], True), (3, 700_005, 5, ["10"], True)])

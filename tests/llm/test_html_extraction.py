@@ -22,16 +22,20 @@ SECOND = "Work is to begin in June, and the road will stay open to cyclists and
 REMARK = "I have crossed that bridge every day for thirty years, and it was about time that somebody did something."
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/about>About us</a></ul>"
 STORY = f"<h1>Bridge to be repaired</h1><p>{FIRST}</p><h2>What next</h2><p>{SECOND}</p>"
+BROKEN_MARKUP = "<p> </p> <html> </html> <li> <td> </div> <div <![x <!-- <a href> & &#0; &#xD800; x <svg> </ <".split()
 LAYOUTS = {
     "semantic": f"<header><h1>Town News</h1><nav>{MENU}</nav></header><main><article>{STORY}</article>"
     f"<section id=comments><article><p>{REMARK}</p></article></section></main><aside><p>{REMARK}</aside><footer>© Town",
-    "named": f"<body class='has-sidebar'><div id=topNav>{MENU}</div><div class=cookie-bar>We use cookies. Accept them.</div>"
+    "named": f"<body class='has-sidebar'><div id=topNav>{MENU}</div>"
+    "<div class=cookie-bar>We use cookies. Accept them.</div>"
     f"<div class=post-body>{STORY}</div><div class=user-comments><div class=text><p>{REMARK}</div></div>",
-    "bare": f"<div>{MENU}</div><div>{STORY}</div><div><a href=/t>Terms</a> | <a href=/p>Privacy</a></div><div>© Town</div>",
+    "bare": f"<div>{MENU}</div><div>{STORY}</div>"
+    "<div><a href=/t>Terms</a> | <a href=/p>Privacy</a></div><div>© Town</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>© 2020 Town News</table>",
     "interrupted": "<article>" + STORY.replace("<h2>", f"<div class=advert>{REMARK}</div><h2>")
     + "<form><label>Your address</label><input><button>Send</button></form></article>",
-    "wrapped": f"<form id=page><div class=menu>{MENU}</div><div class=content>{STORY}</div><div class=footer>© Town</div></form>",
+    "wrapped": f"<form id=page><div class=menu>{MENU}</div><div class=content>{STORY}</div>"
+    "<div class=footer>© Town</div></form>",
 }
 
 
@@ -58,7 +62,8 @@ def test_likelihood_gradient_and_decoding_agree_with_all_labellings():
     evaluate = Likelihood(chains).loss_and_gradient
     loss, gradient = evaluate(parameters)
     assert loss == pytest.approx(expected)
-    assert gradient == pytest.approx([(evaluate(parameters + step)[0] - loss) / 1e-6 for step in 1e-6 * np.eye(71)], abs=1e-4)
+    slopes = [(evaluate(parameters + step)[0] - loss) / 1e-6 for step in 1e-6 * np.eye(71)]
+    assert gradient == pytest.approx(slopes, abs=1e-4)
 
 
 def test_blocks_hold_visible_text_only_with_references_decoded():
@@ -70,7 +75,7 @@ def test_blocks_hold_visible_text_only_with_references_decoded():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <html> </html> <li> <td> </div> <div <![x <!-- <a href> & &#0; &#xD800; x <svg> </ <".split())))
+@given(st.lists(st.sampled_from(BROKEN_MARKUP)))
 def test_any_broken_markup_can_be_read(bits):
     assert all(block.text.encode() for block in leaf_blocks(" ".join(bits)))
 

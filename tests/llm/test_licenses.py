@@ -13,7 +13,8 @@ BSD = [
     " * modification, are permitted provided that the following conditions are met:",
     " * 1. Redistributions of source code must retain the above copyright\n *    notice.",
     " * 2. Redistributions in binary form must reproduce the above copyright notice.",
-    " * 3. Neither the name of Example Inc. nor the names of its contributors may be\n *    used to endorse or promote products.",
+    " * 3. Neither the name of Example Inc. nor the names of its contributors may be\n"
+    " *    used to endorse or promote products.",
 ]
 MIT = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
@@ -61,6 +62,6 @@ def test_every_row_is_returned_with_its_strictest_category(spark):
 
 def test_the_query_finds_exactly_the_notices_of_the_sample(spark, medium_tables):
     texts = sample_texts(medium_tables)
-    expected = [(doc_id, sorted(name for line, name in ONE_LINERS.items() if line in text)) for doc_id, text in texts.items()]
+    expected = [(n, sorted(name for line, name in ONE_LINERS.items() if line in text)) for n, text in texts.items()]
     assert any(licenses for _, licenses in expected)
     assert_rows(document_licenses(spark, medium_tables).select("doc_id", "licenses"), expected)

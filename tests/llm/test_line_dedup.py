@@ -51,7 +51,12 @@ def edited_texts(lengths):
 
 @pytest.mark.parametrize(
     ("max_edits", "lengths", "settings"),
-    [(0, [5, 40], {}), (1, [1, 3, 4, 15, 16, 17, 33, 127, 128, 129, 1100], {}), (1, [4, 40], AS_IF_HUGE), (2, [4, 9, 24], {})],
+    [
+        (0, [5, 40], {}),
+        (1, [1, 3, 4, 15, 16, 17, 33, 127, 128, 129, 1100], {}),
+        (1, [4, 40], AS_IF_HUGE),
+        (2, [4, 9, 24], {}),
+    ],
 )
 def test_duplicates_are_those_of_all_pairs(spark, max_edits, lengths, settings):
     texts = edited_texts(lengths)
@@ -70,6 +75,7 @@ def test_texts_keep_their_first_lines_their_blank_lines_and_their_other_columns(
         None: None,
     }
     cleaned = remove_duplicate_lines(with_repeats(corpus(spark, changed)))
-    assert len(cleaned.columns) == len(CLASHING) + 3 and not re.search("Python|InArrow|InPandas", physical_plan(cleaned))
+    assert len(cleaned.columns) == len(CLASHING) + 3
+    assert not re.search("Python|InArrow|InPandas", physical_plan(cleaned))
     expected = zip(range(5), changed.values(), [5, 6, 1, 1, 0], [1, 3, 1, 0, 0], ["extra"] * 5)
     assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed_lines", "lines"), expected)

@@ -49,10 +49,11 @@ def gapless_loads(slots):
 def test_the_encoder_gives_the_tokenizers_own_ids(name):
     definition = Path(default_tokenizer()).with_name(name).read_text(encoding="utf-8")
     chance = random.Random(1)
-    bits = [" ", " ", " ", "\n", "\t", "\u00a0", "\x1c", "\u3000", "a", "the", "'s", "'", "é", "🔌", "12", ".", "Ġ", "<|endoftext|>"]
+    bits = [*"   \n\t \x1c　a'é🔌.Ġ", "the", "'s", "12", "<|endoftext|>"]
     texts = ["".join(chance.choices(bits, k=chance.randrange(14))) for _ in range(3000)]
     texts += [" " * 100_000, "ab" * 50_000, *(f"{chr(code)}'s 1{chr(code)} " for code in range(0, 0xD800, 7))]
-    expected = [encoding.ids for encoding in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+    tokenizer = Tokenizer.from_str(definition)
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in map(Encoder(definition).encode, texts)] == expected
 
 
@@ -61,9 +62,9 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name):
 def test_planning_on_counts_fills_sequences_as_best_fit_on_pieces_does(lengths):
     plan = plan_slots(Counter(lengths), 24)
     slots = [
-        (run.first_sequence + place // run.per_sequence, run.first_offset + place % run.per_sequence * run.length, run.length)
+        (run.first_sequence + sequence, run.first_offset + place * run.length, run.length)
         for run in plan
-        for place in range(run.n_pieces)
+        for sequence, place in (divmod(rank, run.per_sequence) for rank in range(run.n_pieces))
     ]
     assert gapless_loads(slots) == best_fit_loads(lengths, 24)
 
@@ -77,7 +78,7 @@ def test_every_document_can_be_read_back_from_the_sequences(spark, ids_of):
     texts = [*ODD_TEXTS, " a" * 15, " a" * 16, " a" * 31, "long text " * 300, *["a common length"] * 60]
     pieces = token_pieces(with_repeats(corpus(spark, texts)), default_tokenizer(), max_tokens=16)
     packed = pack_pieces(pieces.selectExpr("*", "'stale' AS offset", "'kept' AS rank"), max_tokens=16)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in training_sequences(packed).collect()}
+    sequences = {number: np.frombuffer(ids, "<u4").tolist() for number, ids, *_ in training_sequences(packed).collect()}
     restored = defaultdict(list)
     for row in sorted(packed.collect()):
         assert row.start == len(restored[row.doc_id]) and (row.piece == 0 or row.length == 16) and row.rank == "kept"

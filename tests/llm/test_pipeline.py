@@ -24,7 +24,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 
     assert all(docs.dtypes == inputs[0].dtypes for docs in inputs)
     kept = [{row.doc_id: row for row in docs.collect()} for docs in [*inputs, packed]]
-    assert [set(before) - set(after) for before, after in zip(kept, kept[1:])] == [{None, *range(10)}, {50}, {52}, {53}, set()]
+    dropped = [set(before) - set(after) for before, after in zip(kept, kept[1:])]
+    assert dropped == [{None, *range(10)}, {50}, {52}, {53}, set()]
     assert (kept[4][51].text, kept[4][51].n_chars, kept[4][51].n_lines) == ("a new line", 10, "extra")
     assert all(kept[4][doc_id] == kept[0][doc_id] for doc_id in range(10, 50))
 

@@ -9,7 +9,14 @@ from tests.support import assert_matches_sql
 from thriftwatt.llm import queries, queries_sql
 
 WITH_SQL = ["benchmark_overlap", "url_verdicts", "quality_verdicts", "repeated_passages"]
-OTHERS = ["packed_sequences", "near_duplicate_classes", "deduplicated_lines", "toxicity_scores", "page_texts", "document_licenses"]
+OTHERS = [
+    "packed_sequences",
+    "near_duplicate_classes",
+    "deduplicated_lines",
+    "toxicity_scores",
+    "page_texts",
+    "document_licenses",
+]
 # Addresses made up for the test.
 URLS = [
     None,

@@ -28,7 +28,8 @@ def test_the_result_is_exact_however_small_the_sketch(spark, settings, cells_per
     with configured(spark, settings):
         docs = with_repeats(corpus(spark, texts))
         rows = sorted(remove_repeated_passages(docs, window=6, cells_per_window=cells_per_window).collect())
-    assert [(row.n_words, row.n_removed, (row.text or "").encode().split()) for row in rows] == list(kept_words(texts, 6))
+    found = [(row.n_words, row.n_removed, (row.text or "").encode().split()) for row in rows]
+    assert found == list(kept_words(texts, 6))
 
 
 def test_what_is_left_keeps_its_spacing(spark):

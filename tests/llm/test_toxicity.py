@@ -40,23 +40,25 @@ def test_nystroem_coordinates_give_the_kernel_to_each_landmark(kernel):
 
 
 def test_sentences_undo_disguises_and_leave_nothing_out():
-    sentences = Sentences(pa.array([None, "You F.O.O.L! A b c d, ok\nok ok", "", "x" * 50, " ".join(map(str, range(20)))]))
+    texts = [None, "You F.O.O.L! A b c d, ok\nok ok", "", "x" * 50, " ".join(map(str, range(20)))]
+    sentences = Sentences(pa.array(texts))
     assert sentences.bounds.tolist() == [0, 0, 3, 3, 4, 6]
-    assert [sentences.words(number) for number in range(4)] == [["fool", "you"], ["abcd", "ok"], ["ok"], ["x" * 10, "x" * 40]]
+    assert list(map(sentences.words, range(4))) == [["fool", "you"], ["abcd", "ok"], ["ok"], ["x" * 10, "x" * 40]]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(1)
     sentences = [chance.sample(POLITE, 7) + [chance.choice(INSULTS)] * (number % 5 == 0) for number in range(400)]
-    labels = [(number, int(number % 5 == 0)) for number in range(400)] + [(0, 0), (1, None), (2, 7), (999, 1), (None, 1)]
+    labels = [(n, int(n % 5 == 0)) for n in range(400)] + [(0, 0), (1, None), (2, 7), (999, 1), (None, 1)]
     docs = corpus(spark, [" ".join(chance.sample(words, len(words))) for words in sentences])
     return fit_toxicity(docs, frame(spark, "doc_id bigint, toxic int", labels), max_texts_per_label=200)
 
 
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     filler = "we like reading books. " * 30_000
-    toxic = ["you bloxckhead", "a ninncompooop today", "D.u.n.d.e.r.h.e.a.d", "you b l o c k h e a d", "blckhead", filler + "blockhead"]
+    toxic = ["you bloxckhead", "a ninncompooop today", "D.u.n.d.e.r.h.e.a.d", "you b l o c k h e a d", "blckhead"]
+    toxic.append(filler + "blockhead")
     clean = ["a fine friend", "unseen words entirely", "block the road ahead", filler, "spring " * 5000]
     scores = dict(score_toxicity(corpus(spark, toxic + clean), model).collect())
     assert [scores[number] >= 0.3 for number in sorted(scores)] == [True] * len(toxic) + [False] * len(clean)
@@ -70,5 +72,6 @@ def test_every_row_gets_a_score_and_texts_without_words_get_zero(spark, model):
 
 def test_held_out_documents_are_classified_well(spark, medium_tables):
     scores = toxicity_scores(spark, medium_tables).where("held_out")
-    outcomes = Counter(scores.join(corpus_table(spark, medium_tables, "labels"), "doc_id").select("toxic", "predicted").collect())
+    labelled = scores.join(corpus_table(spark, medium_tables, "labels"), "doc_id")
+    outcomes = Counter(labelled.select("toxic", "predicted").collect())
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[1, 0] + outcomes[0, 1]) >= 0.9, outcomes

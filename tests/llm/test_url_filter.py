@@ -27,7 +27,8 @@ def test_the_longest_rule_wins_even_if_hash_prefixes_collide(spark, settings, pr
         fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
         best = max(fitting, key=lambda rule: (len(rule[0] + rule[1]), len(rule[0]), rule[2]), default=None)
         expected.append((page_id, host, path, *((best[0] + best[1], best[2]) if best else (None, "block"))))
-    pages = frame(spark, "page_id bigint, url string", enumerate(f"http://{host.upper()}{path}?q=/x" for host, path in addresses))
+    urls = (f"http://{host.upper()}{path}?q=/x" for host, path in addresses)
+    pages = frame(spark, "page_id bigint, url string", enumerate(urls))
     with configured(spark, settings):
         judged = judge_urls(pages, frame(spark, RULES, rules), default="block", prefix_bytes=prefix_bytes)
         assert not re.search("Python|InArrow|InPandas|NestedLoop", physical_plan(judged))
@@ -36,7 +37,7 @@ def test_the_longest_rule_wins_even_if_hash_prefixes_collide(spark, settings, pr
 
 def test_repeated_rows_stay_and_unusable_rules_are_ignored(spark):
     pages = with_clashes(frame(spark, "page_id bigint, url string", [(1, "x://a.org"), (1, "x://a.org"), (None, None)]))
-    rules = [("ORG", None, "block"), ("org", None, "block"), (None, "", "block"), ("", "", "block"), ("a.org", "", "maybe")]
+    rules = [(host, None, "block") for host in ("ORG", "org", None, "")] + [("a.org", "", "maybe")]
     expected = [(1, "a.org", "", "org", "block")] * 2 + [(None, "", "", None, "allow")]
     assert_rows(judge_urls(pages, frame(spark, RULES, rules)), expected)
     assert {row.rule for row in judge_urls(pages, frame(spark, RULES, [])).collect()} == {None}

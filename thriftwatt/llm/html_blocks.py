@@ -10,7 +10,9 @@ from typing import NamedTuple
 
 # Elements of the HTML standard: those without content, those that show none, and those that end a block.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _BLOCKS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody
@@ -20,7 +22,7 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that hold a run of text, as opposed to being a part of one.
 _CONTAINERS = frozenset("article body center div form html main section td".split())
 # The open elements that a start tag closes, because their end tags may be left out.
-_CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_CLOSES = {tag: kin for kin in (("li",), ("dd", "dt"), ("td", "th")) for tag in kin} | {"tr": ("td", "th", "tr")}
 
 # What an ancestor's tag says about a block.
 _TAG_TRAITS = {

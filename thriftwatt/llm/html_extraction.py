@@ -4,7 +4,7 @@ import zlib
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thriftwatt.errors import require_positive
@@ -18,6 +18,7 @@ from thriftwatt.storage.workspace import checkpoint
 _LABELLED = "html string, main_blocks array<int>"
 _CHAINS = "features array<bigint>, edges array<boolean>, labels array<boolean>"
 _BLOCKS_PER_CHAIN = 48
+_SET_ASIDE = BIT["furniture"] | BIT["outside_marked"]
 # As much of an article as is needed to try out another layout.
 _RESTYLED_BLOCKS, _RESTYLED_CHARS = 16, 600
 
@@ -32,6 +33,13 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     return map_texts(rows, partial(_extract, model), "page_id bigint, url string, text string", text="html")
 
 
+def main_text(html: str | None, model: ChainModel) -> str:
+    """The main text of one page."""
+    blocks = leaf_blocks(html)
+    labels = model.decode([block.features for block in blocks], [block.is_adjacent for block in blocks])
+    return "\n".join(block.text for block, is_main in zip(blocks, labels) if is_main)
+
+
 def fit_extractor(labelled: DataFrame, *, max_chains: int = 2000) -> ChainModel:
     """Learn from pages (html, main_blocks), where the latter numbers the `leaf_blocks` that are main text.
 
@@ -59,7 +67,7 @@ def label_by_markup(pages: DataFrame, *, max_pages: int = 400, n_layouts: int =
     return checkpoint(map_texts(per_core(drawn), partial(_label, n_layouts), _LABELLED, text="html"))
 
 
-def _html():
+def _html() -> Column:
     return F.make_valid_utf8(F.col("html").cast("string")).alias("html")
 
 
@@ -67,7 +75,7 @@ def _label(n_layouts: int, batch: pa.RecordBatch) -> Columns:
     labelled = []
     for html in batch["html"].to_pylist():
         blocks = leaf_blocks(html)
-        in_flow = {n: block for n, block in enumerate(blocks) if not block.features & (BIT["furniture"] | BIT["outside_marked"])}
+        in_flow = {number: block for number, block in enumerate(blocks) if not block.features & _SET_ASIDE}
         if any(block.features & (BIT["article"] | BIT["main"]) for block in in_flow.values()):
             labelled.append((html, [number for number, block in in_flow.items() if not block.features & BIT["link"]]))
         if article := [block.text[:_RESTYLED_CHARS].strip() for block in in_flow.values()][:_RESTYLED_BLOCKS]:
@@ -87,12 +95,5 @@ def _chains(batch: pa.RecordBatch) -> Columns:
     return features, edges, labels
 
 
-def main_text(html: str | None, model: ChainModel) -> str:
-    """The main text of one page."""
-    blocks = leaf_blocks(html)
-    labels = model.decode([block.features for block in blocks], [block.is_adjacent for block in blocks])
-    return "\n".join(block.text for block, is_main in zip(blocks, labels) if is_main)
-
-
 def _extract(model: ChainModel, batch: pa.RecordBatch) -> Columns:
     return batch["page_id"], batch["url"], [main_text(html, model) for html in batch["html"].to_pylist()]

@@ -64,7 +64,8 @@ class _Layout:
         story = headline + (_within("div", body) if self._maybe(0.3) else body)
         if is_marked and self._maybe(0.3):
             story += self._furniture(self._chance.choice(_AT_THE_END))
-        return self._region(self._chance.choice(("article", "article", "main")), ("post", "entry-content", "story"), story)
+        element = self._chance.choice(("article", "article", "main"))
+        return self._region(element, ("post", "entry-content", "story"), story)
 
     def _paragraph(self, text: str, usual: str) -> list[_Part]:
         words = escape(text).split(" ")
@@ -88,7 +89,8 @@ class _Layout:
             case "header":
                 parts = some(self._chance.choice(("h1", "div")), (1, 3), linked=0.6) + some("p", (3, 9))
             case "footer":
-                parts = some("p", prose, linked=0.3) * self._maybe(0.5) + _block("div", f"&copy; {self._text(2, 12)}", False)
+                parts = some("p", prose, linked=0.3) * self._maybe(0.5)
+                parts += _block("div", f"&copy; {self._text(2, 12)}", False)
             case "sidebar":
                 items = _within("ul", some("li", (3, 10), 4, linked=0.9)) if self._maybe(0.6) else some("p", prose, 2)
                 parts = some("h3", (1, 3)) * self._maybe(0.7) + items

@@ -91,7 +91,8 @@ def _links(members: DataFrame, page_pairs: DataFrame, similarity: Similarity, *,
 def _join_pages(similarity: Similarity, spanning: bool, pages: pa.Table) -> Columns:
     sets = ShingleSets(pages["text"], similarity.n_words)
     leaves, doc_ids = Signatures.of(sets), pages["doc_id"].to_numpy()
-    sides = [np.flatnonzero(pages["page"].to_numpy() == page) for page in {pages[side][0].as_py() for side in ("left", "right")}]
+    numbers = {pages[side][0].as_py() for side in ("left", "right")}
+    sides = [np.flatnonzero(pages["page"].to_numpy() == number) for number in numbers]
     _, classes = np.unique(pages["class_id"].to_numpy(), return_inverse=True)
     links = []
     if all(len(side) for side in sides):

@@ -57,7 +57,7 @@ _COMMONS_VERSIONS = ("2.5", "2.0", "3.0", "4.0")
 _QUOTED = {
     "mit_permission": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice shall be included in all copies",
-    "isc_permission": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "isc_permission": "permission to use copy modify and (?:or )?distribute this software for any purpose with or",
     "as_is": "(?:the|this) software is provided (?:by (?:[^ ]+ ){1,12}?)?as is",
     "bsd_permission": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain the above copyright notice",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from thriftwatt.llm.license_rules import CATEGORIES, KEYWORDS, RULES, SENTENCES, LicenseRule
 from thriftwatt.llm.tasks import Columns, map_texts
 
-_NOTICES = "doc_id bigint, notices array<struct<license:string,category:string,sentences:array<string>,start:bigint,end:bigint>>"
+_NOTICE = "struct<license:string,category:string,sentences:array<string>,start:bigint,end:bigint>"
 # A single line break ends no sentence, since notices are wrapped. Nor does the stop in `v. 2.0` or `Inc.`.
 _SENTENCE_END = re.compile(r"[.!?](?<!\bv\.)(?<!\bInc\.)(?<!\bLtd\.)[\"')]*\s+|\n[^\w\n]*\n")
 _WORD = re.compile(r"[^\W\d_]+|\d+")
@@ -101,7 +101,7 @@ def scan_licenses(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame:
     rows and null ids are each returned, other columns are ignored, and no rows give no rows.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
-    scanned = map_texts(rows, partial(_scan, scanner or Scanner()), _NOTICES)
+    scanned = map_texts(rows, partial(_scan, scanner or Scanner()), f"doc_id bigint, notices array<{_NOTICE}>")
     strictest = F.try_element_at(F.array_intersect(F.lit(list(CATEGORIES)), "notices.category"), F.lit(-1))
     licenses = F.array_sort(F.array_distinct("notices.license"))
     return scanned.select("doc_id", licenses.alias("licenses"), strictest.alias("category"), "notices")
@@ -109,4 +109,5 @@ def scan_licenses(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame:
 
 def _scan(scanner: Scanner, batch: pa.RecordBatch) -> Columns:
     has_keyword = pc.match_substring_regex(batch["text"], scanner.keywords.pattern, ignore_case=True).to_pylist()
-    return batch["doc_id"], [scanner.notices(text.as_py()) if found else [] for text, found in zip(batch["text"], has_keyword)]
+    notices = [scanner.notices(text.as_py()) if found else [] for text, found in zip(batch["text"], has_keyword)]
+    return batch["doc_id"], notices

@@ -95,7 +95,8 @@ def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
 
     both = pairs.join(lines.toDF("earlier", "earlier_line"), "earlier").join(lines, "place")
     measured = both.withColumn("n_edits", F.levenshtein("line", "earlier_line", max_edits)).where("n_edits >= 0")
-    return measured.groupBy("place").agg(F.min(F.struct("earlier", "n_edits")).alias("first")).select("place", "first.*")
+    first = F.min(F.struct("earlier", "n_edits")).alias("first")
+    return measured.groupBy("place").agg(first).select("place", "first.*")
 
 
 def _deletions(stretches: DataFrame) -> DataFrame:
@@ -152,7 +153,7 @@ def _first_of_shared(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _line_numbers(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.collect_set("place.line_no").alias("line_numbers"))
+    return lines.select("place.*").groupBy("doc_id").agg(F.collect_set("line_no").alias("line_numbers"))
 
 
 def _place() -> Column:

@@ -86,7 +86,8 @@ def pack_pieces(pieces: DataFrame, *, max_tokens: int = 2048) -> DataFrame:
 
     slots = _table(spark, plan_slots(histogram, max_tokens), Slots._fields)
     place = F.col("rank") - F.col("first_rank")
-    placed = _ranked(stored, histogram).join(F.broadcast(slots), "length").where(place.between(0, F.col("n_pieces") - 1))
+    is_own = place.between(0, F.col("n_pieces") - 1)
+    placed = _ranked(stored, histogram).join(F.broadcast(slots), "length").where(is_own)
     sequence = F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence"))
     offset = F.col("first_offset") + place % F.col("per_sequence") * F.col("length")
     packed = F.col("row").withField("sequence_id", sequence).withField("offset", offset)
@@ -99,7 +100,7 @@ def training_sequences(packed: DataFrame) -> DataFrame:
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
     gathered = packed.groupBy("sequence_id").agg(pieces)
     return gathered.select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
+        "sequence_id", ids.alias("ids"), F.expr("pieces.doc_id AS doc_ids"), F.expr("pieces.offset AS offsets")
     )
 
 
@@ -110,7 +111,8 @@ def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """
     spark = pieces.sparkSession
     share = max(sum(histogram.values()) / (_SLICES_PER_TASK * shuffle_tasks(spark)), 1)
-    n_slices = _table(spark, [(length, math.ceil(n / share)) for length, n in histogram.items()], ("length", "n_slices"))
+    counts = [(length, math.ceil(n_pieces / share)) for length, n_pieces in histogram.items()]
+    n_slices = _table(spark, counts, ("length", "n_slices"))
     sliced = pieces.join(F.broadcast(n_slices), "length").withColumn("slice", F.pmod("identity", "n_slices"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
     starts = sliced.groupBy("length", "slice").count().select("length", "slice", before.alias("before"))

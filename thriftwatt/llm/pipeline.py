@@ -81,4 +81,5 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     A null or empty text is just the end token. Ids follow `corpus.one_per_id`.
     """
     pieces = pack_pieces(token_pieces(docs, default_tokenizer()))
-    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")

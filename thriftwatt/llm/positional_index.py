@@ -72,7 +72,7 @@ class PositionalIndex:
         if slop < 0:
             raise SettingError(f"slop must not be negative, as {slop} is")
         spark = self.segments.sparkSession
-        items = as_parquet(items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct(), "items")
+        items = as_parquet(items.selectExpr("string(item_id) AS item_id", "string(text) AS text").distinct(), "items")
         n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
         block_number = F.when(F.col("text") != "", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)))
         location = new_folder(spark, "matches")

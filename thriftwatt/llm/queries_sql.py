@@ -48,10 +48,12 @@ WITH rules(site, prefix, verdict) AS (
                ('com', '/fr/', 'allow'), ('com', '/de/', 'block')),
     located AS (
         SELECT page_id,
-               if(contains(url, '://'), split_part(split_part(url[strpos(url, '://') + 3 :], '?', 1), '#', 1), '') AS rest
+               if(contains(url, '://'), url[strpos(url, '://') + 3 :], '') AS address,
+               split_part(split_part(address, '?', 1), '#', 1) AS rest
         FROM pages),
     parsed AS (
-        SELECT page_id, {_ascii_lower("split_part(rest, '/', 1)")} AS host, rest[length(host) + 1 :] AS path FROM located)
+        SELECT page_id, {_ascii_lower("split_part(rest, '/', 1)")} AS host, rest[length(host) + 1 :] AS path
+        FROM located)
 SELECT page_id, host, path, site || prefix AS rule, coalesce(verdict, 'allow') AS verdict
 FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
@@ -73,7 +75,8 @@ WITH {_windows(8)},
                coalesce(n_repeat_words, 0) AS n_repeated, n_words < 20 OR 100 * n_repeated > 30 * n_words AS base_failed
         FROM documents LEFT JOIN repeats USING (doc_id)),
     hosts AS (
-        SELECT host, count(*) AS n, count(*) FILTER (base_failed) AS k FROM measured WHERE host IS NOT NULL GROUP BY host),
+        SELECT host, count(*) AS n, count(*) FILTER (base_failed) AS k
+        FROM measured WHERE host IS NOT NULL GROUP BY host),
     prior AS (
         SELECT avg(k / n) AS mean, var_pop(k / n) AS spread, spread - mean * (1 - mean) * avg(1 / n) AS excess,
                if(excess > 1e-12, least(greatest((mean * (1 - mean) - spread) / excess, 2), 10000), 10000) AS weight

@@ -62,5 +62,6 @@ class Sentences:
 
 def _regular(texts: pa.Array) -> pa.Array:
     unusual = pc.match_substring_regex(texts, _UNUSUAL)
-    joined = (_SPELT_OUT.sub(lambda letters: letters[0].replace(" ", ""), text) for text in texts.filter(unusual).to_pylist())
-    return pc.replace_with_mask(texts, unusual, pa.array([_OVERLONG.sub(r"\g<0> ", text) for text in joined], texts.type))
+    joined = [_SPELT_OUT.sub(lambda run: run[0].replace(" ", ""), text) for text in texts.filter(unusual).to_pylist()]
+    cut = [_OVERLONG.sub(r"\g<0> ", text) for text in joined]
+    return pc.replace_with_mask(texts, unusual, pa.array(cut, texts.type))

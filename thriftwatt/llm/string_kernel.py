@@ -81,5 +81,6 @@ class Landmarks:
             n_holders = self._n_holders[found]
             held = ranges(self._starts[found], n_holders)
             cells = np.repeat(rows * len(self.words), n_holders) + self._holders[held]
-            cosines = np.bincount(cells, np.repeat(weights, n_holders) * self._weights[held], len(some) * len(self.words))
+            products = np.repeat(weights, n_holders) * self._weights[held]
+            cosines = np.bincount(cells, products, len(some) * len(self.words))
             yield cosines.reshape(len(some), len(self.words)) ** self.kernel.degree

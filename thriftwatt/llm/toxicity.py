@@ -153,7 +153,8 @@ def _sample(texts: DataFrame, labels: DataFrame, max_texts: int) -> tuple[DataFr
     marked = labels.where(label.isin(0, 1)).groupBy("doc_id").agg((F.max(label) == 1).alias("toxic"))
     present = marked.join(texts.select("doc_id"), "doc_id", "left_semi")
     present, counts = _counted(present)
-    toxic, clean = (present.where(kind).orderBy(F.xxhash64("doc_id")).limit(max_texts) for kind in ("toxic", "NOT toxic"))
+    kinds = present.where("toxic"), present.where("NOT toxic")
+    toxic, clean = (kind.orderBy(F.xxhash64("doc_id")).limit(max_texts) for kind in kinds)
     drawn = look_up(texts, toxic.union(clean), "doc_id")
     sample = drawn.groupBy(F.make_valid_utf8("text").alias("text")).agg(F.max("toxic").alias("toxic"))
     return sample, counts
@@ -248,7 +249,7 @@ def _embed(landmarks: Landmarks, sentences: list[list[str]]) -> np.ndarray:
 
 
 def _evidence(machine: SentenceMachine, batch: pa.RecordBatch) -> Columns:
-    """The machine is surer of the insults that it has learnt than of new ones, so a toxic text also counts disguised."""
+    """A machine is surer of the insults that it has learnt than of new ones, so a toxic text also counts disguised."""
     is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
     disguised = Sentences(batch["text"].filter(batch["toxic"]))
     disguised.vocabulary = [_disguised(word, zlib.crc32(word.encode())) for word in disguised.vocabulary]

@@ -43,7 +43,7 @@ class Words:
 
     @cached_property
     def _encoded(self) -> pa.DictionaryArray:
-        buffers = [None, pa.py_buffer(offsets(self.ends - self.starts)), pa.py_buffer(self._spaced.translate(None, b" "))]
+        buffers = [None, *map(pa.py_buffer, (offsets(self.ends - self.starts), self._spaced.translate(None, b" ")))]
         return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers).dictionary_encode()
 
     @property
