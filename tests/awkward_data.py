@@ -36,6 +36,7 @@ _ODD_TIMES = [
     "2024-12-30T12:00:00Z",
     "2021-01-01T12:00:00Z",
 ]
+_ODD_DATES = ["", "2023-02-30", "2023-1-8", "2023-01-08 00:00"]
 _ODD_NUMBERS = ["", "n/d", "-", "1 234,5", "1.234.5", "NaN", "Infinity", "1e999", "1d", "0x10", " 7", "+7", ",5", "2e1"]
 
 
@@ -56,6 +57,7 @@ def tables() -> dict[str, list[tuple]]:
             (8, "œuf 🔌", "Sans météo", 2**31 - 1, -(2**31)),
             (9, None, "Bretagne", 0, 0),
         ],
+        "zone_details": [(3, -5, None), (7, 0, []), *((zone_id, None, _counts(rng)) for zone_id in (1, 2, 4))],
         "weather_stations": [
             (4, "2024 total", "Bretagne", 10, 10, 0),
             (2, "zone_ete", None, None, 0, 0),
@@ -107,6 +109,12 @@ def _segment_weeks(rng: random.Random) -> list[tuple]:
     return rows
 
 
+def _counts(rng: random.Random) -> list[tuple | None]:
+    days = [None, *(_sunday(rng) for _ in range(4))]
+    numbers = [None, -1, 0, 5, 70, 2**31 - 1]
+    return [None, *((rng.choice(_SEGMENT_LABELS), rng.choice(days), rng.choice(numbers)) for _ in range(30))]
+
+
 def _regional_weeks(rng: random.Random) -> list[tuple]:
     rows = []
     for _ in range(3000):
@@ -145,8 +153,9 @@ def _number(rng: random.Random) -> str:
 
 def _segment_line(rng: random.Random) -> dict[str, str | None]:
     return {
-        "date_fin": rng.choice([str(_sunday(rng))] * 12 + ["", "2023-02-30", "2023-1-8", "2023-01-08 00:00"]),
+        "date_fin": rng.choice([str(_sunday(rng)), "2023-01-08"] * 6 + _ODD_DATES),
         "week": rng.choice(["1", "2", "+3", "007", "", "S4", "1.0", "3000000000"]),
+        "Code zone": rng.choice(["1", "1", "2", "9", "3", "77", "", "Z"]),
         "Segment client": rng.choice([*_SEGMENT_LABELS, 'a"b', "a;b,c", " "]),
         "conso_lissee_tr_ref": _number(rng),
         "conso_lissee_tn_ref": _number(rng),
@@ -178,7 +187,8 @@ def _extra_columns(rng: random.Random) -> dict[str, str]:
         "Lot `n°`.v2": rng.choice(["1", "-2147483648", "2147483648"]),
         'Note "libre"': rng.choice(["", 'dit "non"; puis, oui\\', 'x"' * 20_000, "a\rb", "#"]),
         "Grand": rng.choice(["9" * 38, "-" + "0" * 40 + "1"]),
-        "Vu": rng.choice(["TRUE", "false", ""]),
+        "Commentaire": rng.choice(["", " ", "12"]),
+        "Provisoire": rng.choice(["TRUE", "false", ""]),
         "Quand": rng.choice(["2023-01-08", "2023-01-08 10:00:00+01:00"]),
         "Vide": "",
     }

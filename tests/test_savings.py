@@ -1,9 +1,12 @@
 """The analyses of savings, on examples small enough to work out by hand."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
-from tests.support import assert_rows, frame
+import pytest
+
+from tests.support import AS_IF_HUGE, assert_rows, configured, frame, write_tables
 from thriftwatt.operators import savings, series, zones
+from thriftwatt.plans.savings import winter_peak_weeks
 
 SEGMENT = "Entreprises"
 FIRST = date(2022, 12, 18)
@@ -95,6 +98,14 @@ def test_equal_peers_share_a_percentile(spark):
     assert_rows(ranks, [(1, -0.2, 0.125), (2, 0.1, 0.5), (3, 0.1, 0.5), (4, 0.5, 0.875)])
 
 
+@pytest.mark.parametrize(("settings", "n_zones"), [({}, 2), (AS_IF_HUGE, 400)])
+def test_extreme_rates_are_returned_as_they_are_and_ranked_apart(spark, settings, n_zones):
+    year = figures(spark, [(1, FIRST, 90), (2, FIRST, 25), *((n, FIRST, n / 100) for n in range(3, n_zones + 1))])
+    with configured(spark, settings):
+        ranks = zones.peer_ranks(year, in_one_region(spark, n_zones)).where("zone_id <= 2")
+        assert_rows(ranks.select("saving_rate", "percentile"), [(-8.0, 0.5 / n_zones), (-1.5, 1.5 / n_zones)])
+
+
 def test_persistence_compares_only_successive_winters(spark):
     first, second, third = date(2021, 11, 7), date(2023, 2, 5), date(2023, 12, 3)
     rows = [(1, first, 9), (1, second, 9), (2, first, 9), (2, second, 11), (3, first, 9), (3, third, 9)]
@@ -121,7 +132,24 @@ def test_the_bulletin_starts_each_iso_year_from_zero_and_the_peak_keeps_its_weat
     bulletin = savings.bulletin(totals, weather).select("week_end", "four_week_rate", "saved_this_year", "temp_anomaly")
     expected = [(0.1, 1.0, None), (-0.05, -1.0, -6.0), (2 / 30, 2.0, None), (0.1, 2.0, None)]
     assert_rows(bulletin, [(sunday(n), *row) for n, row in enumerate(expected)])
-    assert_rows(savings.winter_peaks(totals, weather), [("Bretagne", 2022, sunday(1), 12.0, 10.0, 1.2, -1.0)])
+    peaks = savings.winter_peaks(series.repaired_figures(weekly(spark, 9, 12, 7, 8)), in_one_region(spark, 1), weather)
+    assert_rows(peaks, [("Bretagne", 2022, sunday(1), 12.0, 10.0, 1.2, -1.0, 0)])
+
+
+def test_neither_a_tenfold_figure_nor_one_dated_a_day_off_moves_the_peak(spark, tmp_path):
+    measures = [(7.0, 10.0), (9.0, 10.0), (70.0, 10.0), (8.0, 100.0), (7.0, 10.0), (6.0, 10.0)]
+    dated = [(sunday(n), *pair) for n, pair in enumerate(measures)]
+    dated += [(sunday(4) + timedelta(days=slip), 7.0, 10.0) for slip in (-1, 1)]
+    feed = [(1, day, 1, SEGMENT, actual, normal, datetime(2023, 3, 1)) for day, actual, normal in dated]
+    tables = write_tables(tmp_path, segment_weeks=feed, supply_zones=[(1, "name", "Bretagne", 0, 0)])
+    assert_rows(winter_peak_weeks(spark, tables), [("Bretagne", 2022, sunday(1), 9.0, 10.0, 0.9, None, 2)])
+
+
+def test_a_figure_takes_the_latest_positive_count_of_customers_up_to_its_date(spark):
+    counts = [(SEGMENT, sunday(1), 10), (SEGMENT, sunday(1), 20), (SEGMENT, sunday(2), 0), (SEGMENT, sunday(3), 60)]
+    details = frame(spark, "zone_details", [(1, 0, [*counts, ("Other", sunday(0), 5)])])
+    per_customer = savings.per_customer(weekly(spark, 0, 9, 9, 8), in_one_region(spark, 1), details)
+    assert_rows(per_customer.drop("region", "segment"), [(2022, 3, 2, 40, 50.0), (2023, 1, 1, 60, 2000 / 60)])
 
 
 def test_neighbouring_cells_pool_their_zones_into_one_hotspot(spark):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 BROADCAST_BYTES = "spark.thriftwatt.maxBroadcastBytes"
 LARGE_INPUT_BYTES = "spark.thriftwatt.largeInputBytes"
 ROWS_PER_TASK = "spark.thriftwatt.rowsPerTask"
+BATCH_BYTES = "spark.thriftwatt.maxBatchBytes"
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
@@ -15,6 +16,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(128 * 2**20)))
 
 
+def max_batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files a batch of a stream takes at most, unless one file alone is larger."""
+    return int(spark.conf.get(BATCH_BYTES, str(16 * 2**30)))
+
+
 def is_large(rows: DataFrame) -> bool:
     """Whether, by Spark's estimate, `rows` are so many that saving work per row is worth an extra stage."""
     if rows.isStreaming:

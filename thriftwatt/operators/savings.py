@@ -86,20 +86,50 @@ def winter_cumulative(totals: DataFrame) -> DataFrame:
     )
 
 
-def winter_peaks(totals: DataFrame, weekly: DataFrame) -> DataFrame:
-    """Per region and heating season, the week of the highest consumption of all segments together."""
+def winter_peaks(repaired: DataFrame, zones: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Per region and heating season, the week of the highest consumption of all segments together.
+
+    A maximum picks out any mistyped figure, so this takes `series.repaired_figures`.
+    """
     # Rounding to the kWh keeps the order of addition from settling a tie, which goes to the later week.
-    peak = F.max(F.struct(F.round("conso_tr", 3).alias("peak_tr"), "week_end"))
+    peak = F.max(F.struct(F.round("conso_tr", 3), "week_end", F.col("conso_tr").alias("peak_tr")))
     return (
-        _in_winters(totals)
-        .groupBy("region", "winter", "week_end")
-        .agg(*_sums("conso_tr", "conso_tn"))
+        _in_winters(with_region(repaired, zones))
+        .groupBy("region", "winter", week_end("date_fin").alias("week_end"))
+        .agg(*_sums("conso_tr", "conso_tn", "n_repaired"))
         .groupBy("region", "winter")
-        .agg(peak.alias("peak"), F.max("conso_tn").alias("peak_tn"))
-        .select("region", "winter", "peak.*", "peak_tn")
+        .agg(peak.alias("peak"), F.max("conso_tn").alias("peak_tn"), *_sums("n_repaired"))
+        .select("*", "peak.week_end", "peak.peak_tr")
         .transform(_beside_weather, weekly, "temp_moy")
         .withColumn("ratio", over_normal("peak_tr", "peak_tn"))
-        .select("region", "winter", "week_end", "peak_tr", "peak_tn", "ratio", "temp_moy")
+        .select("region", "winter", "week_end", "peak_tr", "peak_tn", "ratio", "temp_moy", "n_repaired")
+    )
+
+
+def per_customer(figures: DataFrame, zones: DataFrame, details: DataFrame) -> DataFrame:
+    """Per region, segment and ISO year, the kWh saved per customer and week.
+
+    A figure takes the latest positive count up to its date. A zone's counts are one short list, so
+    that is picked out within the row instead of by a range join.
+    """
+
+    def applies(entry: Column) -> Column:
+        return (entry.segment == F.col("segment")) & (entry.n_customers > 0) & (entry.counted_on <= F.col("date_fin"))
+
+    # Entries of one segment compare by their day, and then by their number.
+    n_customers = F.array_max(F.filter("customers", applies))["n_customers"]
+    counted_saving = F.sum(F.when(F.col("n_customers").isNotNull(), saving()))
+    return (
+        with_region(figures, zones)
+        .join(details.select("zone_id", "customers"), "zone_id", "left")
+        .withColumn("n_customers", n_customers)
+        .groupBy("region", "segment", iso_year("date_fin").alias("annee"))
+        .agg(
+            F.count("*").alias("n_weeks"),
+            F.count("n_customers").alias("n_counted"),
+            F.zeroifnull(F.sum("n_customers")).alias("customer_weeks"),
+            (1000 * counted_saving / F.sum("n_customers")).alias("kwh_per_customer_week"),
+        )
     )
 
 

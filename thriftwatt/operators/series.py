@@ -16,6 +16,8 @@ from thriftwatt.operators.sobriety import is_sober, over_normal, saving, short_n
 
 SERIES_KEY = ("zone_id", "segment")
 
+_MEASURES = ("conso_tr", "conso_tn")
+
 _YEAR_OF_WEEKS = 364
 
 
@@ -165,27 +167,42 @@ def keying_errors(figures: DataFrame, reach_weeks: int = 4) -> DataFrame:
 
     The median is the lower one, the figure itself included, and needs at least five figures.
     """
+    checked = _beside_typical(figures, reach_weeks)
+    findings = F.array(*(F.struct(F.lit(measure).alias("measure"), *_diagnosis(measure)) for measure in _MEASURES))
+    return checked.select(*SERIES_KEY, "date_fin", F.inline(findings)).where(F.col("fault").isNotNull())
+
+
+def repaired_figures(figures: DataFrame, reach_weeks: int = 4) -> DataFrame:
+    """The figures with their `keying_errors` repaired, and `n_repaired`, how many of a row's measures were."""
+    *_, faults, repairs = zip(*map(_diagnosis, _MEASURES), strict=True)
+    mended = {measure: F.coalesce(repair, measure) for measure, repair in zip(_MEASURES, repairs, strict=True)}
+    mended["n_repaired"] = F.size(F.array_compact(F.array(*faults)))
+    return _beside_typical(figures, reach_weeks).withColumns(mended).select(*figures.columns, "n_repaired")
+
+
+def _beside_typical(figures: DataFrame, reach_weeks: int) -> DataFrame:
     require_positive(reach_weeks=reach_weeks)
     nearby = Window.partitionBy(*SERIES_KEY).orderBy("day").rangeBetween(-7 * reach_weeks, 7 * reach_weeks)
-    measures = ("conso_tr", "conso_tn")
 
-    def beside_median(measure: str) -> Column:
-        values = F.col(f"{measure}_nearby")
-        median = F.when(F.size(values) >= 5, F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1)))
-        return F.struct(F.lit(measure).alias("measure"), F.col(measure).alias("value"), median.alias("typical"))
+    def median(values: str) -> Column:
+        return F.when(F.size(values) >= 5, F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1)))
 
-    value, typical, fault = F.col("value"), F.col("typical"), F.col("fault")
-    diagnosis = (
+    return (
+        figures.withColumn("day", F.unix_date("date_fin"))
+        .withColumns({f"{measure}_nearby": F.collect_list(measure).over(nearby) for measure in _MEASURES})
+        .withColumns({f"{measure}_typical": median(f"{measure}_nearby") for measure in _MEASURES})
+    )
+
+
+def _diagnosis(measure: str) -> tuple[Column, Column, Column, Column]:
+    """A measure's value, the typical one, and its fault and repair, which are null if it looks right."""
+    value, typical = F.col(measure), F.col(f"{measure}_typical")
+    fault = F.when(
+        (typical > 0) & ~value.between(typical / 3, typical * 3),
         F.when(value == 0, "zero")
         .when((-value).between(typical / 2, typical * 2), "sign")
         .when((value / 10).between(typical / 2, typical * 2), "tenfold")
-        .otherwise("unexplained")
-    )
-    return (
-        figures.withColumn("day", F.unix_date("date_fin"))
-        .withColumns({f"{measure}_nearby": F.collect_list(measure).over(nearby) for measure in measures})
-        .select(*SERIES_KEY, "date_fin", F.inline(F.array(*map(beside_median, measures))))
-        .where((typical > 0) & ~value.between(typical / 3, typical * 3))
-        .withColumn("fault", diagnosis)
-        .withColumn("repaired", F.when(fault == "sign", -value).when(fault == "tenfold", value / 10).otherwise(typical))
+        .otherwise("unexplained"),
     )
+    repaired = F.when(fault == "sign", -value).when(fault == "tenfold", value / 10).when(fault.isNotNull(), typical)
+    return value.alias("value"), typical.alias("typical"), fault.alias("fault"), repaired.alias("repaired")

@@ -16,7 +16,6 @@ from thriftwatt.operators.sobriety import over_normal, saving
 from thriftwatt.storage.workspace import checkpoint
 
 _KWH_PER_MWH = 1_000
-_RATE_STEPS = 10_000
 
 
 def top_zones(figures: DataFrame, zones: DataFrame, n_zones: int = 10) -> DataFrame:
@@ -55,23 +54,14 @@ def concentration(figures: DataFrame) -> DataFrame:
 def peer_ranks(figures: DataFrame, zones: DataFrame) -> DataFrame:
     """Each zone's yearly saving rate, and the share of its region's zones that it is ahead of.
 
-    Rates are cut off at -1 and 1 and rounded to four decimals. A group of any size then has at most
-    20,001 different ones, so it is their tallies that are ranked and not the zones.
+    A rate is a ratio of whole kWh, so the order of addition never separates equals.
     """
     peers = ["region", "segment", "annee"]
-    step = F.floor(_saving_rate() * _RATE_STEPS + 0.5).alias("step")
-    rates = checkpoint(with_region(zone_years(figures), zones).select("zone_id", *peers, step).dropna())
-    group = Window.partitionBy(*peers)
-    n_behind = F.sum("count").over(group.orderBy("step")) - F.col("count") / 2
-    n_peers = F.sum("count").over(group)
-    ranks = (
-        rates.groupBy(*peers, "step")
-        .count()
-        .select(*peers, "step", n_peers.alias("n_peers"), (n_behind / n_peers).alias("percentile"))
-    )
-    return join_lookup(rates, ranks, [*peers, "step"], "inner").select(
-        "zone_id", *peers, (F.col("step") / _RATE_STEPS).alias("saving_rate"), "n_peers", "percentile"
-    )
+    rate = over_normal(F.round("saved", 3), F.round("conso_tn", 3)).alias("saving_rate")
+    rates = checkpoint(with_region(zone_years(figures), zones).select("zone_id", *peers, rate).dropna())
+    tallies = with_running_total(rates.groupBy(*peers, "saving_rate").count(), peers, ["saving_rate"], "count")
+    ranks = tallies.selectExpr(*peers, "saving_rate", "total AS n_peers", "(running - count / 2) / total AS percentile")
+    return join_lookup(rates, ranks, [*peers, "saving_rate"], "inner").select(*rates.columns, "n_peers", "percentile")
 
 
 def hotspots(figures: DataFrame, zones: DataFrame, cell_m: int = 25_000) -> DataFrame:

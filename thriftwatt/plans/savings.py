@@ -6,7 +6,9 @@ publication that has both measures. `annee` is the ISO year, and a zone's region
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from thriftwatt.functions.weeks import week_end
 from thriftwatt.operators import savings, series, sobriety, weather, zones
 from thriftwatt.sources.tables import read_table, read_tables
 
@@ -53,9 +55,24 @@ def winter_peak_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per known region and `winter`. `week_end` closes its week of highest total consumption,
     `peak_tr`, at the temperature `temp_moy`. `ratio` compares that with `peak_tn`, the highest total normal
-    of any week of that winter.
+    of any week of that winter. A figure dated a few days off counts as a publication for the nearest
+    Sunday. Mistyped measures are mended first, as `consumption_anomalies` suggests: `n_repaired` that winter.
     """
-    return savings.winter_peaks(_totals(spark, data_dir), _weekly(spark, data_dir))
+    nearest_sunday = week_end(F.date_sub("date_fin", 3))
+    feed = read_table(spark, data_dir, "segment_weeks")
+    figures = sobriety.current_figures(feed.withColumn("date_fin", nearest_sunday))
+    return savings.winter_peaks(series.repaired_figures(figures), _zones(spark, data_dir), _weekly(spark, data_dir))
+
+
+def savings_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relate savings to the number of customers at the time, so that large and small regions compare.
+
+    One row per region (null if unknown), segment and year. Of its `n_weeks` figures, `n_counted` have a
+    positive count in `zone_details` from their date or before; the latest applies, then the greatest.
+    `customer_weeks` adds those counts up, and `kwh_per_customer_week` is what these figures saved over it.
+    """
+    details = read_table(spark, data_dir, "zone_details")
+    return savings.per_customer(_figures(spark, data_dir), _zones(spark, data_dir), details)
 
 
 def segments_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +116,8 @@ def savings_hotspots(spark: SparkSession, data_dir: str, *, cell_m: int = 25_000
 
     One row per year and cell of `cell_m` metres that has `n_zones`. `rate_around` is the mean saving rate
     of the `n_around` zones in it and the cells that touch it. A `z_score` beyond about 2 either way is
-    more than chance would give; it is null if there is nothing to compare with.
+    more than chance would give; it is null if there is nothing to compare with. Each zone's rate is cut
+    off at -1 and 1, so that a mistyped figure cannot make a hotspot.
     """
     return zones.hotspots(_figures(spark, data_dir), _zones(spark, data_dir), cell_m)
 

@@ -144,7 +144,7 @@ ZONE_PEER_RANKS = f"""
 WITH {_LOCATED},
     rates AS (
         SELECT zone_id, region, segment, annee,
-               floor(greatest(-1, least(1, sum(saving) / sum(conso_tn))) * 10000 + 0.5) / 10000 AS saving_rate
+               round(sum(saving), 3) / round(sum(conso_tn), 3) AS saving_rate
         FROM located WHERE region IS NOT NULL GROUP BY ALL HAVING round(sum(conso_tn), 3) > 0)
 SELECT z.zone_id, region, segment, annee, z.saving_rate, count(*) AS n_peers,
        avg((1 + sign(z.saving_rate - peer.saving_rate)) / 2) AS percentile
@@ -214,14 +214,48 @@ FROM earlier GROUP BY segment, week_end, n, n_sober, saved, tn, temp_weighted, t
 """
 
 WINTER_PEAK_WEEKS = f"""
-WITH {_WITH_TEMPERATURE},
+WITH {CURRENT_FIGURES}, {TRUSTED_READINGS},
+    weekly AS (
+        SELECT zone_id, segment, date_fin + (3 - (isodow(date_fin) + 3) % 7)::INT AS week_end, conso_tr, conso_tn
+        FROM usable
+        QUALIFY row_number() OVER (
+            PARTITION BY zone_id, segment, week_end ORDER BY published_at DESC, conso_tr DESC, conso_tn DESC) = 1),
+    measures AS (UNPIVOT weekly ON conso_tr, conso_tn INTO NAME measure VALUE given),
+    compared AS (
+        SELECT zone_id, segment, measure, m.week_end, m.given,
+               if(count(*) >= 5, list_sort(list(near.given))[(count(*) + 1) // 2], 0) AS typical
+        FROM measures m JOIN measures near USING (zone_id, segment, measure)
+        WHERE abs(near.week_end - m.week_end) <= 28 GROUP BY zone_id, segment, measure, m.week_end, m.given),
+    mended AS (
+        SELECT *, typical > 0 AND given NOT BETWEEN typical / 3 AND typical * 3 AS is_wrong,
+               CASE WHEN NOT is_wrong THEN given WHEN -given BETWEEN typical / 2 AND typical * 2 THEN -given
+                    WHEN given / 10 BETWEEN typical / 2 AND typical * 2 THEN given / 10 ELSE typical END AS amount
+        FROM compared),
     weeks AS (
-        SELECT region, year(date_fin - INTERVAL 6 MONTH)::INT AS winter, {sunday("date_fin")} AS week_end, temp_moy,
-               round(sum(conso_tr), 3) AS peak_tr, sum(conso_tn) AS tn
-        FROM with_temperature WHERE region IS NOT NULL AND month(date_fin) NOT BETWEEN 4 AND 9 GROUP BY ALL)
-SELECT region, winter, week_end, peak_tr, max(tn) OVER (PARTITION BY region, winter) AS peak_tn,
-       if(round(peak_tn, 3) > 0, peak_tr / peak_tn, NULL) AS ratio, temp_moy
-FROM weeks QUALIFY row_number() OVER (PARTITION BY region, winter ORDER BY peak_tr DESC, week_end DESC) = 1
+        SELECT region, year(week_end - INTERVAL 6 MONTH)::INT AS winter, week_end,
+               sum(amount) FILTER (measure = 'conso_tr') AS peak_tr, sum(amount) FILTER (measure = 'conso_tn') AS tn,
+               count(*) FILTER (is_wrong) AS n_wrong
+        FROM mended JOIN supply_zones USING (zone_id)
+        WHERE region IS NOT NULL AND month(week_end) NOT BETWEEN 4 AND 9 GROUP BY ALL)
+SELECT region, winter, week_end, peak_tr, max(tn) OVER season AS peak_tn,
+       if(round(peak_tn, 3) > 0, peak_tr / peak_tn, NULL) AS ratio, temp_moy,
+       (sum(n_wrong) OVER season)::BIGINT AS n_repaired
+FROM weeks LEFT JOIN trusted_weeks USING (region, week_end)
+WINDOW season AS (PARTITION BY region, winter)
+QUALIFY row_number() OVER (season ORDER BY round(peak_tr, 3) DESC, week_end DESC) = 1
+"""
+
+SAVINGS_PER_CUSTOMER = f"""
+WITH {_LOCATED},
+    counts AS (
+        SELECT zone_id, segment, counted_on, max(n_customers) AS n
+        FROM (SELECT zone_id, unnest(customers, recursive := true) FROM zone_details)
+        WHERE n_customers > 0 AND counted_on IS NOT NULL GROUP BY ALL)
+SELECT region, f.segment, annee, count(*) AS n_weeks, count(n) AS n_counted,
+       coalesce(sum(n), 0)::BIGINT AS customer_weeks,
+       1000 * sum(saving) FILTER (n IS NOT NULL) / sum(n) AS kwh_per_customer_week
+FROM located f ASOF LEFT JOIN counts c ON f.zone_id = c.zone_id AND f.segment = c.segment AND date_fin >= counted_on
+GROUP BY ALL
 """
 
 SAVINGS_HOTSPOTS = f"""

@@ -4,6 +4,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from thriftwatt.errors import SourceError, require_text
+from thriftwatt.limits import max_batch_bytes
 
 # By default a stream ignores files dated over a week before the newest, as a late copy may well be.
 ANY_FILE_AGE = "36500d"
@@ -27,6 +28,9 @@ SCHEMAS = {
     "regional_csv": _ARCHIVED_LINES,
     "weather_csv": _ARCHIVED_LINES,
     "supply_zones": "zone_id bigint, zone_name string, region string, x_m int, y_m int",
+    "zone_details": (
+        "zone_id bigint, altitude_m int, customers array<struct<segment:string,counted_on:date,n_customers:int>>"
+    ),
     "weather_stations": (
         "station_id bigint, station_name string, region_name string, altitude_m int, x_m int, y_m int"
     ),
@@ -55,7 +59,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, inbox: str, name: str, *, files_per_batch: int = 10_000) -> DataFrame:
-    """Read the Parquet files that appear in `inbox` as a stream of rows of the table `name`."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return reader.parquet(require_text(inbox, "the watched folder"))
+def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
+    """Read the Parquet files that appear under `inbox` as a stream of the table `name`, in bounded batches."""
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_batch_bytes(spark), "maxFileAge": ANY_FILE_AGE}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(require_text(inbox, "the watched folder"))
