@@ -35,6 +35,13 @@ def test_weekly_weather_reads_three_columns_and_aggregates_before_it_shuffles(sp
     assert "EqualTo(region_name,Bretagne)" in plan and "partial_sum" in plan
 
 
+def test_a_date_filter_on_the_sorted_view_reaches_the_scan(spark, small_tables):
+    QUERIES["sober_weeks"](spark, small_tables)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = physical_plan(spark.sql("SELECT * FROM result_api_residentiels WHERE date_fin = DATE '2023-01-08'"))
+    assert re.search(r"PushedFilters: .*EqualTo\(date_fin,2023-01-08\)", plan)
+
+
 def test_each_time_is_parsed_once_however_many_filters_follow(spark, small_tables):
     assert plan_of(spark, small_tables, "station_outages").count("octet_length(date_obs") == 1
 

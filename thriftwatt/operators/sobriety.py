@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,9 +54,15 @@ def in_date_order(weeks: DataFrame) -> DataFrame:
     """Sort by `date_fin`, nulls first.
 
     A few hundred dates would give a few hundred tasks at most, and one crowded date a single one.
-    Breaking ties by content and input partition lets the range shuffle cut through a date.
+    Breaking ties by content and origin lets the range shuffle cut through a date.
     """
-    return weeks.orderBy("date_fin", F.hash(*map(named, weeks.columns), F.spark_partition_id()))
+    try:
+        source = weeks.metadataColumn("_metadata")
+        origin = [source["file_path"], source["file_block_start"]]
+    except AnalysisException:
+        # Only for rows that are not read from files: Spark pushes no filter below this expression.
+        origin = [F.spark_partition_id()]
+    return weeks.orderBy("date_fin", F.hash(*map(named, weeks.columns), *origin))
 
 
 def usable_figures(segment_weeks: DataFrame) -> DataFrame:
