@@ -98,6 +98,29 @@ def test_a_trickle_of_late_rows_does_not_rewrite_a_large_part(spark, tmp_path):
     assert kept == [(True, 2), (True, 3), (True, 3), (True, 2), (False, 1)]
 
 
+def test_plain_spark_reads_exactly_the_current_rows_of_a_settled_table(spark, tmp_path):
+    table = totals(spark, tmp_path)
+    with configured(spark, {ROWS_PER_TASK: 1}):
+        table.merge(frame(spark, SCHEMA, [("a", key, 1) for key in range(20)] + [("b", 0, 1)]))
+        table.merge(frame(spark, SCHEMA, [("a", 0, 1), ("b", 0, 1)]))
+    assert len(table.stored.folders()) == 3
+    table.settle()
+    expected = [("a", 0, 2), ("b", 0, 2), *(("a", key, 1) for key in range(1, 20))]
+    assert_rows(spark.read.parquet(*table.stored.current_folders()), expected)
+
+
+def test_a_small_part_is_one_file_however_many_tasks_there_are(spark, tmp_path):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals(spark, tmp_path).merge(frame(spark, SCHEMA, [(period, key, 1) for period in "abc" for key in range(99)]))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+
+
+def test_an_empty_append_records_its_progress_and_adds_no_folder(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.append(frame(spark, SCHEMA, []), progress={"stream": 0})
+    assert table.holds({"stream": 0}) and table.folders() == [] and table.read().collect() == []
+
+
 def test_working_files_go_to_the_configured_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     assert Path(workspace.new_folder(spark, "test")).is_relative_to(shared)

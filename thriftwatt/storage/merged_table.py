@@ -12,7 +12,7 @@ from collections.abc import Callable, Collection, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from thriftwatt.limits import rows_per_task
-from thriftwatt.storage.stored_table import Progress, StoredTable
+from thriftwatt.storage.stored_table import Folder, Progress, StoredTable
 
 # A merge rewrites a stored folder unless that has over this many times the rows to be merged into it.
 _REWRITE_RATIO = 8
@@ -41,9 +41,8 @@ class MergedTable:
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current row of each key, in all parts or in some."""
         folders = self.stored.folders(parts)
-        n_folders = Counter(folder.part for folder in folders)
-        settled = self.stored.scan([folder for folder in folders if n_folders[folder.part] == 1])
-        unsettled = [folder for folder in folders if n_folders[folder.part] > 1]
+        unsettled = _unsettled(folders)
+        settled = self.stored.scan([folder for folder in folders if folder not in unsettled])
         return settled.unionByName(self._combine(self.stored.scan(unsettled))) if unsettled else settled
 
     def rows_by_part(self, batch: DataFrame) -> dict[str, int]:
@@ -69,6 +68,30 @@ class MergedTable:
                 rewritten.append(folder)
                 max_rows[part] += folder.max_rows
         rows = self.stored.scan(rewritten).unionByName(batch) if rewritten else batch
-        self.stored.commit(
-            self._combine(rows), replacing=rewritten, part=self.part, max_rows=max_rows, progress=progress
-        )
+        self._store(rows, rewritten, max_rows, progress)
+
+    def replace(self, rows: DataFrame, *, progress: Progress | None = None) -> None:
+        """Start again from `rows` alone. Until that is done, the table stays as it was."""
+        self._store(rows, self.stored.folders(), self.rows_by_part(rows), progress)
+
+    def settle(self) -> None:
+        """Combine the rows that lie beside their parts, so that other tools find one row per key."""
+        unsettled, max_rows = _unsettled(self.stored.folders()), Counter()
+        for folder in unsettled:
+            max_rows[folder.part] += folder.max_rows
+        if unsettled:
+            self._store(self.stored.scan(unsettled), unsettled, max_rows, None)
+
+    def _store(
+        self, rows: DataFrame, replacing: list[Folder], max_rows: Mapping[str, int], progress: Progress | None
+    ) -> None:
+        combined = self._combine(rows)
+        # Otherwise every task writes a file to every part. Only adaptive execution can split a large part again.
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            combined = combined.withColumn("_part", self.part).hint("rebalance", "_part").drop("_part")
+        self.stored.commit(combined, replacing=replacing, part=self.part, max_rows=max_rows, progress=progress)
+
+
+def _unsettled(folders: list[Folder]) -> list[Folder]:
+    n_folders = Counter(folder.part for folder in folders)
+    return [folder for folder in folders if n_folders[folder.part] > 1]

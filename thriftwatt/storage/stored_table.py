@@ -94,9 +94,9 @@ class StoredTable:
         self.commit(rows, replacing=self.folders(only), part=part, progress=progress)
 
     def append(self, rows: DataFrame, *, progress: Progress | None = None) -> None:
-        """Add `rows`, unless `progress` shows that they were added before."""
+        """Add `rows`, unless `progress` shows that they were added before. No rows add no folder."""
         if not (progress and self.holds(progress)):
-            self.commit(rows, replacing=(), progress=progress)
+            self.commit(rows, replacing=(), part=F.lit("appended"), progress=progress)
 
     def folders(self, parts: Collection[str] | None = None) -> list[Folder]:
         """The folders that make up the table, or the given `parts` of it, oldest first."""
@@ -140,14 +140,18 @@ class StoredTable:
         self._note(version.number).create(json.dumps(asdict(version)).encode())
         self._version = version
 
-    def unused_folders(self) -> list[str]:
-        """The folders of earlier or interrupted writes. Ask only while nothing is being written."""
+    def current_folders(self) -> list[str]:
+        """The locations from which any Parquet reader gets what `read` gives."""
         if not self.version:
             raise SourceError(f"no table has been stored at {self.location}")
-        used = {folder.path for folder in self.folders()}
+        return [f"{self.location}/{folder.path}" for folder in self.folders()]
+
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier or interrupted writes. Ask only while nothing is being written."""
+        used = set(self.current_folders())
         writes = [f"data/{name}" for name in self._path("data").children()]
-        written = [path for write in writes for path in self._parts_in(write).values() or [write]]
-        return [f"{self.location}/{path}" for path in written if path not in used]
+        written = [f"{self.location}/{path}" for write in writes for path in self._parts_in(write).values() or [write]]
+        return [folder for folder in written if folder not in used]
 
     def _parts_in(self, write: str) -> dict[str, str]:
         names = [name for name in self._path(write).children() if name.startswith(f"{_PART}=")]
