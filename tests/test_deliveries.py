@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import random
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -17,8 +18,10 @@ from thriftwatt.limits import ROWS_PER_TASK
 from thriftwatt.plans.files import load_inferred_files
 from thriftwatt.settings import Settings
 from thriftwatt.sources.archive import restore_files
-from thriftwatt.sources.deliveries import Deliveries, Field, FileReader
+from thriftwatt.sources.deliveries import Deliveries, Field, FileReader, list_files
 from thriftwatt.sources.feeds import weather_fields
+from thriftwatt.sources.headers import DIRECT_SCHEMES, find_headers
+from thriftwatt.sources.inference import MAX_COLUMNS
 from thriftwatt.sources.inspection import FileScreening
 
 FIELDS = (Field("n", "n", integer), Field("label", "the label", plain_text), Field("x", "x", decimal_number))
@@ -85,12 +88,23 @@ def test_compressed_files_and_glob_patterns(spark, tmp_path):
     assert_rows(read(spark, tmp_path / "*.gz"), [(7, 1, "a", 2.0)])
 
 
-def test_both_ways_of_dropping_headers_give_the_same_lines(spark, tmp_path):
+@pytest.mark.parametrize("direct_schemes", ["file", "none"])
+def test_a_file_loses_only_its_header_whatever_lies_beside_it_and_wherever_it_is_kept(spark, tmp_path, direct_schemes):
     odd_lines = ['\ufeffa\\";"#', "#1", " \tx\r\r", "a\rb", "\x00z", "", "\r", "🔌"]
-    location = write_files(tmp_path, {"1.csv": "\n".join(["\ufeff", " ", "the header", *odd_lines])})
-    expected = [(line,) for line in odd_lines if line.strip()]
-    assert_rows(Deliveries.at(spark, location).lines.select("line"), expected)
-    assert_rows(Deliveries.at(spark, location, header_mark="header").lines.select("line"), expected)
+    odd_file = "\n".join(["﻿", " ", "the header", *odd_lines])
+    files = {"é %1.csv": odd_file, "2.csv": "\n﻿\nh\n2", "3.csv": "h\nh"}
+    with configured(spark, {DIRECT_SCHEMES: direct_schemes}):
+        deliveries = Deliveries.at(spark, write_files(tmp_path, files | {"4.csv": " \n"}))
+    assert_rows(deliveries.headers.select("file_id", "header"), [(1, "the header"), (2, "h"), (3, "h"), (4, None)])
+    expected = [*((1, line) for line in odd_lines if line.strip()), (2, "2"), (3, "h")]
+    assert_rows(deliveries.split_lines(deliveries.column_names()).select("file_id", "line"), expected)
+
+
+def test_headers_are_found_without_a_scan(spark, tmp_path):
+    (tmp_path / "1.csv.gz").write_bytes(gzip.compress(b"zipped\n1"))
+    files = list_files(spark, write_files(tmp_path, {"été #2 %41?.csv": "\nplain\r\n2"}))
+    headers = find_headers(files, scan=lambda: pytest.fail("the files were scanned"))
+    assert_rows(headers.select("header"), [("zipped",), ("plain\r",)])
 
 
 def test_files_without_a_needed_column_are_skipped_and_named(spark, tmp_path, log):
@@ -104,10 +118,17 @@ def test_files_without_a_needed_column_are_skipped_and_named(spark, tmp_path, lo
     assert "cased-3.csv: no column 'the label'" in log.text
 
 
-def test_many_skipped_files_are_counted_rather_than_all_listed(spark, tmp_path, log):
-    location = write_files(tmp_path, {f"{number}.csv": "Indisponible" for number in range(5)})
-    FileReader.at(spark, [location], FIELDS).report_skipped(n_listed=2)
-    assert log.text.count("no column") == 2 and "Skipped 5 files in all" in log.text
+def test_all_skipped_files_can_be_listed_after_a_load(spark, tmp_path, log):
+    location = write_files(tmp_path, {f"{number}.csv": "Indisponible" for number in range(150)})
+    loading.load_files(spark, location, "loaded", FIELDS)
+    (listed_at,) = re.findall(r"Skipped 150 files in all; they are listed at (\S+)", log.text)
+    assert_rows(spark.read.parquet(listed_at).select("file_id", "sep"), [(number, ",") for number in range(150)])
+    assert log.text.count("no column") == 100 and spark.table("loaded_files").count() == 150
+
+
+def test_the_number_of_inferred_columns_is_bounded_by_a_setting(spark, tmp_path):
+    with configured(spark, {MAX_COLUMNS: 2}), pytest.raises(SourceError, match=MAX_COLUMNS):
+        loading.load_all_columns(spark, write_files(tmp_path, {"1.csv": "a;b;c"}), "loaded")
 
 
 def test_a_file_that_cannot_be_decompressed_fails_the_load(spark, tmp_path):

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 from tests.support import assert_rows, frame
 from thriftwatt.operators import quality, regional, revisions, series, stations
+from thriftwatt.sources.deliveries import Deliveries
 from thriftwatt.sources.inference import schema_drift
 
 SUNDAY = date(2023, 1, 8)
@@ -81,9 +82,13 @@ def test_cleaning_reunites_misspelt_and_misdated_rows_with_their_week(spark):
     assert_rows(cleaned, [("Bretagne", SEGMENT, 2022, 52, 2, 3.0, 4.0, True)])
 
 
-def test_drift_is_measured_against_the_majority_of_files(spark):
-    layouts = {1: {"a": "int", "b": "date"}, 2: {"b": "date", "a": "int"}, 3: {"a": "string", "c": "int"}}
-    rows = [("f", file, no, *column) for file, layout in layouts.items() for no, column in enumerate(layout.items())]
-    schemas = frame(spark, "feed string, file_id bigint, col_no int, col_name string, data_type string", rows)
-    expected = [(3, "a", "retyped"), (3, "b", "missing"), (3, "c", "unexpected")]
-    assert_rows(schema_drift(schemas).select("file_id", "col_name", "issue"), expected)
+def test_drift_blames_words_for_numbers_but_neither_decimal_marks_nor_empty_columns(spark):
+    files = {1: "a;b 1,5;x", 2: "a;b 2,5;x", 3: "a,b 2.5,7", 4: "a;b ;", 5: "a;b n/d;x 1;x", 6: "a;c 1;1"}
+    lines = [(file_id, no, line) for file_id, text in files.items() for no, line in enumerate(text.split(), 1)]
+    drift = schema_drift(Deliveries.in_archive(frame(spark, "segment_csv", lines)), {"a": "double", "b": "string"})
+    expected = [
+        (5, "a", "double", "string", 2, 1, "retyped"),
+        (6, "b", "string", None, None, None, "missing"),
+        (6, "c", None, "int", 1, 0, "unexpected"),
+    ]
+    assert_rows(drift, expected)

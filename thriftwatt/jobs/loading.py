@@ -1,5 +1,6 @@
 """Load delivered files into a typed table and publish it as a session view."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -12,23 +13,20 @@ from thriftwatt.settings import Settings
 from thriftwatt.sources.deliveries import Deliveries, Field, FileReader
 from thriftwatt.sources.inference import with_inferred_fields
 from thriftwatt.storage import views
-from thriftwatt.storage.workspace import as_parquet
+from thriftwatt.storage.workspace import as_parquet, new_folder
+
+log = logging.getLogger(__name__)
 
 
 def load_files(spark: SparkSession, location: str, view: str, fields: Sequence[Field]) -> DataFrame:
     """Load `fields` from the files at `location`, publish them as `view` and describe the result.
 
     The rows are kept as Parquet in the shared folder, so later queries neither reread nor reparse
-    the files. Files that lack a required column are skipped and logged.
+    the files. Files that lack a required column are skipped. The view `<view>_files`, stored likewise,
+    lists every file with its delimiter and the columns that it lacks.
     """
     require_text(view, "the view name")
-    reader = FileReader.at(spark, [location], fields)
-    _, rows = concurrently(spark, [reader.report_skipped, lambda: as_parquet(reader.rows(), "loaded")])
-    views.publish(rows, view)
-    views.report_schema(rows, view)
-    views.report_views(spark)
-    views.report_preview(rows, view, 10)
-    return rows
+    return _load(spark, FileReader.at(spark, [location], fields), view)
 
 
 def load_all_columns(
@@ -36,8 +34,8 @@ def load_all_columns(
 ) -> DataFrame:
     """`load_files` for the `known` fields and every other column, whose types cost one more scan to infer."""
     require_text(view, "the view name")
-    fields = with_inferred_fields(Deliveries.at(spark, location), known, safe_names=safe_names)
-    return load_files(spark, location, view, fields)
+    deliveries = Deliveries.at(spark, location)
+    return _load(spark, FileReader(deliveries, with_inferred_fields(deliveries, known, safe_names=safe_names)), view)
 
 
 def load_for_queries(
@@ -51,3 +49,20 @@ def load_for_queries(
     load = load_all_columns if settings.flag("files.all_columns") else load_files
     rows = load(spark, location, view, [replace(field, name=field.header) for field in fields])
     return rows.select("file_id", *(named(field.header).alias(field.name) for field in fields))
+
+
+def _load(spark: SparkSession, reader: FileReader, view: str) -> DataFrame:
+    writes = [lambda: as_parquet(reader.rows(), "loaded"), lambda: _list_files(spark, reader, view)]
+    rows, _ = concurrently(spark, writes)
+    views.publish(rows, view)
+    views.report_schema(rows, view)
+    views.report_views(spark)
+    views.report_preview(rows, view, 10)
+    return rows
+
+
+def _list_files(spark: SparkSession, reader: FileReader, view: str) -> None:
+    files, location = reader.files().drop("bad_header"), f"{new_folder(spark, 'loaded')}/files"
+    views.publish(files, f"{view}_files").write.parquet(location)
+    log.info("The files of %s and their delimiters are listed at %s", view, location)
+    reader.report_skipped(location)

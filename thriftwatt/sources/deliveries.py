@@ -1,8 +1,8 @@
 """Delimited files that differ from each other in delimiter, column order and extra columns.
 
-Spark's CSV reader applies one delimiter and one column order to a whole folder. Here a first scan,
-which parses nothing, turns each file's header into one row of a small layout table. That is joined to
-the lines, so a second scan reads any number of layouts, with large files still split over many tasks.
+Spark's CSV reader applies one delimiter and one column order to a whole folder. Here each file's
+header becomes one row of a small layout table. That is joined to the lines, so a single scan reads any
+number of layouts, with large files still split over many tasks.
 """
 
 import logging
@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from thriftwatt.errors import SourceError, require_text
 from thriftwatt.functions import delimited
-from thriftwatt.functions.parsing import long_integer
+from thriftwatt.functions.names import quoted
+from thriftwatt.functions.parsing import computed_once, long_integer
 from thriftwatt.operators.skew import Lookup, join_lookup
-from thriftwatt.storage.workspace import checkpoint_with
+from thriftwatt.sources.headers import find_headers
 
 log = logging.getLogger(__name__)
 
+SKIPPED_FILES = "file string, file_id bigint, missing array<string>"
+
 _LINES = {"recursiveFileLookup": True, "lineSep": "\n"}
 # No line holds a line feed. With that for delimiter and quote, the CSV reader only drops each header.
 _LINES_BELOW_HEADER = _LINES | {"header": True, "sep": "\n", "quote": "\n", "maxColumns": 2}
@@ -42,43 +45,26 @@ class Deliveries:
     """A set of files, identified by `file`: one row of `headers` each, and their non-blank `lines`.
 
     `headers` has `file`, `file_id` and `header`; `lines` has `file` and `line`. Where `lines`
-    still includes the headers, `line_no` and `header_no` tell them apart.
+    still includes a header, `line_no` and `header_no` tell it apart, or else it is the `stray_header`.
     """
 
     headers: DataFrame
     lines: DataFrame
 
     @classmethod
-    def at(cls, spark: SparkSession, *locations: str, header_mark: str = "") -> "Deliveries":
-        """The UTF-8 files at the given files, folders or glob patterns. This scans their headers.
-
-        A caller that needs only the lines of files whose header contains some text can give that as
-        `header_mark`. Unless a file has it on a second line too, the mark is enough to tell headers from
-        data, and the lines can come from the text reader, which is twice as fast as the CSV reader.
-        """
-        paths = [require_text(location, "the files' location") for location in locations]
-        file, line = F.col("_metadata.file_path").alias("file"), F.col("value")
-        marked = line.contains(header_mark) if header_mark else F.lit(False)
-        near_start = F.col("_metadata.file_block_start") == 0
-        position = F.when(near_start, F.monotonically_increasing_id())
+    def at(cls, spark: SparkSession, *locations: str) -> "Deliveries":
+        """The UTF-8 files at the given files, folders or glob patterns. This reads their headers."""
+        paths, file = list(locations), F.col("_metadata.file_path").alias("file")
+        files = list_files(spark, *paths)
         try:
-            everything = spark.read.options(**_LINES).text(paths).where(delimited.has_content(line))
-            headers, most = checkpoint_with(
-                everything.where(near_start | marked)
-                .select(file, line, position.alias("position"))
-                .groupBy("file")
-                .agg(F.min_by(line, "position").alias("header"), F.count_if(marked).alias("n_marked")),
-                n_marked=F.max("n_marked"),
-            )
-            if most["n_marked"] == 1:
-                body = everything.where(~marked)
-            else:
-                reader = spark.read.schema("value string").options(**_LINES_BELOW_HEADER)
-                body = reader.csv(paths).where(delimited.has_content(line))
+            headers = find_headers(files, lambda: spark.read.options(**_LINES).text(paths))
+            body = spark.read.schema("line string").options(**_LINES_BELOW_HEADER).csv(paths)
         except (PySparkException, Py4JJavaError) as error:
             raise SourceError(f"the files at {', '.join(paths)} cannot be read") from error
-        headers = headers.select("file", delivery_number(F.col("file")).alias("file_id"), "header")
-        return cls(headers, body.select(file, line.alias("line")))
+        # The CSV reader drops the first line, even if that is only a byte-order mark.
+        stray = F.nullif("header", "first_line").alias("stray_header")
+        headers = headers.select("file", delivery_number(F.col("file")).alias("file_id"), "header", stray)
+        return cls(headers, body.where(delimited.has_content(F.col("line"))).select(file, "line"))
 
     @classmethod
     def in_archive(cls, archive: DataFrame) -> "Deliveries":
@@ -102,6 +88,8 @@ class Deliveries:
         rows = join_lookup(self.lines, layouts, ["file"], "inner")
         if "line_no" in self.lines.columns:
             rows = rows.where(F.col("line_no") > F.col("header_no"))
+        else:
+            rows = rows.where("NOT line <=> stray_header")
         line = delimited.without_carriage_return(F.col("line"))
         return rows.withColumn("fields", delimited.split_fields(line, F.col("sep")))
 
@@ -121,13 +109,16 @@ class FileReader:
 
     @classmethod
     def at(cls, spark: SparkSession, locations: Sequence[str], fields: Sequence[Field]) -> "FileReader":
-        """A reader for the `rows` of the files at `locations`. A required column's name marks their headers."""
-        names = [piece for field in fields if field.required for piece in field.header.split('"')]
-        return cls(Deliveries.at(spark, *locations, header_mark=max(names, key=len, default="")), fields)
+        """A reader for the `rows` of the files at `locations`."""
+        return cls(Deliveries.at(spark, *locations), fields)
 
     def files(self) -> DataFrame:
-        """Per `file`, its `file_id`, the required columns that are `missing`, and if any is, its `bad_header`."""
-        return self._layouts.rows.select("file", "file_id", "missing", "bad_header")
+        """Per `file`: its `file_id` and `sep`, the required columns `missing`, and if any is, its `bad_header`."""
+        return self._layouts.rows.select("file", "file_id", "sep", "missing", "bad_header")
+
+    def skipped(self) -> DataFrame:
+        """Every file that `rows` leaves out, as `SKIPPED_FILES`."""
+        return self.files().where(F.size("missing") > 0).select("file", "file_id", "missing")
 
     def texts(self) -> DataFrame:
         """One row per data line of any file, with its raw `line` and each field's `text_of`."""
@@ -150,25 +141,30 @@ class FileReader:
         typed = [field.parse(self.text_of(field)).alias(field.name) for field in self._fields]
         return self.texts().where(F.size("missing") == 0).select("file_id", *typed)
 
-    def report_skipped(self, n_listed: int = 100) -> None:
-        """Log the files that `rows` leaves out: the first `n_listed`, and how many there are."""
-        skipped = self.files().where(F.size("missing") > 0)
-        listed = skipped.orderBy("file").take(n_listed)
-        for file in listed:
+    def complete_rows(self) -> DataFrame:
+        """The `rows` in which every field is readable."""
+        rows = self.rows().select(computed_once(F.struct("*")).alias("row")).select("row.*")
+        return rows.dropna(subset=[quoted(field.name) for field in self._fields])
+
+    def report_skipped(self, stored_at: str, n_logged: int = 100) -> None:
+        """Log the first skipped files, their number, and where the caller has stored them all."""
+        first = self.skipped().orderBy("file").take(n_logged)
+        for file in first:
             log.warning("Skipped %s: no column %s", file.file, ", ".join(map(repr, file.missing)))
-        if len(listed) == n_listed:
-            log.warning("Skipped %d files in all", skipped.count())
+        if first:
+            n_skipped = len(first) if len(first) < n_logged else self.skipped().count()
+            log.warning("Skipped %d files in all; they are listed at %s", n_skipped, stored_at)
 
 
-def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """The `file` and `file_id` of the files at `location`, without opening any."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+def list_files(spark: SparkSession, *locations: str) -> DataFrame:
+    """The `file`, `file_id`, `path`, `n_bytes` and time `modified` of the files at `locations`, without opening any."""
+    paths = [require_text(location, "the files' location") for location in locations]
     try:
-        files = reader.load(require_text(location, "the files' location"))
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     except (PySparkException, Py4JJavaError) as error:
-        raise SourceError(f"the files at {location} cannot be read") from error
-    path = F.col("_metadata.file_path")
-    return files.select(path.alias("file"), delivery_number(path).alias("file_id"), "path")
+        raise SourceError(f"the files at {', '.join(paths)} cannot be read") from error
+    files = files.selectExpr("_metadata.file_path AS file", "path", "length AS n_bytes", "modificationTime AS modified")
+    return files.withColumn("file_id", delivery_number(F.col("file")))
 
 
 def delivery_number(path: Column) -> Column:

@@ -22,6 +22,33 @@ REGIONAL_FIELDS = (
 
 ZONE_FIELD = Field("zone_id", "Code zone", long_integer)
 
+# The columns that each feed's senders have agreed to deliver, with their types.
+DECLARED_COLUMNS = {
+    "segment_csv": {
+        "date_fin": "date",
+        "week": "int",
+        "Code zone": "bigint",
+        "Segment client": "string",
+        "conso_lissee_tr_ref": "double",
+        "conso_lissee_tn_ref": "double",
+    },
+    "regional_csv": {
+        "region": "string",
+        "Code zone": "bigint",
+        "annee": "int",
+        "week": "int",
+        "categorie": "string",
+        "valeur": "double",
+    },
+    "weather_csv": {
+        "Date": "timestamp",
+        "ID station": "bigint",
+        "region (name)": "string",
+        "region": "int",
+        "Température (°C)": "double",
+    },
+}
+
 
 def weather_fields(settings: Settings) -> tuple[Field, ...]:
     """The weather files' three columns, under the header names that the settings give them."""

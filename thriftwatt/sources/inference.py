@@ -1,10 +1,10 @@
 """Column types inferred from every value of the delivered files.
 
 Each value is reduced to the set of types that can hold it, as a bit mask. The masks of a column
-combine by `AND`, so each task sends one number per file and column into the shuffle.
+combine by `AND`, and there are few, so each task sends a handful per file and column into the shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from thriftwatt.errors import SourceError
 from thriftwatt.functions import parsing
 from thriftwatt.functions.delimited import unquote
-from thriftwatt.functions.names import safe_name
-from thriftwatt.operators.skew import Lookup, join_lookup
+from thriftwatt.functions.names import safe_name, translated
+from thriftwatt.operators.skew import Lookup
 from thriftwatt.sources.deliveries import Deliveries, Field
-from thriftwatt.storage.workspace import checkpoint
+
+MAX_COLUMNS = "spark.thriftwatt.maxInferredColumns"
 
 # The types, from the narrowest to the widest, and how to read each.
 _READERS = {
@@ -29,45 +30,47 @@ _READERS = {
     "string": parsing.plain_text,
 }
 _BITS = {name: 1 << place for place, name in enumerate(_READERS)}
-_MAX_COLUMNS = 1_000
 
 
 def file_schemas(deliveries: Deliveries) -> DataFrame:
     """Per file and header field: `file_id`, `col_no`, `col_name` and the narrowest `data_type`."""
-    columns = _column_masks(deliveries)
-    return columns.select("file_id", "col_no", "col_name", _narrowest(F.col("mask")).alias("data_type"))
+    columns = _column_masks(deliveries).groupBy("file", "place", "file_id", "col_name").agg(_data_type())
+    return columns.select("file_id", (F.col("place") + 1).alias("col_no"), "col_name", "data_type")
 
 
-def schema_drift(schemas: DataFrame) -> DataFrame:
-    """From the `file_schemas` of each `feed`, the columns in which a file departs from the usual layout.
+def schema_drift(deliveries: Deliveries, declared: Mapping[str, str]) -> DataFrame:
+    """The columns in which a file departs from the `declared` names and types of its feed.
 
-    A column is usual if over half of the feed's files have it, and its usual type is its most common.
+    Values are judged as a load reads them, decimal commas included. A column without values has no
+    type and fits any. Of columns with the same name, the first counts.
     """
-    first_of_its_name = F.min_by("data_type", "col_no").alias("data_type")
-    columns = checkpoint(schemas.groupBy("feed", "file_id", "col_name").agg(first_of_its_name))
-    files = columns.select("feed", "file_id").distinct()
-    commonest = F.min(F.struct(-F.col("count"), "data_type"))["data_type"]
-    # Each usual column is in most files, so a feed has at most twice as many as its average file.
-    layouts = (
-        columns.groupBy("feed", "col_name", "data_type")
-        .count()
-        .groupBy("feed", "col_name")
-        .agg(F.sum("count").alias("n_having"), commonest.alias("usual_type"))
-        .join(files.groupBy("feed").agg(F.count("*").alias("n_files")), "feed")
-        .where("2 * n_having > n_files")
-        .groupBy("feed")
-        .agg(F.collect_list(F.struct("col_name", "usual_type")).alias("usual"))
+    name = F.col("col_name")
+    declared_bit = translated(name, {header: str(_BITS[kind]) for header, kind in declared.items()}).cast("int")
+    n_values = F.zeroifnull(F.sum(F.when(F.col("mask").isNotNull(), F.col("count"))))
+    n_unreadable = F.zeroifnull(F.sum(F.when(F.col("mask").bitwiseAND(declared_bit) == 0, F.col("count"))))
+    findings = F.struct(
+        F.when(n_values > 0, _data_type()).alias("data_type"),
+        n_values.alias("n_values"),
+        n_unreadable.alias("n_unreadable"),
     )
-    expected = join_lookup(files, layouts, ["feed"], "inner").select("feed", "file_id", F.inline("usual"))
+    present = (
+        _column_masks(deliveries, decimal_comma=True)
+        .groupBy("file", "place", "file_id", "col_name")
+        .agg(findings.alias("found"))
+        .groupBy("file", "file_id", "col_name")
+        .agg(F.min_by("found", "place").alias("found"))
+    )
+    expected = deliveries.headers.select("file", "file_id", F.explode(F.lit(list(declared))).alias("col_name"))
     issue = (
-        F.when(F.col("data_type").isNull(), "missing")
-        .when(F.col("usual_type").isNull(), "unexpected")
-        .otherwise("retyped")
+        F.when(F.col("found").isNull(), "missing")
+        .when(declared_bit.isNull(), "unexpected")
+        .when(F.col("found.n_unreadable") > 0, "retyped")
     )
     return (
-        expected.join(columns, ["feed", "file_id", "col_name"], "full")
-        .where("NOT usual_type <=> data_type")
-        .withColumn("issue", issue)
+        expected.join(present, ["file", "file_id", "col_name"], "full")
+        .withColumns({"declared_type": translated(name, declared), "issue": issue})
+        .select("file_id", "col_name", "declared_type", "found.*", "issue")
+        .where(F.col("issue").isNotNull())
     )
 
 
@@ -79,15 +82,16 @@ def with_inferred_fields(
     An inferred field is called like its header, or by its `safe_name`; `_` is appended to settle a clash.
     """
     required = [field.header for field in known if field.required]
+    max_columns = int(deliveries.headers.sparkSession.conf.get(MAX_COLUMNS, "1000"))
     columns = (
         _column_masks(deliveries, required=required, ignored=[f.header for f in known], decimal_comma=decimal_comma)
         .groupBy("col_name")
-        .agg(_narrowest(F.bit_and("mask")).alias("data_type"), F.min(F.struct("file", "col_no")).alias("first_seen"))
+        .agg(_data_type(), F.min(F.struct("file", "place")).alias("first_seen"))
         .orderBy("first_seen")
-        .take(_MAX_COLUMNS + 1)
+        .take(max_columns + 1)
     )
-    if len(columns) > _MAX_COLUMNS:
-        raise SourceError(f"the files have over {_MAX_COLUMNS} different columns; do they all start with a header?")
+    if len(columns) > max_columns:
+        raise SourceError(f"the files have over {max_columns} columns; if all start with a header, raise {MAX_COLUMNS}")
     fields = {field.name.lower(): field for field in known}
     for header, data_type, _ in columns:
         name = safe_name(header) if safe_names else header
@@ -100,6 +104,7 @@ def with_inferred_fields(
 def _column_masks(
     deliveries: Deliveries, *, required: Sequence[str] = (), ignored: Sequence[str] = (), decimal_comma: bool = False
 ) -> DataFrame:
+    """Per file and `place` in its header, the `count` of values with each `mask`, which is null for empty ones."""
     missing = F.array_except(F.lit(list(required)), "names")
     headers = Lookup.of(deliveries.column_names().where(F.size(missing) == 0).drop("header"))
     # The outer form keeps Catalyst from splitting each line twice more to check that it has fields.
@@ -109,14 +114,13 @@ def _column_masks(
     masks = (
         cells.withColumn("value", unquote(F.col("field")))
         .withColumn("mask", parsing.computed_once(_fitting_types(F.col("value"), decimal_comma)))
-        .groupBy("file", "place")
-        .agg(F.bit_and("mask").alias("mask"))
+        .groupBy("file", "place", "mask")
+        .count()
     )
     return (
         headers.rows.select("file", "file_id", F.posexplode("names").alias("place", "col_name"))
         .where(~F.col("col_name").isin(list(ignored)))
         .join(masks, ["file", "place"], "left")
-        .withColumn("col_no", F.col("place") + 1)
     )
 
 
@@ -139,6 +143,7 @@ def _fitting_types(value: Column, decimal_comma: bool) -> Column:
         .when(parsing.is_number(value, decimal_comma=decimal_comma), number_types)
         .when(parsing.utc_time(value).isNotNull(), time_types)
         .otherwise(0)
+        .bitwiseOR(_mask("string"))
     )
 
 
@@ -146,6 +151,7 @@ def _mask(types: str) -> int:
     return sum(_BITS[name] for name in types.split())
 
 
-def _narrowest(mask: Column) -> Column:
-    fitting = (F.when(mask.bitwiseAND(bit) != 0, name) for name, bit in _BITS.items())
-    return F.coalesce(*fitting, F.lit("string"))
+def _data_type() -> Column:
+    """An aggregate: the narrowest type that fits every `mask`."""
+    fitting = (F.when(F.bit_and("mask").bitwiseAND(bit) != 0, name) for name, bit in _BITS.items())
+    return F.coalesce(*fitting, F.lit("string")).alias("data_type")
