@@ -1,10 +1,12 @@
 """Stored tables under batches that come late, twice, or after a stop."""
 
+import os
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, frame, stopping_at, write_files
+from tests.support import arrow_table, assert_rows, frame, stopping_at, write_files
 from thriftwatt.jobs.incremental import RegionalStore, SegmentStore, WeeklyWeatherStore
 from thriftwatt.jobs.screening import ACCEPTED, QUARANTINE
 from thriftwatt.plans.quality import harmonize_region_labels, validate_segment_weeks, validate_weather_obs
@@ -25,7 +27,7 @@ HEADER = "region;Code zone;annee;week;categorie;valeur\n"
 
 def merge_segments(spark, location, rows):
     store = SegmentStore(spark, str(location))
-    store.merge_by_year(frame(spark, "segment_weeks", rows))
+    store.merge(frame(spark, "segment_weeks", rows))
     return store
 
 
@@ -42,15 +44,32 @@ def test_segment_batches_may_come_in_any_order_and_twice(spark, tmp_path):
     assert_holds_the_feed(store)
 
 
-def test_numbered_batches_are_merged_once_even_after_a_stop(spark, tmp_path):
-    store = SegmentStore(spark, str(tmp_path))
-    first, second = frame(spark, "segment_weeks", FEED[4:]), frame(spark, "segment_weeks", FEED[:4])
-    store.merge(first, 1)
-    with stopping_at("figures/versions"):
-        store.merge(second, 2)
-    for number, batch in enumerate([first, second], start=1):
-        store.merge(batch, number)
-    assert_holds_the_feed(store)
+@pytest.mark.parametrize("stop", ["quarantine/versions", "figures/versions"])
+def test_a_batch_is_merged_once_even_after_a_stop(spark, tmp_path, stop):
+    merge_segments(spark, tmp_path, FEED[4:])
+    with stopping_at(stop):
+        merge_segments(spark, tmp_path, FEED[:4])
+    assert_holds_the_feed(merge_segments(spark, tmp_path, FEED))
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_further_deliveries_of_a_year_are_merged_whatever_their_size_or_order(spark, tmp_path, step):
+    def figure(zone_id, actual, normal=9.0, day=SUNDAY):
+        return zone_id, day, 50, "Entreprises", actual, normal, datetime(2021, 12, 23)
+
+    deliveries = [
+        [figure(1, None, 2.0), figure(7, 1.0, day=None)],
+        [figure(1, 2.0, None), figure(7, 1.0, day=None)],
+        [figure(2, 3.0)],
+        [figure(3, 4.0), figure(4, 5.0), figure(8, 1.0, day=None)],
+    ]
+    for rows in deliveries[::step]:
+        store = merge_segments(spark, tmp_path, rows)
+    versions = store.figures.stored.version, store.quarantine.version
+    merge_segments(spark, tmp_path, deliveries[0][::-1])
+    assert (store.figures.stored.version, store.quarantine.version) == versions
+    assert_rows(store.figures.read().select("zone_id", "conso_lissee_tr_ref"), [(1, 2.0), (2, 3.0), (3, 4.0), (4, 5.0)])
+    assert_rows(store.quarantine.read().select("zone_id"), [(7,), (8,)])
 
 
 def test_a_year_that_has_grown_is_merged_again(spark, tmp_path):
@@ -81,17 +100,49 @@ def test_regional_files_are_merged_once_wherever_a_run_stops(spark, tmp_path, st
     assert_rows(store.quarantine.read().select("file_id", "zone_id"), [(20, None)])
 
 
-def test_a_refresh_needs_only_the_new_readings_and_counts_none_twice(spark, tmp_path):
-    early = (1, "2023-12-27", "Bretagne", 2.0, None, datetime(2023, 12, 27))
-    late = (1, "2023-12-28", "Bretagne", 5.0, None, datetime(2024, 1, 1))
-    store = WeeklyWeatherStore(spark, str(tmp_path))
-    store.refresh(frame(spark, "weather_obs", [early, late, late]), received_before=datetime(2024, 1, 1))
-    assert_rows(store.read().select("n_obs", "temp_moy"), [(1, 2.0)])
-    with stopping_at("versions"):
-        store.refresh(frame(spark, "weather_obs", [late, late]))
-    store.refresh(frame(spark, "weather_obs", [late, late]))
-    store.refresh(frame(spark, "weather_obs", [early, late, late]))
+def write_readings(file, *temperatures, received=(datetime(2023, 12, 27),)):
+    file.parent.mkdir(exist_ok=True)
+    rows = [(1, "2023-12-27", "Bretagne", degrees, None, moment) for degrees in temperatures for moment in received]
+    pq.write_table(arrow_table("weather_obs", rows), file)
+
+
+def test_a_refresh_takes_up_a_file_where_it_was_left_and_counts_no_reading_twice(spark, tmp_path):
+    feed, store, cut = tmp_path / "feed", WeeklyWeatherStore(spark, str(tmp_path / "store")), datetime(2024, 1, 1)
+    write_readings(feed / "1.parquet", 2.0, received=[datetime(2023, 12, 27), cut, cut])
+    store.refresh(str(feed), received_before=cut)
+    assert_rows(store.read().select("n_obs"), [(1,)])
+    with stopping_at("store/versions"):
+        store.refresh(str(feed))
+    for until in (datetime.max, cut, datetime.max):
+        store.refresh(str(feed), until)
+    assert_rows(store.read().select("n_obs"), [(3,)])
+
+
+def test_a_refresh_counts_new_files_however_old_their_readings_and_opens_no_other(spark, tmp_path):
+    feed, store = tmp_path / "feed", WeeklyWeatherStore(spark, str(tmp_path / "store"))
+    write_readings(feed / "1.parquet", 0.0)
+    store.refresh(str(feed))
+    # Spoilt for the test, but unchanged in size and date: opening it again would fail.
+    before = (feed / "1.parquet").stat()
+    (feed / "1.parquet").write_bytes(bytes(before.st_size))
+    os.utime(feed / "1.parquet", ns=(before.st_atime_ns, before.st_mtime_ns))
+    write_readings(feed / "0.parquet", 10.0)
+    write_readings(feed / "[2].parquet", 5.0, received=[datetime(2020, 1, 1)])
+    store.refresh(str(feed), files_per_batch=1)
+    assert_rows(store.read().select("n_obs", "temp_moy"), [(3, 5.0)])
+
+
+def test_a_changed_or_removed_file_leads_to_a_rebuild(spark, tmp_path):
+    feed, store = tmp_path / "feed", WeeklyWeatherStore(spark, str(tmp_path / "store"))
+    write_readings(feed / "1.parquet", 0.0)
+    write_readings(feed / "2.parquet", 2.0)
+    store.refresh(str(feed))
+    write_readings(feed / "1.parquet", 0.0, 10.0)
+    store.refresh(str(feed))
     assert_rows(store.read().select("n_obs", "temp_moy"), [(3, 4.0)])
+    (feed / "1.parquet").unlink()
+    store.refresh(str(feed))
+    assert_rows(store.read().select("n_obs", "temp_moy"), [(1, 2.0)])
 
 
 @pytest.mark.parametrize(

@@ -46,9 +46,9 @@ def week_block_label(annee: str, week: str) -> Column:
     return _period_label(F.col(annee), F.concat(F.lit("q"), block))
 
 
-def year_label(annee: str) -> Column:
+def year_label(year: Column) -> Column:
     """Name a year."""
-    return _period_label(F.col(annee))
+    return _period_label(year)
 
 
 def _period_label(year: Column, *within: Column) -> Column:

@@ -5,9 +5,10 @@ by period, and a batch touches only the periods that it has rows for.
 """
 
 import logging
-from collections import defaultdict
-from datetime import datetime, timedelta
-from functools import partial
+from collections import Counter, defaultdict
+from collections.abc import Collection
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from thriftwatt.functions.parsing import utc_literal
 from thriftwatt.functions.weeks import quarter_label, week_block_label, year_label
 from thriftwatt.operators.regional import WEEK_KEY
 from thriftwatt.operators.sequences import greatest_per_key
-from thriftwatt.operators.spans import date_spans, within_spans
 from thriftwatt.operators.weather import add_up, weekly_by_label
 from thriftwatt.sources.deliveries import FileReader, list_files
 from thriftwatt.sources.feeds import REGIONAL_FIELDS, ZONE_FIELD
@@ -25,16 +25,13 @@ from thriftwatt.sources.tables import SCHEMAS
 from thriftwatt.storage.files import exact_path
 from thriftwatt.storage.merged_table import MergedTable
 from thriftwatt.storage.stored_table import Progress, StoredTable
-from thriftwatt.storage.workspace import cached, checkpoint, checkpoint_with
+from thriftwatt.storage.workspace import cached, checkpoint, checkpoint_with, scratch_folder
 
 log = logging.getLogger(__name__)
 
 SEGMENT_KEY = ("zone_id", "segment_client", "date_fin")
 REGIONAL_KEY = ("zone_id", "annee", "week", "categorie")
 
-_EPOCH = datetime(1970, 1, 1)
-_MICROSECOND = timedelta(microseconds=1)
-
 
 class SegmentStore:
     """The current figure of each zone, segment and date, kept under `location`.
@@ -48,35 +45,44 @@ class SegmentStore:
         self.figures = MergedTable(spark, f"{location}/figures", schema, part=quarter, combine=self._winners)
         self.quarantine = StoredTable(spark, f"{location}/quarantine", schema)
 
-    def merge(self, batch: DataFrame, number: int) -> None:
-        """Merge the next of a series of numbered batches. A number that was reached before is skipped."""
-        keyless, progress = _any_null(SEGMENT_KEY), {"batch": number}
-        self.quarantine.append(batch.where(keyless), progress=progress)
-        self.figures.merge(batch.where(~keyless), progress=progress)
-
-    def merge_by_year(self, segment_weeks: DataFrame) -> None:
-        """Merge the feed one year of publication at a time, leaving out the years already merged.
+    def merge(self, delivery: DataFrame) -> None:
+        """Merge a delivery one year of publication at a time, leaving out the batches already merged.
 
-        A year counts as merged with the number of rows that it had, so one that has grown since is
-        merged again. One scan counts all years, and one replaces their parts of the quarantine.
-        Spark cannot skip row groups by `published_at`, so a year is also picked out by its dates.
+        A batch is known by a checksum of its rows, so any other rows of the same year are merged too.
+        One scan takes all checksums, and one sorts the pending batches into a folder each.
         """
-        published, keyless = F.year("published_at"), _any_null(SEGMENT_KEY)
-        spans: dict[str, list[Row]] = defaultdict(list)
-        for span in date_spans(segment_weeks, year=published, part=F.when(~keyless, self.figures.part)):
-            spans[str(span.year)].append(span)
-        n_published = {year: sum(span.n_rows for span in spans[year]) for year in sorted(spans, key=int)}
-        pending = [year for year, n_rows in n_published.items() if not self.figures.stored.holds({year: n_rows})]
-        if pending:
-            label = published.cast("string")
-            self.quarantine.replace(segment_weeks.where(keyless & label.isin(pending)), part=label, only=pending)
-        for year in pending:
-            sizes = {span.part: span.n_rows for span in spans[year]}
-            n_keyless = sizes.pop(None, 0)
-            dated = within_spans([span for span in spans[year] if span.part])
-            batch = segment_weeks.where(_published_in(int(year)) & dated & ~keyless)
-            self.figures.merge(batch, progress={year: n_published[year]}, rows_by_part=sizes)
-            log.info("Merged the year %s: %d rows, of which %d quarantined", year, n_published[year], n_keyless)
+        keyless, columns = _any_null(SEGMENT_KEY), self.quarantine.read().columns
+        rows = delivery.select(*columns, year_label(F.year("published_at")).alias("year"))
+        pending = self._pending_batches(rows, columns)
+        if not pending:
+            return
+        with scratch_folder(delivery.sparkSession, "batches") as folder:
+            rows.where(F.col("year").isin(list(pending))).write.partitionBy("year").parquet(f"{folder}/rows")
+            batches = delivery.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+            self._quarantine(batches.where(keyless).drop("year"), years=pending)
+            for year, (progress, sizes) in pending.items():
+                batch = batches.where((F.col("year") == year) & ~keyless).drop("year")
+                n_keyless = sizes.pop(None, 0)
+                self.figures.merge(batch, progress=progress, rows_by_part=sizes)
+                log.info("Merged the year %s: %d rows, and quarantined %d", year, sum(sizes.values()), n_keyless)
+
+    def _pending_batches(self, rows: DataFrame, columns: list[str]) -> dict[str, tuple[Progress, dict]]:
+        """By year, what marks each new batch as merged, and its rows per part; keyless ones under `None`."""
+        # A hash skips nulls, so it must also be told where they are.
+        content = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20,0)")
+        part = F.when(~_any_null(SEGMENT_KEY), self.figures.part).alias("part")
+        tallies = rows.groupBy("year", part).agg(F.count("*").alias("n_rows"), F.sum(content).alias("checksum"))
+        checksums, sizes = Counter(), defaultdict(dict)
+        for tally in tallies.collect():
+            checksums[tally.year] += int(tally.checksum)
+            sizes[tally.year][tally.part] = tally.n_rows
+        marks = {year: {f"{year}:{sum(sizes[year].values())}:{checksums[year]:x}": 1} for year in sorted(sizes)}
+        return {year: (mark, sizes[year]) for year, mark in marks.items() if not self.figures.stored.holds(mark)}
+
+    def _quarantine(self, keyless: DataFrame, years: Collection[str]) -> None:
+        """Keep each row as often as any one delivery had it, which neither repeats nor order can change."""
+        new = keyless.exceptAll(self.quarantine.read(years))
+        self.quarantine.commit(new, replacing=(), part=year_label(F.year("published_at")))
 
     @staticmethod
     def _winners(rows: DataFrame) -> DataFrame:
@@ -120,7 +126,7 @@ class RegionalStore:
 
     def _merge(self, files: DataFrame, reader: FileReader) -> None:
         """The ledger is written last. Until then, doing the batch again changes nothing."""
-        reader.report_skipped()
+        reader.report_skipped(self.ledger.location)
         keyless, name = _any_null(REGIONAL_KEY), f"batch-{self.ledger.version + 1}"
         with cached(reader.rows()) as rows:
             self.quarantine.replace(rows.where(keyless), part=F.lit(name), only=[name])
@@ -140,28 +146,62 @@ class WeeklyWeatherStore:
         "region string, annee int, week int, n_obs bigint, temp_sum double, temp_moy double, temp_min double, "
         "first_received timestamp_ntz, last_received timestamp_ntz"
     )
+    _FILE = ("file", "n_bytes", "modified")
+    _LEDGER = "file string, n_bytes bigint, modified timestamp, taken_before timestamp_ntz"
 
     def __init__(self, spark: SparkSession, location: str):
-        self._sums = MergedTable(spark, location, self._SUMS, part=year_label("annee"), combine=self._added_up)
+        self._spark = spark
+        self._sums = MergedTable(spark, location, self._SUMS, part=year_label(F.col("annee")), combine=self._added_up)
+        self._ledgers = StoredTable(spark, f"{location}/ledgers", self._LEDGER)
 
     def read(self) -> DataFrame:
         """Per week `n_obs`, `temp_moy`, and when its `first_received` and `last_received` reading came."""
         return self._sums.read()
 
-    def refresh(self, readings: DataFrame, received_before: datetime | None = None) -> None:
-        """Add the readings received after the latest one already counted, up to a UTC time or all.
+    def refresh(self, feed: str, received_before: datetime = datetime.max, *, files_per_batch: int = 10_000) -> None:
+        """Add the readings not yet counted from the Parquet files at `feed`, up to a UTC time or all.
 
-        The table stores that latest arrival with its sums, so a repeated refresh adds nothing.
+        A ledger says how far each file has been counted, so a file that is finished is not opened again,
+        and a new one counts whenever its readings were received. If a counted file has changed or gone,
+        the table is built again.
         """
-        received, mark = F.col("received_at"), self._sums.stored.progress.get("received_at")
-        if mark is not None:
-            readings = readings.where(received > utc_literal(_EPOCH + mark * _MICROSECOND))
-        if received_before is not None:
-            readings = readings.where(received < utc_literal(received_before))
-        latest = F.timestamp_diff("MICROSECOND", utc_literal(_EPOCH), F.max("last_received"))
-        sums, progress = checkpoint_with(self._sums_of(readings), received_at=latest)
-        if progress["received_at"] is not None:
-            self._sums.merge(sums, progress=progress)
+        require_positive(files_per_batch=files_per_batch)
+        files = list_files(self._spark, feed).select(*self._FILE, "path")
+        while self._take_files(files, utc_literal(received_before), files_per_batch) == files_per_batch:
+            pass
+
+    def _take_files(self, files: DataFrame, until: Column, max_files: int) -> int:
+        current = str(self._sums.stored.progress.get("ledger", 0))
+        known = files.join(self._ledgers.read([current]), list(self._FILE), "full")
+        known, counts = checkpoint_with(known, n_outdated=F.count_if(F.isnull("path")))
+        taken = F.col("taken_before")
+        if counts["n_outdated"]:
+            log.warning("Rebuilding the weekly weather: %d of its files have changed or gone", counts["n_outdated"])
+            known = known.dropna(subset="path").withColumn("taken_before", F.lit(None).cast("timestamp_ntz"))
+        is_pending = taken.isNull() | (taken < until)
+        batch = known.where(is_pending).orderBy("file").take(max_files)
+        if not batch and not counts["n_outdated"]:
+            return 0
+
+        # The new ledger is written first, and counts once the sums are stored with its number.
+        number, last_file = self._ledgers.version + 1, batch[-1].file if batch else ""
+        advanced = F.when(is_pending & (F.col("file") <= last_file), until).otherwise(taken)
+        ledger = known.select(*self._FILE, advanced.alias("taken_before")).dropna(subset="taken_before")
+        superseded = {folder.part for folder in self._ledgers.folders()} - {current}
+        self._ledgers.replace(ledger, part=F.lit(str(number)), only=superseded)
+        store = self._sums.replace if counts["n_outdated"] else self._sums.merge
+        readings = self._uncounted(batch).where(F.col("received_at") < until)
+        store(checkpoint(self._sums_of(readings)), progress={"ledger": number})
+        return len(batch)
+
+    def _uncounted(self, files: list[Row]) -> DataFrame:
+        paths = defaultdict(list)
+        for file in files:
+            paths[file.taken_before].append(exact_path(file.path))
+        reader = self._spark.read.schema(SCHEMAS["weather_obs"])
+        new = reader.parquet(*paths.pop(None, []))
+        rests = (reader.parquet(*own).where(F.col("received_at") >= utc_literal(mark)) for mark, own in paths.items())
+        return reduce(DataFrame.union, rests, new)
 
     def add(self, readings: DataFrame, progress: Progress) -> None:
         """Add a batch of readings, unless `progress` shows that this was done before."""
@@ -176,11 +216,5 @@ class WeeklyWeatherStore:
         return add_up(sums, "annee", "week")
 
 
-def _published_in(year: int) -> Column:
-    """Stated as a range, which a source can use to skip data."""
-    start, end = (F.expr(f"make_timestamp_ntz({number}, 1, 1, 0, 0, 0)") for number in (year, year + 1))
-    return (F.col("published_at") >= start) & (F.col("published_at") < end)
-
-
 def _any_null(columns: tuple[str, ...]) -> Column:
     return F.expr(" OR ".join(f"{column} IS NULL" for column in columns))

@@ -9,7 +9,7 @@ from thriftwatt.functions.parsing import utc_literal
 from thriftwatt.jobs.incremental import REGIONAL_KEY, SEGMENT_KEY, RegionalStore, SegmentStore, WeeklyWeatherStore
 from thriftwatt.operators import revisions
 from thriftwatt.sources.archive import restore_files
-from thriftwatt.sources.tables import read_table
+from thriftwatt.sources.tables import read_table, table_location
 from thriftwatt.storage.stored_table import StoredTable
 from thriftwatt.storage.workspace import new_folder, output_folder, scratch_folder
 from thriftwatt.streaming.running import waves
@@ -19,10 +19,10 @@ def upsert_segment_weeks(spark: SparkSession, data_dir: str, *, output_dir: str
     """Maintain the table of current weekly consumption, merging the feed one year of publication at a time.
 
     One row per `zone_id`, `segment_client` and `date_fin`: the latest publication, even if its measures
-    are null. Rows with a null key are quarantined. A rerun resumes with the first unfinished year.
+    are null. Rows with a null key are quarantined. A rerun merges the years whose rows it has not yet seen.
     """
     store = SegmentStore(spark, output_folder(spark, output_dir, "current-segments"))
-    store.merge_by_year(read_table(spark, data_dir, "segment_weeks"))
+    store.merge(read_table(spark, data_dir, "segment_weeks"))
     figures = store.figures.read()
     return figures.select(*SEGMENT_KEY, "week", "conso_lissee_tr_ref", "conso_lissee_tn_ref", "published_at")
 
@@ -61,7 +61,7 @@ def refresh_weather_weekly(
     One row per region, calendar year and ISO week, with the same `n_obs` and `temp_moy` as a rebuild
     would give. `status` tells whether the update `kept`, `added` or `updated` the week.
     """
-    readings = read_table(spark, data_dir, "weather_obs")
+    readings = table_location(data_dir, "weather_obs")
     store = WeeklyWeatherStore(spark, output_folder(spark, output_dir, "weekly-weather"))
     store.refresh(readings, received_before=cut)
     store.refresh(readings)
