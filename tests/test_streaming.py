@@ -6,8 +6,9 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_matches_sql, assert_rows, stopping_at, write_files
+from tests.support import arrow_table, assert_matches_sql, assert_rows, configured, stopping_at, write_files
 from thriftwatt.errors import SettingError
+from thriftwatt.limits import BATCH_BYTES
 from thriftwatt.plans import streams, streams_sql
 from thriftwatt.sources.tables import stream_table
 from thriftwatt.streaming.consumption import NationalTotalsStream, SoberWeeksStream
@@ -150,25 +151,38 @@ def test_each_file_is_loaded_once_and_a_bad_one_does_not_stop_the_stream(spark,
     assert log.text.count("2.csv: no column") == 1
 
 
+def test_a_stream_lists_every_file_that_it_skipped(spark, tmp_path):
+    job = WeatherFilesStream(spark, str(tmp_path / "job"))
+    wait_for(job.start(write_files(tmp_path / "inbox", {f"{number}.csv": "Indisponible" for number in range(150)})))
+    assert_rows(job.skipped.read().select("file_id"), [(number,) for number in range(150)])
+
+
 @pytest.mark.parametrize(
-    ("name", "n_files", "n_copied"),
+    ("kind", "table", "row"),
     [
-        ("stream_sober_weeks", {"segment_weeks": 3}, 0),
-        ("stream_national_sobriety", {"segment_weeks": 5}, 0),
-        ("stream_weather_weekly", {"weather_obs": 4}, 0),
-        ("stream_weather_dedup", {"weather_obs": 4}, 0),
-        ("stream_regional_weather", {"regional_weeks": 1, "weather_obs": 4}, 1),
+        (CurrentReadingsStream, "weather_obs", reading("2023-01-04", 2.0)),
+        (NationalTotalsStream, "segment_weeks", figure(1, 5.0)),
     ],
 )
-def test_a_table_of_many_files_is_streamed_where_it_lies(
-    spark, awkward_tables, tmp_path, monkeypatch, name, n_files, n_copied
-):
-    for feed, n in n_files.items():
-        rows, folder = pq.read_table(f"{awkward_tables}/{feed}.parquet"), tmp_path / f"{feed}.parquet"
-        folder.mkdir()
-        for number in range(n):
-            pq.write_table(rows[number::n], folder / f"{number}.parquet")
-    given, copied, waves = sorted(tmp_path.rglob("*")), [], streams.waves
-    monkeypatch.setattr(streams, "waves", lambda *arguments: copied.append(arguments) or waves(*arguments))
-    assert_matches_sql(getattr(streams, name)(spark, str(tmp_path)), str(tmp_path), getattr(streams_sql, name.upper()))
-    assert len(copied) == n_copied and sorted(tmp_path.rglob("*")) == given
+def test_a_batch_is_bounded_by_bytes_and_read_once(spark, tmp_path, kind, table, row):
+    inbox = Inbox(spark, tmp_path, table)
+    inbox.receive(row, row)
+    with configured(spark, {BATCH_BYTES: 1}):
+        (query,) = kind(spark, str(tmp_path / "job")).start(inbox.receive(row, row))
+    wait_for([query])
+    assert [batch["numInputRows"] for batch in query.recentProgress] == [2, 2]
+
+
+@pytest.mark.parametrize("n_files", [1, 5])
+def test_every_start_of_a_replay_has_rows_to_take_however_many_files_a_table_has(spark, tmp_path, monkeypatch, n_files):
+    rows = [reading("2023-01-04", float(day), datetime(2023, 1, day)) for day in range(5, 20)]
+    (tmp_path / "weather_obs.parquet").mkdir()
+    for number in range(n_files):
+        file = tmp_path / "weather_obs.parquet" / f"{number}.parquet"
+        pq.write_table(arrow_table("weather_obs", rows[number::n_files]), file)
+    given, started = sorted(tmp_path.rglob("*")), []
+    monkeypatch.setattr(streams, "wait_for", lambda queries: wait_for(queries) or started.extend(queries))
+    result = streams.stream_weather_weekly(spark, str(tmp_path))
+    assert_matches_sql(result, str(tmp_path), streams_sql.STREAM_WEATHER_WEEKLY)
+    assert [query.lastProgress["numInputRows"] for query in started] == [5, 5, 5]
+    assert sorted(tmp_path.rglob("*")) == given

@@ -1,27 +1,26 @@
 """Queries that replay the stored feeds through the streaming jobs, and return what these end up with.
 
-A table of at least `n_waves` files is streamed where it lies, in about that many batches. Any other
-is delivered to a watched folder in `n_waves` waves, in order of arrival. After each wave the job is
-started, takes what has arrived and stops, so every wave but the first resumes from the checkpoint.
+One pass copies a table into `n_waves` waves, in order of arrival, which then reach a watched folder
+one by one. After each the job is started, takes what has arrived in batches of at most
+`spark.thriftwatt.maxBatchBytes`, and stops, so every wave but the first resumes from the checkpoint.
 No job drops a row for being late, and no result depends on how the rows were cut into batches.
+To stream a folder where it lies, use the `stream` command.
 """
 
-import math
 from collections.abc import Callable, Iterator
-from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from thriftwatt.domain import DEFAULT_CATEGORY, DEFAULT_REGION
-from thriftwatt.errors import require_positive
 from thriftwatt.settings import DEFAULT_SETTINGS, Settings
 from thriftwatt.sources.archive import restore_files
-from thriftwatt.sources.tables import read_table, stream_table, table_location
+from thriftwatt.sources.tables import read_table, stream_table
+from thriftwatt.storage.files import SharedPath
 from thriftwatt.storage.workspace import new_folder, scratch_folder
 from thriftwatt.streaming.consumption import NationalTotalsStream, SoberWeeksStream
 from thriftwatt.streaming.regional import RegionalWeatherStream
-from thriftwatt.streaming.running import wait_for, waves
+from thriftwatt.streaming.running import wait_for, wave_number, waves
 from thriftwatt.streaming.weather import CurrentReadingsStream, WeatherFilesStream, WeeklyWeatherStream, summarise_files
 
 _ARRIVAL = {"segment_weeks": "published_at", "regional_weeks": "published_at", "weather_obs": "received_at"}
@@ -95,7 +94,7 @@ def stream_weather_files(
     """Load weather files as they land in a watched folder, each exactly once, and summarise them.
 
     One row per `file_id` with stored lines: their number, how many have a time, region and temperature,
-    and the first and last time. Files that lack a column are logged and do not stop the stream.
+    and the first and last time. Files that lack a column are listed in a table and do not stop the stream.
     """
     job = WeatherFilesStream(spark, new_folder(spark, "files-stream"), settings)
     with scratch_folder(spark, "inbox") as inbox:
@@ -108,21 +107,17 @@ def stream_weather_files(
 def _replay(
     spark: SparkSession, data_dir: str, start: Callable[..., list[StreamingQuery]], n_waves: int, *feeds: str
 ) -> None:
-    require_positive(n_waves=n_waves)
-    with scratch_folder(spark, "inbox") as inbox:
-        schedule = [_arrivals(spark, data_dir, feed, f"{inbox}/{feed}", n_waves) for feed in feeds]
+    with scratch_folder(spark, "replay") as folder:
+        schedule = [_arrivals(spark, data_dir, feed, SharedPath(spark, folder), n_waves) for feed in feeds]
         for streams in zip(*schedule, strict=True):
             wait_for(start(*streams))
 
 
-def _arrivals(spark: SparkSession, data_dir: str, feed: str, inbox: str, n_waves: int) -> Iterator[DataFrame]:
-    """The stream of a feed for each start of a job. Only a table with too few files is copied to `inbox`."""
-    table = read_table(spark, data_dir, feed)
-    n_files = len(table.inputFiles())
-    if n_files >= max(n_waves, 2):
-        location, files_per_batch = table_location(data_dir, feed), math.ceil(n_files / n_waves)
-        yield from repeat(stream_table(spark, location, feed, files_per_batch=files_per_batch), n_waves)
-    else:
-        for rows in waves(table, _ARRIVAL[feed], n_waves):
-            rows.write.mode("append").parquet(inbox)
-            yield stream_table(spark, inbox, feed)
+def _arrivals(spark: SparkSession, data_dir: str, feed: str, folder: SharedPath, n_waves: int) -> Iterator[DataFrame]:
+    """The stream of a feed, each time that another wave has reached its inbox."""
+    table, outbox, inbox = read_table(spark, data_dir, feed), f"{folder}/{feed}", folder.new_subfolder("inbox")
+    table.withColumn("wave", wave_number(table, _ARRIVAL[feed], n_waves)).write.partitionBy("wave").parquet(outbox)
+    for number in range(n_waves):
+        if (wave := SharedPath(spark, f"{outbox}/wave={number}")).exists():
+            wave.move_into(inbox)
+        yield stream_table(spark, inbox, feed)

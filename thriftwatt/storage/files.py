@@ -38,6 +38,11 @@ class SharedPath:
         finally:
             self._files.delete(SharedPath(self._spark, made_here)._path, True)
 
+    def move_into(self, folder: str) -> None:
+        """Move this file or folder into an existing `folder`."""
+        if not self._files.rename(self._path, SharedPath(self._spark, f"{folder}/{self._path.getName()}")._path):
+            raise OSError(f"{self._location} cannot be moved into {folder}")
+
     def children(self) -> list[str]:
         """The names in this folder, in order; none if it does not exist."""
         if not self.exists():

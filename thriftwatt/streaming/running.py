@@ -1,9 +1,9 @@
 """Starting streams, waiting for them, and feeding them from a table that is already complete."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import TimestampNTZType
@@ -48,16 +48,21 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def waves(feed: DataFrame, arrival: str, n_waves: int) -> Iterator[DataFrame]:
-    """Cut `feed` into equal spans of its never-null `arrival` column, a time or a number."""
+def wave_number(feed: DataFrame, arrival: str, n_waves: int) -> Column:
+    """Number from 0 the equal spans of the never-null `arrival` column of `feed`, a time or a number."""
     require_positive(n_waves=n_waves)
     position = F.col(arrival)
     if isinstance(feed.schema[arrival].dataType, TimestampNTZType):
         position = F.timestamp_diff("SECOND", utc_literal(datetime(1970, 1, 1)), position)
     first, last = (bound or 0 for bound in feed.agg(F.min(position), F.max(position)).first())
-    starts = [first + (last - first + 1) * wave // n_waves for wave in range(n_waves + 1)]
-    for wave in range(n_waves):
-        yield feed.where(position.between(starts[wave], starts[wave + 1] - 1))
+    starts = [first + (last - first + 1) * wave // n_waves for wave in range(1, n_waves)]
+    return sum(((position >= start).cast("int") for start in starts), F.lit(0))
+
+
+def waves(feed: DataFrame, arrival: str, n_waves: int) -> list[DataFrame]:
+    """Cut `feed` by its `wave_number`."""
+    number = wave_number(feed, arrival, n_waves)
+    return [feed.where(number == wave) for wave in range(n_waves)]
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, location: str, every: str | None) -> StreamingQuery:

@@ -13,12 +13,13 @@ from thriftwatt.jobs.incremental import WeeklyWeatherStore
 from thriftwatt.operators.sequences import greatest_per_key
 from thriftwatt.operators.weather import with_time
 from thriftwatt.settings import DEFAULT_SETTINGS, Settings
-from thriftwatt.sources.deliveries import FileReader
+from thriftwatt.sources.deliveries import SKIPPED_FILES, FileReader
 from thriftwatt.sources.feeds import weather_fields
 from thriftwatt.sources.tables import ANY_FILE_AGE, SCHEMAS
 from thriftwatt.storage.files import exact_path
 from thriftwatt.storage.merged_table import MergedTable
 from thriftwatt.storage.stored_table import Progress, StoredTable
+from thriftwatt.storage.workspace import cached
 from thriftwatt.streaming import running
 
 
@@ -69,20 +70,22 @@ class CurrentReadingsStream:
 
     def _take_in(self, batch: DataFrame, progress: Progress) -> None:
         """Each table records the batch for itself, so either may be the first to have it."""
-        untimed = batch.where("observed_at IS NULL").drop("observed_at")
-        timed = batch.where("observed_at IS NOT NULL").select(*self._KEY, *self._PRECEDENCE)
-        writes = [
-            partial(self.readings.merge, timed, progress=progress),
-            partial(self.quarantine.append, untimed, progress=progress),
-        ]
-        concurrently(batch.sparkSession, writes)
+        with cached(batch):
+            untimed = batch.where("observed_at IS NULL").drop("observed_at")
+            timed = batch.where("observed_at IS NOT NULL").select(*self._KEY, *self._PRECEDENCE)
+            writes = [
+                partial(self.readings.merge, timed, progress=progress, rows_by_part=self.readings.rows_by_part(timed)),
+                partial(self.quarantine.append, untimed, progress=progress),
+            ]
+            concurrently(batch.sparkSession, writes)
 
 
 class WeatherFilesStream:
     """Watches a folder for weather files of any layout and stores each file's readings once.
 
     The stream carries only the names of new files, at most `files_per_batch` at a time. Their content
-    goes through the batch reader, which splits a large file over many tasks.
+    goes through the batch reader, which splits a large file over many tasks. The table `skipped` lists
+    the files that lack a column.
     """
 
     _SCHEMA = "file_id bigint, observed_at timestamp_ntz, region string, temperature double"
@@ -92,6 +95,7 @@ class WeatherFilesStream:
         self._location = location
         self._fields = weather_fields(settings)
         self.readings = StoredTable(spark, f"{location}/readings", self._SCHEMA)
+        self.skipped = StoredTable(spark, f"{location}/skipped", SKIPPED_FILES)
 
     def start(self, inbox: str, *, every: str | None = None, files_per_batch: int = 10_000) -> list[StreamingQuery]:
         """Start or resume watching `inbox`. Files must appear there complete."""
@@ -111,7 +115,9 @@ class WeatherFilesStream:
     def _take_in(self, arrivals: DataFrame, progress: Progress) -> None:
         paths = [exact_path(file.path) for file in arrivals.collect()]
         reader = FileReader.at(self._spark, paths, self._fields)
-        reader.report_skipped()
+        if not self.skipped.holds(progress):
+            reader.report_skipped(self.skipped.location)
+            self.skipped.append(reader.skipped(), progress=progress)
         self.readings.append(reader.rows(), progress=progress)
 
 
