@@ -1,5 +1,6 @@
 """Settings, and the stored queries that they can replace."""
 
+import re
 from datetime import date
 
 import pytest
@@ -97,9 +98,44 @@ def test_a_stored_query_can_use_its_own_view_name_and_any_column_of_the_files(sp
     assert_rows(report.select("row_no", "date_fin", "Code zone"), [(1, date(2023, 1, 8), 8), (2, date(2023, 1, 22), 7)])
 
 
-def test_the_parity_check_sees_through_equal_counts(spark, tmp_path):
-    edited = "SELECT DISTINCT date_fin, week FROM conso_sobriete WHERE conso_lissee_tr_ref <= conso_lissee_tn_ref"
+def test_a_query_on_all_columns_is_reported_and_published(spark, tmp_path, log):
+    files = {"1.csv": CONSUMPTION, "2.csv": CONSUMPTION.replace(";", ",").replace("Code zone", "Lot")}
+    text = "SELECT Lot, count(`Code zone`) FROM conso_sobriete GROUP BY Lot"
+    reports.run_on_all_columns(spark, write_files(tmp_path, files), "sql.mine", Settings({"sql.mine": text}))
+    assert_rows(spark.table("result_sql_mine"), [(None, 4), (7, 0), (8, 0)])
+    assert text in log.text and "result_sql_mine holds 3 rows" in log.text
+    assert re.search(r"1\.csv \| 1 +\| ;", log.text) and re.search(r"2\.csv \| 2 +\| ,", log.text)
+
+
+def test_an_unknown_column_is_named_with_the_setting_that_may_bring_it_in(spark, tmp_path):
+    location = write_files(tmp_path, {"1.csv": CONSUMPTION})
+    settings = Settings({"k": "SELECT Lot FROM conso_sobriete"})
+    with pytest.raises(SettingError, match="(?s)`Lot` cannot be resolved.*files.all_columns"):
+        reports.run_named_reports(spark, location, ["k"], settings)
+    with pytest.raises(SettingError, match="(?s)`Lot` cannot be resolved(?!.*files.all_columns)"):
+        reports.run_on_all_columns(spark, location, "k", settings)
+
+
+def parity_after(spark, tmp_path, *edits):
+    text = query_text(Settings(), "sql.entreprises.ref")
+    for edit in edits:
+        text = text.replace(*edit)
     location = write_files(tmp_path, {"1.csv": CONSUMPTION})
-    parity = reports.check_parity(spark, location, Settings({"sql.entreprises.ref": edited}))
-    assert_rows(parity.where("n_different > 0"), [("Entreprises", "result_api_entreprises", 3, 3, 2)])
+    return reports.check_parity(spark, location, Settings({"sql.entreprises.ref": text}))
+
+
+@pytest.mark.parametrize(
+    ("edits", "n_different"),
+    [([("SELECT", "SELECT DISTINCT"), (" < ", " <= ")], 2), ([("conso_lissee_tn_ref AS", "0.0 AS")], 6)],
+)
+def test_the_parity_check_sees_through_equal_counts(spark, tmp_path, log, edits, n_different):
+    parity = parity_after(spark, tmp_path, *edits)
+    assert_rows(parity.where("n_different > 0"), [("Entreprises", "result_api_entreprises", 3, 3, n_different)])
     assert spark.table("result_api_entreprises").count() == 3
+    assert "rows of result_api_entreprises" in log.text and "rows of result_sql_entreprises_ref" in log.text
+
+
+@pytest.mark.parametrize("edit", [("AS conso_tn", "AS tn"), (", conso_lissee_tn_ref AS conso_tn", "")])
+def test_a_text_that_renames_or_drops_a_measure_cannot_pass_the_parity_check(spark, tmp_path, edit):
+    with pytest.raises(SettingError, match="sql.entreprises.ref cannot be compared: it lacks conso_tn"):
+        parity_after(spark, tmp_path, edit)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thriftwatt.concurrency import concurrently
-from thriftwatt.functions.names import folder_name, translated
+from thriftwatt.errors import SettingError
+from thriftwatt.functions.names import folder_name, quoted, translated
 from thriftwatt.jobs.loading import load_for_queries
 from thriftwatt.operators import sobriety
 from thriftwatt.operators.quality import compare_results
@@ -16,6 +17,7 @@ from thriftwatt.settings import DEFAULT_SETTINGS, Settings
 from thriftwatt.sources.feeds import SEGMENT_FIELDS
 from thriftwatt.storage import views
 from thriftwatt.storage.stored_table import StoredTable
+from thriftwatt.storage.workspace import checkpoint
 from thriftwatt.stored_queries import (
     SEGMENT_KEYS,
     programmed_view,
@@ -27,6 +29,8 @@ from thriftwatt.stored_queries import (
 
 DEFAULT_KEYS = tuple(SEGMENT_KEYS.values())
 
+_PREVIEW_ROWS = 20
+
 
 def publish_sober_weeks(segment_weeks: DataFrame, segment: str) -> DataFrame:
     """Publish a segment's sober weeks, in date order, as `result_api_<segment>`."""
@@ -66,37 +70,55 @@ def run_named_reports(
     load_for_queries(spark, location, settings.require("conso.view"), SEGMENT_FIELDS, settings)
     # Published in order, since a text may read the result of an earlier one.
     results = {key: views.publish(run_stored_query(spark, settings, key), view) for key, view in targets.items()}
-    sizes = concurrently(spark, [partial(_report, results[key], view) for key, view in targets.items()])
-    reports = [
-        first_rows(results[key], "date_fin", n_earliest).select(
-            F.lit(key).alias("query_key"),
-            F.lit(view).alias("view_name"),
-            "*",
-            F.lit(total_rows).cast("bigint").alias("total_rows"),
-        )
-        for (key, view), total_rows in zip(targets.items(), sizes, strict=True)
-    ]
+    reports = concurrently(spark, [partial(_earliest, results[key], key, n_earliest) for key in targets])
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), reports)
 
 
-def check_parity(spark: SparkSession, location: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Compute each segment's sober weeks by stored query and by program, and compare them row by row."""
-    loaded = load_for_queries(spark, location, settings.require("conso.view"), SEGMENT_FIELDS, settings)
+def run_on_all_columns(spark: SparkSession, location: str, key: str, settings: Settings) -> DataFrame:
+    """Run one stored query over every column of the consumption files, and publish it as `result_<key>`.
 
-    def comparison(segment: str, key: str) -> DataFrame:
-        stored = views.publish(run_stored_query(spark, settings, key), result_view(key))
-        publish_sober_weeks(loaded, segment)
-        return compare_results(stored, sobriety.sober_weeks(loaded, segment)).select(
-            F.lit(segment).alias("segment"),
-            F.lit(programmed_view(segment)).alias("api_view"),
-            F.col("n_left").alias("n_sql"),
-            F.col("n_right").alias("n_api"),
-            "n_different",
-        )
+    An unknown key fails before any file is read, and a column that no loaded file has fails by its name.
+    """
+    query_text(settings, key)
+    settings, view = settings.updated({"files.all_columns": "true"}), settings.require("conso.view")
+    load_for_queries(spark, location, view, SEGMENT_FIELDS, settings)
+    views.report_preview(spark.table(quoted(f"{view}_files")).orderBy("file"), f"{view}_files", 100)
+    result = views.publish(run_stored_query(spark, settings, key), result_view(key))
+    _report(result, result_view(key))
+    return result
 
-    return reduce(DataFrame.unionByName, (comparison(segment, key) for segment, key in SEGMENT_KEYS.items()))
 
+def check_parity(spark: SparkSession, location: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Compute each segment's sober weeks by stored query and by program, and compare them row by row.
 
-def _report(result: DataFrame, view: str) -> int:
-    views.report_preview(result, view, 20)
-    return views.report_count(result, view)
+    A stored query that does not return all five columns of the program's result is a `SettingError`.
+    """
+    loaded = load_for_queries(spark, location, settings.require("conso.view"), SEGMENT_FIELDS, settings)
+    comparisons, results = [], {}
+    for segment, key in SEGMENT_KEYS.items():
+        stored, programmed = run_stored_query(spark, settings, key), sobriety.sober_weeks(loaded, segment)
+        if lacking := [name for name in programmed.columns if name not in stored.columns]:
+            raise SettingError(f"the query under {key} cannot be compared: it lacks {', '.join(lacking)}")
+        views.publish(stored, result_view(key))
+        publish_sober_weeks(loaded, segment)
+        results |= {result_view(key): stored, programmed_view(segment): programmed}
+        counts = compare_results(stored.select(programmed.columns), programmed).toDF("n_sql", "n_api", "n_different")
+        names = F.lit(segment).alias("segment"), F.lit(programmed_view(segment)).alias("api_view")
+        comparisons.append(counts.select(*names, "*"))
+    concurrently(spark, [partial(views.report_preview, rows, view, _PREVIEW_ROWS) for view, rows in results.items()])
+    return reduce(DataFrame.unionByName, comparisons)
+
+
+def _earliest(result: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """A result's first rows beside its size. The preview shows the same rows, so both share one scan."""
+    view = result_view(key)
+    first = checkpoint(first_rows(result, "date_fin", max(n_rows, _PREVIEW_ROWS)))
+    views.report_preview(first.drop("row_no"), view, _PREVIEW_ROWS)
+    total = F.lit(views.report_count(result, view)).cast("bigint").alias("total_rows")
+    names = F.lit(key).alias("query_key"), F.lit(view).alias("view_name")
+    return first.where(F.col("row_no") <= n_rows).select(*names, "*", total)
+
+
+def _report(result: DataFrame, view: str) -> None:
+    reports = [partial(views.report_preview, result, view, _PREVIEW_ROWS), partial(views.report_count, result, view)]
+    concurrently(result.sparkSession, reports)

@@ -77,14 +77,13 @@ def feed_disagreements(segment_weeks: DataFrame, regional_weeks: DataFrame) -> D
 
 
 def compare_results(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row: `n_left`, `n_right`, and `n_different`, the rows in one only, copies counted.
+    """One row: `n_left`, `n_right`, and `n_different`, the whole rows in one only, copies counted.
 
-    Rows are compared on the columns that both results have.
+    Both must have the same columns.
     """
-    shared = [named(name) for name in left.columns if name in right.columns]
-    stacked = left.select(*shared, F.lit(True).alias("_is_left")).union(right.select(*shared, F.lit(False)))
+    stacked = left.withColumn("_is_left", F.lit(True)).unionByName(right.withColumn("_is_left", F.lit(False)))
     return (
-        stacked.groupBy(*shared)
+        stacked.groupBy(*map(named, left.columns))
         .agg(F.count_if("_is_left").alias("_n_left"), F.count_if(~F.col("_is_left")).alias("_n_right"))
         .selectExpr(
             "coalesce(sum(_n_left), 0) AS n_left",

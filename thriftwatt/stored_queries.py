@@ -5,6 +5,7 @@ parameters as `:region` and `:categorie`, or inside quotes as `'${REGION}'` and
 Either way they are bound as values and never pasted into the SQL.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 
@@ -17,6 +18,8 @@ from thriftwatt.functions.names import quoted, safe_name
 from thriftwatt.settings import Settings
 from thriftwatt.storage.views import publish
 
+log = logging.getLogger(__name__)
+
 # The keys of the built-in texts: one per customer segment, and the two steps of the regional study.
 SEGMENT_KEYS = {
     "Résidentiels": "sql.residentiels.ref",
@@ -25,6 +28,8 @@ SEGMENT_KEYS = {
 }
 WEEKLY_WEATHER_KEY = "sql.meteo.aggregate"
 REGIONAL_KEY = "sql.regional.ref"
+# The key under which `lots_text` is usually stored.
+LOTS_KEY = "sql.lots.ref"
 
 _SOBER_WEEKS = """
 SELECT date_fin, week, `Segment client` AS segment,
@@ -74,6 +79,18 @@ WHERE n_week BETWEEN 2 * (n_through - n) AND 2 * n_through
 GROUP BY annee, week
 """
 
+# Extra columns get whatever type fits all their values, so they are read here from their text.
+_LOTS = """
+SELECT try_cast(regexp_extract(string(`Lot ``n°``.v2`), {whole}) AS BIGINT) AS lot,
+       CASE lower(string(Provisoire)) WHEN 'true' THEN true WHEN 'false' THEN false END AS provisoire,
+       count(*) AS n_lines,
+       count(DISTINCT try_cast(regexp_extract(string(`Code zone`), {whole}) AS BIGINT)) AS n_zones,
+       count_if(conso_lissee_tr_ref < conso_lissee_tn_ref) AS n_sober,
+       count(Commentaire) AS n_commented
+FROM {consumption}
+GROUP BY ALL
+"""
+
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _VIEW_DEFINITION = re.compile(
     rf"(?:\s|{_COMMENT})*+CREATE\s+(?:OR\s+REPLACE\s+)?TEMP(?:ORARY)?\s+VIEW\s+`?(\w+)`?\s+AS\b",
@@ -103,6 +120,11 @@ def weekly_median_text(settings: Settings) -> str:
     return _WEEKLY_MEDIAN.format(**_views(settings))
 
 
+def lots_text(settings: Settings) -> str:
+    """A query over columns that only some senders add: provisional and commented figures per delivered lot."""
+    return _LOTS.format(whole="'^([+-]?[0-9]+)([.]0)?$'", **_views(settings))
+
+
 def run_stored_query(spark: SparkSession, settings: Settings, key: str, **values: str) -> DataFrame:
     """Run the text under `key` with the given parameter `values`.
 
@@ -112,10 +134,14 @@ def run_stored_query(spark: SparkSession, settings: Settings, key: str, **values
     """
     text = _QUOTED_OR_COMMENT.sub(_with_markers, query_text(settings, key))
     definition = _VIEW_DEFINITION.match(text)
+    log.info("Running the query under %s:\n%s", key, text.strip())
     try:
         rows = spark.sql(text[definition.end() :] if definition else text, args=values)
     except AnalysisException as error:
-        raise SettingError(f"the query under {key} cannot be run: {error.getMessage()}") from error
+        message = f"the query under {key} cannot be run: {error.getMessage()}"
+        if (error.getCondition() or "").startswith("UNRESOLVED_COLUMN") and not settings.flag("files.all_columns"):
+            message += " To use further columns of the files, set files.all_columns=true."
+        raise SettingError(message) from error
     return publish(rows, definition[1]) if definition else rows
 
 
