@@ -45,14 +45,16 @@ def test_a_query_takes_options_and_writes_its_whole_result(spark, small_tables,
         ("load any {0}/regional", "|12.5"),
         ("reports {0}/segments sql.entreprises.ref", "|result_sql_entreprises_ref"),
         ("reports {0}/segments sql.large_savings --settings {1}", "|query_key"),
+        ("ask {0}/segments sql.large_savings --settings {1}", "|saved"),
+        ("release {0}/segments {0}/weather {2} {0}/released", "|is_sober"),
         ("parity {0}/segments", "|result_api_entreprises"),
         ("merge {0}/regional {0}/merged", "|12.5"),
         ("stream weather-files {0}/weather {0}/streamed", "|3.25"),
     ],
 )
-def test_jobs_on_files(tmp_path, capsys, command, printed):
+def test_jobs_on_files(tmp_path, empty_tables, capsys, command, printed):
     folder = write_files(tmp_path, FILES)
-    assert main([word.format(folder, EXAMPLE_SETTINGS) for word in command.split()]) == 0
+    assert main([word.format(folder, EXAMPLE_SETTINGS, empty_tables) for word in command.split()]) == 0
     assert printed in capsys.readouterr().out
 
 
@@ -79,12 +81,15 @@ def test_a_stream_catches_up_with_its_folders_and_ends(spark, small_tables, tmp_
     assert_rows(spark.read.parquet(f"{tmp_path}/result").select(in_one_batch.columns), in_one_batch)
 
 
-def test_superseded_folders_are_listed(small_tables, tmp_path, capsys):
+def test_superseded_and_current_folders_are_listed(small_tables, tmp_path, capsys):
     for _ in range(2):
         main(["query", "approx_sober_zone_counts", small_tables, "--option", f"output_dir={tmp_path}"])
     assert main(["unused", str(tmp_path)]) == 0
     printed = capsys.readouterr().out
     assert f"{tmp_path}/data/00000001-" in printed and f"{tmp_path}/data/00000002-" not in printed
+    assert main(["current", str(tmp_path)]) == 0
+    printed = capsys.readouterr().out
+    assert f"{tmp_path}/data/00000002-" in printed and f"{tmp_path}/data/00000001-" not in printed
 
 
 @pytest.mark.parametrize(

@@ -41,7 +41,8 @@ SCENARIOS = {
     "as_if_huge_but_even": Scenario("small_tables", AS_IF_HUGE | {ROWS_PER_TASK: 10_000}, GATHERED_BY_ZONE),
     "generated": Scenario("small_tables", {}, EXPECTED),
     "awkward": Scenario("awkward_tables", {"spark.sql.session.timeZone": "Pacific/Auckland"}, EXPECTED),
-    "empty": Scenario("empty_tables", {}, QUERIES),
+    # Without any file, the columns of a user's own query are unknown, which is an error.
+    "empty": Scenario("empty_tables", {}, [name for name in QUERIES if name != "stored_query_any_column"]),
 }
 
 

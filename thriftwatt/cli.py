@@ -13,11 +13,12 @@ from thriftwatt.domain import DEFAULT_CATEGORY, DEFAULT_REGION
 from thriftwatt.errors import ConvergenceError, ExportError, SettingError, SourceError
 from thriftwatt.jobs import loading, regional_study, reports
 from thriftwatt.jobs.incremental import RegionalStore
+from thriftwatt.jobs.release import publish_release
 from thriftwatt.plans import catalogue
 from thriftwatt.session import build_session
 from thriftwatt.settings import DEFAULT_SETTINGS, Settings
 from thriftwatt.sources.feeds import REGIONAL_FIELDS, SEGMENT_FIELDS, weather_fields
-from thriftwatt.sources.tables import stream_table
+from thriftwatt.sources.tables import read_table, stream_table
 from thriftwatt.storage.files import SharedPath
 from thriftwatt.storage.stored_table import StoredTable
 from thriftwatt.streaming.consumption import NationalTotalsStream, SoberWeeksStream
@@ -109,7 +110,16 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("output", help="where the job's tables and checkpoint are kept")
     stream.add_argument("--weather-inbox", help="for regional-weather, the watched folder of readings")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'; else stop once caught up")
-    command(_unused).add_argument("table", help="the location of a stored table")
+    for listing in (_current, _unused):
+        command(listing).add_argument("table", help="the location of a stored table")
+    release = command(_release)
+    release.add_argument("consumption", help="the consumption files")
+    release.add_argument("weather", help="the weather files")
+    release.add_argument("data_dir", help="the folder with the table of supply zones")
+    release.add_argument("output", help="where the releases and their manifests are kept")
+    ask = command(_ask)
+    ask.add_argument("location", help="the consumption files")
+    ask.add_argument("key", help="the key of the query's text in the settings")
     for regional in (command(_regional), stream):
         regional.add_argument("--region", default=DEFAULT_REGION)
         regional.add_argument("--category", default=DEFAULT_CATEGORY)
@@ -161,6 +171,17 @@ def _reports(spark: SparkSession, settings: Settings, args: argparse.Namespace)
     return reports.run_named_reports(spark, args.location, args.keys, settings)
 
 
+def _ask(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> DataFrame:
+    """Run one stored query, which may use any column of the consumption files, and give its whole result."""
+    return reports.run_on_all_columns(spark, args.location, args.key, settings)
+
+
+def _release(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> DataFrame:
+    """Publish each region's weekly sobriety and temperature as CSV files with a manifest."""
+    zones = read_table(spark, args.data_dir, "supply_zones")
+    return publish_release(zones, args.consumption, args.weather, args.output, settings).read()
+
+
 def _parity(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> DataFrame:
     """Compare the stored sobriety queries with the programmed ones."""
     return reports.check_parity(spark, args.location, settings)
@@ -195,7 +216,15 @@ def _stream(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
 
 def _unused(spark: SparkSession, _: Settings, args: argparse.Namespace) -> DataFrame:
     """List the folders that a stored table no longer needs. Nothing is deleted."""
-    folders = StoredTable(spark, args.table).unused_folders()
+    return _folder_list(spark, StoredTable(spark, args.table).unused_folders())
+
+
+def _current(spark: SparkSession, _: Settings, args: argparse.Namespace) -> DataFrame:
+    """List the Parquet folders that hold a stored table's current rows, for other tools to read."""
+    return _folder_list(spark, StoredTable(spark, args.table).current_folders())
+
+
+def _folder_list(spark: SparkSession, folders: list[str]) -> DataFrame:
     return spark.createDataFrame([(folder,) for folder in folders], "folder string")
 
 

@@ -6,10 +6,11 @@ that a team points at its own delivery folders.
 Every file is read by its own header: `;` separates it if the header has more semicolons than commas,
 else `,`, and columns are found by their exact name in any order. Quotes follow RFC 4180. Byte-order
 marks, carriage returns at line ends and blank lines are ignored. A file that lacks a needed column
-is skipped and logged. A field that is absent, empty or unreadable becomes null and affects no other.
+is skipped and listed. A field that is absent, empty or unreadable becomes null and affects no other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +18,16 @@ from pyspark.sql import functions as F
 
 from thriftwatt.concurrency import concurrently
 from thriftwatt.domain import CONSUMPTION_VIEW, DEFAULT_CATEGORY, DEFAULT_REGION
-from thriftwatt.jobs import loading, regional_study, reports
+from thriftwatt.jobs import loading, regional_study, release, reports
 from thriftwatt.settings import DEFAULT_SETTINGS, Settings
 from thriftwatt.sources import inference, inspection
 from thriftwatt.sources.archive import restore_files, restored
 from thriftwatt.sources.deliveries import Deliveries
-from thriftwatt.sources.feeds import SEGMENT_FIELDS, weather_fields
-from thriftwatt.sources.tables import read_table
+from thriftwatt.sources.feeds import DECLARED_COLUMNS, SEGMENT_FIELDS, weather_fields
+from thriftwatt.sources.tables import read_table, read_tables
 from thriftwatt.storage.stored_table import StoredTable
 from thriftwatt.storage.workspace import output_folder, scratch_folder
-
-_ARCHIVES = ("segment_csv", "regional_csv", "weather_csv")
+from thriftwatt.stored_queries import LOTS_KEY, lots_text
 
 
 def load_segment_files(spark: SparkSession, data_dir: str, *, view: str = CONSUMPTION_VIEW) -> DataFrame:
@@ -101,20 +101,46 @@ def regional_weather_from_files(
     The rows are those that `regional_weather` gives for the typed tables. They are exported if the
     setting `jdbc.url` is given; a failed export is logged, and the result is still returned.
     """
-    archives = {feed: read_table(spark, data_dir, feed) for feed in ("regional_csv", "weather_csv")}
-    with scratch_folder(spark, "deliveries") as folder:
-        concurrently(spark, [partial(restore_files, lines, f"{folder}/{feed}") for feed, lines in archives.items()])
-        located = settings.updated({"conso.url": f"{folder}/regional_csv", "meteo.url": f"{folder}/weather_csv"})
+    with _restored_feeds(spark, data_dir, "regional_csv", "weather_csv") as (consumption, weather):
+        located = settings.updated({"conso.url": consumption, "meteo.url": weather})
         return regional_study.study_files(spark, located, region, category)
 
 
+def stored_query_any_column(
+    spark: SparkSession, data_dir: str, *, key: str = LOTS_KEY, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Run an analyst's own stored query, which may use columns that no built-in report knows.
+
+    The view that it reads has every column of the loaded consumption files under its exact name, null for
+    a file that lacks it. Unless the settings say otherwise, the query counts the lines, zones, sober lines
+    and comments of each delivered `lot`, provisional figures apart.
+    """
+    settings = settings.updated({LOTS_KEY: settings.get(LOTS_KEY) or lots_text(settings)})
+    with restored(read_table(spark, data_dir, "segment_csv")) as location:
+        return reports.run_on_all_columns(spark, location, key, settings)
+
+
+def publish_study_release(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Publish each region's weekly sobriety and temperature as CSV files with a manifest, and read them back.
+
+    One row per region, segment and date, summed over the `n_zones` that have a complete line for it; the
+    latest delivery of a zone's figure wins. `temp_moy` is the mean of the week's plausible readings.
+    Running it again on the same `output_dir` replaces the release, or leaves it whole if stopped.
+    """
+    zones, output = read_table(spark, data_dir, "supply_zones"), output_folder(spark, output_dir, "release")
+    with _restored_feeds(spark, data_dir, "segment_csv", "weather_csv") as (consumption, weather):
+        return release.publish_release(zones, consumption, weather, output, settings).read()
+
+
 def detect_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which delimiter each archived file will be read with, and why.
 
     One row per `feed` and `file_id`: the semicolons and commas in its first line, and the resulting
     `sep`. A tie goes to the comma.
     """
-    return _for_each_feed(spark, data_dir, inspection.delimiters)
+    return _for_each_feed(spark, data_dir, lambda _, lines: inspection.delimiters(lines))
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,16 +149,21 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per `feed`, `file_id` and `col_no`. `data_type` is int, bigint, decimal, double, date,
     timestamp, boolean or string. Numbers with a decimal comma, and empty columns, show as string.
     """
-    return _for_each_feed(spark, data_dir, lambda archive: inference.file_schemas(Deliveries.in_archive(archive)))
+    return _for_each_feed(spark, data_dir, lambda _, lines: inference.file_schemas(Deliveries.in_archive(lines)))
 
 
 def file_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Point out the files whose columns depart from the rest of their feed, to take up with the sender.
+    """Point out the files whose columns depart from what their feed agreed to, to take up with the sender.
 
-    One row per `feed`, `file_id` and `col_name` with an `issue`: `missing` although most files have it,
-    `unexpected` because most do not, or `retyped` from its `usual_type` to another `data_type`.
+    One row per `feed`, `file_id` and `col_name` with an `issue`: `missing`, `unexpected`, or `retyped`
+    because `n_unreadable` of its `n_values` do not fit the `declared_type`. `data_type` is what fits them
+    all. Decimal commas and empty columns are no issue.
     """
-    return inference.schema_drift(infer_file_schemas(spark, data_dir))
+    return _for_each_feed(
+        spark,
+        data_dir,
+        lambda feed, lines: inference.schema_drift(Deliveries.in_archive(lines), DECLARED_COLUMNS[feed]),
+    )
 
 
 def file_reject_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -149,6 +180,16 @@ def file_reject_report(spark: SparkSession, data_dir: str, *, output_dir: str |
     return screening.summary(quarantine.read())
 
 
-def _for_each_feed(spark: SparkSession, data_dir: str, examine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    results = (examine(read_table(spark, data_dir, feed)).select(F.lit(feed).alias("feed"), "*") for feed in _ARCHIVES)
-    return reduce(DataFrame.unionByName, results)
+def _for_each_feed(spark: SparkSession, data_dir: str, examine: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
+    results = {feed: examine(feed, read_table(spark, data_dir, feed)) for feed in DECLARED_COLUMNS}
+    labelled = (rows.select(F.lit(feed).alias("feed"), "*") for feed, rows in results.items())
+    return reduce(DataFrame.unionByName, labelled)
+
+
+@contextmanager
+def _restored_feeds(spark: SparkSession, data_dir: str, *feeds: str) -> Iterator[list[str]]:
+    archives = read_tables(spark, data_dir, *feeds)
+    with scratch_folder(spark, "deliveries") as folder:
+        locations = [f"{folder}/{feed}" for feed in feeds]
+        concurrently(spark, [partial(restore_files, *pair) for pair in zip(archives, locations, strict=True)])
+        yield locations

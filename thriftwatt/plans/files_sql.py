@@ -1,6 +1,7 @@
 """The expected results of the queries in `files`, in DuckDB SQL."""
 
-from thriftwatt.plans.shared_sql import cell, iso_date, number, parsed, utc, whole
+from thriftwatt.plans.shared_sql import SEGMENTS, cell, iso_date, number, parsed, utc, whole
+from thriftwatt.sources.feeds import DECLARED_COLUMNS
 
 _ARCHIVES = ("segment_csv", "regional_csv", "weather_csv")
 _SEGMENT_HEADER = "['date_fin', 'week', 'Segment client', 'conso_lissee_tr_ref', 'conso_lissee_tn_ref']"
@@ -75,8 +76,7 @@ FROM lines
 QUALIFY row_number() OVER (PARTITION BY feed, file_id ORDER BY line_no) = 1
 """
 
-INFER_FILE_SCHEMAS = rf"""
-WITH {", ".join(map(parsed, _ARCHIVES))},
+_COLUMNS_AND_VALUES = f"""{", ".join(map(parsed, _ARCHIVES))},
     headers AS ({" UNION ALL ".join(f"SELECT '{name}' AS feed, * FROM {name}_headers" for name in _ARCHIVES)}),
     lines AS ({" UNION ALL ".join(f"SELECT '{name}' AS feed, * FROM {name}_lines" for name in _ARCHIVES)}),
     named AS (
@@ -84,17 +84,25 @@ WITH {", ".join(map(parsed, _ARCHIVES))},
     filled AS (
         SELECT *
         FROM (SELECT feed, file_id, generate_subscripts(cells, 1)::INT AS col_no, unnest(cells) AS v FROM lines)
-        WHERE v <> '')
-SELECT feed, file_id, col_no, col_name,
-       CASE WHEN count(v) = 0 THEN 'string'
-            WHEN count({whole("v")}) = count(v) THEN 'int'
+        WHERE v <> '')"""
+
+
+def _narrowest_type(decimal_marks: str) -> str:
+    shape = rf"[+-]?(\d+[{decimal_marks}]?\d*|[{decimal_marks}]\d+)([eE][+-]?\d+)?"
+    return f"""
+       CASE WHEN count({whole("v")}) = count(v) THEN 'int'
             WHEN count({whole("v", "BIGINT")}) = count(v) THEN 'bigint'
             WHEN count({whole("v", "DECIMAL(38, 0)")}) = count(v) THEN 'decimal'
-            WHEN bool_and(regexp_full_match(v, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) THEN 'double'
+            WHEN bool_and(regexp_full_match(v, '{shape}')) THEN 'double'
             WHEN count({iso_date("v")}) = count(v) THEN 'date'
             WHEN count({utc("v")}) = count(v) THEN 'timestamp'
             WHEN bool_and(lower(v) IN ('true', 'false')) THEN 'boolean'
-            ELSE 'string' END AS data_type
+            ELSE 'string' END"""
+
+
+INFER_FILE_SCHEMAS = f"""
+WITH {_COLUMNS_AND_VALUES}
+SELECT feed, file_id, col_no, col_name, if(count(v) = 0, 'string', {_narrowest_type(".")}) AS data_type
 FROM named LEFT JOIN filled USING (feed, file_id, col_no)
 GROUP BY feed, file_id, col_no, col_name
 """
@@ -123,19 +131,56 @@ FROM files LEFT JOIN verdicts USING (file_id)
 GROUP BY file_id, header_ok
 """
 
-FILE_SCHEMA_DRIFT = f"""
-WITH typed AS (
-        SELECT feed, file_id, col_name, arg_min(data_type, col_no) AS data_type
-        FROM ({INFER_FILE_SCHEMAS}) GROUP BY ALL),
-    files AS (SELECT DISTINCT feed, file_id FROM typed),
-    tallies AS (SELECT feed, col_name, data_type AS usual_type, count(*) AS n FROM typed GROUP BY ALL),
-    usual AS (
-        SELECT feed, col_name, usual_type
-        FROM tallies JOIN (SELECT feed, count(*) AS n_files FROM files GROUP BY feed) USING (feed)
-        QUALIFY row_number() OVER (PARTITION BY feed, col_name ORDER BY n DESC, usual_type) = 1
-            AND sum(n) OVER (PARTITION BY feed, col_name) > n_files / 2)
-SELECT feed, file_id, col_name, usual_type, data_type,
-       CASE WHEN usual_type IS NULL THEN 'unexpected' WHEN data_type IS NULL THEN 'missing' ELSE 'retyped' END AS issue
-FROM (SELECT * FROM files JOIN usual USING (feed)) FULL JOIN typed USING (feed, file_id, col_name)
-WHERE usual_type IS DISTINCT FROM data_type
+_DECLARED = ", ".join(str((feed, *column)) for feed, columns in DECLARED_COLUMNS.items() for column in columns.items())
+
+FILE_SCHEMA_DRIFT = rf"""
+WITH {_COLUMNS_AND_VALUES},
+    declared(feed, col_name, declared_type) AS (VALUES {_DECLARED}),
+    files AS ({" UNION ".join(f"SELECT '{name}' AS feed, file_id FROM {name}" for name in _ARCHIVES)}),
+    found AS (
+        SELECT feed, file_id, col_name, if(count(v) = 0, NULL, {_narrowest_type(".,")}) AS data_type,
+               count(v) AS n_values,
+               count(v) FILTER (CASE declared_type
+                   WHEN 'int' THEN {whole("v")} IS NULL WHEN 'bigint' THEN {whole("v", "BIGINT")} IS NULL
+                   WHEN 'double' THEN NOT regexp_full_match(v, '[+-]?(\d+[.,]?\d*|[.,]\d+)([eE][+-]?\d+)?')
+                   WHEN 'date' THEN {iso_date("v")} IS NULL WHEN 'timestamp' THEN {utc("v")} IS NULL
+               END) AS n_unreadable
+        FROM named LEFT JOIN declared USING (feed, col_name) LEFT JOIN filled USING (feed, file_id, col_no)
+        GROUP BY feed, file_id, col_name, col_no
+        QUALIFY col_no = min(col_no) OVER (PARTITION BY feed, file_id, col_name))
+SELECT feed, file_id, col_name, declared_type, data_type, n_values, n_unreadable,
+       CASE WHEN n_values IS NULL THEN 'missing' WHEN declared_type IS NULL THEN 'unexpected'
+            WHEN n_unreadable > 0 THEN 'retyped' END AS issue
+FROM (SELECT * FROM files JOIN declared USING (feed)) FULL JOIN found USING (feed, file_id, col_name)
+WHERE issue IS NOT NULL
+"""
+
+STORED_QUERY_ANY_COLUMN = f"""
+WITH {parsed("segment_csv")}
+SELECT {whole(cell("Lot `n°`.v2"), "BIGINT")} AS lot,
+       CASE lower({cell("Provisoire")}) WHEN 'true' THEN true WHEN 'false' THEN false END AS provisoire,
+       count(*) AS n_lines, count(DISTINCT {whole(cell("Code zone"), "BIGINT")}) AS n_zones,
+       count(*) FILTER ({number(cell("conso_lissee_tr_ref"))} < {number(cell("conso_lissee_tn_ref"))}) AS n_sober,
+       count({cell("Commentaire")}) AS n_commented
+FROM segment_csv_lines WHERE list_has_all(names, {_SEGMENT_HEADER}) GROUP BY ALL
+"""
+
+PUBLISH_STUDY_RELEASE = f"""
+WITH {parsed("segment_csv")}, {WEATHER_ROWS},
+    typed AS (
+        SELECT file_id, {whole(cell("Code zone"), "BIGINT")} AS zone_id, {cell("Segment client")} AS segment,
+               {iso_date(cell("date_fin"))} AS date_fin, {number(cell("conso_lissee_tr_ref"))} AS tr,
+               {number(cell("conso_lissee_tn_ref"))} AS tn
+        FROM segment_csv_lines),
+    latest AS (
+        SELECT * FROM typed WHERE COLUMNS(*) IS NOT NULL AND segment IN {SEGMENTS}
+        QUALIFY row_number() OVER (
+            PARTITION BY zone_id, segment, date_fin ORDER BY file_id DESC, tr DESC, tn DESC) = 1),
+    weeks AS (
+        SELECT region AS place, yearweek(observed_at) AS week, avg(temperature) AS temp_moy
+        FROM weather_rows WHERE temperature BETWEEN -60 AND 60 GROUP BY ALL)
+SELECT region, segment, date_fin, count(*) AS n_zones, round(sum(tr), 3) AS conso_tr, round(sum(tn), 3) AS conso_tn,
+       conso_tr < conso_tn AS is_sober, temp_moy
+FROM latest JOIN supply_zones USING (zone_id) LEFT JOIN weeks ON place = region AND week = yearweek(date_fin)
+WHERE region IS NOT NULL GROUP BY region, segment, date_fin, temp_moy
 """
