@@ -52,6 +52,6 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose `doc_id` is not among the `rejected`."""
+    """The rows of `docs`, with all their columns, whose `doc_id` is not among the `rejected`, computed now."""
     marks = rejected.select("doc_id", F.lit(True).alias("rejected")).distinct()
     return look_up(boxed(docs), marks, "doc_id", how="left").where(F.col("rejected").isNull()).select("row.*")

@@ -18,7 +18,7 @@ from thriftwatt.llm.positional_index import PositionalIndex
 from thriftwatt.llm.queries import TOXIC_FROM, corpus_table, default_tokenizer, training_labels
 from thriftwatt.llm.tokens import token_pieces
 from thriftwatt.llm.toxicity import fit_toxicity, score_toxicity
-from thriftwatt.storage.workspace import as_parquet
+from thriftwatt.storage.workspace import as_parquet, scratch_folder
 
 type Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -71,8 +71,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     Texts without words stay. Ids follow `corpus.one_per_id`.
     """
     docs = one_per_id(docs)
-    overlap = contamination(PositionalIndex.build(docs), corpus_table(spark, data_dir, "benchmark"))
-    return without(docs, overlap.where("contaminated"))
+    with scratch_folder(spark, "index") as location:
+        overlap = contamination(PositionalIndex.build(docs, location), corpus_table(spark, data_dir, "benchmark"))
+        return without(docs, overlap.where("contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
