@@ -31,6 +31,8 @@ LAYOUTS = {
     f"<div class=post-body>{STORY}</div><div class=user-comments><div class=text><p>{REMARK}</div></div>",
     "bare": f"<div>{MENU}</div><div>{STORY}</div>"
     "<div><a href=/t>Terms</a> | <a href=/p>Privacy</a></div><div>© Town</div>",
+    "outweighed": f"<div>{MENU}</div><div>{STORY}</div><div><h3>Readers</h3>"
+    + f"<article><b>A reader</b><p>{REMARK}</p></article>" * 4,
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>© 2020 Town News</table>",
     "interrupted": "<article>" + STORY.replace("<h2>", f"<div class=advert>{REMARK}</div><h2>")
     + "<form><label>Your address</label><input><button>Send</button></form></article>",

@@ -45,13 +45,13 @@ _TAG_TRAITS = {
 _NAME_TRAITS = {
     "named_content": "article articlebody blog body content entry main post prose story text",
     "named_menu": "breadcrumb crumb menu nav navbar navigation pager pagination skip toolbar",
-    "named_header": "banner header masthead topbar",
-    "named_footer": "colophon contentinfo copyright foot footer legal",
+    "named_header": "banner byline hdr header masthead meta topbar",
+    "named_footer": "colophon contentinfo copyright foot footer ftr legal tags",
     "named_sidebar": "aside complementary popular rail recommended related side sidebar teaser trending widget",
     "named_notice": "alert consent cookie disclaimer gdpr modal notice overlay paywall popup",
     "named_advert": "ad adsbygoogle adv advert advertisement advertising promo sponsor sponsored",
-    "named_appeal": "login newsletter search share sharing signup social subscribe",
-    "named_comments": "comment discussion disqus replies reply respond response",
+    "named_appeal": "cta login newsletter search share sharing signup social subscribe",
+    "named_comments": "comment discussion disqus feedback remark replies reply respond response",
 }
 # Upper ends of the classes of a block's length, and of the share of it that is in links.
 _LENGTHS = (15, 40, 80, 160, 320)
@@ -75,6 +75,7 @@ def _bits(*names: str) -> int:
 _BY_TAG = {tag: BIT[trait] for trait, tags in _TAG_TRAITS.items() for tag in tags.split()}
 _BY_TAG |= dict.fromkeys(_UNSEEN, BIT["unseen"])
 _BY_NAME = {word: BIT[trait] for trait, words in _NAME_TRAITS.items() for word in words.split()}
+_CONTENT = _bits("article", "main", "named_content")
 _HEADER = _bits("header", "named_header")
 _FURNITURE = _bits("nav", "aside", "header", "footer", "form", "form_label", *_NAME_TRAITS) - BIT["named_content"]
 _MAY_WRAP = [BIT[name] for name in ("form", *_NAME_TRAITS) if BIT[name] & _FURNITURE]
@@ -117,7 +118,7 @@ def leaf_blocks(html: str | None) -> list[Block]:
     page.feed(_ENDLESS_REFERENCE.sub("\ufffd", html or ""))
     page.close()
     core = page.core()
-    in_flow = [traits for _, traits, _, _ in page.leaves if not traits & _FURNITURE]
+    in_flow = [traits for _, traits, *_ in page.leaves[core.start : core.stop] if not traits & _FURNITURE]
     marked = next((BIT[name] for name in ("article", "main") if any(traits & BIT[name] for traits in in_flow)), 0)
     blocks, previous = [], None
     for number, (text, traits, container, link_chars) in enumerate(page.leaves):
@@ -196,15 +197,25 @@ class _Page(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def core(self) -> range:
-        """The blocks of the container with the most running text, in which that of its children counts in part."""
-        weights = Counter()
+        """The blocks of the container with the most running text.
+
+        That of its children counts in part, and all of it for more if it is marked as content or has the headline.
+        """
+        weights, headed = Counter(), set()
         for text, traits, container, link_chars in self.leaves:
-            weight = max(len(text) - link_chars, 0) * (0.001 if traits & _FURNITURE else 1)
-            weight *= 4 if traits & _bits("article", "main", "named_content") else 1
+            weight = max(len(text) - link_chars, 0) * (0.001 if traits & _FURNITURE else 4 if traits & _CONTENT else 1)
             weights[container] += weight
             if container.container is not None:
                 weights[container.container] += 0.6 * weight
-        best = max(weights, key=weights.__getitem__, default=self._open[0])
+            if traits & (BIT["headline"] | BIT["link"] | _FURNITURE) == BIT["headline"]:
+                headed.add(container)
+
+        def merit(element: _Element) -> float:
+            above = element.container
+            has_headline = element in headed or above in headed and above.tag not in ("body", "html")
+            return weights[element] * (6 if has_headline else 1)
+
+        best = max(weights, key=merit, default=self._open[0])
         return range(best.first, best.stop)
 
     def _wrapping(self) -> int:
@@ -222,7 +233,7 @@ class _Page(HTMLParser):
             traits = traits & ~_FURNITURE | BIT["main"]
         elif tag == "article":
             traits &= ~BIT["form"]
-        elif tag == "h1" and traits & _bits("article", "main", "named_content"):
+        elif tag == "h1" and traits & _CONTENT:
             traits = traits & ~_HEADER | BIT["article_headline"]
         for name, value in attrs:
             if name in ("class", "id", "role", "itemprop"):
