@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thriftwatt.llm.arrays import lists, runs, scrambled, stable_order
@@ -24,12 +24,12 @@ from thriftwatt.llm.tasks import Columns, map_texts
 from thriftwatt.storage.workspace import as_parquet
 
 _CENSUS = "doc_ids array<bigint>, sizes array<bigint>, keys array<bigint>, counts array<bigint>, holders array<bigint>"
-_SHARED = "doc_id bigint, rank bigint, holder bigint, n bigint"
+_GROUPS = "doc_id bigint, rank int, holder bigint, n_from_here_on bigint"
 # A shingle that a batch has so often may be in a large share of the corpus.
 _COMMON_IN_BATCH = 4
 # How many such shingles are broadcast. The rest are counted in their shards like any other.
 _MAX_COMMON = 2**17
-_AFTER_ALL_OTHERS = 2**48
+_AFTER_ALL_OTHERS = 128
 
 
 class Census:
@@ -46,9 +46,7 @@ class Census:
 
     def neighbourhoods(self) -> DataFrame:
         """The doc_id, n_shingles and neighbourhood of each document that is not alone in its own."""
-        groups = self._shared_shingles().groupBy("doc_id", "rank", "holder").agg(F.sum("n").alias("n"))
-        from_here_on = F.sum("n").over(Window.partitionBy("doc_id").orderBy(F.desc("rank"), F.desc("holder")))
-        sized = groups.withColumn("n_from_here_on", from_here_on).join(self.sizes, "doc_id")
+        sized = self._shared_shingles().join(self.sizes, "doc_id")
         in_prefix = sized.where(self._similarity.is_reached(F.col("n_from_here_on"), F.col("n_shingles")))
         hub = F.xxhash64("rank", "holder").alias("hub")
         prefixes = as_parquet(per_core(in_prefix.select("doc_id", "n_shingles", hub)), "prefixes")
@@ -57,21 +55,24 @@ class Census:
         members = prefixes.select("doc_id", "n_shingles").distinct().join(components, "doc_id", "left")
         name = F.coalesce("component", "doc_id").alias("neighbourhood")
         members = as_parquet(per_core(members.select("doc_id", "n_shingles", name)), "neighbourhoods")
-        return look_up(members, members.groupBy("neighbourhood").count().where("count > 1").drop("count"), "neighbourhood")
+        shared = members.groupBy("neighbourhood").count().where("count > 1").drop("count")
+        return look_up(members, shared, "neighbourhood")
 
     def _shared_shingles(self) -> DataFrame:
-        """How many shingles (n) each document has of each rank and first holder, leaving out those only it has."""
+        """Each document's groups of shingles with one rank and first holder, leaving out those only it has."""
         spark = self._texts.sparkSession
         common = spark.sparkContext.broadcast(self._common_shingles())
-        shards = Shards.holding(spark, self.sizes.agg(F.sum("n_shingles")).first()[0] or 0, np.int64, np.uint32)
-        postings = map_texts(self._texts, partial(_post, self._similarity.n_words, shards, common), PARCELS)
-        return shards.gather(postings, partial(_rank_shingles, common), _SHARED)
+        by_shingle = Shards.holding(spark, self.sizes.agg(F.sum("n_shingles")).first()[0] or 0, np.int64, np.uint32)
+        by_document = Shards(by_shingle.count, (np.int64, np.uint8, np.int64))
+        postings = map_texts(self._texts, partial(_post, self._similarity.n_words, by_shingle, common), PARCELS)
+        ranked = by_shingle.gather(postings, partial(_rank_shingles, by_document, common), PARCELS)
+        return by_document.gather(ranked, _group_shingles, _GROUPS)
 
     def _common_shingles(self) -> pa.Table:
         seen = self._batches.select(F.inline(F.arrays_zip("keys", "counts", "holders"))).toDF("key", "count", "holder")
-        rank = (F.sum("count") + _AFTER_ALL_OTHERS).alias("rank")
-        totals = seen.groupBy("key").agg(rank, F.min("holder").alias("holder"))
-        return totals.orderBy(F.desc("rank"), "key").limit(_MAX_COMMON).toArrow().combine_chunks()
+        totals = seen.groupBy("key").agg(F.sum("count").alias("count"), F.min("holder").alias("holder"))
+        common = totals.orderBy(F.desc("count"), "key").limit(_MAX_COMMON).toArrow().combine_chunks()
+        return common.append_column("rank", pa.array(_ranks(common["count"].to_numpy()) + _AFTER_ALL_OTHERS))
 
 
 def _take_census(n_words: int, batch: pa.RecordBatch) -> Columns:
@@ -91,16 +92,29 @@ def _post(n_words: int, shards: Shards, common: Broadcast, batch: pa.RecordBatch
     return shards.parcels(routes, doc_ids, keys)
 
 
-def _rank_shingles(common: Broadcast, doc_ids: np.ndarray, keys: np.ndarray) -> Columns:
+def _rank_shingles(by_document: Shards, common: Broadcast, doc_ids: np.ndarray, keys: np.ndarray) -> Columns:
     keys, counts, holders, doc_ids = _by_key(doc_ids, keys)
     listed = common.value.take(pc.index_in(keys, common.value["key"]))
     ranks, holders = (
-        np.repeat(pc.coalesce(listed[name], counted).to_numpy(), counts)
-        for name, counted in (("rank", pa.array(counts)), ("holder", pa.array(holders)))
+        np.repeat(pc.coalesce(listed[name], pa.array(counted)).to_numpy(), counts)
+        for name, counted in (("rank", _ranks(counts)), ("holder", holders))
     )
-    shared = pa.table({"doc_id": doc_ids, "rank": ranks, "holder": holders}).filter(ranks > 1)
-    totals = shared.group_by(shared.column_names, use_threads=False).aggregate([([], "count_all")])
-    return [totals[name].to_numpy() for name in (*shared.column_names, "count_all")]
+    shared = np.flatnonzero(ranks)
+    shared = shared[np.argsort(doc_ids[shared], kind="stable")]
+    return by_document.parcels(scrambled(doc_ids[shared]), doc_ids[shared], ranks[shared], holders[shared])
+
+
+def _group_shingles(*columns: np.ndarray) -> Columns:
+    order = np.lexsort(columns[::-1])
+    doc_ids, ranks, holders = (column[order] for column in columns)
+    starts, _ = runs(doc_ids, ranks, holders)
+    n_from_here_on = np.searchsorted(doc_ids, doc_ids[starts], side="right") - starts
+    return doc_ids[starts], ranks[starts], holders[starts], n_from_here_on
+
+
+def _ranks(counts: np.ndarray) -> np.ndarray:
+    """0 for a shingle that occurs once. Any fixed order is exact, and a coarse one leaves a document few groups."""
+    return (2 * np.log2(counts)).astype(np.int64)
 
 
 def _by_key(doc_ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
