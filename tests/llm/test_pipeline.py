@@ -3,8 +3,8 @@
 import random
 
 import corpus_pipeline
-from tests.llm.support import prose, with_clashes, with_repeats, write_corpus
-from thriftwatt.llm.pipeline import run_stages
+from tests.llm.support import corpus, prose, with_clashes, with_repeats, write_corpus
+from thriftwatt.llm.pipeline import drop_repeated_lines, run_stages
 
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
@@ -32,3 +32,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 
 def test_an_empty_corpus_packs_into_nothing(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_a_text_of_very_many_lines_is_cleaned_without_being_split_for_each(spark):
+    lines = [str(number) for number in range(60_000)]
+    (cleaned,) = drop_repeated_lines(spark, corpus(spark, ["\n".join(lines * 2)]), "unused").collect()
+    assert cleaned.text.split("\n") == lines

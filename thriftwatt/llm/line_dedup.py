@@ -33,10 +33,9 @@ def remove_duplicate_lines(docs: DataFrame, *, max_edits: int = 1, min_near_char
     duplicates = _duplicates(docs.select("doc_id", "text"), max_edits, min_near_chars)
     marked = look_up(boxed(docs), _line_numbers(duplicates), "doc_id", how="left")
     lines, numbers = F.col("lines"), F.col("line_numbers")
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers), lambda number: lines[number])
     row = (
         F.col("row")
-        .withField("text", F.when(numbers.isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")))
+        .withField("text", F.when(numbers.isNull(), F.col("row.text")).otherwise(_joined_without(lines, numbers)))
         .withField("n_lines", F.coalesce(F.array_size(lines), F.lit(0)).cast("bigint"))
         .withField("n_removed_lines", F.coalesce(F.array_size(numbers), F.lit(0)).cast("bigint"))
     )
@@ -75,7 +74,7 @@ def _duplicates(texts: DataFrame, max_edits: int, min_near_chars: int) -> DataFr
         suspects = _sharing(suspects.select("place", F.explode("halves").alias("context")))
     listed = look_up(texts, _line_numbers(suspects), "doc_id").withColumn("lines", F.split("text", "\n"))
     picked = F.transform("line_numbers", lambda n: F.struct(n.alias("line_no"), F.get("lines", n).alias("line")))
-    suspect_lines = listed.where(F.size("lines") > 0).select("doc_id", F.inline(picked)).select(_place(), "line")
+    suspect_lines = listed.select("doc_id", F.inline(picked)).select(_place(), "line")
     return copies.unionByName(_near_copies(as_parquet(suspect_lines, "suspects"), max_edits))
 
 
@@ -156,5 +155,12 @@ def _line_numbers(lines: DataFrame) -> DataFrame:
     return lines.select("place.*").groupBy("doc_id").agg(F.collect_set("line_no").alias("line_numbers"))
 
 
+def _joined_without(lines: Column, numbers: Column) -> Column:
+    """The text of the other lines. Looking each up by number could make Spark split the text again for every one."""
+    others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+    marks = F.sort_array(F.concat(F.transform(numbers, lambda n: 2 * n), F.transform(others, lambda n: 2 * n + 1)))
+    return F.array_join(F.zip_with(lines, marks, lambda line, mark: F.when(mark % 2 == 1, line)), "\n")
+
+
 def _place() -> Column:
     return F.struct("doc_id", "line_no").alias("place")
