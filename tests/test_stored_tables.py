@@ -1,5 +1,6 @@
 """Stored tables, merged tables and the shared folder."""
 
+import json
 import random
 from collections import Counter
 from pathlib import Path
@@ -57,7 +58,9 @@ def test_a_replayed_append_adds_nothing_and_other_handles_see_new_rows(spark, tm
     reader, writer = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
     for number in (0, 0, 1, 0):
         writer.append(frame(spark, SCHEMA, [("a", number, 1)]), progress={"stream": number})
-    assert_rows(reader.read(), [("a", 0, 1), ("a", 1, 1)])
+    for handle in (reader, StoredTable(spark, str(tmp_path))):
+        assert_rows(handle.read(), [("a", 0, 1), ("a", 1, 1)])
+    assert len(json.loads((tmp_path / "versions/00000002.json").read_text())["folders"]) == 1
 
 
 def test_a_folder_that_is_no_table_has_nothing_to_give_up(spark, tmp_path):

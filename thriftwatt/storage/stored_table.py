@@ -14,7 +14,7 @@ is deleted; `unused_folders` tells a retention job what may go. A table has one
 import json
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,8 @@ Progress = Mapping[str, int]
 """How far each named input has been taken in, for instance `{"stream": 41}`."""
 
 _PART = "part"
+# The note of an append lists only what it adds to the one before, so a long-lived stream's stay small.
+_FULL_NOTE_EVERY = 256
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,9 @@ class StoredTable:
         self._declared = schema
         self.location = require_text(location, "the table's location").rstrip("/")
         notes = [name for name in self._path("versions").children() if name.endswith(".json")]
-        self._version = self._load(int(notes[-1].removesuffix(".json"))) if notes else _Version()
+        self._version = _Version()
+        if notes:
+            self._version = self._load(int(notes[-1].removesuffix(".json")))
 
     @property
     def version(self) -> int:
@@ -137,7 +141,9 @@ class StoredTable:
             folders=[folder for folder in base.folders if folder not in dropped] + written,
             progress={**base.progress, **(progress or {})},
         )
-        self._note(version.number).create(json.dumps(asdict(version)).encode())
+        extends = bool(base.folders and not dropped and version.number % _FULL_NOTE_EVERY)
+        note = asdict(replace(version, folders=written) if extends else version) | {"extends": extends}
+        self._note(version.number).create(json.dumps(note).encode())
         self._version = version
 
     def current_folders(self) -> list[str]:
@@ -163,8 +169,11 @@ class StoredTable:
         return self._version
 
     def _load(self, number: int) -> _Version:
+        if number == self._version.number:
+            return self._version
         note = json.loads(self._note(number).read_bytes())
-        return _Version(number, note["schema"], [Folder(**folder) for folder in note["folders"]], note["progress"])
+        earlier = self._load(number - 1).folders if note.get("extends") else []
+        return _Version(number, note["schema"], earlier + [Folder(**own) for own in note["folders"]], note["progress"])
 
     def _note(self, number: int) -> SharedPath:
         return self._path(f"versions/{number:08d}.json")
