@@ -106,6 +106,13 @@ def test_extreme_rates_are_returned_as_they_are_and_ranked_apart(spark, settings
         assert_rows(ranks.select("saving_rate", "percentile"), [(-8.0, 0.5 / n_zones), (-1.5, 1.5 / n_zones)])
 
 
+@pytest.mark.parametrize("n_zones", [3, 5000])
+def test_short_and_long_league_tables_rank_alike(spark, n_zones):
+    year = figures(spark, [(1, FIRST, 9), (2, FIRST, 5), (3, FIRST, 9)])
+    table = zones.top_zones(year, in_one_region(spark, 3), n_zones)
+    assert_rows(table.select("rank_no", "zone_id"), [(1, 2), (2, 1), (3, 3)])
+
+
 def test_persistence_compares_only_successive_winters(spark):
     first, second, third = date(2021, 11, 7), date(2023, 2, 5), date(2023, 12, 3)
     rows = [(1, first, 9), (1, second, 9), (2, first, 9), (2, second, 11), (3, first, 9), (3, third, 9)]

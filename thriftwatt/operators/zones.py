@@ -19,12 +19,18 @@ _KWH_PER_MWH = 1_000
 
 
 def top_zones(figures: DataFrame, zones: DataFrame, n_zones: int = 10) -> DataFrame:
-    """Per segment and ISO year, the zones that saved most. Each task forwards only its own best."""
-    ranking = Window.partitionBy("segment", "annee").orderBy(F.desc("saved"), "zone_id")
+    """Per segment and ISO year, the zones that saved most.
+
+    Each task forwards only its own best. Spark does that for short lists only, so a long one is ranked in stretches.
+    """
+    keys, order = ["segment", "annee"], [F.desc("saved"), "zone_id"]
+    years = zone_years(figures).withColumns({"saved": F.round("saved", 3), "n_weeks": F.col("n_weeks").cast("int")})
+    if n_zones <= int(figures.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = years.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    else:
+        ranked = with_running_total(years, keys, order, "n_weeks")
     return (
-        zone_years(figures)
-        .withColumns({"saved": F.round("saved", 3), "n_weeks": F.col("n_weeks").cast("int")})
-        .withColumn("rank_no", F.row_number().over(ranking))
+        ranked.withColumn("rank_no", F.col("position").cast("int"))
         .where(F.col("rank_no") <= n_zones)
         .join(zones, "zone_id", "left")
         .select("segment", "annee", "rank_no", "zone_id", "zone_name", "region", "n_weeks", "saved")
