@@ -11,11 +11,12 @@ import pytest
 
 from tests import awkward_data
 from tests.support import AS_IF_HUGE, assert_rows, configured, frame, sql_rows, write_tables
-from thriftwatt.models import robust, station_bias
+from thriftwatt.models import normal, robust, station_bias
 from thriftwatt.models.absolute_line import least_absolute_line
 from thriftwatt.plans import models
 from thriftwatt.plans.models_sql import CONSUMPTION_POINTS
 from thriftwatt.plans.shared_sql import CURRENT_FIGURES, TRUSTED_READINGS
+from thriftwatt.sources.tables import read_tables
 from thriftwatt.storage.stored_table import StoredTable
 
 
@@ -183,8 +184,16 @@ def test_no_actual_of_the_same_or_a_later_date_affects_a_probability(spark, awkw
     assert_rows(*(result.where(result.date_fin <= changed_from).drop("is_sober") for result in (again, scored)))
 
 
-def test_rebuilt_normals_come_close_to_the_published_ones(spark, medium_tables):
-    weeks = records(models.rebuild_normal_consumption(spark, medium_tables)).dropna()
+def test_rebuilt_normals_come_close_to_published_ones_that_were_held_out(spark, medium_tables):
+    regional, segments, readings = read_tables(spark, medium_tables, "regional_weeks", "segment_weeks", "weather_obs")
+    heating, key = normal.extra_heating(readings), ["zone_id", "categorie", "annee", "week"]
+    rebuilt, published = (
+        records(normal.rebuild_normals(normal.paired_weeks(regional, known), heating))
+        for known in (segments.where("year(date_fin) < 2024"), segments)
+    )
+    held_out = rebuilt[rebuilt.published_normal.isna()].drop(columns="published_normal")
+    weeks = held_out.merge(published[[*key, "published_normal"]], on=key).dropna()
+    assert len(weeks) > 1000
     assert (weeks.conso_tn / weeks.published_normal - 1).abs().median() <= 0.03
     assert (weeks.is_sober == (weeks.valeur < weeks.published_normal)).mean() >= 0.8
 
