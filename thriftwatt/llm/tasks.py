@@ -1,5 +1,6 @@
 """Running numpy and Arrow code in Spark tasks, on slices of bounded size."""
 
+import ctypes
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -21,6 +22,7 @@ type Columns = Sequence[Any]
 
 # The arrays made from a text take some twenty times its size.
 _SLICE_BYTES = 3 * 2**20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "thriftwatt-tasks.zip"
 
 
@@ -32,7 +34,7 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[C
         for batch in batches:
             for columns in function(batch):
                 yield _record_batch(columns, fields)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -68,8 +70,18 @@ def _record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=fields)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     _ship_library(spark)
+    # Spark's default of 64 MB is buffered several times over, on both sides and outside the heap.
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(_SLICE_BYTES))
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     return to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=large)
 

@@ -13,12 +13,13 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import partial
-from itertools import filterfalse, repeat
+from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ _SURE_MARGIN = 3
 _MANY_OFFENDING = 4
 _MANY_SENTENCES = 128
 _SENTENCES_AT_ONCE = 1000
-_MAX_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -53,16 +54,22 @@ class SentenceMachine:
     landmarks: Landmarks
     coefficients: np.ndarray
     bias: float
-    _known: dict[str, float] = field(default_factory=dict, init=False, repr=False)
 
     def word_margins(self, words: Sequence[str]) -> np.ndarray:
-        """What each of the distinct `words` adds to a sentence."""
-        # The words met first are the common ones, so the latest make room.
-        while len(self._known) > _MAX_REMEMBERED_WORDS:
-            self._known.popitem()
-        new = list(filterfalse(self._known.__contains__, words))
-        self._known.update(zip(new, self.landmarks.project(new, self.coefficients).tolist()))
-        return np.fromiter(map(self._known.__getitem__, words), float, len(words))
+        """What each of the `words` adds to a sentence."""
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
+        slots = hashes % _REMEMBERED_WORDS
+        entries = self._remembered[slots]
+        new = np.flatnonzero(entries["hash"] != hashes)
+        entries["hash"] = hashes
+        entries["margin"][new] = self.landmarks.project([words[place] for place in new.tolist()], self.coefficients)
+        self._remembered[slots[new]] = entries[new]
+        return entries["margin"]
+
+    @cached_property
+    def _remembered(self) -> np.ndarray:
+        """The latest word to fall into each slot. A dictionary would take ten times the memory."""
+        return np.zeros(_REMEMBERED_WORDS, [("hash", np.uint64), ("margin", np.float64)])
 
     def sentence_margins(self, sentences: Sentences) -> np.ndarray:
         """The margin of each sentence: above 0 if it looks toxic."""
