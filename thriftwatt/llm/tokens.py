@@ -20,7 +20,7 @@ from thriftwatt.llm.tasks import Columns, map_texts
 _ID = np.dtype("<u4")
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 # How a byte-level pre-tokenizer splits text, and the bytes that its vocabulary spells as themselves.
-_SPLIT = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLIT = r"""(?:'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 _VISIBLE_BYTES = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
 _LONG_RUN = 2000
 
@@ -70,7 +70,9 @@ class Encoder:
 
     @cached_property
     def _fast(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=self._ranks, special_tokens={})
+        # Never produced. Without any special token, the engine stops to look for one at every character.
+        unused = {"<|unused|>": max(self._ranks.values()) + 1}
+        return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=self._ranks, special_tokens=unused)
 
     @cached_property
     def _own(self) -> Tokenizer:
