@@ -1,29 +1,37 @@
 """Two small fits by Newton's method, for bounded samples."""
 
+from collections.abc import Callable, Iterable
+
 import numpy as np
 
 _MAX_STEPS = 60
 _RIDGE = 0.05
 
 
-def fit_svm(features: np.ndarray, is_positive: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
-    """The weights and the bias of a linear support vector machine with squared hinge loss."""
-    signed = np.column_stack((features, np.ones(len(features), features.dtype)))
-    signed[~is_positive] *= -1
+def fit_svm(blocks: Iterable[np.ndarray], is_positive: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
+    """The weights and the bias of a linear support vector machine with squared hinge loss.
+
+    The examples come in `blocks` of rows and stay so, which saves ever copying them all.
+    """
+    signs, signed = np.where(is_positive, 1, -1).astype(np.float32)[:, None], []
+    for block in blocks:
+        own, signs = signs[: len(block)], signs[len(block) :]
+        signed.append(np.hstack((block * own, own), dtype=np.float32))
 
-    def shortfalls(weights: np.ndarray) -> np.ndarray:
-        return np.maximum(1 - signed @ weights.astype(signed.dtype), 0)
+    def shortfalls(weights: np.ndarray) -> list[np.ndarray]:
+        return [np.maximum(1 - block @ weights.astype(np.float32), 0) for block in signed]
 
     def loss(weights: np.ndarray) -> float:
-        return weights @ weights / 2 + cost * np.square(shortfalls(weights), dtype=np.float64).sum()
+        return weights @ weights / 2 + cost * np.square(np.concatenate(shortfalls(weights)), dtype=np.float64).sum()
 
-    weights = np.zeros(signed.shape[1])
+    weights = np.zeros(signed[0].shape[1])
     for _ in range(_MAX_STEPS):
-        short = shortfalls(weights)
-        support = signed[short > 0]
-        gradient = weights - 2 * cost * (short @ signed)
-        step = np.linalg.solve(np.eye(len(weights)) + 2 * cost * (support.T @ support), gradient)
-        if not _advance(weights, step, loss):
+        gradient, curvature = weights.copy(), np.eye(len(weights))
+        for block, short in zip(signed, shortfalls(weights)):
+            support = block[short > 0]
+            gradient -= 2 * cost * (short @ block)
+            curvature += 2 * cost * (support.T @ support)
+        if not _advance(weights, np.linalg.solve(curvature, gradient), loss):
             break
     return weights[:-1], float(weights[-1])
 
@@ -54,7 +62,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _advance(point: np.ndarray, step: np.ndarray, loss) -> bool:
+def _advance(point: np.ndarray, step: np.ndarray, loss: Callable[[np.ndarray], float]) -> bool:
     """Move `point` in place by as much of `-step` as lowers `loss`. False if nothing does."""
     before = loss(point)
     for share in 0.5 ** np.arange(12):

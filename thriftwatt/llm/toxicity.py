@@ -237,7 +237,7 @@ def _fit(examples: list[Row], kernel: SubsequenceKernel, n_landmarks: int, cost:
     disguised = [[_disguised(word, seed) if word == row.cue else word for word in row.words] for seed, row in toxic]
     sentences = [row.words for row in examples] + disguised
     starts = range(0, len(sentences), _SENTENCES_AT_ONCE)
-    features = np.concatenate([_embed(landmarks, sentences[start : start + _SENTENCES_AT_ONCE]) for start in starts])
+    features = (_embed(landmarks, sentences[start : start + _SENTENCES_AT_ONCE]) for start in starts)
     weights, bias = fit_svm(features, np.array([row.toxic for row in examples] + [True] * len(disguised)), cost)
     return SentenceMachine(landmarks, landmarks.whitening @ weights, bias)
 
