@@ -89,7 +89,7 @@ def score(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
-    """The area under the ROC curve, from a histogram of the probabilities; `None` without both outcomes."""
+    """The approximate area under the ROC curve, from a histogram of probabilities; `None` without both outcomes."""
     steps = scored.groupBy(F.floor(F.col("probability") * _AUC_STEPS).alias("step")).agg(
         F.count_if("is_sober").alias("n_sober"), F.count_if(~F.col("is_sober")).alias("n_other")
     )

@@ -142,7 +142,7 @@ def sober_week_classifier(
     trained = SharedPath(spark, output_folder(spark, output_dir, "classifier")).new_subfolder("trained")
     classifier.train(examples.where(~held_out)).save(f"{trained}/model")
     scored = classifier.score(examples.where(held_out), LogisticRegressionModel.load(f"{trained}/model"))
-    log.info("Held-out area under the ROC curve of %s/model: %s", trained, classifier.area_under_roc(scored))
+    log.info("Approximate held-out area under the ROC curve of %s/model: %s", trained, classifier.area_under_roc(scored))
     return scored
 
 
