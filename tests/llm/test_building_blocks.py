@@ -1,4 +1,4 @@
-"""Words, packed arrays, parcels and connected components."""
+"""Words, packed arrays, parcels, connected components, and joins of findings to documents."""
 
 import random
 import re
@@ -6,17 +6,22 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import assert_rows, configured, frame
+from tests.support import assert_rows, configured, frame, physical_plan
+from thriftwatt.limits import BROADCAST_BYTES
 from thriftwatt.llm.arrays import pack, scrambled, unpack
 from thriftwatt.llm.components import connected_components
-from thriftwatt.llm.corpus import one_per_id
+from thriftwatt.llm.corpus import one_per_id, with_findings, without
 from thriftwatt.llm.parcels import ENTRIES_PER_TASK, PARCELS, Shards
 from thriftwatt.llm.tasks import map_batches, map_texts
 from thriftwatt.llm.words import Words
 
+IDS = [-(2**63), -65, -64, -1, 0, 1, 42, 63, 64, 127, 2**63 - 1, None]
+NAMED_IDS = [-(2**63), -64, -1, 0, 63, 2**63 - 1]
+
 
 @settings(deadline=None)
 @given(st.lists(st.none() | st.text("abAé🔌\x00\x1c\u00a0 \n\t", max_size=20), max_size=6))
@@ -65,3 +70,31 @@ def test_a_long_chain_and_a_large_star_are_each_one_component_when_spread_over_t
 def test_rows_that_share_an_id_count_as_the_one_with_the_greatest_text(spark):
     rows = [(1, "a", 9), (1, "b", 1), (1, "b", 2), (1, None, 9), (2, None, 0), (None, "c", 0)]
     assert_rows(one_per_id(frame(spark, "doc_id bigint, text string, row int", rows)), [(1, "b", 2), (2, None, 0)])
+
+
+@pytest.mark.parametrize(("limit", "bypasses_shuffle"), [(2**20, False), (4000, True), (0, False)])
+def test_findings_reach_their_documents_whatever_can_be_broadcast(spark, limit, bypasses_shuffle):
+    docs = frame(spark, "doc_id bigint, mask string", [(doc_id, "extra") for doc_id in IDS])
+    found = dict.fromkeys([*NAMED_IDS, 999], "x" * 500)
+    findings = frame(spark, "doc_id bigint, finding string", found.items())
+    with configured(spark, {BROADCAST_BYTES: limit}):
+        inner, left = with_findings(docs, findings), with_findings(docs, findings, how="left")
+    assert_rows(inner, [(doc_id, "extra", found[doc_id]) for doc_id in NAMED_IDS])
+    assert_rows(left, [(doc_id, "extra", found.get(doc_id)) for doc_id in IDS])
+    assert ("Union" in physical_plan(left)) == bypasses_shuffle
+
+
+def test_findings_reach_documents_whose_ids_are_not_integers(spark):
+    docs = frame(spark, "doc_id string", [("a",), ("b",), ("7",), ("07",)])
+    found = dict.fromkeys(["a", "7"], "x" * 1000)
+    with configured(spark, {BROADCAST_BYTES: 4000}):
+        joined = with_findings(docs, frame(spark, "doc_id string, finding string", found.items()), how="left")
+    assert_rows(joined, [*found.items(), ("b", None), ("07", None)])
+
+
+@pytest.mark.parametrize("limit", [2**20, 0])
+def test_exactly_the_rejected_documents_go(spark, limit):
+    docs = frame(spark, "block string, doc_id bigint", [("extra", doc_id) for doc_id in IDS * 2])
+    rejected = frame(spark, "doc_id bigint", [(doc_id,) for doc_id in [*NAMED_IDS, 0, 999, None]])
+    with configured(spark, {BROADCAST_BYTES: limit}):
+        assert_rows(without(docs, rejected), [("extra", doc_id) for doc_id in IDS * 2 if doc_id not in NAMED_IDS])

@@ -1,6 +1,6 @@
 """What the operators assume of a table of documents, and how their findings get back to its rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thriftwatt.functions.names import named
@@ -26,6 +26,21 @@ def look_up(rows: DataFrame, findings: DataFrame | Lookup, *keys: str, how: str
     return join_lookup(rows, findings if isinstance(findings, Lookup) else weighed(findings), keys, how)
 
 
+def with_findings(docs: DataFrame, findings: DataFrame | Lookup, *, how: str = "inner") -> DataFrame:
+    """`look_up` by `doc_id`, moving as little text as possible.
+
+    Findings that are too large to broadcast may still name few enough documents for a bitmap of their
+    ids to be. Only the documents in that bitmap are then shuffled.
+    """
+    findings = findings if isinstance(findings, Lookup) else weighed(findings)
+    if findings.fits_broadcast or not (bitmap := _id_bitmap(findings.rows)).fits_broadcast:
+        return look_up(docs, findings, "doc_id", how=how)
+    marked = _marked(docs, bitmap)
+    joined = look_up(marked.where("is_listed IS NOT FALSE").select("row.*"), findings, "doc_id", how=how)
+    others = marked.where("is_listed IS FALSE").select("row.*")
+    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
+
+
 def boxed(docs: DataFrame) -> DataFrame:
     """`doc_id` and the whole `row` as a struct, in which no column can clash with a working one."""
     return docs.select("doc_id", F.struct(*map(named, docs.columns)).alias("row"))
@@ -53,5 +68,23 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `doc_id` is not among the `rejected`, computed now."""
-    marks = rejected.select("doc_id", F.lit(True).alias("rejected")).distinct()
-    return look_up(boxed(docs), marks, "doc_id", how="left").where(F.col("rejected").isNull()).select("row.*")
+    return _marked(docs, _id_bitmap(rejected)).where("is_listed IS NOT TRUE").select("row.*")
+
+
+def _id_bitmap(rows: DataFrame) -> Lookup:
+    """The ids of `rows` as a `mask` for each `block` of 64 consecutive ones that holds any."""
+    block, bit = _block_and_bit()
+    return weighed(rows.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("mask")))
+
+
+def _marked(docs: DataFrame, bitmap: Lookup) -> DataFrame:
+    """Each whole `row`, and whether its id `is_listed` in the `bitmap`; null for an id that is no integer."""
+    block, bit = _block_and_bit()
+    masked = look_up(boxed(docs).withColumn("block", block), bitmap, "block", how="left")
+    return masked.select("row", (F.coalesce("mask", F.lit(0)).bitwiseAND(bit) != 0).alias("is_listed"))
+
+
+def _block_and_bit() -> tuple[Column, Column]:
+    number = F.col("doc_id").try_cast("bigint")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+    return F.shiftright(number, 6), bit

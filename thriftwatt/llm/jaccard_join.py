@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thriftwatt.llm.components import connected_components
-from thriftwatt.llm.corpus import look_up, per_core, texts_by_id
+from thriftwatt.llm.corpus import look_up, per_core, texts_by_id, with_findings
 from thriftwatt.llm.neighbourhoods import Census
 from thriftwatt.llm.page_tree import open_page_pairs, paged
 from thriftwatt.llm.shingles import ShingleSets, Similarity
@@ -72,7 +72,7 @@ def _members(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
     """The sizes of all sets, and the texts that have neighbours, each in a class of its own."""
     texts = texts_by_id(docs)
     census = Census(texts, similarity)
-    members = as_parquet(look_up(texts, census.neighbourhoods(), "doc_id"), "neighbours")
+    members = as_parquet(with_findings(texts, census.neighbourhoods()), "neighbours")
     return census.sizes, members.withColumn("class_id", F.col("doc_id"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thriftwatt.errors import SettingError
-from thriftwatt.llm.corpus import boxed, look_up, one_per_id
+from thriftwatt.llm.corpus import boxed, look_up, one_per_id, with_findings
 from thriftwatt.storage.workspace import as_parquet
 
 _BLOCKS_PER_PASS = 8
@@ -31,7 +31,7 @@ def remove_duplicate_lines(docs: DataFrame, *, max_edits: int = 1, min_near_char
     """
     docs = one_per_id(docs)
     duplicates = _duplicates(docs.select("doc_id", "text"), max_edits, min_near_chars)
-    marked = look_up(boxed(docs), _line_numbers(duplicates), "doc_id", how="left")
+    marked = with_findings(boxed(docs), _line_numbers(duplicates), how="left")
     lines, numbers = F.col("lines"), F.col("line_numbers")
     row = (
         F.col("row")
@@ -72,7 +72,7 @@ def _duplicates(texts: DataFrame, max_edits: int, min_near_chars: int) -> DataFr
     suspects = marked.where(~is_copy & F.col("halves").isNotNull())
     if max_edits == 1:
         suspects = _sharing(suspects.select("place", F.explode("halves").alias("context")))
-    listed = look_up(texts, _line_numbers(suspects), "doc_id").withColumn("lines", F.split("text", "\n"))
+    listed = with_findings(texts, _line_numbers(suspects)).withColumn("lines", F.split("text", "\n"))
     picked = F.transform("line_numbers", lambda n: F.struct(n.alias("line_no"), F.get("lines", n).alias("line")))
     suspect_lines = listed.select("doc_id", F.inline(picked)).select(_place(), "line")
     return copies.unionByName(_near_copies(as_parquet(suspect_lines, "suspects"), max_edits))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from thriftwatt.errors import require_positive
 from thriftwatt.llm.arrays import lists, ranges, runs, scrambled
-from thriftwatt.llm.corpus import look_up, texts_by_id, weighed
+from thriftwatt.llm.corpus import texts_by_id, weighed, with_findings
 from thriftwatt.llm.parcels import PARCELS, Shards
 from thriftwatt.llm.tasks import Columns, map_texts
 from thriftwatt.llm.words import Words
@@ -47,9 +47,9 @@ def remove_repeated_passages(
     suspects = weighed(estimated_repeats(texts, window, sketch_depth, cells_per_window))
     n_suspects = suspects.rows.selectExpr("explode(lengths)").groupBy().sum().first()[0]
     shards = Shards.holding(docs.sparkSession, n_suspects or 0, *_ENTRY, np.uint64, np.uint64)
-    parcels = map_texts(look_up(texts, suspects, "doc_id"), partial(_fingerprint_suspects, shards, window), PARCELS)
+    parcels = map_texts(with_findings(texts, suspects), partial(_fingerprint_suspects, shards, window), PARCELS)
     repeats = _repeated_windows(shards, parcels, _exact_counts)
-    return map_texts(look_up(texts, repeats, "doc_id", how="left"), partial(_cut, window), _RESULT)
+    return map_texts(with_findings(texts, repeats, how="left"), partial(_cut, window), _RESULT)
 
 
 def estimated_repeats(texts: DataFrame, window: int, depth: int, cells_per_window: float) -> DataFrame:
