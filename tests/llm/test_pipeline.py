@@ -4,7 +4,8 @@ import random
 
 import corpus_pipeline
 from tests.llm.support import corpus, prose, with_clashes, with_repeats, write_corpus
-from thriftwatt.llm.pipeline import drop_repeated_lines, run_stages
+from thriftwatt.llm.pipeline import drop_repeated_lines
+from thriftwatt.llm.runs import run_stages
 
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
