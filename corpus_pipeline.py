@@ -1,8 +1,13 @@
-"""The corpus pipeline: from raw documents to packed training sequences."""
+"""The corpus pipeline: from raw documents to packed training sequences.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT [--work-dir FOLDER]
+"""
+
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thriftwatt.llm import pipeline
+from thriftwatt.llm import cli, pipeline, runs
 
 STAGES = [
     ("toxicity", pipeline.drop_toxic),
@@ -15,4 +20,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply `STAGES` to the documents in the folder of tables `sf_dir`, and return the packed pieces."""
-    return pipeline.run_stages(spark, sf_dir, STAGES)
+    return runs.run_stages(spark, sf_dir, STAGES)
+
+
+if __name__ == "__main__":
+    sys.exit(cli.pipeline_main(STAGES))
