@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thriftwatt.llm.corpus import look_up, per_core
+from thriftwatt.llm.corpus import compacted, look_up
 from thriftwatt.llm.parcels import entries_per_task
 from thriftwatt.llm.tasks import Columns, map_groups
 from thriftwatt.storage.workspace import checkpoint_with
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         n_shares = max(math.ceil(size["n_edges"] / entries_per_task(edges.sparkSession)), 1)
         shares = edges.withColumn("share", F.pmod(dealer, F.lit(n_shares)))
         stars = map_groups(shares, ["share"], _stars, "node bigint, parent bigint")
-        stars, size = checkpoint_with(per_core(stars), n_edges=F.count("*"))
+        stars, size = checkpoint_with(compacted(stars), n_edges=F.count("*"))
         if n_shares == 1 or _are_disjoint(stars):
             return stars.toDF("node", "component")
         grandparents = stars.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")

@@ -4,21 +4,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thriftwatt.functions.names import named
+from thriftwatt.limits import shuffle_tasks
 from thriftwatt.operators.skew import Lookup, join_lookup
 from thriftwatt.storage.workspace import checkpoint
 
 # An operator holds several lookups at once, in executors that also run Python.
 _BROADCAST_SHARE = 0.25
+# How many shuffle partitions of findings one task takes.
+_COMPACTION = 8
 
 
-def per_core(findings: DataFrame) -> DataFrame:
-    """At most one partition per core. Shuffles are sized for the texts, and would leave findings in tiny files."""
-    return findings.coalesce(findings.sparkSession.sparkContext.defaultParallelism)
+def compacted(findings: DataFrame) -> DataFrame:
+    """`findings` in fewer partitions. Shuffles are sized for the texts, and would leave findings in tiny files.
+
+    Their number follows that of the shuffle partitions, so a larger corpus gets more tasks and not longer ones.
+    """
+    spark = findings.sparkSession
+    return findings.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_tasks(spark) // _COMPACTION))
 
 
 def weighed(findings: DataFrame) -> Lookup:
     """`findings`, computed into the shared folder and measured."""
-    return Lookup.of(per_core(findings), share=_BROADCAST_SHARE)
+    return Lookup.of(compacted(findings), share=_BROADCAST_SHARE)
 
 
 def look_up(rows: DataFrame, findings: DataFrame | Lookup, *keys: str, how: str = "inner") -> DataFrame:

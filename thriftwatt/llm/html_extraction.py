@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thriftwatt.errors import require_positive
-from thriftwatt.llm.corpus import per_core
+from thriftwatt.llm.corpus import compacted
 from thriftwatt.llm.crf import Chain, ChainModel, fit_chains
 from thriftwatt.llm.html_blocks import BIT, leaf_blocks
 from thriftwatt.llm.html_layouts import restyled
@@ -64,7 +64,7 @@ def label_by_markup(pages: DataFrame, *, max_pages: int = 400, n_layouts: int =
     hashed = pages.select(_html()).where("html != ''").withColumn("hash", F.xxhash64("html"))
     hashes = hashed.select("hash").distinct().orderBy("hash").limit(max_pages)
     drawn = hashed.join(F.broadcast(hashes), "hash").select("html").distinct()
-    return checkpoint(map_texts(per_core(drawn), partial(_label, n_layouts), _LABELLED, text="html"))
+    return checkpoint(map_texts(compacted(drawn), partial(_label, n_layouts), _LABELLED, text="html"))
 
 
 def _html() -> Column:

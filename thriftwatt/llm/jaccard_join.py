@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thriftwatt.llm.components import connected_components
-from thriftwatt.llm.corpus import look_up, per_core, texts_by_id, with_findings
+from thriftwatt.llm.corpus import compacted, look_up, texts_by_id, with_findings
 from thriftwatt.llm.neighbourhoods import Census
 from thriftwatt.llm.page_tree import open_page_pairs, paged
 from thriftwatt.llm.shingles import ShingleSets, Similarity
@@ -49,7 +49,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> N
     """
     sizes, members = _members(docs, similarity)
     first_pages = paged(members)
-    pages = per_core(first_pages.select("neighbourhood", "page").distinct())
+    pages = compacted(first_pages.select("neighbourhood", "page").distinct())
     pages, extent = checkpoint_with(pages, last=F.max("page"))
     itself_and_previous = F.explode(F.sequence(F.greatest(F.col("page") - 1, F.lit(0)), "page"))
     adjacent = pages.select("neighbourhood", itself_and_previous.alias("left"), F.col("page").alias("right"))
@@ -85,7 +85,7 @@ def _links(members: DataFrame, page_pairs: DataFrame, similarity: Similarity, *,
     meetings = page_pairs.withColumn("page", F.explode(F.array_distinct(F.array("left", "right"))))
     attending = look_up(members, meetings, "neighbourhood", "page")
     links = map_groups(attending, page_pairs.columns, partial(_join_pages, similarity, spanning), _LINKS)
-    return as_parquet(per_core(links), "links")
+    return as_parquet(links, "links")
 
 
 def _join_pages(similarity: Similarity, spanning: bool, pages: pa.Table) -> Columns:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from thriftwatt.llm.arrays import lists, runs, scrambled, stable_order
 from thriftwatt.llm.components import connected_components
-from thriftwatt.llm.corpus import look_up, per_core
+from thriftwatt.llm.corpus import compacted, look_up
 from thriftwatt.llm.parcels import PARCELS, Shards
 from thriftwatt.llm.shingles import ShingleSets, Similarity
 from thriftwatt.llm.tasks import Columns, map_texts
@@ -49,12 +49,12 @@ class Census:
         sized = self._shared_shingles().join(self.sizes, "doc_id")
         in_prefix = sized.where(self._similarity.is_reached(F.col("n_from_here_on"), F.col("n_shingles")))
         hub = F.xxhash64("rank", "holder").alias("hub")
-        prefixes = as_parquet(per_core(in_prefix.select("doc_id", "n_shingles", hub)), "prefixes")
+        prefixes = as_parquet(compacted(in_prefix.select("doc_id", "n_shingles", hub)), "prefixes")
 
         components = connected_components(prefixes.select("doc_id", "hub")).toDF("doc_id", "component")
         members = prefixes.select("doc_id", "n_shingles").distinct().join(components, "doc_id", "left")
         name = F.coalesce("component", "doc_id").alias("neighbourhood")
-        members = as_parquet(per_core(members.select("doc_id", "n_shingles", name)), "neighbourhoods")
+        members = as_parquet(compacted(members.select("doc_id", "n_shingles", name)), "neighbourhoods")
         shared = members.groupBy("neighbourhood").count().where("count > 1").drop("count")
         return look_up(members, shared, "neighbourhood")
 

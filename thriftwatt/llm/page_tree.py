@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thriftwatt.llm.corpus import look_up, per_core
+from thriftwatt.llm.corpus import compacted, look_up
 from thriftwatt.llm.parcels import entries_per_task
 from thriftwatt.llm.shingles import ShingleSets, Similarity
 from thriftwatt.llm.signature_tree import Signatures
@@ -53,7 +53,7 @@ def paged(members: DataFrame) -> DataFrame:
 def open_page_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of pages (neighbourhood, left <= right) that may hold a link between two classes."""
     roots = map_groups(members, ["neighbourhood", "page"], partial(_page_signature, similarity.n_words), _NODES)
-    roots, extent = checkpoint_with(per_core(roots), last=F.max("node"))
+    roots, extent = checkpoint_with(compacted(roots), last=F.max("node"))
     levels = [roots]
     while _FAN_OUT ** len(levels) <= (extent["last"] or 0):
         levels.append(checkpoint(_parents(levels[-1])))
@@ -64,7 +64,7 @@ def open_page_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
             children = nodes.select("neighbourhood", _parent().alias(side), F.struct("*").alias(f"{side}_child"))
             pairs = pairs.join(children, ["neighbourhood", side])
         left, right = F.col("left_child"), F.col("right_child")
-        open_pairs = per_core(pairs.where((left.node <= right.node) & _may_link(left, right, similarity)))
+        open_pairs = compacted(pairs.where((left.node <= right.node) & _may_link(left, right, similarity)))
         pairs = checkpoint(open_pairs.select("neighbourhood", left.node.alias("left"), right.node.alias("right")))
     return pairs
 

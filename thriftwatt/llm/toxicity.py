@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from thriftwatt.errors import require_positive
 from thriftwatt.llm.arrays import offsets
-from thriftwatt.llm.corpus import look_up, per_core, texts_by_id
+from thriftwatt.llm.corpus import compacted, look_up, texts_by_id
 from thriftwatt.llm.linear_models import fit_logistic, fit_svm, sigmoid
 from thriftwatt.llm.sentences import Sentences
 from thriftwatt.llm.string_kernel import Landmarks, SubsequenceKernel
@@ -168,7 +168,7 @@ def _sample(texts: DataFrame, labels: DataFrame, max_texts: int) -> tuple[DataFr
 
 
 def _counted(labelled: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    return checkpoint_with(per_core(labelled), toxic=F.count_if("toxic"), clean=F.count_if(~F.col("toxic")))
+    return checkpoint_with(compacted(labelled), toxic=F.count_if("toxic"), clean=F.count_if(~F.col("toxic")))
 
 
 def _cues(sample: DataFrame, n_toxic: int, n_clean: int) -> dict[str, float]:
