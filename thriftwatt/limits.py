@@ -3,11 +3,14 @@
 They are session settings, so `spark-submit --conf` can fit them to a cluster.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_BYTES = "spark.thriftwatt.maxBroadcastBytes"
 LARGE_INPUT_BYTES = "spark.thriftwatt.largeInputBytes"
 ROWS_PER_TASK = "spark.thriftwatt.rowsPerTask"
+GATHERED_ROWS = "spark.thriftwatt.gatheredRowsPerTask"
 BATCH_BYTES = "spark.thriftwatt.maxBatchBytes"
 
 
@@ -39,6 +42,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def gathering_tasks(spark: SparkSession, n_rows: int) -> int:
+    """Over how many tasks to shuffle `n_rows`, so that more rows make more tasks instead of larger ones."""
+    return max(math.ceil(n_rows / int(spark.conf.get(GATHERED_ROWS, "300000"))), shuffle_tasks(spark))
+
+
 def fair_share(spark: SparkSession, n_rows: int) -> int:
     """What one task gets when `n_rows` are shuffled evenly, but at least `rows_per_task`."""
     return max(n_rows // shuffle_tasks(spark), rows_per_task(spark))

@@ -10,13 +10,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thriftwatt.models.heating import MIN_POINTS, SERIES_KEY
+from thriftwatt.operators.skew import gathered
 
 
 def weekly_points(points: DataFrame) -> DataFrame:
     """One row per series and week: `n_points`, their mean value `actual`, and their `heating`."""
-    return points.groupBy(*SERIES_KEY, "annee", "week").agg(
-        F.count("*").alias("n_points"), F.avg("valeur").alias("actual"), F.avg("heating").alias("heating")
-    )
+
+    def by_week(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SERIES_KEY, "annee", "week").agg(
+            F.count("*").alias("n_points"), F.avg("valeur").alias("actual"), F.avg("heating").alias("heating")
+        )
+
+    return gathered(points, SERIES_KEY, by_week)
 
 
 def credible(value: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from thriftwatt.functions.names import named
-from thriftwatt.limits import is_large, max_broadcast_bytes, rows_per_task, shuffle_tasks
+from thriftwatt.limits import gathering_tasks, is_large, max_broadcast_bytes, rows_per_task, shuffle_tasks
 from thriftwatt.storage.workspace import checkpoint_with
 
 # A key with over a 32nd of the rows is crowded however few tasks the session uses.
@@ -79,13 +79,25 @@ def joiner(facts: DataFrame, keys: Sequence[str], *, like: Lookup) -> Callable[[
     return join_salted
 
 
-def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, shuffled by `keys` if they are many and a count shows that no key is crowded.
+def gathered(
+    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The rows or their `aggregate`, shuffled by `keys` into tasks of a bounded size if the rows are many.
 
-    All later aggregations and windows within these keys then share that one shuffle. Otherwise the
-    rows stay as they are, so that the first aggregation can reduce a crowded key before it moves.
+    All later aggregations and windows within these keys then share that one shuffle. The groups of
+    `aggregate` must lie within the keys. If a count shows a key to be crowded, its rows are aggregated
+    before they move; without an `aggregate` to do that, all rows stay as they are.
     """
-    return rows.repartition(*keys) if is_large(rows) and slices_per_key(rows, keys) is None else rows
+    if not is_large(rows):
+        return aggregate(rows) if aggregate else rows
+    n_rows, slices = _count_and_slices(rows, keys)
+    n_tasks = gathering_tasks(rows.sparkSession, n_rows)
+    if aggregate is None:
+        return rows.repartition(n_tasks, *keys) if slices is None else rows
+    if slices is None:
+        return aggregate(rows.repartition(n_tasks, *keys))
+    ordinary, crowded = rows.where(slices == 1).repartition(n_tasks, *keys), rows.where(slices > 1)
+    return aggregate(ordinary).unionByName(aggregate(crowded)).repartition(n_tasks, *keys)
 
 
 def slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -95,18 +107,23 @@ def slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     task, so the count shuffles and returns little however many keys there are. Those that share a
     bucket with a crowded one are spread too, which is harmless.
     """
+    return _count_and_slices(rows, keys)[1]
+
+
+def _count_and_slices(rows: DataFrame, keys: Sequence[str]) -> tuple[int, Column | None]:
     spark = rows.sparkSession
     n_tasks = max(shuffle_tasks(spark), _MIN_TASKS)
     # The column is also applied to the other side of a join, whose keys must hash alike.
     typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
     bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(n_tasks * _BUCKETS_PER_TASK)).cast("int")
     sizes = dict(rows.groupBy(bucket).count().collect())
-    share = max(sum(sizes.values()) / n_tasks, rows_per_task(spark))
+    total = sum(sizes.values())
+    share = max(total / n_tasks, rows_per_task(spark))
     slices = {number: math.ceil(n_rows / share) for number, n_rows in sizes.items() if n_rows > share}
     if not slices:
-        return None
+        return total, None
     by_bucket = F.map_from_arrays(F.lit(list(slices)), F.lit(list(slices.values())))
-    return F.when(bucket.isin(list(slices)), by_bucket[bucket]).otherwise(1)
+    return total, F.when(bucket.isin(list(slices)), by_bucket[bucket]).otherwise(1)
 
 
 def _bytes(field: StructField) -> Column:
