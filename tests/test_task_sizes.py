@@ -1,6 +1,7 @@
 """A large feed makes more tasks, not larger ones, whether or not one of its keys is crowded."""
 
 from collections import Counter
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, configured, frame
 from thriftwatt.limits import GATHERED_ROWS, LARGE_INPUT_BYTES, ROWS_PER_TASK
 from thriftwatt.models.forecast import weekly_points
+from thriftwatt.operators import series, sobriety
 
 ZONES = range(400)
 
@@ -37,3 +39,14 @@ def test_the_weeks_of_a_forecast_are_spread_over_small_tasks(narrow, zones):
     points = frame(narrow, schema, [(zone, "Entreprises", 2023, 1, 5.0, 2.0) for zone in zones])
     expected = [(zone, "Entreprises", 2023, 1, n_points, 5.0, 2.0) for zone, n_points in Counter(zones).items()]
     assert_small_tasks(weekly_points(points), expected)
+
+
+def figure(zone, day=date(2023, 1, 8), actual=5.0):
+    return zone, day, 1, "Entreprises", actual, 6.0, datetime(2024, 2, 1)
+
+
+def test_the_figures_of_a_change_bridge_are_spread_over_small_tasks(narrow, zones):
+    a_year_on = date(2024, 1, 7)
+    figures = sobriety.current_figures(frame(narrow, "segment_weeks", [*map(figure, zones), figure(0, a_year_on, 4.0)]))
+    assert_small_tasks(figures.select("zone_id", "conso_tr"), [*((zone, 5.0) for zone in ZONES), (0, 4.0)])
+    assert_rows(series.change_bridge(figures), [("Entreprises", a_year_on, 2000.0, 0.0, -1995.0, 0.0, -1.0, 4.0)])

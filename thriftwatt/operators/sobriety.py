@@ -82,7 +82,7 @@ def current_figures(segment_weeks: DataFrame) -> DataFrame:
 
     A large feed is `gathered` by zone, so that what follows zone by zone needs no further shuffle.
     """
-    return latest_figures(usable_figures(gathered(segment_weeks, ["zone_id"])))
+    return gathered(segment_weeks, ["zone_id"], lambda rows: latest_figures(usable_figures(rows)))
 
 
 def national_totals(figures: DataFrame) -> DataFrame:
