@@ -50,3 +50,9 @@ def test_the_figures_of_a_change_bridge_are_spread_over_small_tasks(narrow, zone
     figures = sobriety.current_figures(frame(narrow, "segment_weeks", [*map(figure, zones), figure(0, a_year_on, 4.0)]))
     assert_small_tasks(figures.select("zone_id", "conso_tr"), [*((zone, 5.0) for zone in ZONES), (0, 4.0)])
     assert_rows(series.change_bridge(figures), [("Entreprises", a_year_on, 2000.0, 0.0, -1995.0, 0.0, -1.0, 4.0)])
+
+
+def test_missing_weeks_are_found_in_small_tasks(narrow, zones):
+    feed = frame(narrow, "segment_weeks", [figure(zone, date(2023, 1, day)) for zone in zones for day in (8, 22)])
+    expected = [(zone, "Entreprises", date(2023, 1, 15), "absent") for zone in ZONES]
+    assert_small_tasks(series.missing_weeks(feed), expected)

@@ -100,12 +100,7 @@ def change_bridge(figures: DataFrame) -> DataFrame:
 
 def missing_weeks(segment_weeks: DataFrame) -> DataFrame:
     """The weeks within each series that have no row (`absent`) or no complete one (`null_measure`)."""
-    weeks = (
-        short_names(gathered(segment_weeks, ["zone_id"]))
-        .where(F.col("segment").isin(*SEGMENTS) & F.col("date_fin").isNotNull())
-        .groupBy(*SERIES_KEY, week_end("date_fin").alias("seen"))
-        .agg(F.bool_or(F.col("conso_tr").isNotNull() & F.col("conso_tn").isNotNull()).alias("usable"))
-    )
+    weeks = gathered(segment_weeks, ["zone_id"], _weeks_seen)
     next_seen = F.lead("seen").over(Window.partitionBy(*SERIES_KEY).orderBy("seen"))
     absent = F.col("week_end") > F.col("seen")
     return (
@@ -180,6 +175,15 @@ def repaired_figures(figures: DataFrame, reach_weeks: int = 4) -> DataFrame:
     return _beside_typical(figures, reach_weeks).withColumns(mended).select(*figures.columns, "n_repaired")
 
 
+def _weeks_seen(segment_weeks: DataFrame) -> DataFrame:
+    return (
+        short_names(segment_weeks)
+        .where(F.col("segment").isin(*SEGMENTS) & F.col("date_fin").isNotNull())
+        .groupBy(*SERIES_KEY, week_end("date_fin").alias("seen"))
+        .agg(F.bool_or(F.col("conso_tr").isNotNull() & F.col("conso_tn").isNotNull()).alias("usable"))
+    )
+
+
 def _beside_typical(figures: DataFrame, reach_weeks: int) -> DataFrame:
     require_positive(reach_weeks=reach_weeks)
     nearby = Window.partitionBy(*SERIES_KEY).orderBy("day").rangeBetween(-7 * reach_weeks, 7 * reach_weeks)
