@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import arrow_table, assert_matches_sql, assert_rows, configured, stopping_at, write_files
 from thriftwatt.errors import SettingError
@@ -186,3 +187,19 @@ def test_every_start_of_a_replay_has_rows_to_take_however_many_files_a_table_has
     assert_matches_sql(result, str(tmp_path), streams_sql.STREAM_WEATHER_WEEKLY)
     assert [query.lastProgress["numInputRows"] for query in started] == [5, 5, 5]
     assert sorted(tmp_path.rglob("*")) == given
+
+
+def test_a_replay_keeps_a_file_open_per_wave_instead_of_sorting_the_feed(spark, tmp_path, monkeypatch):
+    rows = [reading("2023-01-04", 1.0, datetime(2023, 1, day)) for day in range(5, 20)]
+    pq.write_table(arrow_table("weather_obs", rows), tmp_path / "weather_obs.parquet")
+    setting, write, allowed = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def note_and_write(writer, location):
+        allowed.append(int(spark.conf.get(setting)))
+        write(writer, location)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    result = streams.stream_weather_weekly(spark, str(tmp_path), n_waves=2)
+    assert_matches_sql(result, str(tmp_path), streams_sql.STREAM_WEATHER_WEEKLY)
+    for_the_copy, *afterwards = allowed
+    assert for_the_copy > 2 and set(afterwards) == {0}

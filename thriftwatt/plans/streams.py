@@ -20,7 +20,7 @@ from thriftwatt.storage.files import SharedPath
 from thriftwatt.storage.workspace import new_folder, scratch_folder
 from thriftwatt.streaming.consumption import NationalTotalsStream, SoberWeeksStream
 from thriftwatt.streaming.regional import RegionalWeatherStream
-from thriftwatt.streaming.running import wait_for, wave_number, waves
+from thriftwatt.streaming.running import wait_for, waves, write_waves
 from thriftwatt.streaming.weather import CurrentReadingsStream, WeatherFilesStream, WeeklyWeatherStream, summarise_files
 
 _ARRIVAL = {"segment_weeks": "published_at", "regional_weeks": "published_at", "weather_obs": "received_at"}
@@ -116,7 +116,7 @@ def _replay(
 def _arrivals(spark: SparkSession, data_dir: str, feed: str, folder: SharedPath, n_waves: int) -> Iterator[DataFrame]:
     """The stream of a feed, each time that another wave has reached its inbox."""
     table, outbox, inbox = read_table(spark, data_dir, feed), f"{folder}/{feed}", folder.new_subfolder("inbox")
-    table.withColumn("wave", wave_number(table, _ARRIVAL[feed], n_waves)).write.partitionBy("wave").parquet(outbox)
+    write_waves(table, _ARRIVAL[feed], n_waves, outbox)
     for number in range(n_waves):
         if (wave := SharedPath(spark, f"{outbox}/wave={number}")).exists():
             wave.move_into(inbox)

@@ -13,6 +13,8 @@ from thriftwatt.functions.parsing import utc_literal
 from thriftwatt.storage.files import SharedPath
 from thriftwatt.storage.stored_table import Progress
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def start_appending(stream: DataFrame, location: str, every: str | None) -> StreamingQuery:
     """Start or resume appending `stream` as Parquet; Spark's file sink stores each row exactly once.
@@ -65,6 +67,21 @@ def waves(feed: DataFrame, arrival: str, n_waves: int) -> list[DataFrame]:
     return [feed.where(number == wave) for wave in range(n_waves)]
 
 
+def write_waves(feed: DataFrame, arrival: str, n_waves: int, location: str) -> None:
+    """Copy `feed` in one pass into a folder `wave=<n>` per `wave_number`.
+
+    Spark sorts all the rows of a task by folder, unless the task may have more files open than there
+    are folders. Only a setting of the session allows that, so it is raised for the length of the write.
+    """
+    numbered, settings = feed.withColumn("wave", wave_number(feed, arrival, n_waves)), feed.sparkSession.conf
+    usual = settings.get(_OPEN_FILES)
+    settings.set(_OPEN_FILES, n_waves + 1)
+    try:
+        numbered.write.partitionBy("wave").parquet(location)
+    finally:
+        settings.set(_OPEN_FILES, usual)
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, location: str, every: str | None) -> StreamingQuery:
     present = SharedPath(spark, require_text(location, "the output location")).children()
     if present and "checkpoint" not in present:
