@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, configured, frame
 from thriftwatt.limits import GATHERED_ROWS, LARGE_INPUT_BYTES, ROWS_PER_TASK
 from thriftwatt.models.forecast import weekly_points
+from thriftwatt.models.normal import paired_weeks, rebuild_normals
 from thriftwatt.operators import series, sobriety
 
 ZONES = range(400)
@@ -52,6 +53,13 @@ def test_the_figures_of_a_change_bridge_are_spread_over_small_tasks(narrow, zone
     assert_rows(series.change_bridge(figures), [("Entreprises", a_year_on, 2000.0, 0.0, -1995.0, 0.0, -1.0, 4.0)])
 
 
+def test_normals_are_rebuilt_in_small_tasks(narrow, zones):
+    actuals = [(zone, "Bretagne", 2023, 1, "Entreprises", 5.0, datetime(2024, 2, 1)) for zone in zones]
+    weeks = paired_weeks(frame(narrow, "regional_weeks", actuals), frame(narrow, "segment_weeks", map(figure, zones)))
+    cold = frame(narrow, "region string, annee int, week int, cold double", [("Bretagne", 2023, 1, 0.0)])
+    assert_small_tasks(rebuild_normals(weeks, cold).select("zone_id", "conso_tn"), [(zone, 6.0) for zone in ZONES])
+
+
 def test_missing_weeks_are_found_in_small_tasks(narrow, zones):
     feed = frame(narrow, "segment_weeks", [figure(zone, date(2023, 1, day)) for zone in zones for day in (8, 22)])
     expected = [(zone, "Entreprises", date(2023, 1, 15), "absent") for zone in ZONES]

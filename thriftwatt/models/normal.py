@@ -44,14 +44,7 @@ def paired_weeks(regional_weeks: DataFrame, segment_weeks: DataFrame) -> DataFra
         *week_label("date_fin", iso=True),
         F.struct("published_at", F.col("conso_lissee_tn_ref").alias("published_normal")).alias("normal"),
     )
-    return (
-        gathered(actuals.unionByName(normals, allowMissingColumns=True), ["zone_id"])
-        .where(F.col("categorie").isin(*SEGMENTS) & F.col("annee").isNotNull() & F.col("week").between(1, 53))
-        .groupBy(*_WEEK)
-        .agg(F.max("actual").alias("actual"), F.max("normal").alias("normal"))
-        .where(F.col("actual").isNotNull())
-        .select(*_WEEK, "actual.region", "actual.valeur", "normal.published_normal")
-    )
+    return gathered(actuals.unionByName(normals, allowMissingColumns=True), ["zone_id"], _latest_of_both)
 
 
 def rebuild_normals(weeks: DataFrame, cold: DataFrame) -> DataFrame:
@@ -93,6 +86,16 @@ def rebuild_normals(weeks: DataFrame, cold: DataFrame) -> DataFrame:
     )
 
 
+def _latest_of_both(feeds: DataFrame) -> DataFrame:
+    return (
+        feeds.where(F.col("categorie").isin(*SEGMENTS) & F.col("annee").isNotNull() & F.col("week").between(1, 53))
+        .groupBy(*_WEEK)
+        .agg(F.max("actual").alias("actual"), F.max("normal").alias("normal"))
+        .where(F.col("actual").isNotNull())
+        .select(*_WEEK, "actual.region", "actual.valeur", "normal.published_normal")
+    )
+
+
 def _mean_of_nearby_weeks(value: str, keys: Sequence[str], reach: int) -> Column:
     """The mean of `value` over all years and the week numbers within `reach`, across New Year too."""
 
