@@ -11,6 +11,7 @@ from thriftwatt.limits import GATHERED_ROWS, LARGE_INPUT_BYTES, ROWS_PER_TASK
 from thriftwatt.models.forecast import weekly_points
 from thriftwatt.models.normal import paired_weeks, rebuild_normals
 from thriftwatt.operators import series, sobriety
+from thriftwatt.streaming.weather import CurrentReadingsStream
 
 ZONES = range(400)
 
@@ -64,3 +65,13 @@ def test_missing_weeks_are_found_in_small_tasks(narrow, zones):
     feed = frame(narrow, "segment_weeks", [figure(zone, date(2023, 1, day)) for zone in zones for day in (8, 22)])
     expected = [(zone, "Entreprises", date(2023, 1, 15), "absent") for zone in ZONES]
     assert_small_tasks(series.missing_weeks(feed), expected)
+
+
+def test_a_batch_of_readings_is_merged_in_small_tasks(narrow, zones, tmp_path):
+    table, noon = CurrentReadingsStream(narrow, str(tmp_path)).readings, datetime(2023, 1, 4, 12)
+    readings = [(station, noon, noon, 2.0, "Bretagne") for station in zones]
+    batch = frame(narrow, CurrentReadingsStream._SCHEMA, readings)
+    assert_small_tasks(table._combine(batch), set(readings))
+    table.merge(batch)
+    table.merge(batch)
+    assert_rows(table.read(), set(readings))
