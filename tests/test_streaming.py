@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import arrow_table, assert_matches_sql, assert_rows, configured, stopping_at, write_files
 from thriftwatt.errors import SettingError
-from thriftwatt.limits import BATCH_BYTES
+from thriftwatt.limits import BATCH_BYTES, LARGE_INPUT_BYTES, ROWS_PER_TASK
 from thriftwatt.plans import streams, streams_sql
 from thriftwatt.sources.tables import stream_table
 from thriftwatt.streaming.consumption import NationalTotalsStream, SoberWeeksStream
@@ -122,6 +122,21 @@ def test_the_last_word_on_an_instant_wins_and_bad_dates_are_quarantined_once(spa
     assert_rows(job.quarantine.read(), [reading("inconnue", 1.0)])
 
 
+@pytest.mark.parametrize("settings", [{}, {LARGE_INPUT_BYTES: 0, ROWS_PER_TASK: 10}], ids=["small", "crowded"])
+def test_null_keys_repeats_and_a_batch_without_any_time_are_merged(spark, tmp_path, settings):
+    # These readings, and their broken dates, are made up for the test.
+    nameless, untimed = (None, "2023-01-04", None, None, None, EARLY), [reading(None, 1.0), reading("", 1.0)] * 2
+    first = [nameless] * 30 + [reading("2023-01-04", 2.0), reading("0023-01-04", 3.0)]
+    inbox, job = Inbox(spark, tmp_path, "weather_obs"), CurrentReadingsStream(spark, str(tmp_path / "job"))
+    with configured(spark, settings):
+        for batch in (first, untimed, [nameless, *[reading("2023-01-04T00:00:00Z", None, LATE)] * 30]):
+            wait_for(job.start(inbox.receive(*batch)))
+    day, mistyped = datetime(2023, 1, 4), datetime(23, 1, 4)
+    expected = [(None, day, None, None, EARLY), (1, day, "Bretagne", None, LATE), (1, mistyped, "Bretagne", 3.0, EARLY)]
+    assert_rows(job.read(), expected)
+    assert_rows(job.quarantine.read(), untimed)
+
+
 def test_late_weather_corrects_rows_that_were_already_readable(spark, tmp_path):
     facts, weather = Inbox(spark, tmp_path, "regional_weeks"), Inbox(spark, tmp_path, "weather_obs")
     job, fact = RegionalWeatherStream(spark, str(tmp_path / "job")), (1, "Bretagne", 2023, 1, "Entreprises", 9.0, EARLY)

@@ -11,6 +11,8 @@ from thriftwatt.limits import GATHERED_ROWS, LARGE_INPUT_BYTES, ROWS_PER_TASK
 from thriftwatt.models.forecast import weekly_points
 from thriftwatt.models.normal import paired_weeks, rebuild_normals
 from thriftwatt.operators import series, sobriety
+from thriftwatt.operators.skew import gathered
+from thriftwatt.storage import merged_table
 from thriftwatt.streaming.weather import CurrentReadingsStream
 
 ZONES = range(400)
@@ -75,3 +77,64 @@ def test_a_batch_of_readings_is_merged_in_small_tasks(narrow, zones, tmp_path):
     table.merge(batch)
     table.merge(batch)
     assert_rows(table.read(), set(readings))
+
+
+def readings_of(spark, stations):
+    noon = datetime(2023, 1, 4, 12)
+    return frame(spark, CurrentReadingsStream._SCHEMA, [(station, noon, noon, 2.0, "Bretagne") for station in stations])
+
+
+def tallied(rows, tally):
+    """The same rows, added to the accumulator `tally` each time that they are read."""
+
+    def pass_on(batches):
+        for batch in batches:
+            tally.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
+def tally_stored_rows(table, monkeypatch):
+    scan, tally = table.stored.scan, table.stored.spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(table.stored, "scan", lambda folders: tallied(scan(folders), tally))
+    return tally
+
+
+def test_a_merge_counts_its_batch_once_and_reads_stored_rows_once(narrow, zones, tmp_path, monkeypatch):
+    table = CurrentReadingsStream(narrow, str(tmp_path)).readings
+    table.merge(readings_of(narrow, ZONES))
+    stored, arrived = tally_stored_rows(table, monkeypatch), narrow.sparkContext.accumulator(0)
+    table.merge(tallied(readings_of(narrow, zones), arrived))
+    assert stored.value == len(ZONES)
+    # One pass counts and one merges; the rows of a crowded key take a third.
+    assert arrived.value == len(zones) * (2 if len(zones) == len(ZONES) else 3)
+
+
+def test_late_rows_beside_their_part_are_combined_in_one_scan(narrow, tmp_path, monkeypatch):
+    table = CurrentReadingsStream(narrow, str(tmp_path)).readings
+    table.merge(readings_of(narrow, range(1000)))
+    table.merge(readings_of(narrow, [0, 1000]))
+    stored = tally_stored_rows(table, monkeypatch)
+    assert_small_tasks(table.read(), readings_of(narrow, range(1001)))
+    assert stored.value == 1002
+    table.settle()
+    assert stored.value == 2 * 1002
+
+
+@pytest.mark.parametrize(
+    ("method", "options"), [("merge", {}), ("merge", {"rows_by_part": {"2023-q1": 600}}), ("replace", {})]
+)
+def test_a_crowded_key_is_combined_before_it_is_gathered(narrow, tmp_path, monkeypatch, method, options):
+    table, once_each, seen = CurrentReadingsStream(narrow, str(tmp_path)).readings, readings_of(narrow, ZONES), []
+
+    def note_and_gather(rows, *args, **kwargs):
+        seen.extend([rows, gathered(rows, *args, **kwargs)])
+        return seen[-1]
+
+    monkeypatch.setattr(merged_table, "gathered", note_and_gather)
+    getattr(table, method)(readings_of(narrow, [*ZONES, *[0] * 200]), **options)
+    moved, combined = seen
+    assert_rows(moved, once_each)
+    assert_small_tasks(combined, once_each)
+    assert_rows(table.read(), once_each)

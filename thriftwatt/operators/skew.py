@@ -50,6 +50,14 @@ class Lookup:
         return F.broadcast(self.rows) if self.fits_broadcast else self.rows
 
 
+class Census(dict):
+    """How many `rows` have each of the few values of `label`. The same pass gives their `slices_per_key`."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], label: Column):
+        counts, self.slices = _count_and_slices(rows, keys, label)
+        super().__init__(counts)
+
+
 def join_lookup(facts: DataFrame, lookup: DataFrame | Lookup, keys: Sequence[str], how: str) -> DataFrame:
     """Join (`left` or `inner`) facts of any skew to a lookup with few rows per key.
 
@@ -80,18 +88,27 @@ def joiner(facts: DataFrame, keys: Sequence[str], *, like: Lookup) -> Callable[[
 
 
 def gathered(
-    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame] | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregate: Callable[[DataFrame], DataFrame] | None = None,
+    *,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """The rows or their `aggregate`, shuffled by `keys` into tasks of a bounded size if the rows are many.
 
     All later aggregations and windows within these keys then share that one shuffle. The groups of
     `aggregate` must lie within the keys. If a count shows a key to be crowded, its rows are aggregated
     before they move; without an `aggregate` to do that, all rows stay as they are.
+
+    A caller that knows that no key is crowded saves the count by passing `max_rows`, a bound on their number.
     """
     if not is_large(rows):
         return aggregate(rows) if aggregate else rows
-    n_rows, slices = _count_and_slices(rows, keys)
-    n_tasks = gathering_tasks(rows.sparkSession, n_rows)
+    slices = None
+    if max_rows is None:
+        counts, slices = _count_and_slices(rows, keys)
+        max_rows = sum(counts.values())
+    n_tasks = gathering_tasks(rows.sparkSession, max_rows)
     if aggregate is None:
         return rows.repartition(n_tasks, *keys) if slices is None else rows
     if slices is None:
@@ -110,20 +127,34 @@ def slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return _count_and_slices(rows, keys)[1]
 
 
-def _count_and_slices(rows: DataFrame, keys: Sequence[str]) -> tuple[int, Column | None]:
+def _count_and_slices(rows: DataFrame, keys: Sequence[str], label: Column | None = None) -> tuple[dict, Column | None]:
+    """The number of rows per `label`, or else per bucket of keys, and the `slices_per_key`."""
     spark = rows.sparkSession
     n_tasks = max(shuffle_tasks(spark), _MIN_TASKS)
     # The column is also applied to the other side of a join, whose keys must hash alike.
     typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
     bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(n_tasks * _BUCKETS_PER_TASK)).cast("int")
-    sizes = dict(rows.groupBy(bucket).count().collect())
+    if label is None:
+        counts = sizes = dict(rows.groupBy(bucket).count().collect())
+    else:
+        counts, sizes = _count_by_each(rows, label, bucket)
     total = sum(sizes.values())
     share = max(total / n_tasks, rows_per_task(spark))
     slices = {number: math.ceil(n_rows / share) for number, n_rows in sizes.items() if n_rows > share}
     if not slices:
-        return total, None
+        return counts, None
     by_bucket = F.map_from_arrays(F.lit(list(slices)), F.lit(list(slices.values())))
-    return total, F.when(bucket.isin(list(slices)), by_bucket[bucket]).otherwise(1)
+    return counts, F.when(bucket.isin(list(slices)), by_bucket[bucket]).otherwise(1)
+
+
+def _count_by_each(rows: DataFrame, label: Column, bucket: Column) -> tuple[dict, dict]:
+    """The number of rows per `label` and per never-null `bucket`. Counting their pairs would return far more."""
+    both = rows.select(label.alias("label"), bucket.alias("bucket"))
+    counted = both.groupingSets([["label"], ["bucket"]], "label", "bucket").count().collect()
+    return (
+        {value: n_rows for value, number, n_rows in counted if number is None},
+        {number: n_rows for _, number, n_rows in counted if number is not None},
+    )
 
 
 def _bytes(field: StructField) -> Column:

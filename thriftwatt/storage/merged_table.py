@@ -7,11 +7,12 @@ two, and a later merge joins them for good once enough has piled up.
 """
 
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from thriftwatt.limits import rows_per_task
+from thriftwatt.operators.skew import Census, gathered, slices_per_key
 from thriftwatt.storage.stored_table import Folder, Progress, StoredTable
 
 # A merge rewrites a stored folder unless that has over this many times the rows to be merged into it.
@@ -23,6 +24,9 @@ class MergedTable:
 
     `combine` reduces rows to one per key and keeps their columns. It must give the same result
     whether it sees all rows at once or its own results on portions of them, as sums and maxima do.
+
+    With the key's columns as `gather_by`, many rows are `gathered` before they are combined. Only a batch
+    is counted for that: a stored folder has one row per key, and a bound on their number is recorded.
     """
 
     def __init__(
@@ -33,20 +37,25 @@ class MergedTable:
         *,
         part: Column,
         combine: Callable[[DataFrame], DataFrame],
+        gather_by: Sequence[str] = (),
     ):
         self.stored = StoredTable(spark, location, schema)
         self.part = part
-        self._combine = combine
+        self._aggregate = combine
+        self._gather_by = gather_by
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current row of each key, in all parts or in some."""
         folders = self.stored.folders(parts)
         unsettled = _unsettled(folders)
         settled = self.stored.scan([folder for folder in folders if folder not in unsettled])
-        return settled.unionByName(self._combine(self.stored.scan(unsettled))) if unsettled else settled
+        max_rows = sum(folder.max_rows for folder in unsettled)
+        return settled.unionByName(self._combine(self.stored.scan(unsettled), max_rows)) if unsettled else settled
 
     def rows_by_part(self, batch: DataFrame) -> dict[str, int]:
-        """How many rows of `batch` fall into each part."""
+        """How many rows of `batch` fall into each part. If rows are gathered, this also finds its crowded keys."""
+        if self._gather_by:
+            return Census(batch, self._gather_by, self.part)
         return dict(batch.groupBy(self.part).count().collect())
 
     def merge(
@@ -58,7 +67,8 @@ class MergedTable:
         """
         if progress and self.stored.holds(progress):
             return
-        max_rows = dict(self.rows_by_part(batch) if rows_by_part is None else rows_by_part)
+        counts = self.rows_by_part(batch) if rows_by_part is None else rows_by_part
+        batch, max_rows = self._uncrowded(batch, counts), dict(counts)
         always_cheap = rows_per_task(batch.sparkSession)
         rewritten = []
         for part in max_rows:
@@ -72,7 +82,8 @@ class MergedTable:
 
     def replace(self, rows: DataFrame, *, progress: Progress | None = None) -> None:
         """Start again from `rows` alone. Until that is done, the table stays as it was."""
-        self._store(rows, self.stored.folders(), self.rows_by_part(rows), progress)
+        counts = self.rows_by_part(rows)
+        self._store(self._uncrowded(rows, counts), self.stored.folders(), counts, progress)
 
     def settle(self) -> None:
         """Combine the rows that lie beside their parts, so that other tools find one row per key."""
@@ -82,10 +93,24 @@ class MergedTable:
         if unsettled:
             self._store(self.stored.scan(unsettled), unsettled, max_rows, None)
 
+    def _uncrowded(self, batch: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+        """Combine the rows of the crowded keys of `batch` beforehand, so that no task gathers them all."""
+        if not self._gather_by:
+            return batch
+        slices = counts.slices if isinstance(counts, Census) else slices_per_key(batch, self._gather_by)
+        if slices is None:
+            return batch
+        return batch.where(slices == 1).unionByName(self._aggregate(batch.where(slices > 1)))
+
+    def _combine(self, rows: DataFrame, max_rows: int | None = None) -> DataFrame:
+        if not self._gather_by:
+            return self._aggregate(rows)
+        return gathered(rows, self._gather_by, self._aggregate, max_rows=max_rows)
+
     def _store(
         self, rows: DataFrame, replacing: list[Folder], max_rows: Mapping[str, int], progress: Progress | None
     ) -> None:
-        combined = self._combine(rows)
+        combined = self._combine(rows, sum(max_rows.values()))
         # Otherwise every task writes a file to every part. Only adaptive execution can split a large part again.
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             combined = combined.withColumn("_part", self.part).hint("rebalance", "_part").drop("_part")

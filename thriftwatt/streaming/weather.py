@@ -11,7 +11,6 @@ from thriftwatt.errors import require_text
 from thriftwatt.functions.weeks import quarter_label
 from thriftwatt.jobs.incremental import WeeklyWeatherStore
 from thriftwatt.operators.sequences import greatest_per_key
-from thriftwatt.operators.skew import gathered
 from thriftwatt.operators.weather import with_time
 from thriftwatt.settings import DEFAULT_SETTINGS, Settings
 from thriftwatt.sources.deliveries import SKIPPED_FILES, FileReader
@@ -55,11 +54,12 @@ class CurrentReadingsStream:
     )
 
     def __init__(self, spark: SparkSession, location: str):
-        greatest = partial(greatest_per_key, keys=self._KEY, precedence=self._PRECEDENCE)
-        winners = partial(gathered, keys=self._KEY, aggregate=greatest)
+        winners = partial(greatest_per_key, keys=self._KEY, precedence=self._PRECEDENCE)
         quarter = quarter_label("observed_at")
         self._location = location
-        self.readings = MergedTable(spark, f"{location}/readings", self._SCHEMA, part=quarter, combine=winners)
+        self.readings = MergedTable(
+            spark, f"{location}/readings", self._SCHEMA, part=quarter, combine=winners, gather_by=self._KEY
+        )
         self.quarantine = StoredTable(spark, f"{location}/quarantine", SCHEMAS["weather_obs"])
 
     def start(self, readings: DataFrame, *, every: str | None = None) -> list[StreamingQuery]:
