@@ -67,6 +67,14 @@ def test_a_large_feed_without_a_crowded_zone_is_shuffled_once(spark, small_table
         assert count_shuffles(plan_of(spark, small_tables, name)) == 1
 
 
+def test_a_large_feed_is_filtered_and_summed_by_station_and_week_before_it_moves(spark, small_tables):
+    with configured(spark, {LARGE_INPUT_BYTES: 0}):
+        plan = plan_of(spark, small_tables, "station_balanced_temperature")
+    steps = re.findall(r"^\(\d+\) (BroadcastHashJoin|HashAggregate|Exchange)", plan, re.MULTILINE)
+    assert steps[:3] == ["BroadcastHashJoin", "HashAggregate", "Exchange"]
+    assert count_shuffles(plan) == 2 and not re.search(r"hashpartitioning\(.*day#", plan)
+
+
 def test_a_ranking_is_cut_down_before_its_shuffle(spark, small_tables):
     assert "row_number(), 10, Partial" in plan_of(spark, small_tables, "top_saving_zones")
 

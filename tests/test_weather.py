@@ -2,7 +2,10 @@
 
 from datetime import date, datetime
 
-from tests.support import assert_rows, frame
+import pytest
+
+from tests.support import assert_rows, configured, frame
+from thriftwatt.limits import LARGE_INPUT_BYTES
 from thriftwatt.operators import stations, weather
 
 
@@ -49,6 +52,30 @@ def test_a_busy_station_weighs_no_more_than_a_quiet_one(spark):
     assert_rows(stations.balanced_weekly(stations.station_days(rows)), [("R", 2023, 1, 2, 10.0, 10.5, 0.9)])
 
 
+@pytest.mark.parametrize("settings", [{}, {LARGE_INPUT_BYTES: 0}], ids=["small", "large"])
+def test_station_days_keep_repeats_null_stations_and_the_week_of_new_year(spark, settings):
+    # These readings, and their broken values, are made up for the test.
+    monday, sunday = (1, "2024-12-30", "R", 2.0), (1, "2025-01-06T00:30:00+01:00", "R", 9.0)
+    usable = [monday, monday, (1, "2024-12-30 10:00:00", "R", 5.0), sunday, (1, "2025-01-06", "R", 0.0)]
+    unusable = [(1, None, "R", 1.0), (1, "", "R", 1.0), (1, "2025-01-02", None, 1.0), (2, "2025-01-02", "R", None)]
+    schema = "station_id bigint, date_obs string, region_name string, temperature_c double"
+    feed = frame(spark, schema, [*usable, *unusable, (None, "2025-01-01", "R", -4.0), (3, "2025-01-02", "R", -99.9)])
+    with configured(spark, settings):
+        days = stations.station_days(feed)
+        for rows in (unusable, []):
+            assert stations.balanced_weekly(stations.station_days(frame(spark, schema, rows))).collect() == []
+    expected = [
+        (1, "R", date(2024, 12, 30), 3, 3.0, 2025, 1),
+        (None, "R", date(2025, 1, 1), 1, -4.0, 2025, 1),
+        (1, "R", date(2025, 1, 5), 1, 9.0, 2025, 1),
+        (1, "R", date(2025, 1, 6), 1, 0.0, 2025, 2),
+    ]
+    assert_rows(days, expected)
+    weeks = [("R", 2025, 1, 2, 1.0, 2.8, 0.8), ("R", 2025, 2, 1, 0.0, 0.0, 1.0)]
+    assert_rows(stations.balanced_weekly(days), weeks)
+    assert_rows(stations.balanced_weekly(days.drop("annee", "week")), weeks)
+
+
 def test_a_silence_of_exactly_two_days_is_no_outage(spark):
     times = ["2023-01-01", "2023-01-03T01:00:00+01:00", "2023-01-03T00:00:00Z", "2023-01-05 00:30:00"]
     outages = stations.outages(readings(spark, *((1, time, 5) for time in times)))

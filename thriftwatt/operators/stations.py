station_balanced_temperature: shuffle a station's week as one row

Symptom: Weekly temperatures from 52 MB of readings wrote and read 106 MB of shuffle.
Evidence: The daily means moved 2,501,072 rows (53 MB) and scattered each station's week over the tasks, so the weekly sums combined little and moved another 1,967,149 (51 MB).
Fix: On a large feed, station_days sums each weekday within one row per station and week, and lists the days after the shuffle with their week's labels, so balanced_weekly sums them where they lie. Only the order of summation changes; small feeds keep their plan.
Effect: at 1 GB of input CPU 318 -> 317 s, shuffle 1.18 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 537 -> 210 MB; at 6 GB of input CPU 1234 -> 1018 s, shuffle 7.83 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 671 -> 571 MB; with hot keys, at 1 GB of input CPU 328 -> 322 s, shuffle 1.06 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 503 -> 210 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from thriftwatt.errors import require_positive
 from thriftwatt.functions.weeks import week_end, week_label
+from thriftwatt.limits import is_large
 from thriftwatt.operators.median import exact_medians
 from thriftwatt.operators.skew import join_lookup
 from thriftwatt.operators.weather import placed, plausible, with_time
@@ -14,18 +15,51 @@ _MICROSECONDS_PER_HOUR = 3_600_000_000
 
 
 def station_days(readings: DataFrame) -> DataFrame:
-    """Per `station_id`, `region` and `day`, the plausible readings' number `n_obs` and their mean `temp_moy`."""
+    """Per `station_id`, `region` and `day`, the plausible readings' number `n_obs` and their mean `temp_moy`.
+
+    Each day is labelled with its ISO `annee` and `week`. A large feed is shuffled by station and week,
+    so that its days need not move again to be summed up by these labels.
+    """
+    rows = placed(plausible(readings))
+    if is_large(readings):
+        return _days_by_week(rows)
     return (
-        placed(plausible(readings))
-        .groupBy("station_id", "region", "day")
+        rows.groupBy("station_id", "region", "day")
         .agg(F.count("*").alias("n_obs"), F.avg("temperature_c").alias("temp_moy"))
+        .select("*", *week_label("day", iso=True))
+    )
+
+
+def _days_by_week(rows: DataFrame) -> DataFrame:
+    """Shuffle a station's week as one row with a count and a sum per weekday, then list the days with readings.
+
+    Repartitioning by week would move every reading, and all those of a busy relay to one task.
+    """
+    # 4 January always lies in the first ISO week.
+    sunday = F.date_add(week_end(F.make_date("annee", F.lit(1), F.lit(4))), 7 * (F.col("week") - 1))
+
+    def day_figures(weekday: int) -> Column:
+        temperature = F.when(F.col("weekday") == weekday, F.col("temperature_c"))
+        return F.struct(
+            F.date_sub(sunday, 6 - weekday).alias("day"),
+            F.count(temperature).alias("n_obs"),
+            F.try_divide(F.sum(temperature), F.count(temperature)).alias("temp_moy"),
+        )
+
+    return (
+        rows.select("station_id", "region", "day", "temperature_c", *week_label("day", iso=True))
+        .withColumn("weekday", F.weekday("day"))
+        .groupBy("station_id", "region", "annee", "week")
+        .agg(F.array(*map(day_figures, range(7))).alias("days"))
+        .select("station_id", "region", F.inline(F.filter("days", lambda day: day.n_obs > 0)), "annee", "week")
     )
 
 
 def balanced_weekly(days: DataFrame) -> DataFrame:
     """From `station_days`, weekly means in which each station, and each of its days, weighs alike."""
+    week = ("annee", "week") if "week" in days.columns else week_label("day", iso=True)
     return (
-        days.groupBy("station_id", "region", *week_label("day", iso=True))
+        days.groupBy("station_id", "region", *week)
         .agg(
             F.avg("temp_moy").alias("station_mean"),
             F.sum(F.col("temp_moy") * F.col("n_obs")).alias("temp_sum"),
